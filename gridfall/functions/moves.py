@@ -1,56 +1,69 @@
 """The quality rules for one raw move, as expressions over its five text fields."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRID_WIDTH = 4
 PLAYERS_PER_GAME = 2
+NUMERIC_FIELDS = ("move_number", "grid_column")
 # The values that a move's result may have: empty until the last move of a game.
 RESULTS = ("", "win", "draw")
 
 
+def _all_digits(name: str) -> str:
+    return f"trim(LEADING '0123456789' FROM {name}) = ''"
+
+
+def _number(name: str) -> str:
+    return f"if({_all_digits(name)}, try_cast({name} AS INT), NULL)"
+
+
+# What breaks each rule. No condition is ever null, and a null field breaks nothing.
+RULES = {
+    "bad_move_numbers": f"move_number IS NOT NULL AND {_number('move_number')} IS NULL",
+    "bad_columns": f"grid_column IS NOT NULL AND {_number('grid_column')} IS NULL",
+    "off_grid_columns": f"({_number('grid_column')} > {GRID_WIDTH}) IS TRUE",
+    "bad_results": f"(result NOT IN {RESULTS}) IS TRUE",
+}
+
+
 def is_all_digits(name: str) -> Column:
     """Whether a text column holds nothing but ASCII digits. The empty text does."""
-    return F.ltrim(name, F.lit("0123456789")) == ""
+    return F.expr(_all_digits(name))
 
 
 def as_number(name: str) -> Column:
     """A text of ASCII digits as an int; null for anything else, signs and spaces included."""
-    return F.when(is_all_digits(name), F.col(name).try_cast("int"))
+    return F.expr(_number(name))
 
 
 def typed_numbers() -> dict[str, Column]:
-    """The two numeric fields of a raw move as ints, for `withColumns`."""
-    return {name: as_number(name) for name in ("move_number", "grid_column")}
+    """The numeric fields of a raw move as ints, for `withColumns`."""
+    return {name: as_number(name) for name in NUMERIC_FIELDS}
 
 
 def broken_rules() -> dict[str, Column]:
-    """For each rule, whether a raw move breaks it. Never null: a null field breaks nothing."""
-    column = as_number("grid_column")
-    return {
-        "bad_move_numbers": F.isnotnull("move_number") & as_number("move_number").isNull(),
-        "bad_columns": F.isnotnull("grid_column") & column.isNull(),
-        "off_grid_columns": F.coalesce(column > GRID_WIDTH, F.lit(False)),
-        "bad_results": F.coalesce(~F.col("result").isin(*RESULTS), F.lit(False)),
-    }
+    """For each rule, whether a raw move breaks it."""
+    return {name: F.expr(condition) for name, condition in RULES.items()}
 
 
 def is_bad_move() -> Column:
     """Whether a raw move breaks any rule."""
-    return reduce(operator.or_, broken_rules().values())
+    return F.expr(" OR ".join(RULES.values()))
 
 
 def has_uncastable_number() -> Column:
     """Whether a numeric field has no foreign character and still is no int: empty or too large."""
-    number, column = (
-        is_all_digits(name) & value.isNull() for name, value in typed_numbers().items()
-    )
-    return F.coalesce(number | column, F.lit(False))
+    cases = (f"{_all_digits(name)} AND {_number(name)} IS NULL" for name in NUMERIC_FIELDS)
+    return F.expr(f"({' OR '.join(cases)}) IS TRUE")
 
 
 def is_concluding() -> Column:
     """Whether a move records the end of its game. Never null."""
-    return F.isnotnull("result") & F.col("result").isin("win", "draw")
+    return F.expr("result IS NOT NULL AND result IN ('win', 'draw')")
+
+
+def result_code() -> Column:
+    """A valid move's result as its place in `RESULTS` counted from 1, or 0 for null."""
+    cases = (f"WHEN '{result}' THEN {code}" for code, result in enumerate(RESULTS, start=1))
+    return F.expr(f"CASE result {' '.join(cases)} ELSE 0 END")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfall.functions.moves import GRID_WIDTH, RESULTS, is_concluding
+from gridfall.functions.moves import GRID_WIDTH, RESULTS, is_concluding, result_code
 from gridfall.operators.gate import GAME, judge_seats, rejected_games, tally_seats
 from gridfall.operators.joins import lookup
 from gridfall.schemas import PASSED, STAMP
@@ -106,5 +106,4 @@ def _move_signature() -> Column:
         F.coalesce(F.col(name).cast("bigint") + 1, F.lit(0))
         for name in ("move_number", "grid_column")
     )
-    result = F.coalesce(F.array_position(F.lit(list(RESULTS)), F.col("result")), F.lit(0))
-    return (number * (GRID_WIDTH + 2) + column) * (len(RESULTS) + 1) + result
+    return (number * (GRID_WIDTH + 2) + column) * (len(RESULTS) + 1) + result_code()

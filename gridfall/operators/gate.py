@@ -56,16 +56,17 @@ def rejected_games(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     return judge_games(staged, key).where(~F.col(PASSED)).select(*key)
 
 
-def passing_seats(seats: DataFrame) -> DataFrame:
+def passing_seats(seats: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     """The seats of passing games with their own tallies, found without a join.
 
     Such a game has a least and a greatest player and perhaps moves that name none, so its seats
     ride through the verdict in three columns.
     """
-    seat = F.struct(*(name for name in seats.columns if name not in (*GAME, *GATE_TALLIES)))
+    seat = F.struct(*(name for name in seats.columns if name not in (*key, *GATE_TALLIES)))
     has_player = F.isnotnull("player_id")
     games = judge_seats(
         seats,
+        key,
         least=F.min(F.when(has_player, seat)),
         greatest=F.max(F.when(has_player, seat)),
         nameless=F.max(F.when(~has_player, seat)),
@@ -73,7 +74,7 @@ def passing_seats(seats: DataFrame) -> DataFrame:
     present = F.when(F.isnull("nameless"), F.array("least", "greatest")).otherwise(
         F.array("least", "greatest", "nameless")
     )
-    return games.where(PASSED).select("game_id", F.inline(present))
+    return games.where(PASSED).select(*key, F.inline(present))
 
 
 def mark_games(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:

@@ -21,7 +21,7 @@ from gridfall.functions.board import (
     overlap,
     shifted,
 )
-from gridfall.functions.moves import RESULTS, is_concluding, typed_numbers
+from gridfall.functions.moves import is_concluding, result_code, typed_numbers
 from gridfall.operators.gate import GAME, judge_seats, tally_seats
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import with_columns_once
@@ -118,7 +118,6 @@ def blunder_counts() -> list[Column]:
 def _fold_games(staged: DataFrame) -> DataFrame:
     """Per valid game: both players, and the first moves and results unless these are broken."""
     number, column = F.col("move_number"), F.col("grid_column")
-    result = F.coalesce(F.array_position(F.lit(list(RESULTS)), F.col("result")), F.lit(0))
 
     def fold(bit: Column) -> Column:
         place = ((number - 1) * 4 + bit).cast("int")
@@ -137,7 +136,7 @@ def _fold_games(staged: DataFrame) -> DataFrame:
     seats = tally_seats(
         staged,
         columns=fold(column - 1),
-        results=fold(result),
+        results=fold(result_code()),
         parities=F.bit_or(F.when(number % 2 == 0, even).otherwise(odd)),
         placed=F.count_if((number > 0) & (column > 0)),
         last_move=F.max(number),

@@ -17,10 +17,13 @@ from gridfall.operators.joins import lookup
 from gridfall.storage import find
 
 
+def no_rows_sql(schema: str) -> str:
+    """SQL for a result with these columns that the optimizer knows to be empty."""
+    return f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) LIMIT 0"
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.sql(no_rows_sql(schema))
 
 
 class BatchTable:
@@ -39,6 +42,10 @@ class BatchTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def clear(self) -> None:
+        """Empty the table, or create it empty."""
+        no_rows(self.spark, self.schema).write.parquet(self.path, mode="overwrite")
+
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
         markers = find(self.spark, self.path, "batch=*/_SUCCESS")

@@ -90,7 +90,7 @@ def audit_sequences(staged: DataFrame) -> DataFrame:
         "repeated_rows": F.sum("copies") - F.sum("moves"),
         "clashing_numbers": F.count_if(number.isNotNull() & (F.col("moves") > 1)),
         "missing_numbers": F.coalesce(F.max(number), F.lit(0)) - F.count_if(number > 0),
-        "turn_breaks": F.count_if("moves_twice"),
+        "turn_breaks": F.count_if(number.isNotNull() & F.col("moves_twice")),
         "extra_results": F.greatest(F.sum("results") - 1, F.lit(0)),
     }
     flawed = numbers.groupBy("game_id").agg(*named(findings)).where(F.greatest(*findings) > 0)

@@ -1,10 +1,16 @@
 """Building and configuring Spark sessions."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+MAX_CONCURRENT_ACTIONS = 8
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +28,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster.
+
+    All have ended when this returns their results or raises the first error.
+    """
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
+    in_same_job_group = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(in_same_job_group(action)) for action in actions]
+    return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the earlier ones back."""

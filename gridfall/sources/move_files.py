@@ -39,9 +39,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_fault() -> Column:
-    """An aggregate over parsed lines: why their load must fail, or null."""
-    count, example = F.count("malformed_line"), F.min("malformed_line")
-    return F.when(count > 0, F.format_string("%d malformed lines, such as '%.200s'", count, example))
+    """A message about a parsed line if it is malformed, else null."""
+    message = F.format_string("malformed line '%.200s'", "malformed_line")
+    return F.when(F.isnotnull("malformed_line"), message)
 
 
 def read_move_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -60,12 +60,13 @@ class MoveFileLoader(StreamJob):
         if not paths:
             return
         marked = mark_games(read_move_files(self.spark, paths), ("source_file", "game_id"))
+        reason = F.min(line_fault())
         with WorkFolder(self.spark, "staging") as staging:
-            staged, found = save_measured(marked, "moves", staging, fault=line_fault())
+            staged, found = save_measured(marked, "moves", staging, fault=reason)
             if found["fault"]:
                 log.error("Setting files of batch %d aside: %s", batch, found["fault"])
                 malformed = staged.where(F.isnotnull("malformed_line"))
-                damaged = malformed.groupBy("source_file").agg(line_fault().alias("reason"))
+                damaged = malformed.groupBy("source_file").agg(reason.alias("reason"))
                 staged = lookup(staged, self.set_aside.write(batch, damaged), ["source_file"], "anti")
             passing, failing = route_moves(staged)
             self.errors.write(batch, failing)

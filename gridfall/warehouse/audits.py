@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridfall.functions.clock import moment
 from gridfall.functions.moves import PLAYERS_PER_GAME, has_uncastable_number, typed_numbers
 from gridfall.functions.values import sums, translate
 from gridfall.operators.gate import (
@@ -20,20 +19,16 @@ from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
 from gridfall.sources.move_files import parse_archived_lines
-from gridfall.sources.tables import read_table
+from gridfall.sources.tables import read_table, table_path
+from gridfall.warehouse.deliveries import (
+    GAME_IN_LOAD,
+    malformed_loads,
+    of_loads,
+    open_moves,
+    stamp_loads,
+)
 from gridfall.warehouse.journal import Load, read_schedule, still_in_force
 
-GAME_IN_LOAD = ("load_id", "game_id")
-
-
-def successful_loads(move_lines: DataFrame, schedule: Sequence[Load]) -> list[Load]:
-    """The scheduled loads that have files and no malformed line in them."""
-    scheduled = _of_loads(move_lines, schedule)
-    damaged = parse_archived_lines(scheduled).where(F.isnotnull("malformed_line"))
-    intact = scheduled.select("load_id").distinct().subtract(damaged.select("load_id").distinct())
-    load_ids = {row.load_id for row in intact.collect()}
-    return [load for load in schedule if load.load_id in load_ids]
-
 
 def diff_snapshots(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
     """For each replacing one of the successful `loads`, the games that it adds, removes or changes.
@@ -52,7 +47,7 @@ def diff_snapshots(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
     before, after = F.col("rows_before"), F.col("rows_after")
     change_type = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
     return (
-        passing_moves(_of_loads(moves, loads), GAME_IN_LOAD)
+        passing_moves(of_loads(moves, loads), GAME_IN_LOAD)
         .withColumn("own", F.when(F.col("load_id").isin(snapshots), F.col("load_id")))
         .withColumn("next", translate(F.col("load_id"), next_snapshot).cast("bigint"))
         .select(*MOVE_FIELDS, sides)
@@ -68,17 +63,16 @@ def diff_snapshots(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
 
 def recover_games(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
     """The distinct moves of games that fail in one of `loads` but pass with all of them pooled."""
-    moves = _of_loads(moves, loads).select("load_id", *MOVE_FIELDS).where(F.isnotnull("game_id"))
+    moves = of_loads(moves, loads).select("load_id", *MOVE_FIELDS).where(F.isnotnull("game_id"))
     candidates = rejected_games(moves, GAME_IN_LOAD).select("game_id")
     pools = save_table(lookup(moves, candidates, GAME, "semi"), "pooled_moves")
-    stamp = translate(F.col("load_id"), {load.load_id: moment(load.started_at) for load in loads})
-    first_carried = F.min(stamp.cast("timestamp_ntz")).alias(STAMP)
-    return passing_moves(pools).groupBy(*MOVE_FIELDS).agg(first_carried)
+    recovered = stamp_loads(passing_moves(pools), loads)
+    return recovered.groupBy(*MOVE_FIELDS).agg(F.min(STAMP).alias(STAMP))
 
 
 def find_reused_ids(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
     """The game ids that pass in more than one of `loads`, and what kind of reuse that is."""
-    moves = _of_loads(moves, loads)
+    moves = of_loads(moves, loads)
     reused = (
         judge_games(moves, GAME_IN_LOAD)
         .where(PASSED)
@@ -140,14 +134,12 @@ def judge_loads_strictly(move_lines: DataFrame) -> DataFrame:
     )
 
 
-def _of_loads(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
-    return rows.where(F.col("load_id").isin([load.load_id for load in loads]))
-
-
 def _read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Load]]:
-    move_lines = read_table(spark, data_dir, "move_lines")
-    loads = successful_loads(move_lines, read_schedule(spark, data_dir))
-    return parse_archived_lines(move_lines), loads
+    """The parsed lines of the scheduled loads, and which of these loads succeed."""
+    schedule = read_schedule(spark, data_dir)
+    delivery = open_moves(spark, table_path(data_dir, "move_lines"), schedule)
+    failures = malformed_loads(delivery.rows) | delivery.failures
+    return delivery.rows, [load for load in schedule if load.load_id not in failures]
 
 
 def strict_game_gate(spark: SparkSession, data_dir: str) -> DataFrame:

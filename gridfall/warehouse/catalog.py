@@ -2,14 +2,16 @@
 
 import uuid
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridfall.operators.stored import no_rows
+from gridfall.operators.stored import no_rows, no_rows_sql
 from gridfall.plans.reporting import SEATS, VIEWS
 from gridfall.schemas import WAREHOUSE_TABLES
+from gridfall.session import concurrently
 from gridfall.storage import WorkFolder, exists
 from gridfall.warehouse.journal import Journal
 
@@ -17,6 +19,10 @@ LAYERS = ("stage", "prepared", "error", "reporting")
 TABLES = tuple(WAREHOUSE_TABLES)
 RELATIONS = (*TABLES, *(f"reporting.{view}" for view in VIEWS))
 
+# A dynamic overwrite goes through a folder of its own, so a crashed write leaves nothing that a
+# later one could pick up.
+_BY_LOAD = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (load_id)"
+
 
 def is_published(table: str) -> bool:
     """Whether a table outlives a load. Such tables have one partition per `load_id`."""
@@ -60,35 +66,41 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, counts)
 
-    def write(self, table: str, rows: DataFrame, load_id: int | None = None) -> None:
-        """Replace a staging table's rows, or those that one load has in a published table."""
-        columns = ", ".join(name for name in self.table(table).columns if name != "load_id")
-        partition = f"PARTITION (load_id = {load_id:d})" if is_published(table) else ""
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.sql_name(table)} {partition} SELECT {columns} FROM {{rows}}",
-            rows=rows,
-        )
+    def stage(self, table: str, rows: DataFrame) -> None:
+        """Replace the contents of a staging table with rows that name their `load_id`."""
+        self._overwrite(table, rows)
+
+    def publish(self, table: str, rows: DataFrame, load_id: int) -> None:
+        """Replace the rows that one load has in a prepared or error table."""
+        self._overwrite(table, rows.withColumn("load_id", F.lit(load_id).cast("bigint")))
 
     def keep_loads(self, table: str, load_ids: Collection[int]) -> None:
-        """Take the rows of all other loads out of a published table."""
+        """Take the rows of all other loads out of a prepared or error table."""
         name = self.sql_name(table)
+
+        def retire(partition: str) -> None:
+            nothing = no_rows_sql(WAREHOUSE_TABLES[table])
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) {nothing}")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")
+
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
-            load_id = int(partition.removeprefix("load_id="))
-            if load_id not in load_ids:
-                self.write(table, no_rows(self.spark, WAREHOUSE_TABLES[table]), load_id)
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (load_id = {load_id})")
+            if int(partition.removeprefix("load_id=")) not in load_ids:
+                retire(partition)
 
     def empty(self, table: str) -> None:
         if is_published(table):
             self.keep_loads(table, ())
         else:
-            self.write(table, no_rows(self.spark, WAREHOUSE_TABLES[table]))
+            self.stage(table, no_rows(self.spark, _schema(table)))
 
     def reset(self) -> None:
         """Empty all seven tables and forget the loads. Schemas and views stay."""
         self.journal.clear()
-        for table in TABLES:
-            self.empty(table)
+        concurrently(partial(self.empty, table) for table in TABLES)
+
+    def _overwrite(self, table: str, rows: DataFrame) -> None:
+        columns = StructType.fromDDL(_schema(table)).names
+        rows.selectExpr(*columns).write.insertInto(self.sql_name(table), overwrite=True)
 
     def _claim_root(self) -> None:
         """Refuse folders and databases that something else made, since loads overwrite tables."""
@@ -108,12 +120,12 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
                 f"COMMENT {_quoted(self.root)} LOCATION {_quoted(f'{self.root}/{layer}')}"
             )
-        for table, schema in WAREHOUSE_TABLES.items():
+        for table in TABLES:
             name, folder = self.sql_name(table), table.partition(".")[2]
-            partitioning = "PARTITIONED BY (load_id bigint)" if is_published(table) else ""
+            partitioning = _BY_LOAD if is_published(table) else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} "
-                f"LOCATION '{folder}'"
+                f"CREATE TABLE IF NOT EXISTS {name} ({_schema(table)}) USING parquet "
+                f"{partitioning} LOCATION '{folder}'"
             )
             if is_published(table) and exists(self.spark, f"{self.root}/{table.replace('.', '/')}"):
                 self.spark.catalog.recoverPartitions(name)
@@ -131,5 +143,9 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement.format(**inputs)}")
 
 
+def _schema(table: str) -> str:
+    return f"{WAREHOUSE_TABLES[table]}, load_id bigint"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

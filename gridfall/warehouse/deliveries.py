@@ -1,99 +1,168 @@
-"""Finding what a load is to read at a source location.
+"""Finding what loads are to read at a source location.
 
-A location may contain `{load_id}`, which stands for the load's id. One that ends in `.parquet` is
-an archive of many loads' downloads, laid out like the tables move_lines and player_pages.
+A location may contain `{load_id}`, which stands for each load's id. One that ends in `.parquet` is
+an archive of all loads' downloads, laid out like the tables move_lines and player_pages.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.operators.lineage import save_measured
-from gridfall.schemas import FEED_TABLES, MOVE_FIELDS
-from gridfall.sources.move_files import parse_archived_lines, read_move_files
+from gridfall.functions.clock import moment
+from gridfall.functions.values import named, translate
+from gridfall.operators.lineage import save_table
+from gridfall.operators.stored import no_rows
+from gridfall.schemas import FEED_TABLES, MOVE_FIELDS, RAW_MOVE, STAMP
+from gridfall.sources.move_files import line_fault, parse_archived_lines, read_move_files
 from gridfall.sources.pages import pages_before, read_page_files, stopping_pages
 from gridfall.sources.service import Fetch, download_answers, http_get
 from gridfall.warehouse.journal import Load
 
+GAME_IN_LOAD = ("load_id", "game_id")
+REALM_IN_LOAD = ("load_id", "realm_id")
+NOTHING_DELIVERED = "nothing was delivered"
 
-class LoadFailed(Exception):
-    """A delivery is absent or damaged, so its load must change nothing."""
 
+@dataclass(frozen=True)
+class Delivery:
+    """What some loads bring: `rows` with their `load_id`, and by load id why a load must fail."""
 
-def open_moves(spark: SparkSession, location: str, load: Load) -> DataFrame:
-    """A load's five move fields and `malformed_line`, from CSV files or an archive."""
-    location = _for_load(location, load)
-    with _absence_fails(location):
-        if location.endswith(".parquet"):
-            archived = _read_archive(spark, location, "move_lines", load)
-            lines, delivered = parse_archived_lines(archived), not archived.isEmpty()
-        else:
-            lines = read_move_files(spark, location)
-            delivered = bool(lines.inputFiles())
-    if not delivered:
-        raise LoadFailed(f"no move files at {location}")
-    return lines.select(*MOVE_FIELDS, "malformed_line")
+    rows: DataFrame
+    failures: dict[int, str]
+
+
+class LoadMeter:
+    """Evaluates aggregates for each of a few loads while their rows are being written."""
+
+    def __init__(self, loads: Sequence[Load], fault: Column | None = None, **counts: Column):
+        """`fault` is a row's reason to fail its load, or null; `counts` are conditions to count."""
+        self._observation = Observation()
+        self._measures = {}
+        for load in loads:
+            own = F.col("load_id") == load.load_id
+            measures = {name: F.count_if(own & condition) for name, condition in counts.items()}
+            measures["fault"] = F.min(F.when(own, fault).cast("string"))
+            self._measures[str(load.load_id)] = F.struct(*named(measures))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, *named(self._measures)) if self._measures else rows
+
+    def readings(self) -> dict:
+        """A row of the measures for each load id, once the attached rows have been written."""
+        found = self._observation.get if self._measures else {}
+        return {int(load_id): row for load_id, row in found.items()}
+
+    def failures(self) -> dict[int, str]:
+        return {load_id: row.fault for load_id, row in self.readings().items() if row.fault}
+
+
+def of_loads(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    return rows.where(F.col("load_id").isin([load.load_id for load in loads]))
+
+
+def stamp_loads(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    """Give all rows of a load that load's one stamp."""
+    stamps = {load.load_id: moment(load.started_at) for load in loads}
+    return rows.withColumn(STAMP, translate(F.col("load_id"), stamps).cast("timestamp_ntz"))
+
+
+def open_moves(spark: SparkSession, location: str, loads: Sequence[Load]) -> Delivery:
+    """The five move fields and `malformed_line`, from CSV files or an archive.
+
+    Malformed lines are not yet among the failures, since a `LoadMeter` can find them in passing.
+    """
+    if location.endswith(".parquet"):
+        archived = _read_archive(spark, location, "move_lines", loads)
+        lines = parse_archived_lines(archived)
+        present = [row.load_id for row in archived.select("load_id").distinct().collect()]
+    else:
+        by_load = _read_files(lambda path: read_move_files(spark, path), location, loads)
+        lines, present = _union(spark, by_load, f"{RAW_MOVE}, malformed_line string"), by_load
+    rows = lines.select("load_id", *MOVE_FIELDS, "malformed_line")
+    return Delivery(rows, _failures(loads, dict.fromkeys(present)))
+
+
+def malformed_loads(lines: DataFrame) -> dict[int, str]:
+    """By load id, a malformed line among parsed `lines`. This takes a pass of its own."""
+    malformed = lines.where(F.isnotnull("malformed_line"))
+    return dict(malformed.groupBy("load_id").agg(F.min(line_fault())).collect())
 
 
 def open_pages(
-    spark: SparkSession, location: str | Sequence[str], load: Load, fetch: Fetch = http_get
-) -> DataFrame:
-    """A load's complete pages as `player_blob`, with a `page` column that sorts them.
+    spark: SparkSession,
+    location: str | Sequence[str],
+    loads: Sequence[Load],
+    fetch: Fetch = http_get,
+) -> Delivery:
+    """The pages of the complete loads as `player_blob`, with a `page` column that sorts them.
 
     `location` is the URL of a paged service, a list of them with one per realm, an archive, or JSON
-    files of one page each.
+    files of one page each. A realm that breaks off before its empty page fails its load.
     """
     if not isinstance(location, str):
-        urls = [_for_load(url, load) for url in location]
-        return _complete_pages(download_answers(spark, urls, fetch))
-    if location.startswith(("http://", "https://")):
-        return open_pages(spark, [location], load, fetch)
-    location = _for_load(location, load)
-    with _absence_fails(location):
-        if location.endswith(".parquet"):
-            return _complete_pages(_read_archive(spark, location, "player_pages", load))
-        files = read_page_files(spark, location)
-    fault = F.when(F.isnull("record_count"), F.format_string("%s is unreadable", "source_file"))
-    _require_pages(*files.agg(F.count("*"), F.min(fault)).first())
-    return files.select(F.col("source_file").alias("page"), F.col("body").alias("player_blob"))
-
-
-def _complete_pages(answers: DataFrame) -> DataFrame:
+        by_load = {
+            load.load_id: download_answers(spark, [_for_load(url, load) for url in location], fetch)
+            for load in loads
+        }
+        pages, faults = _follow(_union(spark, by_load, FEED_TABLES["player_pages"]))
+    elif location.startswith(("http://", "https://")):
+        return open_pages(spark, [location], loads, fetch)
+    elif location.endswith(".parquet"):
+        pages, faults = _follow(_read_archive(spark, location, "player_pages", loads))
+    else:
+        by_load = _read_files(lambda path: read_page_files(spark, path), location, loads)
+        files = _union(spark, by_load, "source_file string, record_count int, body string")
+        fault = F.when(F.isnull("record_count"), F.format_string("%s is unreadable", "source_file"))
+        pages, faults = files.withColumnRenamed("source_file", "page"), files.withColumn("fault", fault)
+
+    failures = _failures(loads, dict(faults.groupBy("load_id").agg(F.min("fault")).collect()))
+    complete = of_loads(pages, [load for load in loads if load.load_id not in failures])
+    return Delivery(complete.select("load_id", "page", F.col("body").alias("player_blob")), failures)
+
+
+def _follow(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The data pages, and one row per realm with its `fault` if it didn't reach its end."""
+    stops = save_table(stopping_pages(answers, REALM_IN_LOAD), "stopping_pages")
+    pages = pages_before(answers, stops, REALM_IN_LOAD)
     fault = F.format_string("realm %d stops at page %d: %s", "realm_id", "stop_page", "state")
-    stops, found = save_measured(
-        stopping_pages(answers),
-        "stopping_pages",
-        count=F.count("*"),
-        fault=F.min(F.when(F.col("state") != "end", fault)),
-    )
-    _require_pages(**found)
-    return pages_before(answers, stops).select(
-        F.struct("realm_id", "page_number").alias("page"), F.col("body").alias("player_blob")
+    return (
+        pages.withColumn("page", F.struct("realm_id", "page_number")),
+        stops.withColumn("fault", F.when(F.col("state") != "end", fault)),
     )
 
 
-def _require_pages(count: int, fault: str | None) -> None:
-    if fault or not count:
-        raise LoadFailed(fault or "no pages")
+def _failures(loads: Sequence[Load], faults: dict[int, str | None]) -> dict[int, str]:
+    reasons = {load.load_id: faults.get(load.load_id, NOTHING_DELIVERED) for load in loads}
+    return {load_id: reason for load_id, reason in reasons.items() if reason}
 
 
 def _for_load(location: str, load: Load) -> str:
     return location.replace("{load_id}", str(load.load_id))
 
 
-def _read_archive(spark: SparkSession, location: str, table: str, load: Load) -> DataFrame:
-    archive = spark.read.schema(FEED_TABLES[table]).parquet(location)
-    return archive.where(F.col("load_id") == load.load_id)
+def _read_archive(spark: SparkSession, location: str, table: str, loads: Sequence[Load]) -> DataFrame:
+    return of_loads(spark.read.schema(FEED_TABLES[table]).parquet(location), loads)
+
+
+def _read_files(
+    read: Callable[[str], DataFrame], location: str, loads: Sequence[Load]
+) -> dict[int, DataFrame]:
+    """The rows of each load that has files."""
+    by_load = {}
+    for load in loads:
+        try:
+            by_load[load.load_id] = read(_for_load(location, load))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return {load_id: rows for load_id, rows in by_load.items() if rows.inputFiles()}
 
 
-@contextmanager
-def _absence_fails(location: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise LoadFailed(f"nothing at {location}") from error
+def _union(spark: SparkSession, by_load: dict[int, DataFrame], schema: str) -> DataFrame:
+    parts = (by_load or {None: no_rows(spark, schema)}).items()
+    labelled = (rows.withColumn("load_id", F.lit(load_id).cast("bigint")) for load_id, rows in parts)
+    return reduce(DataFrame.unionByName, labelled)

@@ -17,48 +17,25 @@ from gridfall.schemas import STAMP
 from gridfall.sources.tables import read_table, table_path
 from gridfall.warehouse.catalog import TABLES, Warehouse
 from gridfall.warehouse.journal import Load, read_schedule
-from gridfall.warehouse.loads import (
-    GAMES,
-    PLAYERS,
-    run_load,
-    run_schedule,
-    stage_moves,
-    stage_pages,
-)
+from gridfall.warehouse.loads import Feed, GameFeed, PlayerFeed, run_loads
 
 log = logging.getLogger(__name__)
 
-
-def load_staged_moves(warehouse: Warehouse, moves: DataFrame) -> Warehouse:
-    """Load moves that already have their stamps as one snapshot, retaining staging."""
-    run_load(warehouse, GAMES, Load.now(), lambda: stage_moves(warehouse, moves), True)
-    return warehouse
+_STAGED_TABLES = {GameFeed: "game_moves", PlayerFeed: "player_blobs"}
+_ARCHIVES = {GameFeed: "move_lines", PlayerFeed: "player_pages"}
 
 
-def load_staged_pages(warehouse: Warehouse, pages: DataFrame) -> Warehouse:
-    """Load pages that already have their stamps as one snapshot, retaining staging."""
-    run_load(warehouse, PLAYERS, Load.now(), lambda: stage_pages(warehouse, pages), True)
+def _filled(warehouse: Warehouse, data_dir: str, *kinds: type[Feed]) -> Warehouse:
+    """Load the staged feeds as one snapshot that keeps their stamps, and retain staging."""
+    feeds = [kind(read_table(warehouse.spark, data_dir, _STAGED_TABLES[kind])) for kind in kinds]
+    run_loads(warehouse, feeds, [Load.now()], retain_staging=True)
     return warehouse
 
 
-def archive_locations(data_dir: str) -> dict[str, str]:
-    """Where the downloads of the scheduled runs are archived, as arguments for `run_schedule`."""
-    return {
-        "moves": table_path(data_dir, "move_lines"),
-        "players": table_path(data_dir, "player_pages"),
-    }
-
-
-def _filled(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
-    warehouse = Warehouse.private(spark, root)
-    load_staged_moves(warehouse, read_table(spark, data_dir, "game_moves"))
-    return load_staged_pages(warehouse, read_table(spark, data_dir, "player_blobs"))
-
-
-def _after_loads(spark: SparkSession, data_dir: str, root: str | None, feed: str) -> Warehouse:
-    warehouse = Warehouse.private(spark, root)
-    location = {feed: archive_locations(data_dir)[feed]}
-    run_schedule(warehouse, read_schedule(spark, data_dir), **location)
+def _after_schedule(warehouse: Warehouse, data_dir: str, *kinds: type[Feed]) -> Warehouse:
+    """Run the scheduled loads from the archived downloads."""
+    feeds = [kind(table_path(data_dir, _ARCHIVES[kind])) for kind in kinds]
+    run_loads(warehouse, feeds, read_schedule(warehouse.spark, data_dir))
     return warehouse
 
 
@@ -73,22 +50,19 @@ def _as_documents(records: DataFrame) -> DataFrame:
 
 def create_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set up the warehouse, fill it from the staged feeds and count each table and view."""
+    warehouse = _filled(Warehouse.private(spark, root), data_dir, GameFeed, PlayerFeed)
     layer = F.substring_index("relation", ".", 1)
-    return (
-        _filled(spark, data_dir, root)
-        .row_counts()
-        .select(
-            layer.alias("layer"),
-            F.substring_index("relation", ".", -1).alias("relation"),
-            F.when(layer == "reporting", "view").otherwise("table").alias("kind"),
-            "row_count",
-        )
+    return warehouse.row_counts().select(
+        layer.alias("layer"),
+        F.substring_index("relation", ".", -1).alias("relation"),
+        F.when(layer == "reporting", "view").otherwise("table").alias("kind"),
+        "row_count",
     )
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse of its own, empty it, and count each table before and after."""
-    warehouse = _filled(spark, data_dir, None)
+    warehouse = _filled(Warehouse.private(spark), data_dir, GameFeed, PlayerFeed)
     before = save_table(warehouse.row_counts(TABLES).toDF("relation", "rows_before"), "row_counts")
     warehouse.reset()
     return before.join(warehouse.row_counts(TABLES).toDF("relation", "rows_after"), "relation")
@@ -96,39 +70,39 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_games(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the staged moves into the prepared and the error table; return the prepared moves."""
-    moves = read_table(spark, data_dir, "game_moves")
-    warehouse = load_staged_moves(Warehouse.private(spark, root), moves)
-    return warehouse.table(GAMES.prepared).drop("load_id")
+    warehouse = _filled(Warehouse.private(spark, root), data_dir, GameFeed)
+    return warehouse.table(GameFeed.prepared).drop("load_id")
 
 
 def route_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the staged records into unwrapped profiles and whole rejects; return both layers."""
-    pages = read_table(spark, data_dir, "player_blobs")
-    warehouse = load_staged_pages(Warehouse.private(spark, root), pages)
-    prepared, error = (
-        _as_documents(warehouse.table(f"{layer}.player_info")).select(
-            F.lit(layer).alias("layer"), "*"
-        )
-        for layer in ("prepared", "error")
-    )
-    return prepared.unionByName(error)
+    warehouse = _filled(Warehouse.private(spark, root), data_dir, PlayerFeed)
+
+    def read_layer(layer: str) -> DataFrame:
+        records = _as_documents(warehouse.table(f"{layer}.player_info"))
+        return records.select(F.lit(layer).alias("layer"), "*")
+
+    return read_layer("prepared").unionByName(read_layer("error"))
 
 
 def load_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled player loads and return the prepared profiles that they leave."""
-    profiles = _after_loads(spark, data_dir, root, "players").table(PLAYERS.prepared)
-    details = F.to_json("details").alias("details")
-    return profiles.select("player_id", *named(contact_columns()), details, STAMP)
+    warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
+    return warehouse.table(PlayerFeed.prepared).select(
+        "player_id", *named(contact_columns()), F.to_json("details").alias("details"), STAMP
+    )
 
 
 def quarantined_moves(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled game loads and return the rejects, which survive every replacement."""
-    return _after_loads(spark, data_dir, root, "moves").table(GAMES.error).drop("load_id")
+    warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, GameFeed)
+    return warehouse.table(GameFeed.error).drop("load_id")
 
 
 def quarantined_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled player loads and return the rejected envelopes, whole, for repair."""
-    return _as_documents(_after_loads(spark, data_dir, root, "players").table(PLAYERS.error))
+    warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
+    return _as_documents(warehouse.table(PlayerFeed.error))
 
 
 class _DrillStop(Exception):
@@ -138,11 +112,10 @@ class _DrillStop(Exception):
 class _StoppingWarehouse(Warehouse):
     """Stops the loader at the worst moment: a load's rows are written, but not yet recorded."""
 
-    def write(self, table: str, rows: DataFrame, load_id: int | None = None) -> None:
-        super().write(table, rows, load_id)
-        if table in (GAMES.prepared, PLAYERS.prepared):
-            log.warning("Recovery drill: stopping inside load %d", load_id)
-            raise _DrillStop
+    def publish(self, table: str, rows: DataFrame, load_id: int) -> None:
+        super().publish(table, rows, load_id)
+        log.warning("Recovery drill: stopping load %d after its write to %s", load_id, table)
+        raise _DrillStop
 
 
 def restart_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +123,9 @@ def restart_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second start shares nothing with the first but the files.
     """
-    schedule, locations = read_schedule(spark, data_dir), archive_locations(data_dir)
     stopping = _StoppingWarehouse.private(spark)
     with suppress(_DrillStop):
-        run_schedule(stopping, schedule, **locations)
+        _after_schedule(stopping, data_dir, GameFeed, PlayerFeed)
     reopened = Warehouse.private(spark, stopping.root)
-    run_schedule(reopened, schedule, **locations)
-    return reopened.journal.read().select("load_id", "feed", "status", "prepared_rows", "error_rows")
+    journal = _after_schedule(reopened, data_dir, GameFeed, PlayerFeed).journal.read()
+    return journal.select("load_id", "feed", "status", "prepared_rows", "error_rows")

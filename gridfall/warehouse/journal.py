@@ -6,10 +6,8 @@ from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gridfall.operators.stored import no_rows
+from gridfall.operators.stored import BatchTable
 from gridfall.sources.tables import read_table
 from gridfall.storage import exists
 
@@ -32,6 +30,15 @@ class Load:
         return cls(int(start.timestamp() * 1e6), start.replace(tzinfo=None), replace_existing)
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What validation found in one load of one feed: its rows' verdicts, or why it fails."""
+
+    passed_rows: int = 0
+    rejected_rows: int = 0
+    failure: str | None = None
+
+
 @dataclass(frozen=True)
 class LoadRecord(Load):
     """How a load of one feed ended. `prepared_rows` and `error_rows` are the tables' new sizes."""
@@ -39,19 +46,26 @@ class LoadRecord(Load):
     entry: int
     feed: str
     status: str
-    reason: str | None
     passed_rows: int
     rejected_rows: int
+    failure: str | None
     prepared_rows: int
     error_rows: int
-    seconds: float
 
 
-_SCHEMA = """
-    load_id bigint, started_at timestamp_ntz, replace_existing boolean, entry bigint, feed string,
-    status string, reason string, passed_rows bigint, rejected_rows bigint, prepared_rows bigint,
-    error_rows bigint, seconds double
-"""
+_COLUMNS = {
+    "load_id": "bigint",
+    "started_at": "timestamp_ntz",
+    "replace_existing": "boolean",
+    "entry": "bigint",
+    "feed": "string",
+    "status": "string",
+    "passed_rows": "bigint",
+    "rejected_rows": "bigint",
+    "failure": "string",
+    "prepared_rows": "bigint",
+    "error_rows": "bigint",
+}
 
 AnyLoad = TypeVar("AnyLoad", bound=Load)
 
@@ -72,58 +86,39 @@ class Journal:
     """A Parquet table with one row per finished load and feed. A load counts once it is in here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        stored = (LoadRecord(**row.asDict()) for row in self.read().collect())
-        self._records = sorted(stored, key=lambda record: record.entry)
+        self._table = BatchTable(spark, path, ", ".join(map(" ".join, _COLUMNS.items())))
+        stored = self.read().collect() if self.is_stored() else ()
+        self._records = sorted((LoadRecord(*row) for row in stored), key=lambda r: r.entry)
 
     def is_stored(self) -> bool:
-        return exists(self._spark, self._path)
+        return exists(self._table.spark, self._table.path)
 
     def read(self) -> DataFrame:
-        if not self.is_stored():
-            return no_rows(self._spark, _SCHEMA)
-        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+        return self._table.read()
 
-    def find(self, feed: str, load_id: int) -> LoadRecord | None:
-        return next((r for r in self._records if (r.feed, r.load_id) == (feed, load_id)), None)
+    def find(self, feed: str, load: Load) -> LoadRecord | None:
+        return next((r for r in self._records if (r.feed, r.load_id) == (feed, load.load_id)), None)
 
     def successful(self, feed: str) -> list[LoadRecord]:
         return [r for r in self._records if (r.feed, r.status) == (feed, LOADED)]
 
-    def add(
-        self,
-        feed: str,
-        load: Load,
-        seconds: float,
-        passed_rows: int = 0,
-        rejected_rows: int = 0,
-        failure: str | None = None,
-    ) -> LoadRecord:
-        """Record a load: as successful, or with the reason for its `failure`."""
+    def add(self, feed: str, load: Load, outcome: Outcome) -> None:
         earlier = self.successful(feed)
-        kept = [] if load.replace_existing and not failure else still_in_force(earlier)
+        kept = [] if load.replace_existing and not outcome.failure else still_in_force(earlier)
         record = LoadRecord(
             **asdict(load),
+            **asdict(outcome),
             entry=len(self._records),
             feed=feed,
-            status=FAILED if failure else LOADED,
-            reason=failure,
-            passed_rows=passed_rows,
-            rejected_rows=rejected_rows,
-            prepared_rows=passed_rows + sum(r.passed_rows for r in kept),
-            error_rows=rejected_rows + sum(r.rejected_rows for r in earlier),
-            seconds=seconds,
+            status=FAILED if outcome.failure else LOADED,
+            prepared_rows=outcome.passed_rows + sum(r.passed_rows for r in kept),
+            error_rows=outcome.rejected_rows + sum(r.rejected_rows for r in earlier),
         )
-        values = {**asdict(record), "started_at": load.started_at.isoformat()}
-        row = [
-            F.lit(values[field.name]).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(_SCHEMA)
-        ]
-        self._spark.range(1, numPartitions=1).select(row).write.parquet(self._path, mode="append")
+        values = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
+        arguments = {**asdict(record), "started_at": load.started_at.isoformat()}
+        self._table.write(record.entry, self._table.spark.sql(f"SELECT {values}", arguments))
         self._records.append(record)
-        return record
 
     def clear(self) -> None:
-        no_rows(self._spark, _SCHEMA).write.parquet(self._path, mode="overwrite")
+        self._table.clear()
         self._records = []

@@ -1,8 +1,11 @@
 """Loading a feed: stage it, validate it, publish what passes and quarantine the rest.
 
 Every load takes effect exactly once. Its rows go into partitions of their own, and its journal
-entry commits them. Before and after each load the published tables are settled against the journal,
-which undoes a half-done attempt and retires a replaced snapshot only when its successor is safe.
+entry commits them. The published tables are settled against the journal before loading and after
+each snapshot, which undoes a half-done attempt and retires old rows only when the new are safe.
+
+Loads that are waiting together are staged and validated in one pass, each on its own rows, and are
+then published one by one in their order.
 
 A damaged delivery fails its load, which is logged and recorded. Any other error is raised and
 leaves no record, so that the next start tries the load again.
@@ -10,164 +13,153 @@ leaves no record, so that the next start tries the load again.
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.functions.clock import moment
 from gridfall.functions.moves import has_uncastable_number
-from gridfall.functions.values import named
 from gridfall.operators.gate import mark_games, route_moves
 from gridfall.operators.records import mark_records, route_records, split_pages
-from gridfall.schemas import PASSED, STAMP
+from gridfall.schemas import PASSED
+from gridfall.session import concurrently
 from gridfall.sources.move_files import line_fault
 from gridfall.sources.service import Fetch, http_get
 from gridfall.warehouse.catalog import Warehouse
-from gridfall.warehouse.deliveries import LoadFailed, open_moves, open_pages
-from gridfall.warehouse.journal import Load, LoadRecord, still_in_force
+from gridfall.warehouse.deliveries import (
+    GAME_IN_LOAD,
+    Delivery,
+    LoadMeter,
+    of_loads,
+    open_moves,
+    open_pages,
+    stamp_loads,
+)
+from gridfall.warehouse.journal import Load, LoadRecord, Outcome, still_in_force
 
 log = logging.getLogger(__name__)
 
+LOADS_PER_PASS = 16
 
-@dataclass(frozen=True)
-class Feed:
-    """A feed's tables. The last of `staging` holds the flagged rows, which `route` splits."""
+
+class Feed(ABC):
+    """A source together with the tables that it is loaded into.
+
+    The source is a location, or a DataFrame of rows that are already parsed and stamped.
+    """
 
     name: str
+    # The last staging table holds the flagged rows.
     staging: tuple[str, ...]
     prepared: str
     error: str
-    route: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
-
-GAMES = Feed("games", ("stage.game_data",), "prepared.game_data", "error.game_data", route_moves)
-PLAYERS = Feed(
-    "players",
-    ("stage.player_blobs", "stage.player_info"),
-    "prepared.player_info",
-    "error.player_info",
-    route_records,
-)
-
 
-def stage_moves(
-    warehouse: Warehouse, moves: DataFrame, fault: Column | None = None
-) -> tuple[int, int]:
-    """Stage stamped moves with their verdicts and return how many passed and failed.
-
-    `fault` is an aggregate over the moves; a text other than null fails the load.
+    def __init__(self, source: str | Sequence[str] | DataFrame):
+        self.source = source
+
+    def stage(self, warehouse: Warehouse, loads: Sequence[Load]) -> dict[int, Outcome]:
+        """Stage and validate the rows of `loads`, and say by load id what each comes to."""
+        if isinstance(self.source, DataFrame):
+            (load,) = loads
+            rows = self.source.withColumn("load_id", F.lit(load.load_id).cast("bigint"))
+            failures, fault = {}, None
+        else:
+            delivery, fault = self.open(warehouse.spark, loads)
+            rows, failures = stamp_loads(delivery.rows, loads), delivery.failures
+        meter = LoadMeter(loads, fault, passed=F.col(PASSED), rejected=~F.col(PASSED))
+        warehouse.stage(self.staging[-1], meter.attach(self.mark(warehouse, rows)))
+        outcomes = {key: Outcome(row.passed, row.rejected) for key, row in meter.readings().items()}
+        failures = meter.failures() | failures
+        return outcomes | {key: Outcome(failure=reason) for key, reason in failures.items()}
+
+    @abstractmethod
+    def open(self, spark: SparkSession, loads: Sequence[Load]) -> tuple[Delivery, Column | None]:
+        """What the location holds, and the expression by which a row fails its load."""
+
+    @abstractmethod
+    def mark(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Flag stamped rows with their verdicts."""
+
+    @abstractmethod
+    def route(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows for the prepared table and those for the error table."""
+
+
+class GameFeed(Feed):
+    """Move files, as `deliveries.open_moves` finds them.
+
+    A malformed line fails its load. With `strict`, so does an empty or oversized number, which
+    otherwise only sends its game to the error table.
     """
-    return _stage(warehouse, "stage.game_data", mark_games(moves), fault)
-
-
-def stage_pages(warehouse: Warehouse, pages: DataFrame) -> tuple[int, int]:
-    """Stage stamped pages and their records, and return how many records passed and failed."""
-    warehouse.write("stage.player_blobs", pages)
-    records = mark_records(split_pages(warehouse.table("stage.player_blobs")))
-    return _stage(warehouse, "stage.player_info", records)
-
 
-def run_load(
-    warehouse: Warehouse,
-    feed: Feed,
-    load: Load,
-    stage: Callable[[], tuple[int, int]],
-    retain_staging: bool = False,
-) -> LoadRecord:
-    """Call `stage` and publish what it staged, unless the journal already has this load."""
-    _settle(warehouse, feed)
-    record = warehouse.journal.find(feed.name, load.load_id)
-    if record:
-        log.info("Load %d of %s is already %s", load.load_id, feed.name, record.status)
-        return record
-
-    started = time.monotonic()
-    passed, rejected, failure = 0, 0, None
-    try:
-        passed, rejected = stage()
-    except LoadFailed as error:
-        failure = str(error)
-        log.error("Load %d of %s failed: %s", load.load_id, feed.name, failure)
-
-    passing, failing = feed.route(warehouse.table(feed.staging[-1]))
-    if rejected:
-        log.warning("Load %d of %s rejected %d rows", load.load_id, feed.name, rejected)
-        warehouse.write(feed.error, failing, load.load_id)
-    if passed:
-        warehouse.write(feed.prepared, passing, load.load_id)
-    if not retain_staging:
-        for table in feed.staging:
-            warehouse.empty(table)
+    name = "games"
+    staging = ("stage.game_data",)
+    prepared = "prepared.game_data"
+    error = "error.game_data"
 
-    seconds = time.monotonic() - started
-    record = warehouse.journal.add(feed.name, load, seconds, passed, rejected, failure)
-    _settle(warehouse, feed)
-    log.info("Load %d of %s published %d rows in %.1f s", load.load_id, feed.name, passed, seconds)
-    return record
+    def __init__(self, source: str | DataFrame, strict: bool = False):
+        super().__init__(source)
+        self.strict = strict
 
+    def open(self, spark: SparkSession, loads: Sequence[Load]) -> tuple[Delivery, Column]:
+        fault = line_fault()
+        if self.strict:
+            fault = F.coalesce(fault, F.when(has_uncastable_number(), "uncastable number"))
+        return open_moves(spark, self.source, loads), fault
 
-def run_game_load(
-    warehouse: Warehouse,
-    location: str,
-    load: Load,
-    retain_staging: bool = False,
-    strict: bool = False,
-) -> LoadRecord:
-    """Load the move files at `location`; see `deliveries.open_moves`.
+    def mark(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        return mark_games(rows, GAME_IN_LOAD)
 
-    A malformed line fails the load. With `strict`, so does an empty or oversized number, which
-    otherwise only sends its game to the error table.
-    """
-    fault = line_fault()
-    if strict:
-        fault = F.coalesce(fault, F.when(F.bool_or(has_uncastable_number()), "uncastable number"))
+    def route(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return route_moves(marked)
 
-    def stage() -> tuple[int, int]:
-        lines = open_moves(warehouse.spark, location, load)
-        return stage_moves(warehouse, stamp_load(lines, load), fault)
 
-    return run_load(warehouse, GAMES, load, stage, retain_staging)
+class PlayerFeed(Feed):
+    """Player pages, as `deliveries.open_pages` finds them."""
 
+    name = "players"
+    staging = ("stage.player_blobs", "stage.player_info")
+    prepared = "prepared.player_info"
+    error = "error.player_info"
 
-def run_player_load(
-    warehouse: Warehouse,
-    location: str | Sequence[str],
-    load: Load,
-    retain_staging: bool = False,
-    fetch: Fetch = http_get,
-) -> LoadRecord:
-    """Load the player pages at `location`; see `deliveries.open_pages`.
+    def __init__(self, source: str | Sequence[str] | DataFrame, fetch: Fetch = http_get):
+        super().__init__(source)
+        self.fetch = fetch
 
-    A realm that breaks off before its empty page fails the load.
-    """
+    def open(self, spark: SparkSession, loads: Sequence[Load]) -> tuple[Delivery, None]:
+        return open_pages(spark, self.source, loads, self.fetch), None
 
-    def stage() -> tuple[int, int]:
-        pages = open_pages(warehouse.spark, location, load, fetch)
-        return stage_pages(warehouse, stamp_load(pages, load))
+    def mark(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        warehouse.stage("stage.player_blobs", rows)
+        return mark_records(split_pages(warehouse.table("stage.player_blobs")))
 
-    return run_load(warehouse, PLAYERS, load, stage, retain_staging)
+    def route(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return route_records(marked)
 
 
-def run_schedule(
+def run_loads(
     warehouse: Warehouse,
-    loads: Iterable[Load],
-    moves: str | None = None,
-    players: str | Sequence[str] | None = None,
+    feeds: Sequence[Feed],
+    loads: Sequence[Load],
     retain_staging: bool = False,
+    loads_per_pass: int = LOADS_PER_PASS,
 ) -> list[LoadRecord]:
-    """Run the loads in turn for each feed that has a location, games before players.
+    """Run each load for each feed, in the given orders, and return their journal records.
 
-    The feeds succeed or fail independently, and finished loads are skipped.
+    The feeds succeed or fail independently, and what the journal already has is skipped. With
+    `retain_staging`, the flagged rows of the last pass stay for inspection.
     """
-    records = []
-    for load in loads:
-        if moves:
-            records.append(run_game_load(warehouse, moves, load, retain_staging))
-        if players:
-            records.append(run_player_load(warehouse, players, load, retain_staging))
-    return records
+    journal = warehouse.journal
+    for feed in feeds:
+        _settle(warehouse, feed)
+    waiting = [load for load in loads if not all(journal.find(feed.name, load) for feed in feeds)]
+    for start in range(0, len(waiting), loads_per_pass):
+        _run_pass(warehouse, feeds, waiting[start : start + loads_per_pass])
+    if not retain_staging:
+        concurrently(partial(warehouse.empty, table) for feed in feeds for table in feed.staging)
+    return [journal.find(feed.name, load) for load in loads for feed in feeds]
 
 
 def refresh(
@@ -184,25 +176,39 @@ def refresh(
     """
     warehouse = Warehouse(spark, root, prefix)
     snapshots = [Load.now()] if loads is None else [load for load in loads if load.replace_existing]
-    run_schedule(warehouse, snapshots, moves, players)
+    run_loads(warehouse, [GameFeed(moves), PlayerFeed(players)], snapshots)
     return warehouse
 
 
-def stamp_load(rows: DataFrame, load: Load) -> DataFrame:
-    """Give all rows of a load its one stamp."""
-    return rows.withColumn(STAMP, moment(load.started_at))
-
+def _run_pass(warehouse: Warehouse, feeds: Sequence[Feed], loads: Sequence[Load]) -> None:
+    def stage(feed: Feed) -> dict[int, Outcome]:
+        started = time.monotonic()
+        waiting = [load for load in loads if not warehouse.journal.find(feed.name, load)]
+        outcomes = feed.stage(warehouse, waiting) if waiting else {}
+        log.info("Staged %d loads of %s in %.1f s", len(waiting), feed.name, time.monotonic() - started)
+        return outcomes
 
-def _stage(
-    warehouse: Warehouse, table: str, marked: DataFrame, fault: Column | None = None
-) -> tuple[int, int]:
-    observation = Observation()
-    measures = {"staged": F.count("*"), "passed": F.count_if(PASSED), "fault": F.lit(fault)}
-    warehouse.write(table, marked.observe(observation, *named(measures)))
-    found = observation.get
-    if found["fault"]:
-        raise LoadFailed(found["fault"])
-    return found["passed"], found["staged"] - found["passed"]
+    staged = concurrently(partial(stage, feed) for feed in feeds)
+    for load in loads:
+        for feed, outcomes in zip(feeds, staged):
+            if load.load_id in outcomes:
+                _publish(warehouse, feed, load, outcomes[load.load_id])
+
+
+def _publish(warehouse: Warehouse, feed: Feed, load: Load, outcome: Outcome) -> None:
+    if outcome.failure:
+        log.error("Load %d of %s failed: %s", load.load_id, feed.name, outcome.failure)
+    if outcome.rejected_rows:
+        log.warning("Load %d of %s rejected %d rows", load.load_id, feed.name, outcome.rejected_rows)
+
+    passing, failing = feed.route(of_loads(warehouse.table(feed.staging[-1]), [load]))
+    writes = ((feed.prepared, passing, outcome.passed_rows), (feed.error, failing, outcome.rejected_rows))
+    concurrently(
+        partial(warehouse.publish, table, rows, load.load_id) for table, rows, count in writes if count
+    )
+    warehouse.journal.add(feed.name, load, outcome)
+    if load.replace_existing and not outcome.failure:
+        warehouse.keep_loads(feed.prepared, {load.load_id})
 
 
 def _settle(warehouse: Warehouse, feed: Feed) -> None:

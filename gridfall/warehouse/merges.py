@@ -1,55 +1,59 @@
-"""Tables that are merged load by load, where the prepared tables replace or append.
+"""Tables that are brought up to date load by load, where the prepared tables replace or append.
 
-Each step takes the load's place in the schedule as its batch number, so repeating it changes
-nothing. `folder` is where a job keeps its tables; without it that is a new work folder.
+A store's `merge` validates the given loads in one pass and then applies them in order. Each takes
+its place in the schedule as its batch number, so applying it again changes nothing. `folder` is
+where a job keeps its tables; without it that is a new work folder.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.clock import moment
-from gridfall.operators.gate import mark_games, passing_moves, route_moves
-from gridfall.operators.lineage import save_measured
+from gridfall.operators.gate import (
+    mark_games,
+    passing_moves,
+    passing_seats,
+    route_moves,
+    tally_seats,
+)
+from gridfall.operators.lineage import save_table
 from gridfall.operators.records import valid_profiles
 from gridfall.operators.stored import BatchTable, KeyedTable
+from gridfall.plans.reporting import NATIONALITY_PARTICIPATION
 from gridfall.schemas import WAREHOUSE_TABLES
+from gridfall.session import concurrently
 from gridfall.sources.move_files import line_fault
 from gridfall.sources.tables import read_table, table_path
 from gridfall.storage import WorkFolder, output_folder
-from gridfall.warehouse.catalog import Warehouse
-from gridfall.warehouse.deliveries import LoadFailed, open_moves, open_pages
-from gridfall.warehouse.jobs import archive_locations
-from gridfall.warehouse.journal import LOADED, Load, read_schedule
-from gridfall.warehouse.loads import GAMES, run_schedule, stamp_load
+from gridfall.warehouse.deliveries import (
+    GAME_IN_LOAD,
+    LoadMeter,
+    malformed_loads,
+    of_loads,
+    open_moves,
+    open_pages,
+    stamp_loads,
+)
+from gridfall.warehouse.journal import Load, read_schedule, still_in_force
 
 log = logging.getLogger(__name__)
 
 _CONTACT = "nationality string, email_address string"
 
 
-def merge_loads(
-    loads: Iterable[Load], merge: Callable[[int, str, Load], None], location: str
-) -> None:
-    """Call `merge(batch, location, load)` for each load, numbered from 1, passing over failures."""
-    for batch, load in enumerate(loads, start=1):
-        try:
-            merge(batch, location, load)
-        except LoadFailed as error:
-            log.error("Load %d failed: %s", load.load_id, error)
-
-
-def last_profiles(pages: DataFrame) -> DataFrame:
-    """Each identified player's last valid record in a load's pages, with `details` as JSON text."""
-    profile = F.struct("nationality", "email_address", F.to_json("details").alias("details"))
+def last_profiles(pages: DataFrame, *columns: str) -> DataFrame:
+    """These columns of each identified player's last valid record in each load's pages."""
     return (
         valid_profiles(pages)
         .where(F.isnotnull("player_id"))
-        .groupBy("player_id")
-        .agg(F.max_by(profile, F.struct("page", "place")).alias("profile"))
-        .select("player_id", "profile.*")
+        .withColumn("details", F.to_json("details"))
+        .groupBy("load_id", "player_id")
+        .agg(F.max_by(F.struct(*columns), F.struct("page", "place")).alias("profile"))
+        .select("load_id", "player_id", "profile.*")
     )
 
 
@@ -58,20 +62,20 @@ class GameStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        typed, raw = WAREHOUSE_TABLES[GAMES.prepared], WAREHOUSE_TABLES[GAMES.error]
+        typed, raw = WAREHOUSE_TABLES["prepared.game_data"], WAREHOUSE_TABLES["error.game_data"]
         self.moves = KeyedTable(spark, f"{folder}/moves", typed, ["game_id"])
         self.errors = BatchTable(spark, f"{folder}/rejected_moves", raw)
 
-    def merge(self, batch: int, location: str, load: Load) -> None:
-        """Replace or insert the games that pass within this load and quarantine the others."""
-        marked = mark_games(stamp_load(open_moves(self.spark, location, load), load))
+    def merge(self, location: str, loads: Sequence[Load], first_batch: int = 1) -> None:
+        """Replace or insert the games that pass within each load, and quarantine the others."""
+        delivery, meter = open_moves(self.spark, location, loads), LoadMeter(loads, line_fault())
+        marked = meter.attach(mark_games(stamp_loads(delivery.rows, loads), GAME_IN_LOAD))
         with WorkFolder(self.spark, "staging") as staging:
-            staged, found = save_measured(marked, "moves", staging, fault=line_fault())
-            if found["fault"]:
-                raise LoadFailed(found["fault"])
-            passing, failing = route_moves(staged)
-            self.errors.write(batch, failing)
-            self.moves.merge(batch, passing)
+            staged = save_table(marked, "moves", staging)
+            for batch, load in _successful(loads, meter.failures() | delivery.failures, first_batch):
+                passing, failing = route_moves(of_loads(staged, [load]))
+                writes = ((self.moves.merge, passing), (self.errors.write, failing))
+                concurrently(partial(write, batch, rows) for write, rows in writes)
 
 
 class CurrentPlayers:
@@ -82,11 +86,16 @@ class CurrentPlayers:
         schema = f"player_id string, {_CONTACT}, details string, updated_at timestamp_ntz"
         self.players = KeyedTable(spark, f"{folder}/players", schema, ["player_id"])
 
-    def merge(self, batch: int, location: str, load: Load) -> None:
-        """Insert and update this load's players. A snapshot also deletes those that it lacks."""
-        profiles = last_profiles(open_pages(self.spark, location, load))
-        store = self.players.replace if load.replace_existing else self.players.merge
-        store(batch, profiles.withColumn("updated_at", moment(load.started_at)))
+    def merge(self, location: str, loads: Sequence[Load], first_batch: int = 1) -> None:
+        """Insert and update each load's players. A snapshot also deletes those that it lacks."""
+        delivery = open_pages(self.spark, location, loads)
+        profiles = last_profiles(delivery.rows, "nationality", "email_address", "details")
+        with WorkFolder(self.spark, "staging") as staging:
+            staged = save_table(profiles, "profiles", staging)
+            for batch, load in _successful(loads, delivery.failures, first_batch):
+                stamped = of_loads(staged, [load]).withColumn("updated_at", moment(load.started_at))
+                write = self.players.replace if load.replace_existing else self.players.merge
+                write(batch, stamped)
 
 
 class ContactHistory:
@@ -101,75 +110,131 @@ class ContactHistory:
         key = ["player_id", "version_number"]
         self.versions = KeyedTable(spark, f"{folder}/player_history", schema, key)
 
-    def merge(self, batch: int, location: str, load: Load) -> None:
-        """Close the versions that this load changes or deletes, and open those that it begins."""
-        contact = F.struct("nationality", "email_address")
-        delivered = last_profiles(open_pages(self.spark, location, load))
-        latest = F.max(F.struct("version_number", contact.alias("known"), "valid_from", "valid_to"))
-        players = (
-            self.versions.read(before=batch)
-            .groupBy("player_id")
-            .agg(latest.alias("latest"))
-            .select("player_id", "latest.*")
-            .join(delivered.select("player_id", contact.alias("delivered")), "player_id", "full")
-        )
-        is_open = F.isnotnull("version_number") & F.isnull("valid_to")
-        is_delivered = F.isnotnull("delivered")
-        differs = ~F.col("known").eqNullSafe(F.col("delivered"))
-        closed = F.struct(
-            "version_number", "known.*", "valid_from", moment(load.started_at).alias("valid_to")
-        )
-        opened = F.struct(
-            (F.coalesce("version_number", F.lit(0)) + 1).alias("version_number"),
-            "delivered.*",
-            moment(load.started_at).alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        )
-        changes = F.array(
-            F.when(is_open & differs & (is_delivered | F.lit(load.replace_existing)), closed),
-            F.when(is_delivered & (differs | ~is_open), opened),
-        )
-        self.versions.merge(batch, players.select("player_id", F.inline(F.array_compact(changes))))
+    def merge(self, location: str, loads: Sequence[Load], first_batch: int = 1) -> None:
+        """Close the versions that each load changes or deletes, and open those that it begins."""
+        delivery = open_pages(self.spark, location, loads)
+        contacts = last_profiles(delivery.rows, "nationality", "email_address")
+        with WorkFolder(self.spark, "staging") as staging:
+            staged = save_table(contacts, "contacts", staging)
+            for batch, load in _successful(loads, delivery.failures, first_batch):
+                known = self.versions.read(before=batch)
+                self.versions.merge(batch, changed_versions(known, of_loads(staged, [load]), load))
+
+
+def changed_versions(versions: DataFrame, contacts: DataFrame, load: Load) -> DataFrame:
+    """The versions that a load with these `contacts` closes, and the ones that it opens."""
+    contact, now = F.struct("nationality", "email_address"), moment(load.started_at)
+    latest = F.max(F.struct("version_number", contact.alias("known"), "valid_from", "valid_to"))
+    players = (
+        versions.groupBy("player_id")
+        .agg(latest.alias("latest"))
+        .select("player_id", "latest.*")
+        .join(contacts.select("player_id", contact.alias("delivered")), "player_id", "full")
+    )
+    is_open = F.isnotnull("version_number") & F.isnull("valid_to")
+    is_delivered = F.isnotnull("delivered")
+    differs = ~F.col("known").eqNullSafe(F.col("delivered"))
+    closed = F.struct("version_number", "known.*", "valid_from", now.alias("valid_to"))
+    opened = F.struct(
+        (F.coalesce("version_number", F.lit(0)) + 1).alias("version_number"),
+        "delivered.*",
+        now.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    )
+    changes = F.array(
+        F.when(is_open & differs & (is_delivered | F.lit(load.replace_existing)), closed),
+        F.when(is_delivered & (differs | ~is_open), opened),
+    )
+    return players.select("player_id", F.inline(F.array_compact(changes)))
+
+
+class ParticipationHistory:
+    """The nationality report as it stands after each run.
+
+    Of each load it keeps only what the report needs: who sat in which valid game, and who has which
+    nationality. A run's report reads these for the loads that are in force at that point.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        schema = "load_id bigint, nationality string, game_count bigint"
+        self.reports = BatchTable(spark, f"{folder}/participation_by_load", schema)
+
+    def update(self, moves: str, players: str, schedule: Sequence[Load]) -> None:
+        """Store a report for each run of the schedule that has none yet."""
+        missing = sorted(set(range(1, len(schedule) + 1)).difference(self.reports.batches()))
+        if not missing:
+            return
+        with WorkFolder(self.spark, "staging") as staging:
+            seats, nationals = concurrently(
+                [
+                    partial(self._stage_seats, moves, schedule, staging),
+                    partial(self._stage_nationals, players, schedule, staging),
+                ]
+            )
+
+            def report_run(batch: int) -> None:
+                def in_force(rows: DataFrame, successful: list[tuple[int, Load]]) -> DataFrame:
+                    return of_loads(rows, still_in_force([at for n, at in successful if n <= batch]))
+
+                report = self.spark.sql(
+                    NATIONALITY_PARTICIPATION,
+                    seats=in_force(*seats),
+                    player_details=in_force(*nationals),
+                )
+                load_id = F.lit(schedule[batch - 1].load_id).cast("bigint")
+                self.reports.write(batch, report.withColumn("load_id", load_id))
+
+            concurrently(partial(report_run, batch) for batch in missing)
+
+    def _stage_seats(self, location: str, loads: Sequence[Load], folder: str):
+        delivery = open_moves(self.spark, location, loads)
+        seats = passing_seats(tally_seats(delivery.rows, GAME_IN_LOAD), GAME_IN_LOAD)
+        failures = malformed_loads(delivery.rows) | delivery.failures
+        return save_table(seats, "seats", folder), _successful(loads, failures)
+
+    def _stage_nationals(self, location: str, loads: Sequence[Load], folder: str):
+        delivery = open_pages(self.spark, location, loads)
+        nationals = valid_profiles(delivery.rows).select("load_id", "player_id", "nationality")
+        return save_table(nationals, "nationals", folder), _successful(loads, delivery.failures)
+
+
+def _successful(
+    loads: Sequence[Load], failures: Mapping[int, str], first_batch: int = 1
+) -> list[tuple[int, Load]]:
+    """Report the failed loads and return the others with their batch numbers."""
+    for load_id, reason in failures.items():
+        log.error("Load %d failed: %s", load_id, reason)
+    return [(n, load) for n, load in enumerate(loads, first_batch) if load.load_id not in failures]
 
 
 def upsert_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge new and corrected games into the first season's, so that resent games don't double."""
     store = GameStore(spark, output_folder(spark, folder, "games"))
     store.moves.replace(0, passing_moves(read_table(spark, data_dir, "game_moves")))
-    merge_loads(read_schedule(spark, data_dir), store.merge, table_path(data_dir, "move_lines"))
+    store.merge(table_path(data_dir, "move_lines"), read_schedule(spark, data_dir))
     return store.moves.read()
 
 
 def upsert_players(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current profile per player across the scheduled loads."""
     store = CurrentPlayers(spark, output_folder(spark, folder, "players"))
-    merge_loads(read_schedule(spark, data_dir), store.merge, table_path(data_dir, "player_pages"))
+    store.merge(table_path(data_dir, "player_pages"), read_schedule(spark, data_dir))
     return store.players.read()
 
 
 def player_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the earlier nationalities and email addresses that a replacing load would lose."""
     history = ContactHistory(spark, output_folder(spark, folder, "history"))
-    merge_loads(read_schedule(spark, data_dir), history.merge, table_path(data_dir, "player_pages"))
+    history.merge(table_path(data_dir, "player_pages"), read_schedule(spark, data_dir))
     return history.versions.read()
 
 
-def participation_by_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the scheduled loads, storing the nationality report as it stands after each run."""
-    warehouse = Warehouse.private(spark, root)
-    reports = BatchTable(
-        spark,
-        f"{warehouse.root}/reporting/participation_by_load",
-        "load_id bigint, nationality string, game_count bigint",
-    )
-    reported = reports.batches()
-    for batch, load in enumerate(read_schedule(spark, data_dir)):
-        records = run_schedule(warehouse, [load], **archive_locations(data_dir))
-        if batch in reported:
-            continue
-        if any(record.status == LOADED for record in records):
-            report = warehouse.table("reporting.nationality_participation")
-        else:
-            report = reports.read_latest(before=batch)
-        reports.write(batch, report.withColumn("load_id", F.lit(load.load_id).cast("bigint")))
-    return reports.read()
+def participation_by_load(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Keep the nationality report, with its history, as loads replace, append or fail."""
+    history = ParticipationHistory(spark, output_folder(spark, folder, "participation"))
+    archives = (table_path(data_dir, name) for name in ("move_lines", "player_pages"))
+    history.update(*archives, read_schedule(spark, data_dir))
+    return history.reports.read()
