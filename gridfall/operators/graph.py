@@ -1,17 +1,12 @@
-"""Iterative graph algorithms for graphs in which one node may touch most of the others."""
+"""Connected components of graphs in which one node may touch most of the others."""
 
 import itertools
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.operators.joins import lookup
-from gridfall.operators.lineage import IterationState, save_measured, save_table
-
-MAX_HUBS = 10_000
-MIN_SHARD_SIZE = 200_000
+from gridfall.operators.lineage import IterationState, save_table
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,48 +16,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends, *others)
 
 
-class Links:
-    """Links from `source` to `target` that stay in place while node values move to them.
-
-    The links are partitioned once and cached. Those of a hub are salted into shards, and only a
-    hub's value is copied to several partitions. A shard holds at least a `MAX_HUBS`-th of all
-    links, which bounds the list of hubs that is broadcast.
-    """
-
-    def __init__(self, links: DataFrame, min_shard_size: int = MIN_SHARD_SIZE):
-        links, size = save_measured(links, "links", count=F.count("*"))
-        shards = F.ceil(F.count("*") / max(min_shard_size, size["count"] / MAX_HUBS))
-        hubs = links.groupBy("source").agg(shards.alias("shards")).where(F.col("shards") > 1)
-        hubs, found = save_measured(hubs, "hubs", count=F.count("*"))
-        self._hubs = F.broadcast(hubs) if found["count"] else None
-        self._key = ["source"]
-        if self._hubs is not None:
-            shard = F.coalesce(F.pmod(F.xxhash64("target"), F.col("shards")), F.lit(0))
-            links = links.join(self._hubs, "source", "left").withColumn("shard", shard)
-            self._key.append("shard")
-        self._links = links.drop("shards").repartition(*self._key).persist()
-
-    def carry(self, values: DataFrame) -> DataFrame:
-        """Each link with the columns that `values` has for its `source`."""
-        if self._hubs is not None:
-            each_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
-            values = values.join(self._hubs, "source", "left").withColumn("shard", each_shard)
-        return self._links.join(values, self._key).drop("shard", "shards")
-
-    def release(self) -> None:
-        self._links.unpersist()
-
-
-@contextmanager
-def cached_links(links: DataFrame, min_shard_size: int = MIN_SHARD_SIZE) -> Iterator[Links]:
-    """`Links` for the length of a block."""
-    cached = Links(links, min_shard_size)
-    try:
-        yield cached
-    finally:
-        cached.release()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `group` label for each `node` of the undirected edges from `source` to `target`.
 
@@ -101,7 +54,7 @@ def name_groups(members: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(name: str):
+    def rank(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
 
     nearest = both_ways(edges).groupBy("source").agg(F.min(rank("target"))["node"])

@@ -10,6 +10,7 @@ from gridfall.operators.facts import daily_seats
 from gridfall.operators.joins import lookup
 from gridfall.plans.profiles import flatten
 from gridfall.plans.reporting import player_game, read_profiles
+from gridfall.registry import job
 from gridfall.sources.tables import read_table
 from gridfall.warehouse.merges import player_history
 
@@ -105,26 +106,31 @@ def attribute_moves(moves: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+@job
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily games, active players, new players and players over the trailing seven days."""
     return count_days(daily_seats(read_table(spark, data_dir, "game_moves")))
 
 
+@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention: how many players come back in each week after their first one."""
     return retain_cohorts(daily_seats(read_table(spark, data_dir, "game_moves")))
 
 
+@job
 def participation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players and games by nationality, gender and decade of birth, with all subtotals."""
     return cube_participation(player_game(spark, data_dir), flatten(read_profiles(spark, data_dir)))
 
 
+@job
 def late_move_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late live moves arrive each day, to judge what a lateness limit would lose."""
     return band_delays(read_table(spark, data_dir, "live_moves"))
 
 
+@job
 def nationality_at_move_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participation by the nationality that players had when they moved, not today's."""
     moves = timely_moves(read_table(spark, data_dir, "live_moves"))

@@ -9,6 +9,7 @@ from gridfall.operators.facts import OUTCOME_COUNTS, outcome_counts
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.operators.replay import blunder_counts, legal_games, replay_games, turns
+from gridfall.registry import job
 from gridfall.sources.tables import read_table
 
 
@@ -124,31 +125,37 @@ def read_legal_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return legal_games(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def replay_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every valid game to check that its moves are legal and its recorded result is true."""
     return replay_games(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def opening_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every played sequence of up to six first moves, how its games ended and how popular it is."""
     return compile_openings(read_legal_games(spark, data_dir))
 
 
+@job
 def position_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position database: how games ended from each board, however it was reached."""
     return tally_positions(read_legal_games(spark, data_dir))
 
 
+@job
 def position_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best known move on each played board; a value of 1 means that the first mover wins."""
     return back_up_values(read_legal_games(spark, data_dir))
 
 
+@job
 def missed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, the immediate wins they overlooked and the threats they failed to block."""
     return turns(read_legal_games(spark, data_dir)).groupBy("player_id").agg(*blunder_counts())
 
 
+@job
 def repeated_game_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot win trading: pairs of players who play the very same winning game again and again."""
     return find_scripts(read_legal_games(spark, data_dir))

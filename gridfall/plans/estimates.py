@@ -15,6 +15,7 @@ from gridfall.operators.lineage import save_table
 from gridfall.operators.records import nationalities
 from gridfall.plans.boards import read_legal_games
 from gridfall.plans.reporting import player_game, read_profiles
+from gridfall.registry import job
 from gridfall.sources.tables import read_table
 
 # Sketches of 2^14 entries have a standard error of 0.8%.
@@ -112,11 +113,13 @@ def frequent_sequences(games: DataFrame, support: float = 0.002) -> DataFrame:
     )
 
 
+@job
 def approx_nationality_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the valid games and the active players of each nationality."""
     return estimate_participation(player_game(spark, data_dir), read_profiles(spark, data_dir))
 
 
+@job
 def approx_active_players(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -125,11 +128,13 @@ def approx_active_players(
     return estimate_periods(save_table(summaries, "daily_summaries", folder))
 
 
+@job
 def approx_think_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the thinking time for each move number."""
     return estimate_quantiles(think_times(read_table(spark, data_dir, "live_moves")))
 
 
+@job
 def approx_frequent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the complete games that are played most often, in a fixed amount of memory."""
     return frequent_sequences(read_legal_games(spark, data_dir))

@@ -10,6 +10,7 @@ from gridfall.operators.gate import judge_seats, tally_seats
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.plans.reporting import read_profiles
+from gridfall.registry import job
 from gridfall.schemas import PASSED, STAMP
 from gridfall.sources.tables import read_table
 
@@ -87,26 +88,31 @@ def read_game_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_facts(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def finished_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the fact table: one row per valid game with a clear opening and a clear result."""
     return save_table(read_game_facts(spark, data_dir), "finished_games", folder)
 
 
+@job
 def unfinished_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid games that the summary leaves out for lack of a result."""
     return find_unfinished(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def opening_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the first player really wins after each opening column."""
     return rate_openings(read_game_facts(spark, data_dir))
 
 
+@job
 def game_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long games last, by outcome."""
     return distribute_lengths(read_game_facts(spark, data_dir))
 
 
+@job
 def nationality_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationality against nationality, by who opened. Every finished game counts once."""
     return match_nationalities(read_game_facts(spark, data_dir), read_profiles(spark, data_dir))

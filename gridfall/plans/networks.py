@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from gridfall.functions.documents import string_at
 from gridfall.functions.values import normalized_contact
+from gridfall.operators.communities import find_communities
 from gridfall.operators.facts import pairings
 from gridfall.operators.graph import connected_components, name_groups
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.plans.reporting import read_profiles
+from gridfall.registry import job
 from gridfall.sources.tables import read_table
 
 # The profile keys whose values identify a person.
@@ -45,12 +47,21 @@ def _read_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairings(read_table(spark, data_dir, "game_moves")).toDF("source", "target", "weight")
 
 
+@job
 def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the separate pools of players, within which ratings can be compared."""
     pools = name_groups(connected_components(_read_meetings(spark, data_dir)))
     return pools.toDF("player_id", "pool_id", "pool_size")
 
 
+@job
+def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find circles of players who mostly play each other."""
+    circles = name_groups(find_communities(_read_meetings(spark, data_dir)))
+    return circles.toDF("player_id", "community_id", "community_size")
+
+
+@job
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts of one person, so that second accounts aren't taken for new players."""
     return link_accounts(read_profiles(spark, data_dir))

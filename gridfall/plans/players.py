@@ -12,6 +12,7 @@ from gridfall.operators.ranking import with_chunks
 from gridfall.operators.records import nationalities
 from gridfall.plans.games import read_game_facts
 from gridfall.plans.reporting import read_profiles, single_game_player
+from gridfall.registry import job
 from gridfall.storage import output_folder
 
 # RFC 4180 quoting, with white space kept and the empty text written apart from null.
@@ -146,26 +147,31 @@ def export_mailing_lists(recipients: DataFrame, folder: str) -> str:
     return path
 
 
+@job
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's career record over the finished games."""
     return careers(read_game_facts(spark, data_dir))
 
 
+@job
 def nationality_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with most wins in each nationality."""
     return top_players(read_game_facts(spark, data_dir), read_profiles(spark, data_dir))
 
 
+@job
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score between every two players who have met."""
     return rivalries(read_game_facts(spark, data_dir))
 
 
+@job
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest and current run of wins; a loss or a draw ends one."""
     return streaks(read_game_facts(spark, data_dir))
 
 
+@job
 def campaign_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deliver the mailing lists of single-game players, in which no address occurs twice."""
     recipients = save_table(one_per_address(single_game_player(spark, data_dir)), "recipients")

@@ -9,6 +9,7 @@ from gridfall.functions.values import named
 from gridfall.operators.lineage import save_measured, save_table, with_columns_once
 from gridfall.operators.records import mark_records, split_pages
 from gridfall.plans.reporting import player_game, read_profiles
+from gridfall.registry import job
 from gridfall.schemas import PASSED
 from gridfall.sources.tables import read_table
 
@@ -131,22 +132,26 @@ def _descend(shapes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def flatten_profiles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the nested profile documents into a stored, flat player dimension."""
     return save_table(flatten(read_profiles(spark, data_dir)), "flat_players", folder)
 
 
+@job
 def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids whose several profiles multiply report rows; tell copies from conflicts."""
     return find_repeats(read_profiles(spark, data_dir))
 
 
+@job
 def unmatched_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the two feeds: who drops out of the reports, and who never played."""
     records = mark_records(split_pages(read_table(spark, data_dir, "player_blobs")))
     return reconcile_players(player_game(spark, data_dir), records)
 
 
+@job
 def profile_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the schema of the staged records, passing or not, and how it drifts."""
     return inventory_keys(split_pages(read_table(spark, data_dir, "player_blobs")))

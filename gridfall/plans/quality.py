@@ -11,6 +11,7 @@ from gridfall.operators.gate import judge_games, judge_seats, mark_games, tally_
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.ranking import number_rows
 from gridfall.operators.records import mark_records, split_pages
+from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
 from gridfall.sources.tables import read_table
 
@@ -103,11 +104,13 @@ def sample_whole_games(moves: DataFrame, fraction: float = 0.1, seed: int = 0) -
     return moves.where(F.isnotnull("game_id") & (draw < fraction))
 
 
+@job
 def mark_game_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flag every staged move with its game's verdict and keep the rows for inspection."""
     return save_table(mark_games(read_table(spark, data_dir, "game_moves")), "staged_moves", folder)
 
 
+@job
 def debatch_players(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the staged pages into one flagged record each and keep these as a staging table."""
     records = mark_records(split_pages(read_table(spark, data_dir, "player_blobs")))
@@ -115,6 +118,7 @@ def debatch_players(spark: SparkSession, data_dir: str, folder: str | None = Non
     return save_table(as_text, "staged_players", folder)
 
 
+@job
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile both staged feeds, and log a warning for each that has rejects."""
     feeds = (read_table(spark, data_dir, name) for name in ("game_moves", "player_blobs"))
@@ -125,21 +129,25 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+@job
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each quarantined game: which rules it breaks and how often."""
     return explain_rejects(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def game_verdict_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the prepared and the rejected games, each list in numeric order of the text ids."""
     return list_verdicts(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def move_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the flaws in move sequences that the quality gate doesn't look for."""
     return audit_sequences(read_table(spark, data_dir, "game_moves"))
 
 
+@job
 def sample_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the staged games, on which gates and reports can be tried."""
     return sample_whole_games(read_table(spark, data_dir, "game_moves"))

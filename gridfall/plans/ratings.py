@@ -1,16 +1,17 @@
 """Three ratings of players, each iterated on Spark over results summed per pair of players."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.clock import week_of
 from gridfall.functions.values import sums
 from gridfall.operators.facts import appearances
-from gridfall.operators.graph import cached_links
 from gridfall.operators.joins import lookup
-from gridfall.operators.lineage import IterationState, save_measured, save_table
+from gridfall.operators.lineage import IterationState, save_measured
+from gridfall.operators.links import cached_links
 from gridfall.operators.stored import BatchTable
 from gridfall.plans.games import read_game_facts
+from gridfall.registry import job
 from gridfall.storage import WorkFolder
 
 # Elo: the first rating, the lead that makes a win ten times as likely as a loss, and the most that
@@ -20,6 +21,9 @@ ELO_SCALE = 400.0
 ELO_GAME_LIMIT = 32.0
 ELO_WEEK_LIMIT = 700.0
 
+# Iterations that are chained before their result is saved.
+STEPS_PER_JOB = 5
+
 
 def elo_history(games: DataFrame) -> DataFrame:
     """Each player's Elo rating after every week in which they played.
@@ -41,22 +45,18 @@ def elo_history(games: DataFrame) -> DataFrame:
     )
 
     own, other = (F.coalesce(name, F.lit(ELO_START)) for name in ("rating", "other_rating"))
-    expected = F.col("game_count") / (1 + F.pow(10.0, (other - own) / ELO_SCALE))
-    factor = F.least(F.lit(ELO_GAME_LIMIT), ELO_WEEK_LIMIT / F.sum("game_count"))
+    surprise = F.col("points") - F.col("game_count") / (1 + F.pow(10.0, (other - own) / ELO_SCALE))
+    gain = F.least(F.lit(ELO_GAME_LIMIT), ELO_WEEK_LIMIT / F.sum("game_count")) * F.sum("surprise")
+    rating = F.coalesce(F.max("rating"), F.lit(ELO_START)) + F.coalesce(gain, F.lit(0.0))
+    week_end = (F.max("week_start").alias("week_start"), *sums("game_count"), rating.alias("rating"))
+
+    ratings = standings.read().select("player_id", "rating")
     for batch, week in enumerate(sorted(found["weeks"])):
-        ratings = standings.read_latest().select("player_id", "rating")
         played = results.where(F.col("week_start") == week)
         played = lookup(played, ratings.toDF("opponent", "other_rating"), ["opponent"], "left")
-        updated = (
-            lookup(played, ratings, ["player_id"], "left")
-            .groupBy("player_id", "week_start")
-            .agg(
-                *sums("game_count"),
-                (F.max(own) + factor * F.sum(F.col("points") - expected)).alias("rating"),
-            )
-        )
-        idle = ratings.join(updated, "player_id", "anti")
-        standings.write(batch, updated.unionByName(idle, allowMissingColumns=True))
+        played = lookup(played, ratings, ["player_id"], "left").withColumn("surprise", surprise)
+        everyone = played.unionByName(ratings, allowMissingColumns=True).groupBy("player_id")
+        ratings = standings.write(batch, everyone.agg(*week_end)).select("player_id", "rating")
     return standings.read().where(F.isnotnull("week_start"))
 
 
@@ -66,76 +66,80 @@ def bradley_terry(games: DataFrame, iterations: int = 20) -> DataFrame:
     This is the minorization-maximization iteration of Hunter (2004). One imagined win and one
     imagined loss against strength 1 keep unbeaten and winless players finite.
     """
-    results = save_table(
-        appearances(games)
-        .groupBy(F.col("opponent").alias("source"), F.col("player_id").alias("target"))
-        .agg(F.count("*").alias("meetings"), *sums("points")),
-        "results",
+    results = _by_opponent(games).agg(F.count("*").alias("meetings"), *sums("points"))
+    exposure = 2 / (F.max("own") + 1) + F.sum(F.col("meetings") / (F.col("own") + F.col("strength")))
+    estimates = (
+        F.sum("meetings").alias("game_count"),
+        *sums("points"),
+        ((F.sum("points") + 1) / exposure).alias("strength"),
     )
-    totals = (F.sum("meetings").alias("game_count"), *sums("points"))
     state = IterationState("strengths")
-    players, _ = state.advance(results.groupBy("target").agg(*totals, F.lit(1.0).alias("strength")))
-
-    own = F.col("strength")
-    exposure = 2 / (F.max(own) + 1) + F.sum(F.col("meetings") / (own + F.col("other")))
-    with cached_links(results.drop("points")) as links:
-        for _ in range(iterations):
-            opponents = links.carry(players.select("target", own).toDF("source", "other"))
-            players, _ = state.advance(
-                lookup(opponents, players, ["target"])
-                .groupBy("target", "game_count", "points")
-                .agg(((F.col("points") + 1) / exposure).alias("strength"))
-            )
-    return players.withColumnRenamed("target", "player_id")
+    with cached_links(results) as links:
+        players, own = links.nodes().withColumn("strength", F.lit(1.0)), links.own("strength")
+        for remaining in reversed(range(iterations)):
+            meetings = links.send(players.select("node", "strength")).withColumn("own", own)
+            players = meetings.groupBy("node").agg(*estimates)
+            if remaining % STEPS_PER_JOB == 0:
+                players, _ = state.advance(players)
+    return players.withColumnRenamed("node", "player_id")
 
 
 def prestige(games: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """PageRank over links from losers to winners, with every score within `tolerance` of exact."""
-    results = save_table(
-        appearances(games)
-        .groupBy(F.col("player_id").alias("source"), F.col("opponent").alias("target"))
-        .agg(F.count_if("lost").alias("defeats")),
-        "results",
+    """PageRank over links from losers to winners, with every score within `tolerance` of exact.
+
+    Each player gets the same `base` plus the damped shares of those they beat. What the unbeaten
+    spread over everyone is part of the base, whose size only scales the solution. Any scores are
+    the exact solution for the bases that they imply, one per player. Scores grow with the bases,
+    so once these agree within the tolerance, so do the normalized scores and the true ones.
+    """
+    results = _by_opponent(games).agg(F.count_if("won").alias("wins"), F.count_if("lost").alias("defeats"))
+    received = F.sum(F.try_divide(F.col("score") * F.col("wins"), "losses"))
+    update = (
+        F.max("base").alias("base"),
+        F.sum("defeats").alias("losses"),
+        (F.max("base") + damping * F.coalesce(received, F.lit(0.0))).alias("score"),
+        F.max(F.when(F.col("is_loop"), F.col("score"))).alias("previous"),
     )
-    nodes = results.groupBy("source").agg(F.sum("defeats").alias("losses"))
-    score, unbeaten = F.col("score"), F.col("losses") == 0
-    measures = {"unlinked": F.avg(F.when(unbeaten, score).otherwise(0.0))}
+    implied_base = F.col("base") + F.col("previous") - F.col("score")
+    measures = {
+        "least": F.min(implied_base),
+        "greatest": F.max(implied_base),
+        "total": F.sum("previous"),
+        "base": F.avg(F.col("score") * F.when(F.col("losses") == 0, 1.0).otherwise(1 - damping)),
+    }
     state = IterationState("scores")
-    nodes, found = state.advance(nodes.withColumn("score", F.lit(1.0)), count=F.count("*"), **measures)
-    count = found["count"]
-    with cached_links(results.where(F.col("defeats") > 0)) as links:
-        while count:
-            base = 1 - damping + damping * found["unlinked"]
-            shares = links.carry(nodes).select(
-                F.col("target").alias("source"),
-                (score * F.col("defeats") / F.col("losses")).alias("share"),
-            )
-            nodes, found = state.advance(
-                nodes.unionByName(shares, allowMissingColumns=True)
-                .groupBy("source")
-                .agg(
-                    F.max("losses").alias("losses"),
-                    (base + damping * F.coalesce(F.sum("share"), F.lit(0.0))).alias("score"),
-                    F.max(score).alias("before"),
-                ),
-                change=F.max(F.abs(score - F.col("before"))),
-                **measures,
-            )
-            if found["change"] <= tolerance * (1 - damping):
+    with cached_links(results) as links:
+        players = links.nodes().selectExpr("node", "1D AS base", "0L AS losses", "1D AS score")
+        while True:
+            for _ in range(STEPS_PER_JOB):
+                players = links.send(players).groupBy("node").agg(*update)
+            players, found = state.advance(players, **measures)
+            if not found["total"] or found["greatest"] <= found["least"] * (1 + tolerance):
                 break
-    return nodes.select(F.col("source").alias("player_id"), (score / count).alias("score"))
+            players = players.withColumn("base", F.lit(found["base"]))
+    score = F.col("previous") / F.lit(found["total"])
+    return players.select(F.col("node").alias("player_id"), score.alias("score"))
+
+
+def _by_opponent(games: DataFrame) -> GroupedData:
+    """The appearances of each `target` player against each `source` player."""
+    ends = (F.col("opponent").alias("source"), F.col("player_id").alias("target"))
+    return appearances(games).groupBy(*ends)
 
 
+@job
 def weekly_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate players week by week and keep the rating history."""
     return elo_history(read_game_facts(spark, data_dir))
 
 
+@job
 def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate strength from all results at once, allowing for the strength of the opponents."""
     return bradley_terry(read_game_facts(spark, data_dir))
 
 
+@job
 def victory_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank players by prestige in the graph of who beat whom. The scores add up to 1."""
     return prestige(read_game_facts(spark, data_dir))

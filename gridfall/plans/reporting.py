@@ -14,6 +14,7 @@ from gridfall.functions.values import percent_sql
 from gridfall.operators.gate import passing_seats, tally_seats
 from gridfall.operators.records import CONTACT_KEYS, valid_profiles
 from gridfall.operators.repeat import repeat_sql
+from gridfall.registry import job
 from gridfall.sources.tables import read_table
 
 # The gate leaves six possible opening columns, so a seat's openings fit into six counters.
@@ -191,11 +192,13 @@ def _read_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return passing_seats(tally_seats(read_table(spark, data_dir, "game_moves"), **seat_tallies()))
 
 
+@job
 def player_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who took part in which valid game, finished or not. Moves without a player give a null."""
     return passing_seats(tally_seats(read_table(spark, data_dir, "game_moves")))
 
 
+@job
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each valid game's opening move with its concluding move; name winner and loser.
 
@@ -205,12 +208,14 @@ def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(GAME_SUMMARY, seats=_read_seats(spark, data_dir), moves=moves)
 
 
+@job
 def player_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid profile's nationality and email address beside its document as JSON text."""
     details = spark.sql(PLAYER_DETAILS, players=read_profiles(spark, data_dir))
     return details.withColumn("details", F.to_json("details"))
 
 
+@job
 def winning_initial_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which opening column is most frequent among the games won by the first player.
 
@@ -219,6 +224,7 @@ def winning_initial_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(WINNING_INITIAL_COLUMN, seats=_read_seats(spark, data_dir))
 
 
+@job
 def nationality_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid games each nationality has taken part in. Compatriots count once."""
     return spark.sql(
@@ -228,6 +234,7 @@ def nationality_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def single_game_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with exactly one valid game and an email address, and how that game ended."""
     return spark.sql(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridfall.functions.documents import array_elements, keep_last_repeated_key
 from gridfall.operators.joins import lookup
+from gridfall.registry import job
 from gridfall.sources.tables import read_table
 
 END_OF_PAGES = "[]"
@@ -80,6 +81,7 @@ def read_page_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+@job
 def read_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each realm's recorded pages, in every run, up to the first empty or broken one."""
     return follow_pages(read_table(spark, data_dir, "player_pages"), ("load_id", "realm_id"))

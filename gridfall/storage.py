@@ -3,11 +3,15 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scopes: list[list["WorkFolder"]] = []
+
 
 class WorkFolder:
     """A new, uniquely named folder for intermediate tables that every executor can reach.
@@ -19,6 +23,8 @@ class WorkFolder:
         application = spark.sparkContext.applicationId
         self._spark = spark
         self._path = f"{_shared_root(spark)}/gridfall-{application}/{label}-{uuid.uuid4().hex}"
+        for made in _open_scopes:
+            made.append(self)
 
     @property
     def path(self) -> str:
@@ -36,9 +42,23 @@ class WorkFolder:
         file_system.delete(path, True)
 
 
+@contextmanager
+def discarding_work() -> Iterator[None]:
+    """Discard, at the end of a block, all work folders that this process made during it.
+
+    Results read lazily from their work folders, so use or store them inside the block.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.discard()
+
+
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that a job keeps its tables in: the caller's choice, or a new work folder."""
-    return chosen.rstrip("/") if chosen else WorkFolder(spark, label).path
+    return qualified(spark, chosen) if chosen else WorkFolder(spark, label).path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -46,6 +66,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute path with its file system's scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def literal_path(path: str) -> str:
     """A path with the characters escaped that Spark and Hadoop would take for a pattern."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
@@ -58,7 +84,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -11,6 +11,7 @@ from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured
 from gridfall.operators.records import contact_columns, mark_records, route_records, split_pages
 from gridfall.operators.stored import BatchTable, KeyedTable
+from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, RAW_MOVE, STAMP, TYPED_MOVE, WAREHOUSE_TABLES
 from gridfall.sources.move_files import file_ids, line_fault, read_move_files
 from gridfall.sources.tables import stream_table
@@ -109,6 +110,7 @@ class PlayerUpserts(StreamJob):
         return self.read_appended("error", WAREHOUSE_TABLES["error.player_info"])
 
 
+@job
 def stream_upsert_players(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.records import nationalities
 from gridfall.operators.stored import BatchTable, KeyedTable
 from gridfall.plans.reporting import read_profiles
+from gridfall.registry import job
 from gridfall.schemas import FEED_TABLES, RAW_MOVE
 from gridfall.sources.tables import stream_table
 from gridfall.storage import WorkFolder
@@ -286,21 +287,25 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "live_moves")
 
 
+@job
 def stream_dedup_moves(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the live feed, which repeats and delays messages, into each timely move exactly once."""
     return MoveDeduplication(spark, folder).catch_up(_messages(spark, data_dir)).result()
 
 
+@job
 def stream_game_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Announce the games that end within an hour of their opening move."""
     return GameAnnouncements(spark, folder).catch_up(_messages(spark, data_dir)).result()
 
 
+@job
 def stream_bad_move_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch the live feed's quality in hours that begin every quarter of an hour."""
     return BadMoveRate(spark, folder).catch_up(_messages(spark, data_dir)).result()
 
 
+@job
 def stream_player_sessions(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -308,6 +313,7 @@ def stream_player_sessions(
     return PlayerSessions(spark, folder).catch_up(_messages(spark, data_dir)).result()
 
 
+@job
 def stream_stalled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each burst of moves that ends without a result; the feed's end counts as silence."""
     job = StallAlerts(spark).catch_up(_messages(spark, data_dir))
@@ -315,6 +321,7 @@ def stream_stalled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_messages(spark, data_dir)).result()
 
 
+@job
 def stream_nationality_participation(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

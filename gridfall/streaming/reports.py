@@ -25,6 +25,7 @@ from gridfall.plans.reporting import (
     read_profiles,
     seat_tallies,
 )
+from gridfall.registry import job
 from gridfall.schemas import PASSED
 from gridfall.sources.tables import stream_table
 from gridfall.storage import WorkFolder
@@ -179,11 +180,13 @@ class MailingAudience(StreamJob):
         return entries.groupBy(*self._PART).agg(*sums("sign")).where(F.col("sign") != 0)
 
 
+@job
 def stream_game_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each game's quality verdict current; a late bad row or third player revokes it."""
     return GameGate(spark, folder).catch_up(stream_table(spark, data_dir, "game_moves")).result()
 
 
+@job
 def stream_winning_initial_column(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -192,6 +195,7 @@ def stream_winning_initial_column(
     return OpeningReport(spark, folder).catch_up(moves).result()
 
 
+@job
 def stream_single_game_player(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

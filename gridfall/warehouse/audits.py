@@ -17,6 +17,7 @@ from gridfall.operators.gate import (
 )
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
+from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
 from gridfall.sources.move_files import parse_archived_lines
 from gridfall.sources.tables import read_table, table_path
@@ -142,22 +143,26 @@ def _read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
     return delivery.rows, [load for load in schedule if load.load_id not in failures]
 
 
+@job
 def strict_game_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each archived load in strict mode, where some faults cost the whole load."""
     return judge_loads_strictly(read_table(spark, data_dir, "move_lines"))
 
 
+@job
 def game_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which games each full snapshot adds to, removes from or changes in the prepared table."""
     return diff_snapshots(*_read_deliveries(spark, data_dir))
 
 
+@job
 def recover_split_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rescue the games that were quarantined only because their moves came in different loads."""
     moves, loads = _read_deliveries(spark, data_dir)
     return save_table(recover_games(moves, still_in_force(loads)), "recovered_games", folder)
 
 
+@job
 def reused_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game ids that are stored from several loads. A 'conflict' leaves a win without one loser."""
     moves, loads = _read_deliveries(spark, data_dir)

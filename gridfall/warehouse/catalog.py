@@ -12,7 +12,7 @@ from gridfall.operators.stored import no_rows, no_rows_sql
 from gridfall.plans.reporting import SEATS, VIEWS
 from gridfall.schemas import WAREHOUSE_TABLES
 from gridfall.session import concurrently
-from gridfall.storage import WorkFolder, exists
+from gridfall.storage import WorkFolder, exists, qualified
 from gridfall.warehouse.journal import Journal
 
 LAYERS = ("stage", "prepared", "error", "reporting")
@@ -40,7 +40,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = qualified(spark, root)
         self.prefix = prefix
         self.journal = Journal(spark, f"{self.root}/journal")
         self._claim_root()

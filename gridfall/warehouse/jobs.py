@@ -13,6 +13,7 @@ from gridfall.functions.documents import key_list
 from gridfall.functions.values import named
 from gridfall.operators.lineage import save_table
 from gridfall.operators.records import contact_columns
+from gridfall.registry import job
 from gridfall.schemas import STAMP
 from gridfall.sources.tables import read_table, table_path
 from gridfall.warehouse.catalog import TABLES, Warehouse
@@ -48,6 +49,7 @@ def _as_documents(records: DataFrame) -> DataFrame:
     )
 
 
+@job
 def create_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set up the warehouse, fill it from the staged feeds and count each table and view."""
     warehouse = _filled(Warehouse.private(spark, root), data_dir, GameFeed, PlayerFeed)
@@ -60,6 +62,7 @@ def create_warehouse(spark: SparkSession, data_dir: str, root: str | None = None
     )
 
 
+@job
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse of its own, empty it, and count each table before and after."""
     warehouse = _filled(Warehouse.private(spark), data_dir, GameFeed, PlayerFeed)
@@ -68,12 +71,14 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(warehouse.row_counts(TABLES).toDF("relation", "rows_after"), "relation")
 
 
+@job
 def route_games(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the staged moves into the prepared and the error table; return the prepared moves."""
     warehouse = _filled(Warehouse.private(spark, root), data_dir, GameFeed)
     return warehouse.table(GameFeed.prepared).drop("load_id")
 
 
+@job
 def route_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the staged records into unwrapped profiles and whole rejects; return both layers."""
     warehouse = _filled(Warehouse.private(spark, root), data_dir, PlayerFeed)
@@ -85,6 +90,7 @@ def route_players(spark: SparkSession, data_dir: str, root: str | None = None) -
     return read_layer("prepared").unionByName(read_layer("error"))
 
 
+@job
 def load_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled player loads and return the prepared profiles that they leave."""
     warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
@@ -93,12 +99,14 @@ def load_players(spark: SparkSession, data_dir: str, root: str | None = None) ->
     )
 
 
+@job
 def quarantined_moves(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled game loads and return the rejects, which survive every replacement."""
     warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, GameFeed)
     return warehouse.table(GameFeed.error).drop("load_id")
 
 
+@job
 def quarantined_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled player loads and return the rejected envelopes, whole, for repair."""
     warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
@@ -118,6 +126,7 @@ class _StoppingWarehouse(Warehouse):
         raise _DrillStop
 
 
+@job
 def restart_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the scheduled loads midway, start again and return the journal.
 

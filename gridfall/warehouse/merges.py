@@ -24,6 +24,7 @@ from gridfall.operators.lineage import save_table
 from gridfall.operators.records import valid_profiles
 from gridfall.operators.stored import BatchTable, KeyedTable
 from gridfall.plans.reporting import NATIONALITY_PARTICIPATION
+from gridfall.registry import job
 from gridfall.schemas import WAREHOUSE_TABLES
 from gridfall.session import concurrently
 from gridfall.sources.move_files import line_fault
@@ -208,6 +209,7 @@ def _successful(
     return [(n, load) for n, load in enumerate(loads, first_batch) if load.load_id not in failures]
 
 
+@job
 def upsert_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge new and corrected games into the first season's, so that resent games don't double."""
     store = GameStore(spark, output_folder(spark, folder, "games"))
@@ -216,6 +218,7 @@ def upsert_games(spark: SparkSession, data_dir: str, folder: str | None = None)
     return store.moves.read()
 
 
+@job
 def upsert_players(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current profile per player across the scheduled loads."""
     store = CurrentPlayers(spark, output_folder(spark, folder, "players"))
@@ -223,6 +226,7 @@ def upsert_players(spark: SparkSession, data_dir: str, folder: str | None = None
     return store.players.read()
 
 
+@job
 def player_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the earlier nationalities and email addresses that a replacing load would lose."""
     history = ContactHistory(spark, output_folder(spark, folder, "history"))
@@ -230,6 +234,7 @@ def player_history(spark: SparkSession, data_dir: str, folder: str | None = None
     return history.versions.read()
 
 
+@job
 def participation_by_load(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
