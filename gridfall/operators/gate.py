@@ -20,6 +20,8 @@ from gridfall.schemas import PASSED
 
 GAME = ("game_id",)
 GATE_TALLIES = ("row_count", "bad_rows")
+HOT_GAME_ROWS = 100_000
+MAX_HOT_GAMES = 10_000
 
 
 def passes() -> Column:
@@ -77,15 +79,29 @@ def passing_seats(seats: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     return games.where(PASSED).select(*key, F.inline(present))
 
 
-def mark_games(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
-    """The staged moves, unchanged, each flagged with its game's verdict."""
-    rejected = rejected_games(staged, key).withColumn(PASSED, F.lit(False))
-    return lookup(staged, rejected, key, "left").fillna({PASSED: True})
+def mark_games(
+    staged: DataFrame, key: Sequence[str] = GAME, hot_game_rows: int = HOT_GAME_ROWS
+) -> DataFrame:
+    """The staged moves, unchanged, each flagged with its game's verdict.
+
+    The verdicts of the largest games are broadcast, and their rows are salted so that they pass
+    the join with the other verdicts spread out. Adaptive execution alone would underrate them: it
+    goes by bytes, and a move that is repeated endlessly compresses to almost nothing.
+    """
+    is_hot = F.col("row_count") > hot_game_rows
+    notable = judge_games(staged, key).where(is_hot | ~F.col(PASSED))
+    hottest = notable.where(is_hot).orderBy(F.desc("row_count")).limit(MAX_HOT_GAMES)
+    hot = F.broadcast(hottest.select(*key, F.col(PASSED).alias("hot_verdict")))
+    salt = F.when(F.isnotnull("hot_verdict"), F.spark_partition_id()).otherwise(0)
+    salted = lookup(staged, hot, key, "left").withColumn("salt", salt)
+    marked = lookup(salted, notable.select(*key, F.lit(0).alias("salt"), PASSED), [*key, "salt"], "left")
+    verdict = F.coalesce("hot_verdict", PASSED, F.lit(True))
+    return marked.select(*staged.columns, verdict.alias(PASSED))
 
 
 def passing_moves(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     """The moves of passing games, with their numbers as ints."""
-    return lookup(staged.withColumns(typed_numbers()), rejected_games(staged, key), key, "anti")
+    return route_moves(mark_games(staged, key))[0]
 
 
 def route_moves(marked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from gridfall.definitions import standalone
 from gridfall.schemas import FEED_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -22,6 +23,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a SELECT that may use the SQL definitions by name."""
+    return connect(data_dir).execute(standalone(statement)).fetchall()
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action on `result`, as it finally ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Require the same columns, types and rows, in any order, and return the number of rows."""
     cursor = connect(data_dir).execute(statement)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from gridfall.session import build_session
+from gridfall.storage import discarding_work
 from tests.odd_feeds import write_odd_feeds
 
 pytest.register_assert_rewrite("tests.compare")
@@ -21,7 +22,8 @@ def spark():
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with discarding_work():
+        yield session
 
 
 @pytest.fixture(scope="session")

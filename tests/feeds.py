@@ -83,3 +83,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as tuples, sorted with nulls first."""
     rows = map(tuple, result.select(*columns or ["*"]).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def fake_service(realms: dict[str, list[tuple[int, str]]]):
+    """A stand-in for HTTP that gives each URL's answers by page number, and 404 beyond them."""
+
+    def fetch(url: str) -> tuple[int, str]:
+        base, _, number = url.rpartition("page=")
+        answers = realms[base[:-1]]
+        return answers[int(number)] if int(number) < len(answers) else (404, "no such page")
+
+    return fetch
