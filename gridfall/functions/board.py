@@ -1,107 +1,73 @@
-"""The four by four grid as bit arithmetic.
+"""The four by four grid as bit arithmetic. The functions take and return Spark SQL expressions.
 
 A board is one bigint. Bit `4 * row + column`, both counted from 0 at the bottom left, is a disc of
 the first mover; the same bit 16 places higher is a disc of the opponent. A set of cells is a 16-bit
-mask in the same layout.
+mask in the same layout. Arguments are repeated in the results, so pass column names.
 """
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from gridfall.functions.moves import GRID_WIDTH
 
 COLUMNS = tuple(range(1, GRID_WIDTH + 1))
 CELL_COUNT = GRID_WIDTH * GRID_WIDTH
+BOTTOM_ROW = 0x000F
+LEFT_COLUMN = 0x1111
 
 _ALL_CELLS = 0xFFFF
-_BOTTOM_ROW = 0x000F
-_LEFT_COLUMN = 0x1111
 _DIAGONALS = (0x8421, 0x1248)
 _LINES = (
-    *(_BOTTOM_ROW << GRID_WIDTH * row for row in range(GRID_WIDTH)),
-    *(_LEFT_COLUMN << column for column in range(GRID_WIDTH)),
+    *(BOTTOM_ROW << GRID_WIDTH * row for row in range(GRID_WIDTH)),
+    *(LEFT_COLUMN << column for column in range(GRID_WIDTH)),
     *_DIAGONALS,
 )
 
 
-def shifted(bits: Column, places: Column) -> Column:
-    """`bits << places` as a bigint, where the distance is a column too."""
-    return F.call_function("shiftleft", bits.cast("bigint"), places)
-
-
-def discs(board: Column, side: Column | int) -> Column:
+def discs(board: str, side: str | int) -> str:
     """The cells held by side 0, the first mover, or side 1, the opponent."""
-    return F.call_function("shiftright", board, F.lit(side) * CELL_COUNT).bitwiseAND(_ALL_CELLS)
+    return f"(shiftright({board}, {CELL_COUNT} * ({side})) & {_ALL_CELLS})"
 
 
-def side_to_move(board: Column) -> Column:
-    return F.bit_count(board) % 2
+def has_line(board: str) -> str:
+    """Whether either side holds a whole row, column or diagonal."""
+    lines = (f"{line << shift}L" for line in _LINES for shift in (0, CELL_COUNT))
+    return "({})".format(" OR ".join(f"({board} & {line}) = {line}" for line in lines))
 
 
-def has_line(cells: Column) -> Column:
-    """Whether the cells include a whole row, column or diagonal."""
-    return reduce(operator.or_, (cells.bitwiseAND(line) == line for line in _LINES))
+def column_cells(column: str | int) -> str:
+    return f"shiftleft({LEFT_COLUMN}L, {column} - 1)"
 
 
-def column_cells(column: Column) -> Column:
-    return shifted(F.lit(_LEFT_COLUMN), column - 1)
-
-
-def open_cells(board: Column) -> Column:
+def open_cells(board: str) -> str:
     """The lowest free cell of each column that isn't full."""
-    taken = board.bitwiseOR(F.shiftright(board, CELL_COUNT))
-    supported = F.shiftleft(taken, GRID_WIDTH).bitwiseOR(_BOTTOM_ROW)
-    return supported.bitwiseAND(F.bitwise_not(taken)).bitwiseAND(_ALL_CELLS)
-
+    taken = f"({board} | shiftright({board}, {CELL_COUNT}))"
+    return f"((shiftleft({taken}, {GRID_WIDTH}) | {BOTTOM_ROW}) & ~{taken} & {_ALL_CELLS})"
 
-def cells_above(cells: Column) -> Column:
-    return F.shiftleft(cells, GRID_WIDTH).bitwiseAND(_ALL_CELLS)
 
-
-def completing_cells(cells: Column) -> Column:
+def completing_cells(cells: str) -> str:
     """The cells, free or not, that would each turn three of the given cells into a line."""
-    lacking = F.bitwise_not(cells)
-    gaps = (lacking.bitwiseAND(line) for line in _LINES)
-    single_gaps = (F.when(F.bit_count(gap) == 1, gap).otherwise(0) for gap in gaps)
-    return reduce(lambda found, gap: found.bitwiseOR(gap), single_gaps)
-
+    gaps = (f"~{cells} & {line}" for line in _LINES)
+    return "({})".format(" | ".join(f"if(bit_count({gap}) = 1, {gap}, 0)" for gap in gaps))
 
-def overlap(cells: Column, others: Column) -> Column:
-    return cells.bitwiseAND(others) != 0
 
+def drop_disc(board: str, column: str, side: int) -> str:
+    """The board after a side plays the column with these cells. A full one leaves it unchanged."""
+    return f"({board} | shiftleft({open_cells(board)} & {column}, {CELL_COUNT * side}))"
 
-def drop_disc(board: Column, column: Column) -> Column:
-    """The board after the side to move plays a column. A full column leaves it unchanged."""
-    cell = open_cells(board).bitwiseAND(column_cells(column))
-    return board.bitwiseOR(shifted(cell, side_to_move(board) * CELL_COUNT))
 
-
-def boards_of(moves: Column) -> Column:
-    """All boards of a game written like '2132': the empty one, then one after each move."""
-    return F.aggregate(
-        F.split(moves, "").cast("array<int>"),
-        F.array(F.lit(0)).cast("array<bigint>"),
-        lambda boards, column: F.array_append(boards, drop_disc(F.element_at(boards, -1), column)),
-    )
-
-
-def mirror(board: Column) -> Column:
+def mirror(board: str) -> str:
     """The board with left and right exchanged."""
-    left_edges = _LEFT_COLUMN << CELL_COUNT | _LEFT_COLUMN
-    return sum(
-        F.shiftleft(F.shiftright(board, column).bitwiseAND(left_edges), GRID_WIDTH - 1 - column)
+    left_edges = LEFT_COLUMN << CELL_COUNT | LEFT_COLUMN
+    moved = (
+        f"shiftleft(shiftright({board}, {column}) & {left_edges}, {GRID_WIDTH - 1 - column})"
         for column in range(GRID_WIDTH)
     )
+    return "({})".format(" | ".join(moved))
 
 
-def board_text(board: Column) -> Column:
-    """Sixteen characters, bottom row first: 'x' first mover, 'o' opponent, '.' free."""
-
-    def mark(cell: int) -> Column:
-        first, second = (board.bitwiseAND(1 << bit) != 0 for bit in (cell, cell + CELL_COUNT))
-        return F.when(first, "x").when(second, "o").otherwise(".")
+def board_text(board: str) -> str:
+    """Sixteen characters, bottom row first: 'x' first mover, 'o' opponent, '.' free.
 
-    return F.concat(*map(mark, range(CELL_COUNT)))
+    Each side's bits are read as a decimal number; their weighted sum has one digit per cell.
+    """
+    first, second = (f"CAST(bin({discs(board, side)}) AS BIGINT)" for side in (0, 1))
+    digits = f"reverse(CAST({first} + 2 * {second} AS STRING))"
+    return f"translate(rpad({digits}, {CELL_COUNT}, '0'), '012', '.xo')"

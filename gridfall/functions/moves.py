@@ -9,6 +9,11 @@ NUMERIC_FIELDS = ("move_number", "grid_column")
 # The values that a move's result may have: empty until the last move of a game.
 RESULTS = ("", "win", "draw")
 
+# SQL for whether a move records the end of its game, which is never null.
+IS_CONCLUDING = "(result IS NOT NULL AND result IN ('win', 'draw'))"
+# SQL for a valid move's result as a number from 0, for null, to 3.
+RESULT_CODE = "CASE result WHEN '' THEN 1 WHEN 'win' THEN 2 WHEN 'draw' THEN 3 ELSE 0 END"
+
 
 def _all_digits(name: str) -> str:
     return f"trim(LEADING '0123456789' FROM {name}) = ''"
@@ -59,11 +64,4 @@ def has_uncastable_number() -> Column:
 
 
 def is_concluding() -> Column:
-    """Whether a move records the end of its game. Never null."""
-    return F.expr("result IS NOT NULL AND result IN ('win', 'draw')")
-
-
-def result_code() -> Column:
-    """A valid move's result as its place in `RESULTS` counted from 1, or 0 for null."""
-    cases = (f"WHEN '{result}' THEN {code}" for code, result in enumerate(RESULTS, start=1))
-    return F.expr(f"CASE result {' '.join(cases)} ELSE 0 END")
+    return F.expr(IS_CONCLUDING)

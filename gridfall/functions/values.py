@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def expressions(**sql: str) -> dict[str, Column]:
+    """Spark SQL expressions as columns under the same keys."""
+    return {name: F.expr(text) for name, text in sql.items()}
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions aliased with their keys, for `select` and `agg`."""
     return [column.alias(name) for name, column in columns.items()]
@@ -14,7 +19,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def sums(*names: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def translate(key: Column, values: Mapping[object, object]) -> Column:

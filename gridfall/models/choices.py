@@ -2,91 +2,93 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.functions.board import COLUMNS, column_cells, open_cells, overlap
+from gridfall.functions.board import COLUMNS, column_cells
 from gridfall.functions.clock import moment
-from gridfall.models.logistic import DEFAULT_CUTOFF, LogisticModel
+from gridfall.functions.values import expressions, named
+from gridfall.models.logistic import DEFAULT_CUTOFF
 from gridfall.operators.joins import lookup
-from gridfall.operators.lineage import save_table
+from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.replay import turns
 from gridfall.plans.boards import read_legal_games
 from gridfall.registry import job
 
-# A habit is drawn towards a blind choice as if it had been on offer this many more times.
-PRIOR_OFFERS = 6
+# A player's habits are drawn towards everyone's as if they had this many more typical turns.
+PRIOR_TURNS = 8
 
-_TACTICS = ("wins", "blocks", "is_urgent")
-_PLACES = tuple(f"in_column_{column}" for column in COLUMNS)
-_HABITS = ("stacks", "covers", *_PLACES)
-_FEATURES = (*_TACTICS, "stacks", "covers", *(f"liking_{habit}" for habit in _HABITS))
+# The habits that a player can have, and the cells that each one points to in a turn.
+HABITS = {
+    "winning": "winning",
+    "blocking": "threatened",
+    "stacking": f"coalesce({column_cells('own_last_column')}, 0)",
+    "covering": f"coalesce({column_cells('last_column')}, 0)",
+    **{f"column_{column}": column_cells(column) for column in COLUMNS},
+}
+_TACTICAL = ("winning", "blocking")
 
 
 def forecast_columns(games: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the legal games before `cutoff` and predict every move of the others.
 
-    Each open column of a turn is an option, and the model scores how likely it is to be taken.
-    Options that look alike are counted per player first, which leaves a few dozen rows each.
+    A habit's weight is the log odds ratio of how often the player followed it to how often a blind
+    choice would have. As in naive Bayes, a column scores the weights of the habits that point to
+    it. Learning is thus one aggregation per player.
     """
     is_past = F.col("finished_at") < moment(cutoff)
-    options = _options(turns(save_table(games, "legal_games")))
-    taken = (F.col("option") == F.col("grid_column")).alias("taken")
-    examples = save_table(
-        options.where(is_past)
-        .groupBy("player_id", *_TACTICS, *_HABITS, taken)
-        .agg(F.count("*").alias("copies")),
-        "options",
+    games = save_table(games, "legal_games")
+    tallies = {name: sql for habit in HABITS for name, sql in _tallies(habit).items()}
+    players, totals = save_measured(
+        turns(games.where(is_past)).groupBy("player_id").agg(*named(expressions(**tallies))),
+        "habits",
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in tallies},
     )
-    habits = examples.groupBy("player_id").agg(
-        *(F.sum(_shows(habit) * F.col("copies")).alias(f"offered_{habit}") for habit in _HABITS),
-        *(F.sum(_leaning(habit) * F.col("copies")).alias(f"leaning_{habit}") for habit in _HABITS),
+    personal = players.selectExpr(
+        "player_id", *(f"float({_weight(habit, totals, True)}) AS for_{habit}" for habit in HABITS)
     )
-    model = LogisticModel.fit(_describe(examples, habits, True), _FEATURES, "taken", "copies")
-    likeliest = F.max_by("option", F.round(model.log_odds(), 9) - F.col("option") * 1e-10)
+    weights = {f"for_{h}": f"coalesce(for_{h}, {_weight(h, totals, False)})" for h in HABITS}
+    best = f"greatest({', '.join(map(_option, COLUMNS))}).column AS predicted_column"
     return (
-        _describe(options.where(~is_past), habits, False)
-        .groupBy("game_id", "move_number", "grid_column")
-        .agg(likeliest.alias("predicted_column"))
+        lookup(turns(games.where(~is_past)), personal, ["player_id"], "left")
+        .withColumns(expressions(**weights))
+        .selectExpr("game_id", "move_number", "grid_column", best)
     )
 
 
-def _options(moves: DataFrame) -> DataFrame:
-    """One row per turn and open column, with what playing there would do."""
-    option, winning, threatened = F.col("option"), F.col("winning"), F.col("threatened")
-    cells = column_cells(option)
-    traits = {
-        "wins": overlap(cells, winning),
-        "blocks": overlap(cells, threatened) & (winning == 0),
-        "is_urgent": (winning != 0) | (threatened != 0),
-        "stacks": option.eqNullSafe(F.col("own_last_column")),
-        "covers": option.eqNullSafe(F.col("last_column")),
-        **{place: option == column for place, column in zip(_PLACES, COLUMNS)},
-    }
-    each_column = moves.withColumn("option", F.explode(F.lit(list(COLUMNS))))
-    return each_column.where(overlap(cells, open_cells(F.col("board")))).withColumns(traits)
-
+def _tallies(habit: str) -> dict[str, str]:
+    """Over the turns that test a habit: their number, and the real and the blind follows.
 
-def _shows(habit: str) -> Column:
-    """1 if an option is evidence on a habit: it is of that kind and the player is free to choose."""
-    return (F.col(habit) & ~F.col("is_urgent")).cast("int")
+    A turn with a win or a threat says nothing about where a player likes to play.
+    """
+    cells = f"(open & {HABITS[habit]})"
+    free = "" if habit in _TACTICAL else " AND (winning | threatened) = 0"
+    tested = f"FILTER (WHERE {cells} NOT IN (0, open){free})"
+    return {
+        f"turns_{habit}": f"count(*) {tested}",
+        f"real_{habit}": f"sum(bit_count({cells} & {column_cells('grid_column')})) {tested}",
+        f"blind_{habit}": f"sum(bit_count({cells}) / bit_count(open)) {tested}",
+    }
 
 
-def _leaning(habit: str) -> Column:
-    return _shows(habit) * (F.col("taken").cast("int") - 1 / len(COLUMNS))
+def _weight(habit: str, totals: dict[str, float], is_personal: bool) -> str:
+    """SQL for a habit's weight: from a player's tallies, or for a player without any."""
 
+    def odds(kind: str) -> str:
+        rate = usual = f"{(totals[f'{kind}_{habit}'] + 1) / (totals[f'turns_{habit}'] + 2)}D"
+        if is_personal:
+            follows = f"coalesce({kind}_{habit}, 0) + {PRIOR_TURNS} * {usual}"
+            rate = f"({follows}) / (turns_{habit} + {PRIOR_TURNS})"
+        return f"({rate} / (1 - {rate}))"
 
-def _describe(options: DataFrame, habits: DataFrame, in_habits: bool) -> DataFrame:
-    """Add the player's liking for each option. One that is `in_habits` is first taken out."""
+    return f"round(ln({odds('real')} / {odds('blind')}), 4)"
 
-    def liking(habit: str) -> Column:
-        offered, leaning = F.col(f"offered_{habit}"), F.col(f"leaning_{habit}")
-        if in_habits:
-            offered, leaning = offered - _shows(habit), leaning - _leaning(habit)
-        return F.coalesce(F.when(F.col(habit), leaning / (offered + PRIOR_OFFERS)), F.lit(0.0))
 
-    likings = {f"liking_{habit}": liking(habit) for habit in _HABITS}
-    return lookup(options, habits, ["player_id"], "left").withColumns(likings)
+def _option(column: int) -> str:
+    """SQL for a column with its score, or null if it is full."""
+    cells = column_cells(column)
+    score = " + ".join(f"if(({HABITS[habit]} & {cells}) != 0, for_{habit}, 0)" for habit in HABITS)
+    return f"if((open & {cells}) != 0, struct({score} AS score, {column} AS column), NULL)"
 
 
 @job

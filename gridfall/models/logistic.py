@@ -27,28 +27,19 @@ class LogisticModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, features: Sequence[str], label: str, copies: str | None = None
-    ) -> "LogisticModel":
-        """Learn a boolean `label`. `copies` is a column that says how often each example occurs.
+    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> "LogisticModel":
+        """Learn a boolean `label` by reweighted least squares, which needs a handful of passes.
 
-        Reweighted least squares needs only a handful of passes over the examples. Without both
-        labels among them, the model is their smoothed share.
+        Without both labels among the examples, the model is their smoothed share.
         """
-        weight = F.col(copies) if copies else F.lit(1)
-        table = examples.select(
-            *(F.col(name).cast("double") for name in features),
-            F.col(label).cast("double").alias("label"),
-            weight.cast("double").alias("weight"),
-        )
+        table = examples.selectExpr(*(f"double({name}) AS {name}" for name in (*features, label)))
         with WorkFolder(examples.sparkSession, "training") as folder:
-            counts = {"total": F.sum("weight"), "hits": F.sum(F.col("weight") * F.col("label"))}
+            counts = {"hits": F.count_if(F.col(label) == 1), "misses": F.count_if(F.col(label) == 0)}
             table, found = save_measured(table, "examples", folder, **counts)
-            total, hits = found["total"] or 0, found["hits"] or 0
-            if hits in (0, total):
-                return cls(math.log((hits + 1) / (total - hits + 1)), {})
+            if not all(found.values()):
+                return cls(math.log((found["hits"] + 1) / (found["misses"] + 1)), {})
             regression = GeneralizedLinearRegression(
-                family="binomial", weightCol="weight", regParam=_PENALTY / total, tol=1e-3
+                family="binomial", labelCol=label, regParam=_PENALTY / sum(found.values()), tol=1e-2
             )
             vectors = VectorAssembler(inputCols=list(features), outputCol="features")
             fitted = regression.fit(vectors.transform(table))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridfall.operators.facts import appearances, game_facts, pairings
 from gridfall.operators.graph import both_ways
-from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.operators.ranking import number_rows
 from gridfall.operators.repeat import repeat_rows

@@ -3,23 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfall.functions.moves import GRID_WIDTH, RESULTS, is_concluding, result_code
+from gridfall.functions.moves import IS_CONCLUDING, RESULT_CODE
+from gridfall.functions.values import expressions, named
 from gridfall.operators.gate import GAME, judge_seats, rejected_games, tally_seats
 from gridfall.operators.joins import lookup
 from gridfall.schemas import PASSED, STAMP
 
-OUTCOME_COUNTS = ("game_count", "first_wins", "second_wins", "draws")
+# Aggregates that count games and split them by which of their two players won.
+OUTCOME_COUNTS = {
+    "game_count": "count(*)",
+    "first_wins": "count_if(winner = first_player)",
+    "second_wins": "count_if(winner = second_player)",
+    "draws": "count_if(winner IS NULL)",
+}
 
+# Game tallies that name both players of a valid game.
+ROSTER = {"least_player": "min(player_id)", "greatest_player": "max(player_id)"}
 
-def roster() -> dict[str, Column]:
-    """Game tallies that name both players of a valid game."""
-    return {"least_player": F.min("player_id"), "greatest_player": F.max("player_id")}
+# A valid move's number, column and result as the digits of one integer; null is 0 in each place.
+_SIGNATURE = f"100 * coalesce(move_number + 1L, 0) + 10 * coalesce(grid_column + 1L, 0) + {RESULT_CODE}"
 
 
-def opponent_of(player: Column) -> Column:
-    """The other player of a game that has its `roster`; null if `player` is."""
-    least, greatest = F.col("least_player"), F.col("greatest_player")
-    return F.when(player == least, greatest).when(player == greatest, least)
+def opponent_of(player: str) -> str:
+    """SQL for the other player of a game that has its `ROSTER`; null if `player` is."""
+    return (
+        f"CASE {player} WHEN least_player THEN greatest_player"
+        " WHEN greatest_player THEN least_player END"
+    )
 
 
 def game_facts(staged: DataFrame) -> DataFrame:
@@ -28,39 +38,43 @@ def game_facts(staged: DataFrame) -> DataFrame:
     A seat's moves are all alike if their least and greatest signature agree, so repeats are merged
     without a distinct step.
     """
-    opens, ends, signature = F.col("move_number") == 1, is_concluding(), _move_signature()
-    seats = tally_seats(
-        staged,
-        one_opening=F.min(F.when(opens, signature)) == F.max(F.when(opens, signature)),
-        one_ending=F.min(F.when(ends, signature)) == F.max(F.when(ends, signature)),
-        initial_column=F.max(F.when(opens, F.col("grid_column"))),
-        total_moves=F.max(F.when(ends, F.col("move_number"))),
-        is_won=F.bool_or(F.col("result") == "win"),
-        finished_at=F.min(F.when(ends, F.col(STAMP))),
-    )
 
-    def only_player_with(flag: str) -> Column:
-        return F.when(F.count(flag) == 1, F.max(F.when(F.col(flag), F.col("player_id"))))
-
-    games = judge_seats(
-        seats,
-        **roster(),
-        **{name: F.max(name) for name in ("initial_column", "total_moves", "is_won", "finished_at")},
+    def all_alike(condition: str) -> str:
+        signatures = f"if({condition}, {_SIGNATURE}, NULL)"
+        return f"min({signatures}) = max({signatures})"
+
+    def only_player_with(flag: str) -> str:
+        return f"if(count({flag}) = 1, max(if({flag}, player_id, NULL)), NULL)"
+
+    carried = {
+        "initial_column": "max(if(move_number = 1, grid_column, NULL))",
+        "total_moves": f"max(if({IS_CONCLUDING}, move_number, NULL))",
+        "is_won": "bool_or(result = 'win')",
+        "finished_at": f"min(if({IS_CONCLUDING}, {STAMP}, NULL))",
+    }
+    per_seat = expressions(
+        one_opening=all_alike("move_number = 1"), one_ending=all_alike(IS_CONCLUDING), **carried
+    )
+    per_game = expressions(
         first_player=only_player_with("one_opening"),
         last_player=only_player_with("one_ending"),
+        **{name: f"max({name})" for name in carried},
+        **ROSTER,
     )
-    winner = F.when(F.col("is_won"), F.col("last_player"))
-    clear = F.isnotnull("first_player") & F.isnotnull("last_player")
-    return games.where(F.col(PASSED) & clear).select(
-        "game_id",
-        "first_player",
-        opponent_of(F.col("first_player")).alias("second_player"),
-        "initial_column",
-        "total_moves",
-        F.when(F.col("is_won"), "win").otherwise("draw").alias("result"),
-        winner.alias("winner"),
-        opponent_of(winner).alias("loser"),
-        "finished_at",
+    return (
+        judge_seats(tally_seats(staged, **per_seat), **per_game)
+        .where(f"{PASSED} AND first_player IS NOT NULL AND last_player IS NOT NULL")
+        .selectExpr(
+            "game_id",
+            "first_player",
+            f"{opponent_of('first_player')} AS second_player",
+            "initial_column",
+            "total_moves",
+            "if(is_won, 'win', 'draw') AS result",
+            "if(is_won, last_player, NULL) AS winner",
+            f"if(is_won, {opponent_of('last_player')}, NULL) AS loser",
+            "finished_at",
+        )
     )
 
 
@@ -69,41 +83,29 @@ def appearances(games: DataFrame) -> DataFrame:
 
     Adds `player_id`, `opponent`, `opened`, `won`, `lost` and `points`, of which a draw gives half.
     """
-    both_sides = F.expr(
+    return games.selectExpr(
+        "*",
         "stack(2, first_player, second_player, true, second_player, first_player, false)"
-        " AS (player_id, opponent, opened)"
+        " AS (player_id, opponent, opened)",
+    ).selectExpr(
+        "*",
+        "player_id <=> winner AS won",
+        "player_id <=> loser AS lost",
+        "CASE player_id WHEN winner THEN 1D WHEN loser THEN 0D ELSE 0.5D END AS points",
     )
-    won, lost = (F.col("player_id").eqNullSafe(F.col(side)) for side in ("winner", "loser"))
-    points = F.when(won, 1.0).when(lost, 0.0).otherwise(0.5)
-    return games.select("*", both_sides).withColumns({"won": won, "lost": lost, "points": points})
 
 
 def outcome_counts() -> list[Column]:
-    """The aggregates `OUTCOME_COUNTS`: games, split by which of their two players won."""
-    return [
-        F.count("*").alias("game_count"),
-        F.count_if(F.col("winner") == F.col("first_player")).alias("first_wins"),
-        F.count_if(F.col("winner") == F.col("second_player")).alias("second_wins"),
-        F.count_if(F.isnull("winner")).alias("draws"),
-    ]
+    return named(expressions(**OUTCOME_COUNTS))
 
 
 def pairings(staged: DataFrame) -> DataFrame:
     """The `game_count` of every two players who share a valid game, finished or not."""
-    games = judge_seats(tally_seats(staged), **roster()).where(PASSED)
-    return games.groupBy(*roster()).agg(F.count("*").alias("game_count"))
+    games = judge_seats(tally_seats(staged), **expressions(**ROSTER)).where(PASSED)
+    return games.groupBy(*ROSTER).agg(F.count("*").alias("game_count"))
 
 
 def daily_seats(staged: DataFrame) -> DataFrame:
     """The `move_count` of each player in each valid game on each `day`."""
     seats = staged.groupBy("game_id", "player_id", F.col(STAMP).cast("date").alias("day"))
     return lookup(seats.agg(F.count("*").alias("move_count")), rejected_games(staged), GAME, "anti")
-
-
-def _move_signature() -> Column:
-    """A valid move's number, column and result as one integer. Each null has a digit of its own."""
-    number, column = (
-        F.coalesce(F.col(name).cast("bigint") + 1, F.lit(0))
-        for name in ("move_number", "grid_column")
-    )
-    return (number * (GRID_WIDTH + 2) + column) * (len(RESULTS) + 1) + result_code()

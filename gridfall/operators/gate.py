@@ -14,20 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.functions.moves import PLAYERS_PER_GAME, is_bad_move, typed_numbers
-from gridfall.functions.values import named, sums
-from gridfall.operators.joins import lookup
+from gridfall.functions.values import expressions, named, sums
+from gridfall.operators.joins import HOT_KEY_ROWS, salted_lookup
 from gridfall.schemas import PASSED
 
 GAME = ("game_id",)
 GATE_TALLIES = ("row_count", "bad_rows")
-HOT_GAME_ROWS = 100_000
-MAX_HOT_GAMES = 10_000
 
 
 def passes() -> Column:
     """The verdict on a game with the columns game_id, bad_rows and player_count."""
-    two_players = F.col("player_count") == PLAYERS_PER_GAME
-    return F.isnotnull("game_id") & (F.col("bad_rows") == 0) & two_players
+    return F.expr(f"game_id IS NOT NULL AND bad_rows = 0 AND player_count = {PLAYERS_PER_GAME}")
 
 
 def tally_seats(staged: DataFrame, key: Sequence[str] = GAME, **tallies: Column) -> DataFrame:
@@ -64,39 +61,26 @@ def passing_seats(seats: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     Such a game has a least and a greatest player and perhaps moves that name none, so its seats
     ride through the verdict in three columns.
     """
-    seat = F.struct(*(name for name in seats.columns if name not in (*key, *GATE_TALLIES)))
-    has_player = F.isnotnull("player_id")
-    games = judge_seats(
-        seats,
-        key,
-        least=F.min(F.when(has_player, seat)),
-        greatest=F.max(F.when(has_player, seat)),
-        nameless=F.max(F.when(~has_player, seat)),
+    seat = f"struct({', '.join(seats.drop(*key, *GATE_TALLIES).columns)})"
+    three_seats = expressions(
+        least=f"min(if(player_id IS NULL, NULL, {seat}))",
+        greatest=f"max(if(player_id IS NULL, NULL, {seat}))",
+        nameless=f"max(if(player_id IS NULL, {seat}, NULL))",
     )
-    present = F.when(F.isnull("nameless"), F.array("least", "greatest")).otherwise(
-        F.array("least", "greatest", "nameless")
-    )
-    return games.where(PASSED).select(*key, F.inline(present))
+    present = "if(nameless IS NULL, array(least, greatest), array(least, greatest, nameless))"
+    games = judge_seats(seats, key, **three_seats).where(PASSED)
+    return games.selectExpr(*key, f"inline({present})")
 
 
-def mark_games(
-    staged: DataFrame, key: Sequence[str] = GAME, hot_game_rows: int = HOT_GAME_ROWS
-) -> DataFrame:
+def mark_games(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     """The staged moves, unchanged, each flagged with its game's verdict.
 
-    The verdicts of the largest games are broadcast, and their rows are salted so that they pass
-    the join with the other verdicts spread out. Adaptive execution alone would underrate them: it
-    goes by bytes, and a move that is repeated endlessly compresses to almost nothing.
+    Only the verdicts of failing and of very large games are joined; any other game passes.
     """
-    is_hot = F.col("row_count") > hot_game_rows
-    notable = judge_games(staged, key).where(is_hot | ~F.col(PASSED))
-    hottest = notable.where(is_hot).orderBy(F.desc("row_count")).limit(MAX_HOT_GAMES)
-    hot = F.broadcast(hottest.select(*key, F.col(PASSED).alias("hot_verdict")))
-    salt = F.when(F.isnotnull("hot_verdict"), F.spark_partition_id()).otherwise(0)
-    salted = lookup(staged, hot, key, "left").withColumn("salt", salt)
-    marked = lookup(salted, notable.select(*key, F.lit(0).alias("salt"), PASSED), [*key, "salt"], "left")
-    verdict = F.coalesce("hot_verdict", PASSED, F.lit(True))
-    return marked.select(*staged.columns, verdict.alias(PASSED))
+    identified = F.isnotnull("game_id")
+    verdicts = judge_games(staged.where(identified), key).select(*key, "row_count", PASSED)
+    notable = verdicts.where(f"NOT {PASSED} OR row_count > {HOT_KEY_ROWS}")
+    return salted_lookup(staged, notable, key, "left").withColumn(PASSED, F.coalesce(PASSED, identified))
 
 
 def passing_moves(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may be skewed, with a `table` that has few rows per key.
@@ -20,3 +23,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     twins = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An 'inner' or 'left' `lookup` in a table with one row per key and that key's `row_count`.
+
+    Adaptive execution goes by bytes, so it underrates a row that is repeated endlessly and thus
+    compresses to almost nothing. Here the entries of the hottest keys, `MAX_HOT_KEYS` at most, are
+    broadcast, and their rows are salted so that they pass the join for all other keys spread out.
+    """
+    entry = F.struct(*table.drop(*keys).columns)
+    hottest = table.where(F.col("row_count") > HOT_KEY_ROWS).orderBy(F.desc("row_count"))
+    hot = F.broadcast(hottest.limit(MAX_HOT_KEYS).select(*keys, entry.alias("_hot")))
+    salt = F.expr("if(_hot IS NULL, 0, spark_partition_id())")
+    salted = lookup(rows, hot, keys, "left").withColumn("_salt", salt)
+    others = table.select(*keys, F.lit(0).alias("_salt"), entry.alias("_other"))
+    joined = lookup(salted, others, [*keys, "_salt"], "left")
+    matched = joined.withColumn("_entry", F.coalesce("_hot", "_other"))
+    kept = matched if how == "left" else matched.where(F.isnotnull("_entry"))
+    return kept.select(*rows.columns, "_entry.*").drop("row_count")

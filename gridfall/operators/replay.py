@@ -6,22 +6,25 @@ move leaves its digit 0 and clashing moves set two bits in it, so a game is well
 every digit is 1, 2, 4 or 8.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.functions.board import (
+    BOTTOM_ROW,
     CELL_COUNT,
+    LEFT_COLUMN,
     board_text,
-    boards_of,
     column_cells,
     completing_cells,
     discs,
+    drop_disc,
     has_line,
     open_cells,
-    overlap,
-    shifted,
 )
-from gridfall.functions.moves import is_concluding, result_code, typed_numbers
+from gridfall.functions.moves import IS_CONCLUDING, RESULT_CODE, typed_numbers
+from gridfall.functions.values import expressions, named
 from gridfall.operators.gate import GAME, judge_seats, tally_seats
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import with_columns_once
@@ -30,6 +33,47 @@ from gridfall.schemas import PASSED, STAMP
 _MOVES_PER_PIECE = 4096
 
 
+def fold_games(staged: DataFrame) -> DataFrame:
+    """Per valid game: its players, `row_count`, `last_move` and its first moves as text.
+
+    `moves` has a column digit per move, and `results` a 'w', 'd' or '-'. Either is null if the game
+    doesn't give one value per move, or its two players don't alternate from move 1 on.
+    """
+
+    def fold(bit: str) -> str:
+        place = f"4 * ((move_number - 1) % {CELL_COUNT}) + {bit}"
+        return f"bit_or(if(move_number <= {CELL_COUNT}, shiftleft(1L, {place}), 0))"
+
+    def unfold(bits: str, symbols: str) -> str:
+        one_each = f"trim(LEADING '1248' FROM hex({bits})) = ''"
+        complete = f"length(hex({bits})) = least(last_move, {CELL_COUNT})"
+        text = f"translate(reverse(hex({bits})), '1248', '{symbols}')"
+        return f"if(orderly AND {one_each} AND {complete}, {text}, NULL)"
+
+    per_seat = expressions(
+        column_bits=fold("((grid_column - 1) & 3)"),
+        result_bits=fold(RESULT_CODE),
+        odd_moves="count_if(move_number % 2 = 1)",
+        placed_moves="count_if(move_number > 0 AND grid_column > 0)",
+        last_move="max(move_number)",
+        finished_at=f"min(if({IS_CONCLUDING}, {STAMP}, NULL))",
+    )
+    per_game = expressions(
+        first_player="max(if(odd_moves > 0, player_id, NULL))",
+        second_player="max(if(odd_moves = 0, player_id, NULL))",
+        orderly="count(*) = 2 AND bool_or(odd_moves = row_count) AND bool_or(odd_moves = 0)"
+        " AND bool_and(placed_moves = row_count)",
+        column_bits="bit_or(column_bits)",
+        result_bits="bit_or(result_bits)",
+        last_move="max(last_move)",
+        finished_at="min(finished_at)",
+    )
+    games = judge_seats(tally_seats(staged, **per_seat), **per_game).where(PASSED)
+    return games.withColumns(
+        expressions(moves=unfold("column_bits", "1234"), results=unfold("result_bits", "--wd"))
+    )
+
+
 def replay_games(staged: DataFrame) -> DataFrame:
     """Each valid game's `verdict`, its `moves` as column digits and its final `board` as text.
 
@@ -37,31 +81,34 @@ def replay_games(staged: DataFrame) -> DataFrame:
     overflows or play goes on after a line, 'wrong_result' if a recorded result isn't what the board
     shows, 'unfinished' if nobody has won or drawn yet, and else 'legal'.
     """
-    games = _replay_opening_moves(staged).join(_overlong_moves(staged), "game_id", "left")
-    broken_later = (F.col("last_move") > CELL_COUNT) & F.isnull("later_moves")
-    verdict = F.when(broken_later, "broken").otherwise(F.col("verdict"))
-    games = with_columns_once(games, board=F.try_element_at("boards", F.lit(-1)))
-    return games.select(
-        "game_id",
-        verdict.alias("verdict"),
-        F.when(verdict != "broken", F.concat_ws("", "moves", "later_moves")).alias("moves"),
-        F.when(~verdict.isin("broken", "illegal"), board_text(F.col("board"))).alias("board"),
+    verdict = f"if(last_move > {CELL_COUNT} AND later_moves IS NULL, 'broken', verdict)"
+    return (
+        _replay_first_moves(staged)
+        .join(_overlong_moves(staged), "game_id", "left")
+        .withColumn("verdict", F.expr(verdict))
+        .selectExpr(
+            "game_id",
+            "verdict",
+            "if(verdict = 'broken', NULL, concat_ws('', moves, later_moves)) AS moves",
+            f"if(verdict IN ('broken', 'illegal'), NULL, {board_text('final_board')}) AS board",
+        )
     )
 
 
 def legal_games(staged: DataFrame) -> DataFrame:
-    """The games that replay to their recorded result, with players, `moves` and all `boards`."""
-    first, second = F.col("first_player"), F.col("second_player")
-    first_ends = F.col("last_move") % 2 == 1
+    """The games that replay to their recorded result.
+
+    `boards` holds the empty board and then the one after each of the `moves`.
+    """
     return (
-        _replay_opening_moves(staged)
-        .where(F.col("verdict") == "legal")
-        .select(
+        _replay_first_moves(staged)
+        .where("verdict = 'legal'")
+        .selectExpr(
             "game_id",
-            first,
-            second,
-            F.when(F.col("is_won"), F.when(first_ends, first).otherwise(second)).alias("winner"),
-            F.when(F.col("is_won"), F.when(first_ends, second).otherwise(first)).alias("loser"),
+            "first_player",
+            "second_player",
+            "if(is_won, if(last_move % 2 = 1, first_player, second_player), NULL) AS winner",
+            "if(is_won, if(last_move % 2 = 1, second_player, first_player), NULL) AS loser",
             "moves",
             "boards",
             "finished_at",
@@ -70,116 +117,87 @@ def legal_games(staged: DataFrame) -> DataFrame:
 
 
 def turns(games: DataFrame) -> DataFrame:
-    """One row per move of legal games, with what the mover saw.
+    """One row per move of legal games: their columns, the mover's `player_id` and what they saw.
 
-    `board` is the board before the move. `last_column` and `own_last_column` were played one and
-    two moves earlier. `winning` and `threatened` are the open cells in which the mover or the
-    opponent would complete a line.
+    `last_column` and `own_last_column` were played one and two moves before `grid_column`. Among
+    the `open` cells, the mover would complete a line in the `winning` ones. Without any, the
+    `threatened` ones are those in which the opponent would.
     """
-    number, board = F.col("move_number"), F.col("board")
-
-    def played(moves_ago: int) -> Column:
-        return F.when(number > moves_ago, F.substring("moves", number - moves_ago, 1).cast("int"))
-
-    def completable(side: Column) -> Column:
-        return completing_cells(discs(board, side)).bitwiseAND(open_cells(board))
-
-    mover = F.when(number % 2 == 1, F.col("first_player")).otherwise(F.col("second_player"))
-    moves = games.withColumn("move_number", F.explode(F.sequence(F.lit(1), F.length("moves"))))
-    moves = moves.select(
-        "game_id",
-        "finished_at",
-        number,
-        mover.alias("player_id"),
-        played(0).alias("grid_column"),
-        played(1).alias("last_column"),
-        played(2).alias("own_last_column"),
-        F.element_at("boards", number).alias("board"),
+
+    def played(moves_ago: int) -> str:
+        column = f"CAST(substr(moves, move_number - {moves_ago}, 1) AS INT)"
+        return f"if(move_number > {moves_ago}, {column}, NULL)"
+
+    before = F.expr("posexplode(slice(boards, 1, size(boards) - 1)) AS (moves_made, board)")
+    seen = expressions(
+        move_number="moves_made + 1",
+        player_id="if(moves_made % 2 = 0, first_player, second_player)",
+        own=discs("board", "moves_made % 2"),
+        others=discs("board", "1 - moves_made % 2"),
+        open=open_cells("board"),
     )
-    return moves.withColumns(
-        {"winning": completable((number - 1) % 2), "threatened": completable(number % 2)}
+    choices = expressions(
+        grid_column=played(0),
+        last_column=played(1),
+        own_last_column=played(2),
+        winning=f"open & {completing_cells('own')}",
     )
+    threatened = F.expr(f"if(winning = 0, open & {completing_cells('others')}, 0)")
+    moves = games.select("*", before).withColumns(seen).withColumns(choices)
+    return moves.withColumn("threatened", threatened).drop("moves_made", "own", "others")
 
 
 def blunder_counts() -> list[Column]:
     """Aggregates over `turns`: immediate wins on offer and missed, threats faced and ignored."""
-    chosen = column_cells(F.col("grid_column"))
-    can_win = F.col("winning") != 0
-    must_block = ~can_win & (F.col("threatened") != 0)
-    return [
-        F.count("*").alias("move_count"),
-        F.count_if(can_win).alias("win_chances"),
-        F.count_if(can_win & ~overlap(chosen, F.col("winning"))).alias("wins_missed"),
-        F.count_if(must_block).alias("threats_faced"),
-        F.count_if(must_block & ~overlap(chosen, F.col("threatened"))).alias("blocks_missed"),
-    ]
-
-
-def _fold_games(staged: DataFrame) -> DataFrame:
-    """Per valid game: both players, and the first moves and results unless these are broken."""
-    number, column = F.col("move_number"), F.col("grid_column")
-
-    def fold(bit: Column) -> Column:
-        place = ((number - 1) * 4 + bit).cast("int")
-        return F.bit_or(F.when(number.between(1, CELL_COUNT) & (bit < 4), shifted(F.lit(1), place)))
-
-    def unfold(name: str, symbols: str) -> Column:
-        digits = F.reverse(F.hex(name))
-        complete = F.length(digits) == F.least("last_move", F.lit(CELL_COUNT))
-        one_each = F.ltrim(digits, F.lit("1248")) == ""
-        return F.when(F.col("orderly") & complete & one_each, F.translate(digits, "1248", symbols))
-
-    def player_with(parities: int) -> Column:
-        return F.max(F.when(F.col("parities") == parities, F.col("player_id")))
-
-    even, odd = 1, 2
-    seats = tally_seats(
-        staged,
-        columns=fold(column - 1),
-        results=fold(result_code()),
-        parities=F.bit_or(F.when(number % 2 == 0, even).otherwise(odd)),
-        placed=F.count_if((number > 0) & (column > 0)),
-        last_move=F.max(number),
-        finished_at=F.min(F.when(is_concluding(), F.col(STAMP))),
-    )
-    alternating = (F.count("*") == 2) & player_with(odd).isNotNull() & player_with(even).isNotNull()
-    games = judge_seats(
-        seats,
-        first_player=player_with(odd),
-        second_player=player_with(even),
-        orderly=alternating & F.bool_and(F.col("placed") == F.col("row_count")),
-        columns=F.bit_or("columns"),
-        results=F.bit_or("results"),
-        last_move=F.max("last_move"),
-        finished_at=F.min("finished_at"),
-    )
-    return games.where(PASSED).withColumns(
-        {"moves": unfold("columns", "1234"), "results": unfold("results", "--wd")}
+    chosen = column_cells("grid_column")
+    counts = expressions(
+        move_count="count(*)",
+        win_chances="count_if(winning != 0)",
+        wins_missed=f"count_if(winning != 0 AND (winning & {chosen}) = 0)",
+        threats_faced="count_if(threatened != 0)",
+        blocks_missed=f"count_if(threatened != 0 AND (threatened & {chosen}) = 0)",
     )
+    return named(counts)
+
 
+def _with_boards(games: DataFrame) -> DataFrame:
+    """Add the `boards` of folded games.
 
-def _replay_opening_moves(staged: DataFrame) -> DataFrame:
+    Each move is a projection of its own, which Spark compiles; a fold over an array would be
+    interpreted. Only the finished array may leave this function, behind `with_columns_once`: a
+    filter pushed down through the sixteen steps would grow fivefold in each.
+    """
+    kept, boards = games.columns, [f"board_{number}" for number in range(CELL_COUNT + 1)]
+    statement = f"SELECT *, 0L AS {boards[0]} FROM {{games}}"
+    for made, (before, after) in enumerate(pairwise(boards)):
+        column = f"((shiftright(column_bits, {4 * made}) & {BOTTOM_ROW}) * {LEFT_COLUMN})"
+        statement = f"SELECT *, {drop_disc(before, column, made % 2)} AS {after} FROM ({statement})"
+    played = F.expr(f"slice(array({', '.join(boards)}), 1, least(last_move, {CELL_COUNT}) + 1)")
+    stepped = games.sparkSession.sql(statement, games=games)
+    return with_columns_once(stepped, boards=played).selectExpr(*kept, "boards")
+
+
+def _replay_first_moves(staged: DataFrame) -> DataFrame:
     """The verdicts as far as the first sixteen moves decide them.
 
     A line stays once it is made, so the last two boards tell whether it came too early.
     """
-    games = with_columns_once(_fold_games(staged), boards=boards_of(F.col("moves")))
-    final, previous = (F.try_element_at("boards", F.lit(place)) for place in (-1, -2))
-    games = with_columns_once(
-        games,
-        disc_count=F.bit_count(final),
-        is_won=has_line(discs(final, 0)) | has_line(discs(final, 1)),
-        was_won=has_line(discs(previous, 0)) | has_line(discs(previous, 1)),
-    )
-    ending = F.when(F.col("is_won"), "w").when(F.col("disc_count") == CELL_COUNT, "d").otherwise("-")
-    verdict = (
-        F.when(F.isnull("moves") | F.isnull("results"), "broken")
-        .when((F.col("disc_count") < F.col("last_move")) | F.col("was_won"), "illegal")
-        .when(F.col("results") != F.lpad(ending, F.col("disc_count"), "-"), "wrong_result")
-        .when(ending == "-", "unfinished")
-        .otherwise("legal")
+    ending = f"if(is_won, 'w', if(last_move = {CELL_COUNT}, 'd', '-'))"
+    verdict = f"""
+        CASE
+            WHEN moves IS NULL OR results IS NULL THEN 'broken'
+            WHEN bit_count(final_board) < last_move OR was_won THEN 'illegal'
+            WHEN results != lpad({ending}, length(moves), '-') THEN 'wrong_result'
+            WHEN {ending} = '-' THEN 'unfinished'
+            ELSE 'legal'
+        END
+    """
+    last_two = expressions(
+        final_board="try_element_at(boards, -1)", previous_board="try_element_at(boards, -2)"
     )
-    return games.withColumn("verdict", verdict)
+    lines = expressions(is_won=has_line("final_board"), was_won=has_line("previous_board"))
+    games = _with_boards(fold_games(staged)).withColumns(last_two).withColumns(lines)
+    return with_columns_once(games, verdict=F.expr(verdict))
 
 
 def _overlong_moves(staged: DataFrame) -> DataFrame:
@@ -194,14 +212,14 @@ def _overlong_moves(staged: DataFrame) -> DataFrame:
     once_each = (F.count("*") == expected) & (F.count_distinct("move_number") == expected)
     numbered = late.groupBy("game_id").agg(once_each.alias("once_each")).where("once_each")
 
-    def in_order(place: str, text: Column) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(place, text.cast("string").alias("text"))))
-        return F.array_join(pieces["text"], "").alias("later_moves")
+    def in_order(place: str, text: str) -> Column:
+        pieces = f"sort_array(collect_list(struct({place}, CAST({text} AS STRING) AS text)))"
+        return F.expr(f"array_join({pieces}.text, '') AS later_moves")
 
     return (
         lookup(late, numbered, GAME, "semi")
-        .groupBy("game_id", F.floor(F.col("move_number") / _MOVES_PER_PIECE).alias("piece"))
-        .agg(in_order("move_number", F.col("grid_column")))
+        .groupBy("game_id", F.expr(f"move_number DIV {_MOVES_PER_PIECE} AS piece"))
+        .agg(in_order("move_number", "grid_column"))
         .groupBy("game_id")
-        .agg(in_order("piece", F.col("later_moves")))
+        .agg(in_order("piece", "later_moves"))
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridfall.functions.board import CELL_COUNT, board_text, discs, has_line, mirror
-from gridfall.functions.values import sums
+from gridfall.functions.board import CELL_COUNT, COLUMNS, board_text, has_line, mirror
+from gridfall.functions.values import expressions, named, sums
 from gridfall.operators.facts import OUTCOME_COUNTS, outcome_counts
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
@@ -30,15 +30,14 @@ def compile_openings(games: DataFrame, max_depth: int = 6) -> DataFrame:
 
 def tally_positions(games: DataFrame) -> DataFrame:
     """The outcomes of the games through each board, mirror images taken together."""
-    board = F.col("board")
     return (
         games.withColumn("board", F.explode(F.slice("boards", 2, CELL_COUNT)))
-        .groupBy(F.least(board, mirror(board)).alias("board"))
+        .groupBy(F.expr(f"least(board, {mirror('board')}) AS board"))
         .agg(*outcome_counts())
-        .withColumn("mirrored", mirror(board))
-        .select(
-            F.least(board_text(board), board_text(F.col("mirrored"))).alias("board"),
-            F.bit_count(board).alias("disc_count"),
+        .withColumn("mirrored", F.expr(mirror("board")))
+        .selectExpr(
+            f"least({board_text('board')}, {board_text('mirrored')}) AS board",
+            "bit_count(board) AS disc_count",
             *OUTCOME_COUNTS,
         )
     )
@@ -47,57 +46,48 @@ def tally_positions(games: DataFrame) -> DataFrame:
 def back_up_values(games: DataFrame) -> DataFrame:
     """The minimax value of each played board, and its best column, over the moves played from it.
 
-    Games are first reduced to their distinct boards, each with the at most four moves that led to
-    it. Then, from the full grid backwards, the boards of one disc count offer their value to those
-    parents. That takes one aggregation per disc and no join.
+    Games are first reduced to their distinct boards, each with the parent, if any, from which each
+    column led to it. Then, from the full grid backwards, the boards of one disc count offer their
+    value to their parents. That takes one aggregation per disc and no join.
+
+    A `choice` is a two-digit number, so that the least is the best for the side to move. Its tens
+    are 0, 1 or 2 for a win, a draw or a loss, and its units are the column, or 0 on a final board.
     """
-    board, step = F.col("board"), F.col("step")
-    arrival = F.struct(
-        F.get("boards", step - 1).alias("parent"),
-        F.substring("moves", step, 1).cast("int").alias("column"),
-    )
-    # A `choice` is ordered so that the least is the best for the side to move.
-    lost = has_line(discs(board, 0)) | has_line(discs(board, 1))
-    no_move = F.struct(lost.cast("int").alias("loss"), F.lit(None).cast("int").alias("column"))
+    played = "if(discs > 0, CAST(substr(moves, discs, 1) AS INT), NULL)"
+    parents = {
+        f"parent_{column}": f"max(if({played} = {column}, get(boards, discs - 1), NULL))"
+        for column in COLUMNS
+    }
+    ending = f"CASE WHEN {has_line('board')} THEN 20 WHEN bit_count(board) = {CELL_COUNT} THEN 10 END"
     boards = save_table(
-        games.select("moves", "boards", F.posexplode("boards").alias("step", "board"))
+        games.selectExpr("moves", "boards", "posexplode(boards) AS (discs, board)")
         .groupBy("board")
-        .agg(F.collect_set(F.when(step > 0, arrival)).alias("arrivals"))
-        .withColumn("choice", F.when(lost | (F.bit_count(board) == CELL_COUNT), no_move))
-        .withColumn("known_moves", F.lit(0).cast("bigint")),
+        .agg(*named(expressions(**parents)))
+        .selectExpr("*", f"{ending} AS choice", "0L AS known_moves"),
         "boards",
     )
 
-    offers = F.transform(
-        "arrivals",
-        lambda move: F.struct(
-            move["parent"].alias("board"),
-            F.lit(None).cast(boards.schema["arrivals"].dataType).alias("arrivals"),
-            F.struct((-F.col("choice.loss")).alias("loss"), move["column"].alias("column")).alias(
-                "choice"
-            ),
-            F.lit(1).cast("bigint").alias("known_moves"),
-        ),
-    )
-    itself = F.array(F.struct(*boards.columns))
+    kept = ", ".join(f"max(if(receiver = board, {name}, NULL)) AS {name}" for name in parents)
+    statement = "{boards}"
     for disc_count in range(CELL_COUNT, 0, -1):
-        rows = F.when(F.bit_count(board) == disc_count, F.concat(itself, offers)).otherwise(itself)
-        boards = (
-            boards.select(F.inline(rows))
-            .groupBy("board")
-            .agg(
-                F.any_value("arrivals", True).alias("arrivals"),
-                F.min("choice").alias("choice"),
-                *sums("known_moves"),
-            )
+        offers = ", ".join(
+            f"if(bit_count(board) = {disc_count}, parent_{column}, NULL),"
+            f" 20 - choice + choice % 10 + {column}, 1L"
+            for column in COLUMNS
         )
-
-    first_mover_sign = F.when(F.bit_count(board) % 2 == 0, -1).otherwise(1)
-    return boards.select(
-        board_text(board).alias("board"),
-        F.col("known_moves").cast("int"),
-        (F.col("choice.loss") * first_mover_sign).alias("board_value"),
-        F.col("choice.column").alias("best_column"),
+        statement = f"""(
+            SELECT receiver AS board, {kept}, min(offer) AS choice, sum(moves) AS known_moves
+            FROM {statement}
+            LATERAL VIEW stack({1 + len(COLUMNS)}, board, choice, known_moves, {offers})
+                AS receiver, offer, moves
+            WHERE receiver IS NOT NULL
+            GROUP BY receiver
+        )"""
+    return games.sparkSession.sql(statement, boards=boards).selectExpr(
+        f"{board_text('board')} AS board",
+        "CAST(known_moves AS INT) AS known_moves",
+        "CAST(1 - choice DIV 10 AS INT) * if(bit_count(board) % 2 = 0, 1, -1) AS board_value",
+        "nullif(choice % 10, 0) AS best_column",
     )
 
 

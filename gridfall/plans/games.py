@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridfall.functions.moves import is_concluding
-from gridfall.functions.values import percent, sums, wilson_interval
-from gridfall.operators.facts import OUTCOME_COUNTS, game_facts, opponent_of, outcome_counts, roster
+from gridfall.functions.moves import IS_CONCLUDING
+from gridfall.functions.values import expressions, percent, sums, wilson_interval
+from gridfall.operators.facts import OUTCOME_COUNTS, ROSTER, game_facts, opponent_of, outcome_counts
 from gridfall.operators.gate import judge_seats, tally_seats
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
@@ -17,23 +17,22 @@ from gridfall.sources.tables import read_table
 
 def find_unfinished(staged: DataFrame) -> DataFrame:
     """The valid games without a result, and who is due if one player made their last move."""
-    seats = tally_seats(
-        staged,
-        concluded=F.bool_or(is_concluding()),
-        last_move_number=F.max("move_number"),
-        last_seen_at=F.max(STAMP),
+    latest = {
+        "concluded": f"max({IS_CONCLUDING})",
+        "last_move_number": "max(move_number)",
+        "last_seen_at": f"max({STAMP})",
+    }
+    own_last = "if(player_id IS NULL, NULL, coalesce(last_move_number, -1))"
+    by_one = f"max({own_last}) = max(last_move_number) AND min({own_last}) < max({own_last})"
+    per_game = expressions(
+        last_mover=f"if({by_one}, max_by(player_id, {own_last}), NULL)",
+        **{name: f"max({name})" for name in latest},
+        **ROSTER,
     )
-    own_last = F.when(F.isnotnull("player_id"), F.coalesce("last_move_number", F.lit(-1)))
-    one_made_it = (F.max(own_last) == F.max("last_move_number")) & (F.min(own_last) < F.max(own_last))
-    games = judge_seats(
-        seats,
-        **roster(),
-        **{name: F.max(name) for name in ("concluded", "last_move_number", "last_seen_at")},
-        last_mover=F.when(one_made_it, F.max_by("player_id", own_last)),
-    )
-    due = opponent_of(F.col("last_mover")).alias("player_to_move")
-    unfinished = games.where(F.col(PASSED) & ~F.col("concluded"))
-    return unfinished.select("game_id", "last_move_number", "last_seen_at", due)
+    games = judge_seats(tally_seats(staged, **expressions(**latest)), **per_game)
+    due = f"{opponent_of('last_mover')} AS player_to_move"
+    unfinished = games.where(f"{PASSED} AND NOT concluded")
+    return unfinished.selectExpr("game_id", "last_move_number", "last_seen_at", due)
 
 
 def rate_openings(games: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.moves import broken_rules, is_all_digits, is_concluding, typed_numbers
-from gridfall.functions.values import named, sums
-from gridfall.operators.gate import judge_games, judge_seats, mark_games, tally_seats
+from gridfall.functions.values import expressions, named
+from gridfall.operators.gate import GAME, judge_games, judge_seats, mark_games, tally_seats
+from gridfall.operators.joins import salted_lookup
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.ranking import number_rows
 from gridfall.operators.records import mark_records, split_pages
+from gridfall.operators.replay import fold_games
 from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
 from gridfall.sources.tables import read_table
@@ -61,41 +63,44 @@ def list_verdicts(staged: DataFrame) -> DataFrame:
 def audit_sequences(staged: DataFrame) -> DataFrame:
     """The valid games with repeated, clashing or missing moves, broken turns or several results.
 
-    Each distinct move is counted under its own number and announces its player to the number
+    The gate's own pass shows most games to be spotless, and only the others are examined. Each of
+    their distinct moves is counted under its own number and announces its player to the number
     before it, which compares neighbours without sorting a game.
     """
-    number = F.col("move_number")
-    own_and_previous = F.expr(
-        "stack(2, move_number, player_id, NULL, copies, concludes,"
-        " move_number - 1, NULL, player_id, NULL, NULL)"
-        " AS (move_number, mover, next_mover, copies, concludes)"
-    )
+    spotless = "length(moves) = row_count AND length(replace(results, '-')) <= 1"
+    suspects = fold_games(staged).where(f"({spotless}) IS NOT TRUE").select("game_id", "row_count")
     # A valid game has two players, so the least and the greatest mover are all of them.
-    next_movers = (F.min("next_mover"), F.max("next_mover"))
-    moves_twice = F.min("mover").isin(*next_movers) | F.max("mover").isin(*next_movers)
-    numbers = (
-        staged.withColumns(typed_numbers())
+    next_movers = "(min(next_mover), max(next_mover))"
+    per_number = expressions(
+        copies="sum(copies)",
+        moves="count(copies)",
+        results="count_if(concludes)",
+        moves_twice=f"min(mover) IN {next_movers} OR max(mover) IN {next_movers}",
+    )
+    findings = expressions(
+        repeated_rows="sum(copies) - sum(moves)",
+        clashing_numbers="count(if(moves > 1, move_number, NULL))",
+        missing_numbers="coalesce(max(move_number), 0) - count_if(move_number > 0)",
+        turn_breaks="count(if(moves_twice, move_number, NULL))",
+        extra_results="greatest(sum(results) - 1, 0)",
+    )
+    return (
+        salted_lookup(staged.withColumns(typed_numbers()), suspects, GAME)
         .groupBy(*MOVE_FIELDS)
         .agg(F.count("*").alias("copies"), is_concluding().alias("concludes"))
-        .select("game_id", own_and_previous)
-        .groupBy("game_id", number)
-        .agg(
-            *sums("copies"),
-            F.count("copies").alias("moves"),
-            F.count_if("concludes").alias("results"),
-            moves_twice.alias("moves_twice"),
+        .selectExpr(
+            "game_id",
+            "stack(2, move_number, player_id, NULL, copies, concludes,"
+            " move_number - 1, NULL, player_id, NULL, NULL)"
+            " AS (move_number, mover, next_mover, copies, concludes)",
         )
-        .where(F.col("moves") > 0)
+        .groupBy("game_id", "move_number")
+        .agg(*named(per_number))
+        .where("moves > 0")
+        .groupBy("game_id")
+        .agg(*named(findings))
+        .where(F.greatest(*findings) > 0)
     )
-    findings = {
-        "repeated_rows": F.sum("copies") - F.sum("moves"),
-        "clashing_numbers": F.count_if(number.isNotNull() & (F.col("moves") > 1)),
-        "missing_numbers": F.coalesce(F.max(number), F.lit(0)) - F.count_if(number > 0),
-        "turn_breaks": F.count_if(number.isNotNull() & F.col("moves_twice")),
-        "extra_results": F.greatest(F.sum("results") - 1, F.lit(0)),
-    }
-    flawed = numbers.groupBy("game_id").agg(*named(findings)).where(F.greatest(*findings) > 0)
-    return flawed.join(judge_games(staged).where(PASSED), "game_id", "semi")
 
 
 def sample_whole_games(moves: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gridfall.functions.documents import has_key, members, subtree
 from gridfall.functions.moves import NUMERIC_FIELDS, RULES
-from gridfall.operators.gate import GAME, passing_moves, rejected_games
-from gridfall.operators.joins import lookup
+from gridfall.operators.gate import mark_games, passing_moves, route_moves
 from gridfall.operators.lineage import save_table, with_columns_once
 from gridfall.operators.records import (
     CONTACT_KEYS,
@@ -98,7 +97,7 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed moves of the rejected games that pass once their spelling is mended."""
     staged = read_table(spark, data_dir, "game_moves").where(F.isnotnull("game_id"))
-    rejected = lookup(staged, rejected_games(staged), GAME, "semi")
+    _, rejected = route_moves(mark_games(staged))
     return passing_moves(save_table(mend_spelling(rejected), "mended_moves"))
 
 

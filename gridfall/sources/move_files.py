@@ -53,8 +53,10 @@ def read_move_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     lines = spark.read.schema("line string").options(header=True, **_WHOLE_LINES).csv(paths)
     # The CSV source drops lines of white space as if they were empty, but they are malformed.
     blanks = spark.read.schema("line string").text(paths, lineSep="\n")
-    blanks = blanks.where((F.col("line") < "!") & F.col("line").rlike(_ONLY_BLANKS))
-    return parse_lines(lines.select("*", source_file).unionByName(blanks.select("*", source_file)))
+    is_blank = (F.col("line") < "!") & F.col("line").rlike(_ONLY_BLANKS)
+    # Without fields of their own, these rows are not even read by a step that asks for a game id.
+    blanks = parse_lines(blanks.select("*", source_file).where(is_blank)).drop(*MOVE_FIELDS)
+    return parse_lines(lines.select("*", source_file)).unionByName(blanks, allowMissingColumns=True)
 
 
 def file_ids() -> list[Column]:

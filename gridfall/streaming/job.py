@@ -1,10 +1,11 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridfall.operators.stored import KeyedTable
@@ -12,7 +13,6 @@ from gridfall.session import session_settings
 from gridfall.storage import output_folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SALTS = 256
 
 
 class StreamJob(ABC):
@@ -81,6 +81,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
         return {name: v for name, v in defaults.items() if self.spark.conf.get(name, None) is None}
 
@@ -91,11 +92,16 @@ def rows_dropped(query: StreamingQuery) -> int:
     return sum(step.numRowsDroppedByWatermark for step in operators)
 
 
-def distinct_stream(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once.
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of a stream, ahead of `dropDuplicates`.
 
-    Streaming deduplication doesn't combine on the map side, so a row that is repeated endlessly
-    would flood one task. A first pass, salted by input partition, thins such copies out.
+    Streaming deduplication doesn't combine on the map side, so without this a row that is repeated
+    endlessly would flood one task.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)

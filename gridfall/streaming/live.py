@@ -24,7 +24,7 @@ from gridfall.registry import job
 from gridfall.schemas import FEED_TABLES, RAW_MOVE
 from gridfall.sources.tables import stream_table
 from gridfall.storage import WorkFolder
-from gridfall.streaming.job import StreamJob, distinct_stream
+from gridfall.streaming.job import StreamJob, thin_copies
 
 MAX_DISORDER = 2 * CLOCK_TOLERANCE + timedelta(seconds=1)
 MAX_GAME_TIME = timedelta(hours=1)
@@ -44,11 +44,16 @@ def _watermarked(moves: DataFrame) -> DataFrame:
     return timed.withWatermark("event_time", _duration(MAX_DISORDER))
 
 
+def _once_each(moves: DataFrame) -> DataFrame:
+    """The distinct moves. Each is remembered only until the watermark has passed it."""
+    return _watermarked(thin_copies(moves)).dropDuplicates()
+
+
 class MoveDeduplication(StreamJob):
     """Appends each timely move once, and all other messages to a side table."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        moves = distinct_stream(_watermarked(_timely(stream))).drop("event_time")
+        moves = _once_each(_timely(stream)).drop("event_time")
         return {
             "moves": self.appending(moves, "moves"),
             "untimely": self.appending(stream.where(~is_timely()), "untimely"),
@@ -69,11 +74,9 @@ class GameAnnouncements(StreamJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        opens = as_number("move_number") == 1
-        wanted = _timely(stream).where(F.isnotnull("game_id") & (opens | is_concluding()))
-        moves = distinct_stream(_watermarked(wanted))
+        moves = _timely(stream).where(F.isnotnull("game_id"))
         period = F.floor(F.unix_micros("event_time") / micros_in(MAX_GAME_TIME))
-        openings = moves.where(opens).select(
+        openings = _once_each(moves.where(as_number("move_number") == 1)).select(
             "game_id",
             period.alias("period"),
             F.col("event_time").alias("start"),
@@ -81,7 +84,7 @@ class GameAnnouncements(StreamJob):
             F.col("grid_column").alias("initial_column"),
             F.col("played_at").alias("opened_at"),
         )
-        endings = moves.where(is_concluding()).select(
+        endings = _once_each(moves.where(is_concluding())).select(
             F.col("game_id").alias("ended_game"),
             F.explode(F.array(period - 1, period)).alias("possible_period"),
             F.col("event_time").alias("end"),
@@ -159,7 +162,7 @@ class StallAlerts(StreamJob):
             ticks.parquet(f"{self.folder}/ticks/*.parquet"), allowMissingColumns=True
         )
         alerts = (
-            distinct_stream(_watermarked(moves))
+            _once_each(moves)
             .groupBy("game_id", F.session_window("event_time", _duration(MAX_PAUSE)))
             .agg(
                 F.max("played_at").alias("stalled_at"),
@@ -202,7 +205,7 @@ class PlayerSessions(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        moves = distinct_stream(_watermarked(_timely(stream).where(F.isnotnull("player_id"))))
+        moves = _once_each(_timely(stream).where(F.isnotnull("player_id")))
         return {"sessions": moves.writeStream.foreachBatch(self.absorb)}
 
     def absorb(self, moves: DataFrame, batch: int) -> None:

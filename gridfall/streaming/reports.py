@@ -29,7 +29,7 @@ from gridfall.registry import job
 from gridfall.schemas import PASSED
 from gridfall.sources.tables import stream_table
 from gridfall.storage import WorkFolder
-from gridfall.streaming.job import StreamJob, distinct_stream
+from gridfall.streaming.job import StreamJob, thin_copies
 
 
 class GameGate(StreamJob):
@@ -44,7 +44,7 @@ class GameGate(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         moves = stream.where(F.isnotnull("game_id"))
-        new_players = distinct_stream(moves.select("game_id", "player_id"))
+        new_players = thin_copies(moves.select("game_id", "player_id")).dropDuplicates()
         changed = (
             moves.select("game_id", is_bad_move().alias("is_bad"))
             .unionByName(new_players, allowMissingColumns=True)
@@ -167,7 +167,7 @@ class MailingAudience(StreamJob):
 
         player = ["player_id"]
         touched, entries = new_entries.select(*player).distinct(), self.entries.read()
-        game_counts = lookup(entries, touched, player, "semi").groupBy(*player).agg(*sums("sign"))
+        game_counts = entries.groupBy(*player).agg(*sums("sign")).join(touched, player, "semi")
         only_games = lookup(entries, game_counts.where(F.col("sign") == 1), player, "semi")
         outcomes = self._net(only_games).select(*player, "game_id", F.expr(EACH_OUTCOME))
         members = lookup(self.contacts, outcomes.where(F.col("copies") > 0), player)

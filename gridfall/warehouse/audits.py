@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from gridfall.functions.moves import PLAYERS_PER_GAME, has_uncastable_number, typed_numbers
 from gridfall.functions.values import sums, translate
-from gridfall.operators.gate import (
-    GAME,
-    judge_games,
-    judge_seats,
-    passing_moves,
-    rejected_games,
-    tally_seats,
-)
-from gridfall.operators.joins import lookup
+from gridfall.operators.gate import GAME, judge_games, judge_seats, passing_moves, tally_seats
+from gridfall.operators.joins import salted_lookup
 from gridfall.operators.lineage import save_table
 from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
@@ -65,8 +58,14 @@ def diff_snapshots(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
 def recover_games(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
     """The distinct moves of games that fail in one of `loads` but pass with all of them pooled."""
     moves = of_loads(moves, loads).select("load_id", *MOVE_FIELDS).where(F.isnotnull("game_id"))
-    candidates = rejected_games(moves, GAME_IN_LOAD).select("game_id")
-    pools = save_table(lookup(moves, candidates, GAME, "semi"), "pooled_moves")
+    candidates = (
+        judge_games(moves, GAME_IN_LOAD)
+        .groupBy("game_id")
+        .agg(*sums("row_count", "bad_rows"), F.bool_and(PASSED).alias(PASSED))
+        .where(f"NOT {PASSED} AND bad_rows = 0")
+        .select("game_id", "row_count")
+    )
+    pools = save_table(salted_lookup(moves, candidates, GAME).distinct(), "pooled_moves")
     recovered = stamp_loads(passing_moves(pools), loads)
     return recovered.groupBy(*MOVE_FIELDS).agg(F.min(STAMP).alias(STAMP))
 
@@ -77,14 +76,15 @@ def find_reused_ids(moves: DataFrame, loads: Sequence[Load]) -> DataFrame:
     reused = (
         judge_games(moves, GAME_IN_LOAD)
         .where(PASSED)
-        .select(*GAME_IN_LOAD, F.count("*").over(Window.partitionBy("game_id")).alias("load_count"))
+        .select(*GAME_IN_LOAD, "row_count")
+        .withColumn("load_count", F.count("*").over(Window.partitionBy("game_id")))
         .where(F.col("load_count") > 1)
     )
     player_count = F.count_distinct("player_id")
     resent = F.count_distinct("load_id", "move_number") > F.count_distinct("move_number")
     finding = F.when(player_count > PLAYERS_PER_GAME, "conflict").when(resent, "resent")
     return (
-        lookup(moves.withColumns(typed_numbers()), reused, GAME_IN_LOAD)
+        salted_lookup(moves.withColumns(typed_numbers()), reused, GAME_IN_LOAD)
         .groupBy("game_id", "load_count")
         .agg(
             F.count("*").alias("row_count"),

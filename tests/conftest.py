@@ -13,7 +13,6 @@ pytest.register_assert_rewrite("tests.compare")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         # A zone with daylight saving time shows any place where zoneless times depend on it.
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.shuffle.partitions": "3",

@@ -42,9 +42,10 @@ def skewed_moves(spark):
     )
 
 
-def test_the_gate_spreads_a_hot_game_over_tasks(spark, skewed_moves):
+def test_the_gate_spreads_a_hot_game_over_tasks(spark, skewed_moves, monkeypatch):
+    monkeypatch.setattr("gridfall.operators.joins.HOT_KEY_ROWS", 1000)
     with session_settings(spark, MANY_PARTITIONS):
-        marked = mark_games(skewed_moves, hot_game_rows=1000)
+        marked = mark_games(skewed_moves)
         per_task = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(PASSED))
         _, rows, passed = zip(*per_task.collect())
     assert max(rows) < 10_000
@@ -53,8 +54,9 @@ def test_the_gate_spreads_a_hot_game_over_tasks(spark, skewed_moves):
 
 
 def test_hot_games_beyond_the_broadcast_keep_their_verdicts(skewed_moves, monkeypatch):
-    monkeypatch.setattr("gridfall.operators.gate.MAX_HOT_GAMES", 100)
-    assert mark_games(skewed_moves, hot_game_rows=1).where(PASSED).count() == 40_000 - 400 * 8
+    monkeypatch.setattr("gridfall.operators.joins.MAX_HOT_KEYS", 100)
+    monkeypatch.setattr("gridfall.operators.joins.HOT_KEY_ROWS", 1)
+    assert mark_games(skewed_moves).where(PASSED).count() == 40_000 - 400 * 8
 
 
 def test_a_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark, skewed_moves):
