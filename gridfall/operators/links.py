@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfall.operators.lineage import save_measured
-from gridfall.session import session_settings
+from gridfall.session import fixed_plans
 
 LINKS_PER_TASK = 2_000_000
-MIN_LINKS_PER_TASK = 20_000
+MIN_LINKS_PER_TASK = 8_000
 MAX_HUBS = 100_000
 
 
@@ -53,8 +53,8 @@ def cached_links(links: DataFrame, min_shard_size: int = MIN_LINKS_PER_TASK) ->
 
     A hub, a node with more links than half a task should hold, is salted into shards at both ends
     of its links. No shard is smaller than a `MAX_HUBS`-th of the graph, which bounds the list of
-    hubs that is broadcast. As the partitions are thus sized and balanced in advance, adaptive
-    execution is switched off inside the block; it would cut every step into jobs of its own.
+    hubs that is broadcast. As the partitions are thus sized and balanced in advance, the block
+    runs with `fixed_plans`.
     """
     spark = links.sparkSession
     links, size = save_measured(links, "links", count=F.count("*"))
@@ -75,12 +75,7 @@ def cached_links(links: DataFrame, min_shard_size: int = MIN_LINKS_PER_TASK) ->
             links = links.join(F.broadcast(hubs.toDF(end, "shards")), end, "left")
             links = links.withColumn(f"{end}_shard", shard).drop("shards")
 
-    fixed_plans = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
-    with session_settings(spark, fixed_plans):
+    with fixed_plans(spark, partitions):
         placed = links.unionByName(loops, allowMissingColumns=True).repartition(*key)
         placed = placed.sortWithinPartitions(*key).persist()
         try:

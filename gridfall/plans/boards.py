@@ -10,8 +10,12 @@ from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.operators.replay import blunder_counts, legal_games, replay_games, turns
 from gridfall.registry import job
+from gridfall.session import fixed_plans
 from gridfall.sources.tables import read_table
 
+# The grid has fewer than 200,000 reachable boards, however many games are played on it.
+_BOARD_PARTITIONS = 4
+
 
 def compile_openings(games: DataFrame, max_depth: int = 6) -> DataFrame:
     """The outcomes after each sequence of first moves, ranked among its alternatives."""
@@ -68,27 +72,30 @@ def back_up_values(games: DataFrame) -> DataFrame:
     )
 
     kept = ", ".join(f"max(if(receiver = board, {name}, NULL)) AS {name}" for name in parents)
-    statement = "{boards}"
-    for disc_count in range(CELL_COUNT, 0, -1):
-        offers = ", ".join(
-            f"if(bit_count(board) = {disc_count}, parent_{column}, NULL),"
-            f" 20 - choice + choice % 10 + {column}, 1L"
-            for column in COLUMNS
-        )
+    offers = ", ".join(
+        f"if(bit_count(board) = due, parent_{column}, NULL), 20 - choice + choice % 10 + {column}, 1L"
+        for column in COLUMNS
+    )
+    statement = f"(SELECT *, {CELL_COUNT} AS due FROM {{boards}})"
+    for _ in range(CELL_COUNT):
         statement = f"""(
-            SELECT receiver AS board, {kept}, min(offer) AS choice, sum(moves) AS known_moves
+            SELECT receiver AS board, {kept}, max(due) - 1 AS due,
+                min(offer) AS choice, sum(moves) AS known_moves
             FROM {statement}
             LATERAL VIEW stack({1 + len(COLUMNS)}, board, choice, known_moves, {offers})
                 AS receiver, offer, moves
             WHERE receiver IS NOT NULL
             GROUP BY receiver
         )"""
-    return games.sparkSession.sql(statement, boards=boards).selectExpr(
+    spark = games.sparkSession
+    values = spark.sql(statement, boards=boards).selectExpr(
         f"{board_text('board')} AS board",
         "CAST(known_moves AS INT) AS known_moves",
         "CAST(1 - choice DIV 10 AS INT) * if(bit_count(board) % 2 = 0, 1, -1) AS board_value",
         "nullif(choice % 10, 0) AS best_column",
     )
+    with fixed_plans(spark, _BOARD_PARTITIONS):
+        return save_table(values, "position_values")
 
 
 def find_scripts(games: DataFrame, min_games: int = 3) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,19 +14,30 @@ MAX_CONCURRENT_ACTIONS = 8
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs share most of their stages, so generated code is worth keeping and reusing.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the data is small, and small tasks are needed to keep all cores busy.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, the cluster's own configuration decides where it runs."""
-    builder = SparkSession.builder.appName("gridfall")
+    builder = SparkSession.builder.appName("gridfall").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -57,3 +68,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Settings for a long chain of like steps whose size is known and whose keys are balanced.
+
+    Adaptive execution has nothing to improve there, yet would plan the chain anew after each step.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return session_settings(spark, settings)
