@@ -36,7 +36,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     feeds: list[Feed] = [GameFeed(arguments.moves, arguments.strict)] if arguments.moves else []
     if arguments.players:
-        feeds.append(PlayerFeed(arguments.players if arguments.players[1:] else arguments.players[0]))
+        several_realms = len(arguments.players) > 1
+        feeds.append(PlayerFeed(arguments.players if several_realms else arguments.players[0]))
     load = Load.now(replace_existing=not arguments.append)
     if arguments.load_id is not None:
         load = replace(load, load_id=arguments.load_id)

@@ -62,7 +62,8 @@ def score_automation(times: DataFrame, moves: DataFrame) -> DataFrame:
         for name, (value, evidence) in signals.items()
     }
     players, norms = save_measured(players, "signals", **norms)
-    score = sum(_shortfall(*signals[name], norms[name]) for name in signals) / math.sqrt(len(signals))
+    shortfalls = [_shortfall(*signals[name], norms[name]) for name in signals]
+    score = sum(shortfalls) / math.sqrt(len(shortfalls))
     return players.withColumns({"machine_score": score, "is_suspect": score >= SUSPICIOUS_SCORE})
 
 
@@ -85,6 +86,7 @@ def detect_automated_players(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # The two feeds number their games independently.
     staged, live = (
-        moves.withColumn("game_id", F.concat(F.lit(feed), "game_id")) for feed, moves in feeds.items()
+        moves.withColumn("game_id", F.concat(F.lit(feed), "game_id"))
+        for feed, moves in feeds.items()
     )
     return score_automation(think_times(messages), turns(legal_games(staged.unionByName(live))))

@@ -44,7 +44,7 @@ def nearest_strangers(players: DataFrame, met: DataFrame, suggestions: int = 3)
     around = (
         lined_up.join(acquaintances, "player_id", "left")
         .withColumns({"first_place": F.col("place") - reach, "copies": 2 * reach + 1})
-        .transform(repeat_rows)
+        .transform(repeat_rows, "player_id")
         .withColumn("other_place", F.col("first_place") + F.col("copy_index"))
     )
     own, other = F.col("strength"), F.col("other_strength")

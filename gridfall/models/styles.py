@@ -14,14 +14,14 @@ from gridfall.registry import job
 
 def style_shares(moves: DataFrame, min_moves: int = 30) -> DataFrame:
     """For regular players, the shares of their `turns` in each column and onto the last discs."""
-    references = {
+    targets = {
         **{f"share_{column}": F.lit(column) for column in COLUMNS},
         "stack_share": F.col("own_last_column"),
         "cover_share": F.col("last_column"),
     }
     shares = (
-        (F.count_if(F.col("grid_column") == reference) / F.count("*")).alias(name)
-        for name, reference in references.items()
+        (F.count_if(F.col("grid_column") == target) / F.count("*")).alias(name)
+        for name, target in targets.items()
     )
     players = moves.groupBy("player_id").agg(*shares, F.count("*").alias("move_count"))
     return players.where(F.col("move_count") >= min_moves).drop("move_count")

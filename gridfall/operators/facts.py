@@ -21,7 +21,9 @@ OUTCOME_COUNTS = {
 ROSTER = {"least_player": "min(player_id)", "greatest_player": "max(player_id)"}
 
 # A valid move's number, column and result as the digits of one integer; null is 0 in each place.
-_SIGNATURE = f"100 * coalesce(move_number + 1L, 0) + 10 * coalesce(grid_column + 1L, 0) + {RESULT_CODE}"
+_SIGNATURE = (
+    f"100 * coalesce(move_number + 1L, 0) + 10 * coalesce(grid_column + 1L, 0) + {RESULT_CODE}"
+)
 
 
 def opponent_of(player: str) -> str:

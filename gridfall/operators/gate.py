@@ -80,7 +80,8 @@ def mark_games(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     identified = F.isnotnull("game_id")
     verdicts = judge_games(staged.where(identified), key).select(*key, "row_count", PASSED)
     notable = verdicts.where(f"NOT {PASSED} OR row_count > {HOT_KEY_ROWS}")
-    return salted_lookup(staged, notable, key, "left").withColumn(PASSED, F.coalesce(PASSED, identified))
+    marked = salted_lookup(staged, notable, key, "left")
+    return marked.withColumn(PASSED, F.coalesce(PASSED, identified))
 
 
 def passing_moves(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:

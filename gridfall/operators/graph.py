@@ -10,7 +10,7 @@ from gridfall.operators.lineage import IterationState, save_table
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Edges with a `source` and a `target`, each also turned round."""
+    """Edges with a `source` and a `target`, each in both directions."""
     others = (name for name in edges.columns if name not in ("source", "target"))
     ends = F.expr("stack(2, source, target, target, source) AS (source, target)")
     return edges.select(ends, *others)

@@ -12,10 +12,10 @@ from gridfall.storage import WorkFolder, output_folder
 def save_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write the Parquet table `name` and read it back, which also cuts the lineage.
 
-    The table lies in `folder`, or without one in a new work folder on shared storage.
+    The table lies in `folder`, where it must not exist yet, or in a new work folder.
     """
     path = f"{output_folder(rows.sparkSession, folder, name)}/{name}"
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

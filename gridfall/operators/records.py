@@ -26,7 +26,8 @@ def split_pages(pages: DataFrame, body: str = "player_blob") -> DataFrame:
     """
     keep_last_repeated_key(pages.sparkSession)
     elements = F.posexplode(array_elements(F.col(body))).alias("place", "details")
-    return pages.select("*", elements).drop(body).withColumn("player_id", text_at("details", ID_KEY))
+    records = pages.select("*", elements).drop(body)
+    return records.withColumn("player_id", text_at("details", ID_KEY))
 
 
 def mark_records(records: DataFrame) -> DataFrame:

@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame
 COPIES_PER_SLICE = 100_000
 
 
-def repeat_sql(counted: str, slice_size: int = COPIES_PER_SLICE) -> str:
+def repeat_sql(counted: str, key: str, slice_size: int = COPIES_PER_SLICE) -> str:
     """SQL that returns each row of the relation `counted` as often as its `copies` column says.
 
-    `copy_index` counts a row's copies from 0. Large counts are cut into slices that are shuffled
-    apart before they are expanded, so no task has to produce all copies of one row.
+    `copy_index` counts a row's copies from 0. Large counts are cut into slices, which are shuffled
+    apart by `key` and start before they are expanded, so no task makes all copies of one row.
     """
     return f"""
         SELECT * EXCEPT (copies, slice_start)
         FROM (
-            SELECT /*+ REBALANCE */ *, explode(sequence(0L, copies - 1, {slice_size})) AS slice_start
-            FROM {counted}
-            WHERE copies > 0
+            SELECT /*+ REBALANCE({key}, slice_start) */ *
+            FROM (SELECT * FROM {counted} WHERE copies > 0)
+            LATERAL VIEW explode(sequence(0L, copies - 1, {slice_size})) AS slice_start
         )
         LATERAL VIEW explode(sequence(slice_start, least(copies, slice_start + {slice_size}) - 1))
             AS copy_index
     """
 
 
-def repeat_rows(counted: DataFrame, slice_size: int = COPIES_PER_SLICE) -> DataFrame:
+def repeat_rows(counted: DataFrame, key: str, slice_size: int = COPIES_PER_SLICE) -> DataFrame:
     """`repeat_sql` for a DataFrame."""
-    return counted.sparkSession.sql(repeat_sql("{counted}", slice_size), counted=counted)
+    return counted.sparkSession.sql(repeat_sql("{counted}", key, slice_size), counted=counted)

@@ -1,8 +1,8 @@
 """Parquet tables that are written in numbered batches.
 
-A batch is one partition. Writing it again replaces it, and it is read only once Spark has marked it
+Each attempt at a batch gets a new folder, and readers take the last attempt that Spark has marked
 complete. A job that derives batch n from the batches before n can therefore be stopped anywhere and
-repeated without losing or doubling rows.
+repeated without losing or doubling rows, and readers never see half a batch.
 """
 
 import math
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from gridfall.operators.joins import lookup
 from gridfall.storage import find
 
+_ATTEMPT = re.compile(r"/batch=(-?\d+)/attempt=(\d+)")
+
 
 def no_rows_sql(schema: str) -> str:
     """SQL for a result with these columns that the optimizer knows to be empty."""
@@ -37,28 +39,24 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch and return them as stored."""
-        path = f"{self.path}/batch={batch}"
-        writer = rows.select(*self.columns).write.mode("overwrite")
+        begun = (attempt for _, attempt in self._attempts(f"batch={batch}/attempt=*"))
+        path = self._folder(batch, max(begun, default=0) + 1)
+        writer = rows.selectExpr(*self.columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def clear(self) -> None:
-        """Empty the table, or create it empty."""
-        no_rows(self.spark, self.schema).write.parquet(self.path, mode="overwrite")
-
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = find(self.spark, self.path, "batch=*/_SUCCESS")
-        numbers = (int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if number < before)
+        return [batch for batch in self._complete() if batch < before]
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of these batches, with their number in `batch`."""
         schema = f"{self.schema}, batch bigint"
         if not batches:
             return no_rows(self.spark, schema)
-        paths = (f"{self.path}/batch={batch}" for batch in batches)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        attempts = self._complete()
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(self._folder(n, attempts[n]) for n in batches)).drop("attempt")
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all batches."""
@@ -68,6 +66,17 @@ class BatchTable:
         """The rows of the last batch; none if there is no batch yet."""
         return self.read_batches(self.batches(before)[-1:]).drop("batch")
 
+    def _folder(self, batch: int, attempt: int) -> str:
+        return f"{self.path}/batch={batch}/attempt={attempt}"
+
+    def _complete(self) -> dict[int, int]:
+        """The last complete attempt at each batch."""
+        return dict(self._attempts("batch=*/attempt=*/_SUCCESS"))
+
+    def _attempts(self, pattern: str) -> list[tuple[int, int]]:
+        numbers = (_ATTEMPT.findall(path)[-1] for path in find(self.spark, self.path, pattern))
+        return sorted((int(batch), int(attempt)) for batch, attempt in numbers)
+
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it holds.
@@ -105,17 +114,16 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._changes.write(batch, changes)
 
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The table as the batches below `before` left it; with `keys`, only their rows."""
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as the batches below `before` left it."""
         snapshot, pending = self._parts(before)
         kept, changes = self._snapshots.read_batches(snapshot), self._changes.read_batches(pending)
-        if keys is not None:
-            kept, changes = (lookup(part, keys, self.key, "semi") for part in (kept, changes))
         newest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
         if len(pending) > 1:
             changes = lookup(changes, newest, [*self.key, "batch"], "semi")
         merged = changes.where(~F.col("is_deletion")).drop("is_deletion")
-        return lookup(kept, newest.drop("batch"), self.key, "anti").unionByName(merged).drop("batch")
+        untouched = lookup(kept, newest.drop("batch"), self.key, "anti")
+        return untouched.unionByName(merged).drop("batch")
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot, if any, and the merges that came after it."""

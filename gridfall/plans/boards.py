@@ -62,7 +62,7 @@ def back_up_values(games: DataFrame) -> DataFrame:
         f"parent_{column}": f"max(if({played} = {column}, get(boards, discs - 1), NULL))"
         for column in COLUMNS
     }
-    ending = f"CASE WHEN {has_line('board')} THEN 20 WHEN bit_count(board) = {CELL_COUNT} THEN 10 END"
+    ending = f"if({has_line('board')}, 20, if(bit_count(board) = {CELL_COUNT}, 10, NULL))"
     boards = save_table(
         games.selectExpr("moves", "boards", "posexplode(boards) AS (discs, board)")
         .groupBy("board")
@@ -73,7 +73,8 @@ def back_up_values(games: DataFrame) -> DataFrame:
 
     kept = ", ".join(f"max(if(receiver = board, {name}, NULL)) AS {name}" for name in parents)
     offers = ", ".join(
-        f"if(bit_count(board) = due, parent_{column}, NULL), 20 - choice + choice % 10 + {column}, 1L"
+        f"if(bit_count(board) = due, parent_{column}, NULL),"
+        f" 20 - choice + choice % 10 + {column}, 1L"
         for column in COLUMNS
     )
     statement = f"(SELECT *, {CELL_COUNT} AS due FROM {{boards}})"

@@ -13,7 +13,7 @@ from gridfall.operators.records import nationalities
 from gridfall.plans.games import read_game_facts
 from gridfall.plans.reporting import read_profiles, single_game_player
 from gridfall.registry import job
-from gridfall.storage import output_folder
+from gridfall.storage import find, output_folder
 
 # RFC 4180 quoting, with white space kept and the empty text written apart from null.
 MAILING_LIST_FORMAT = {
@@ -141,7 +141,9 @@ def one_per_address(audience: DataFrame) -> DataFrame:
 
 def export_mailing_lists(recipients: DataFrame, folder: str) -> str:
     """Write one folder of CSV files per outcome in place of the last export, and return where."""
-    path = f"{folder}/mailing_lists"
+    spark, path = recipients.sparkSession, f"{folder}/mailing_lists"
+    if find(spark, path, "[^_.]*") != find(spark, path, "player_outcome=*"):
+        raise ValueError(f"{path} holds something other than an export")
     writer = recipients.write.partitionBy("player_outcome").options(**MAILING_LIST_FORMAT)
     writer.option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
     return path

@@ -41,7 +41,7 @@ def count_rejects(staged: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def explain_rejects(staged: DataFrame) -> DataFrame:
-    """For each failing game, how many rows break each rule. Rows without an id count as one game."""
+    """For each failing game, how many rows break each rule. Rows without an id are one game."""
     rules = broken_rules()
     seats = tally_seats(staged.withColumns(rules), **{rule: F.count_if(rule) for rule in rules})
     games = judge_seats(seats, **{rule: F.sum(rule) for rule in rules})

@@ -28,8 +28,7 @@ STEPS_PER_JOB = 5
 def elo_history(games: DataFrame) -> DataFrame:
     """Each player's Elo rating after every week in which they played.
 
-    Within a week all games use the ratings from its start, so a week is one parallel step. Only
-    the list of weeks comes to the driver.
+    Within a week all games use the ratings from its start, so a week is one parallel step.
     """
     results = (
         appearances(games)
@@ -48,7 +47,11 @@ def elo_history(games: DataFrame) -> DataFrame:
     surprise = F.col("points") - F.col("game_count") / (1 + F.pow(10.0, (other - own) / ELO_SCALE))
     gain = F.least(F.lit(ELO_GAME_LIMIT), ELO_WEEK_LIMIT / F.sum("game_count")) * F.sum("surprise")
     rating = F.coalesce(F.max("rating"), F.lit(ELO_START)) + F.coalesce(gain, F.lit(0.0))
-    week_end = (F.max("week_start").alias("week_start"), *sums("game_count"), rating.alias("rating"))
+    week_end = (
+        F.max("week_start").alias("week_start"),
+        *sums("game_count"),
+        rating.alias("rating"),
+    )
 
     ratings = standings.read().select("player_id", "rating")
     for batch, week in enumerate(sorted(found["weeks"])):
@@ -67,7 +70,7 @@ def bradley_terry(games: DataFrame, iterations: int = 20) -> DataFrame:
     imagined loss against strength 1 keep unbeaten and winless players finite.
     """
     results = _by_opponent(games).agg(F.count("*").alias("meetings"), *sums("points"))
-    exposure = 2 / (F.max("own") + 1) + F.sum(F.col("meetings") / (F.col("own") + F.col("strength")))
+    exposure = F.expr("2 / (max(own) + 1) + sum(meetings / (own + strength))")
     estimates = (
         F.sum("meetings").alias("game_count"),
         *sums("points"),

@@ -29,13 +29,15 @@ _RULE_FIELDS = {
     "bad_results": "result",
 }
 _FOREIGN_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x10000))))
+_THEIR_VALUES = "".join(str(unicodedata.decimal(digit)) for digit in _FOREIGN_DIGITS)
 
 
 def list_violations(staged: DataFrame) -> DataFrame:
-    """Each value that breaks a rule, with its rows, its games and when it was first and last seen."""
+    """Each value that breaks a rule, with its rows, games and first and last sighting."""
     checks = ", ".join(f"'{rule}', {RULES[rule]}, {field}" for rule, field in _RULE_FIELDS.items())
+    each_rule = f"stack({len(RULES)}, {checks}) AS (rule, broken, value)"
     return (
-        staged.select("game_id", STAMP, F.expr(f"stack({len(RULES)}, {checks}) AS (rule, broken, value)"))
+        staged.selectExpr("game_id", STAMP, each_rule)
         .where("broken")
         .groupBy("rule", "value")
         .agg(
@@ -57,11 +59,11 @@ def mend_spelling(moves: DataFrame) -> DataFrame:
     def bare(name: str) -> Column:
         return F.btrim(name, F.lit(' "'))
 
-    ascii_digits = "".join(str(unicodedata.decimal(digit)) for digit in _FOREIGN_DIGITS)
-    numbers = {
-        name: F.regexp_replace(F.translate(bare(name), _FOREIGN_DIGITS, ascii_digits), r"\A\+|\.0+\z", "")
-        for name in NUMERIC_FIELDS
-    }
+    def plain_number(name: str) -> Column:
+        digits = F.translate(bare(name), _FOREIGN_DIGITS, _THEIR_VALUES)
+        return F.regexp_replace(digits, r"\A\+|\.0+\z", "")
+
+    numbers = {name: plain_number(name) for name in NUMERIC_FIELDS}
     return moves.withColumns({**numbers, "result": F.lower(bare("result"))})
 
 
@@ -79,9 +81,9 @@ def mend_envelopes(rejected: DataFrame) -> DataFrame:
     def is_profile(found: Column) -> Column:
         return F.greatest(*(has_key(found["details"], key) for key in CONTACT_KEYS.values()))
 
-    profiles = F.filter(F.transform(F.map_entries(members(F.col("details"))), candidate), is_profile)
+    candidates = F.transform(F.map_entries(members(F.col("details"))), candidate)
     return (
-        with_columns_once(rejected, profiles=profiles)
+        with_columns_once(rejected, profiles=F.filter(candidates, is_profile))
         .where(F.size("profiles") == 1)
         .select("player_id", F.inline("profiles"), STAMP)
     )
@@ -104,5 +106,7 @@ def repair_games(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def repair_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the rejected records whose only fault is the key that they came under."""
-    _, rejected = route_records(mark_records(split_pages(read_table(spark, data_dir, "player_blobs"))))
-    return mend_envelopes(rejected).withColumns({**contact_columns(), "details": F.to_json("details")})
+    records = split_pages(read_table(spark, data_dir, "player_blobs"))
+    _, rejected = route_records(mark_records(records))
+    mended = mend_envelopes(rejected)
+    return mended.withColumns({**contact_columns(), "details": F.to_json("details")})

@@ -84,7 +84,7 @@ GAME_SUMMARY = f"""
             WHEN winner = least_player THEN greatest_player
             ELSE least_player
         END AS loser
-    FROM ({repeat_sql("pairings")})
+    FROM ({repeat_sql("pairings", "game_id, total_moves")})
 """
 
 PLAYER_DETAILS = "SELECT player_id, {}, details FROM {{players}}".format(
@@ -146,7 +146,7 @@ SEAT_OUTCOMES = f"""
     WHERE player_id IS NOT NULL
 """
 
-EACH_OUTCOME = "stack(3, 'won', won, 'lost', lost, 'drew', drew) AS (player_outcome, copies)"
+EACH_OUTCOME = "stack(3, 'won', won, 'lost', lost, 'drew', drew) AS (player_outcome, summaries)"
 
 SINGLE_GAME_PLAYER = f"""
     WITH newcomers AS (
@@ -155,17 +155,25 @@ SINGLE_GAME_PLAYER = f"""
         GROUP BY player_id
         HAVING count(*) = 1
     ),
-    audience AS (
-        SELECT newcomer.player_id, game_id, player_count, email_address, nationality, {EACH_OUTCOME}
-        FROM {{player_details}} AS profile
-        JOIN (SELECT player_id, game.* FROM newcomers) AS newcomer
-            ON profile.player_id <=> newcomer.player_id
+    outcomes AS (
+        SELECT player_id, game_id, player_count, {EACH_OUTCOME}
+        FROM (SELECT player_id, game.* FROM newcomers)
+    ),
+    contacts AS (
+        SELECT player_id, email_address, nationality, count(*) AS profiles
+        FROM {{player_details}}
         WHERE email_address IS NOT NULL
+        GROUP BY ALL
+    ),
+    audience AS (
+        SELECT outcomes.*, email_address, nationality, profiles * summaries AS copies
+        FROM contacts JOIN outcomes ON contacts.player_id <=> outcomes.player_id
+        WHERE summaries > 0
     )
     SELECT player_id, game_id, email_address, nationality,
         if(player_outcome = 'lost' AND player_count > 2, {_NO_SINGLE_LOSER}, player_outcome)
             AS player_outcome
-    FROM ({repeat_sql("audience")})
+    FROM ({repeat_sql("audience", "player_id, email_address")})
 """
 
 VIEWS = {

@@ -39,7 +39,8 @@ def stopping_pages(answers: DataFrame, realm: Sequence[str] = REALM) -> DataFram
     page that is called for and has no data is the stop, so no realm is ever sorted or walked.
     """
     mentions = F.expr(
-        "stack(3, page_number, state, try_add(page_number, 1), NULL, 0L, NULL) AS (stop_page, state)"
+        "stack(3, page_number, state, try_add(page_number, 1), NULL, 0L, NULL)"
+        " AS (stop_page, state)"
     )
     return (
         with_page_state(answers)

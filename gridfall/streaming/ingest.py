@@ -68,7 +68,8 @@ class MoveFileLoader(StreamJob):
                 log.error("Setting files of batch %d aside: %s", batch, found["fault"])
                 malformed = staged.where(F.isnotnull("malformed_line"))
                 damaged = malformed.groupBy("source_file").agg(reason.alias("reason"))
-                staged = lookup(staged, self.set_aside.write(batch, damaged), ["source_file"], "anti")
+                set_aside = self.set_aside.write(batch, damaged)
+                staged = lookup(staged, set_aside, ["source_file"], "anti")
             passing, failing = route_moves(staged)
             self.errors.write(batch, failing)
             self.prepared.write(batch, passing)

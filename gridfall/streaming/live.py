@@ -196,7 +196,8 @@ class PlayerSessions(StreamJob):
         self.pieces = BatchTable(
             spark,
             f"{self.folder}/pieces",
-            f"{span}, move_count bigint, game_id string, slot bigint, session bigint, is_open boolean",
+            f"{span}, move_count bigint, game_id string, slot bigint, session bigint, "
+            "is_open boolean",
         )
         self.sessions = BatchTable(
             spark,
@@ -266,7 +267,8 @@ class DailyParticipation(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         moves = _timely(stream).where(F.isnotnull("game_id"))
-        seats = moves.select(F.col("played_at").cast("date").alias("play_day"), "game_id", "player_id")
+        play_day = F.col("played_at").cast("date").alias("play_day")
+        seats = moves.select(play_day, "game_id", "player_id")
         return {"report": seats.writeStream.foreachBatch(self.absorb)}
 
     def absorb(self, seats: DataFrame, batch: int) -> None:

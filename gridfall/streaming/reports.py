@@ -38,7 +38,8 @@ class GameGate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = (
-            f"game_id string, row_count bigint, bad_rows bigint, player_count bigint, {PASSED} boolean"
+            "game_id string, row_count bigint, bad_rows bigint, player_count bigint, "
+            f"{PASSED} boolean"
         )
         self.verdicts = KeyedTable(spark, f"{self.folder}/verdicts", schema, GAME)
 
@@ -170,7 +171,7 @@ class MailingAudience(StreamJob):
         game_counts = entries.groupBy(*player).agg(*sums("sign")).join(touched, player, "semi")
         only_games = lookup(entries, game_counts.where(F.col("sign") == 1), player, "semi")
         outcomes = self._net(only_games).select(*player, "game_id", F.expr(EACH_OUTCOME))
-        members = lookup(self.contacts, outcomes.where(F.col("copies") > 0), player)
+        members = lookup(self.contacts, outcomes.where(F.col("summaries") > 0), player)
         self.audience.merge(batch, members, delete=touched)
 
     def result(self) -> DataFrame:

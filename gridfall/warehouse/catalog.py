@@ -13,7 +13,7 @@ from gridfall.plans.reporting import SEATS, VIEWS
 from gridfall.schemas import WAREHOUSE_TABLES
 from gridfall.session import concurrently
 from gridfall.storage import WorkFolder, exists, qualified
-from gridfall.warehouse.journal import Journal
+from gridfall.warehouse.journal import Journal, with_load_id
 
 LAYERS = ("stage", "prepared", "error", "reporting")
 TABLES = tuple(WAREHOUSE_TABLES)
@@ -72,7 +72,7 @@ class Warehouse:
 
     def publish(self, table: str, rows: DataFrame, load_id: int) -> None:
         """Replace the rows that one load has in a prepared or error table."""
-        self._overwrite(table, rows.withColumn("load_id", F.lit(load_id).cast("bigint")))
+        self._overwrite(table, with_load_id(rows, load_id))
 
     def keep_loads(self, table: str, load_ids: Collection[int]) -> None:
         """Take the rows of all other loads out of a prepared or error table."""

@@ -20,7 +20,7 @@ from gridfall.schemas import FEED_TABLES, MOVE_FIELDS, RAW_MOVE, STAMP
 from gridfall.sources.move_files import line_fault, parse_archived_lines, read_move_files
 from gridfall.sources.pages import pages_before, read_page_files, stopping_pages
 from gridfall.sources.service import Fetch, download_answers, http_get
-from gridfall.warehouse.journal import Load
+from gridfall.warehouse.journal import Load, with_load_id
 
 GAME_IN_LOAD = ("load_id", "game_id")
 REALM_IN_LOAD = ("load_id", "realm_id")
@@ -117,11 +117,12 @@ def open_pages(
         by_load = _read_files(lambda path: read_page_files(spark, path), location, loads)
         files = _union(spark, by_load, "source_file string, record_count int, body string")
         fault = F.when(F.isnull("record_count"), F.format_string("%s is unreadable", "source_file"))
-        pages, faults = files.withColumnRenamed("source_file", "page"), files.withColumn("fault", fault)
+        pages = files.withColumnRenamed("source_file", "page")
+        faults = files.withColumn("fault", fault)
 
     failures = _failures(loads, dict(faults.groupBy("load_id").agg(F.min("fault")).collect()))
     complete = of_loads(pages, [load for load in loads if load.load_id not in failures])
-    return Delivery(complete.select("load_id", "page", F.col("body").alias("player_blob")), failures)
+    return Delivery(complete.selectExpr("load_id", "page", "body AS player_blob"), failures)
 
 
 def _follow(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,5 +165,4 @@ def _read_files(
 
 def _union(spark: SparkSession, by_load: dict[int, DataFrame], schema: str) -> DataFrame:
     parts = (by_load or {None: no_rows(spark, schema)}).items()
-    labelled = (rows.withColumn("load_id", F.lit(load_id).cast("bigint")) for load_id, rows in parts)
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(DataFrame.unionByName, (with_load_id(rows, load_id) for load_id, rows in parts))

@@ -6,8 +6,9 @@ from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridfall.operators.stored import BatchTable
+from gridfall.operators.stored import BatchTable, no_rows
 from gridfall.sources.tables import read_table
 from gridfall.storage import exists
 
@@ -82,6 +83,10 @@ def still_in_force(successful: Sequence[AnyLoad]) -> list[AnyLoad]:
     return list(successful[max(snapshots, default=0) :])
 
 
+def with_load_id(rows: DataFrame, load_id: int | None) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
+
+
 class Journal:
     """A Parquet table with one row per finished load and feed. A load counts once it is in here."""
 
@@ -120,5 +125,7 @@ class Journal:
         self._records.append(record)
 
     def clear(self) -> None:
-        self._table.clear()
+        """Forget all loads, or begin an empty journal."""
+        table = self._table
+        no_rows(table.spark, table.schema).write.parquet(table.path, mode="overwrite")
         self._records = []

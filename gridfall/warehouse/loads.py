@@ -37,7 +37,7 @@ from gridfall.warehouse.deliveries import (
     open_pages,
     stamp_loads,
 )
-from gridfall.warehouse.journal import Load, LoadRecord, Outcome, still_in_force
+from gridfall.warehouse.journal import Load, LoadRecord, Outcome, still_in_force, with_load_id
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +63,7 @@ class Feed(ABC):
         """Stage and validate the rows of `loads`, and say by load id what each comes to."""
         if isinstance(self.source, DataFrame):
             (load,) = loads
-            rows = self.source.withColumn("load_id", F.lit(load.load_id).cast("bigint"))
-            failures, fault = {}, None
+            rows, failures, fault = with_load_id(self.source, load.load_id), {}, None
         else:
             delivery, fault = self.open(warehouse.spark, loads)
             rows, failures = stamp_loads(delivery.rows, loads), delivery.failures
@@ -185,7 +184,8 @@ def _run_pass(warehouse: Warehouse, feeds: Sequence[Feed], loads: Sequence[Load]
         started = time.monotonic()
         waiting = [load for load in loads if not warehouse.journal.find(feed.name, load)]
         outcomes = feed.stage(warehouse, waiting) if waiting else {}
-        log.info("Staged %d loads of %s in %.1f s", len(waiting), feed.name, time.monotonic() - started)
+        seconds = time.monotonic() - started
+        log.info("Fetched and staged %d loads of %s in %.1f s", len(waiting), feed.name, seconds)
         return outcomes
 
     staged = concurrently(partial(stage, feed) for feed in feeds)
@@ -196,16 +196,17 @@ def _run_pass(warehouse: Warehouse, feeds: Sequence[Feed], loads: Sequence[Load]
 
 
 def _publish(warehouse: Warehouse, feed: Feed, load: Load, outcome: Outcome) -> None:
+    name = f"Load {load.load_id} of {feed.name}"
+    passing, failing = feed.route(of_loads(warehouse.table(feed.staging[-1]), [load]))
+    writes = []
     if outcome.failure:
-        log.error("Load %d of %s failed: %s", load.load_id, feed.name, outcome.failure)
+        log.error("%s failed: %s", name, outcome.failure)
     if outcome.rejected_rows:
-        log.warning("Load %d of %s rejected %d rows", load.load_id, feed.name, outcome.rejected_rows)
-
-    passing, failing = feed.route(of_loads(warehouse.table(feed.staging[-1]), [load]))
-    writes = ((feed.prepared, passing, outcome.passed_rows), (feed.error, failing, outcome.rejected_rows))
-    concurrently(
-        partial(warehouse.publish, table, rows, load.load_id) for table, rows, count in writes if count
-    )
+        log.warning("%s rejected %d rows", name, outcome.rejected_rows)
+        writes.append(partial(warehouse.publish, feed.error, failing, load.load_id))
+    if outcome.passed_rows:
+        writes.append(partial(warehouse.publish, feed.prepared, passing, load.load_id))
+    concurrently(writes)
     warehouse.journal.add(feed.name, load, outcome)
     if load.replace_existing and not outcome.failure:
         warehouse.keep_loads(feed.prepared, {load.load_id})

@@ -39,7 +39,7 @@ from gridfall.warehouse.deliveries import (
     open_pages,
     stamp_loads,
 )
-from gridfall.warehouse.journal import Load, read_schedule, still_in_force
+from gridfall.warehouse.journal import Load, read_schedule, still_in_force, with_load_id
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,8 @@ class GameStore:
         marked = meter.attach(mark_games(stamp_loads(delivery.rows, loads), GAME_IN_LOAD))
         with WorkFolder(self.spark, "staging") as staging:
             staged = save_table(marked, "moves", staging)
-            for batch, load in _successful(loads, meter.failures() | delivery.failures, first_batch):
+            failures = meter.failures() | delivery.failures
+            for batch, load in _successful(loads, failures, first_batch):
                 passing, failing = route_moves(of_loads(staged, [load]))
                 writes = ((self.moves.merge, passing), (self.errors.write, failing))
                 concurrently(partial(write, batch, rows) for write, rows in writes)
@@ -124,6 +125,8 @@ class ContactHistory:
 
 def changed_versions(versions: DataFrame, contacts: DataFrame, load: Load) -> DataFrame:
     """The versions that a load with these `contacts` closes, and the ones that it opens."""
+    if not load.replace_existing:
+        versions = versions.join(contacts, "player_id", "semi")
     contact, now = F.struct("nationality", "email_address"), moment(load.started_at)
     latest = F.max(F.struct("version_number", contact.alias("known"), "valid_from", "valid_to"))
     players = (
@@ -158,50 +161,53 @@ class ParticipationHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        schema = "load_id bigint, nationality string, game_count bigint"
-        self.reports = BatchTable(spark, f"{folder}/participation_by_load", schema)
+        self.seats, self.nationals, self.reports = (
+            BatchTable(spark, f"{folder}/{name}", schema)
+            for name, schema in (
+                ("seats", "game_id string, player_id string"),
+                ("nationals", "player_id string, nationality string"),
+                ("participation_by_load", "load_id bigint, nationality string, game_count bigint"),
+            )
+        )
 
     def update(self, moves: str, players: str, schedule: Sequence[Load]) -> None:
-        """Store a report for each run of the schedule that has none yet."""
-        missing = sorted(set(range(1, len(schedule) + 1)).difference(self.reports.batches()))
-        if not missing:
+        """Take in the runs of the whole `schedule` that have no report yet, and store theirs."""
+        runs = dict(enumerate(schedule, start=1))
+        first = min(runs.keys() - self.reports.batches(), default=None)
+        if first is None:
             return
-        with WorkFolder(self.spark, "staging") as staging:
-            seats, nationals = concurrently(
-                [
-                    partial(self._stage_seats, moves, schedule, staging),
-                    partial(self._stage_nationals, players, schedule, staging),
-                ]
-            )
-
-            def report_run(batch: int) -> None:
-                def in_force(rows: DataFrame, successful: list[tuple[int, Load]]) -> DataFrame:
-                    return of_loads(rows, still_in_force([at for n, at in successful if n <= batch]))
-
-                report = self.spark.sql(
-                    NATIONALITY_PARTICIPATION,
-                    seats=in_force(*seats),
-                    player_details=in_force(*nationals),
-                )
-                load_id = F.lit(schedule[batch - 1].load_id).cast("bigint")
-                self.reports.write(batch, report.withColumn("load_id", load_id))
+        feeds = ((self._add_seats, moves), (self._add_nationals, players))
+        concurrently(partial(add, source, schedule[first - 1 :], first) for add, source in feeds)
+        concurrently(partial(self._report, batch, runs) for batch in runs if batch >= first)
 
-            concurrently(partial(report_run, batch) for batch in missing)
-
-    def _stage_seats(self, location: str, loads: Sequence[Load], folder: str):
+    def _add_seats(self, location: str, loads: Sequence[Load], first_batch: int) -> None:
         delivery = open_moves(self.spark, location, loads)
         seats = passing_seats(tally_seats(delivery.rows, GAME_IN_LOAD), GAME_IN_LOAD)
         failures = malformed_loads(delivery.rows) | delivery.failures
-        return save_table(seats, "seats", folder), _successful(loads, failures)
+        self._store(self.seats, seats, _successful(loads, failures, first_batch))
 
-    def _stage_nationals(self, location: str, loads: Sequence[Load], folder: str):
+    def _add_nationals(self, location: str, loads: Sequence[Load], first_batch: int) -> None:
         delivery = open_pages(self.spark, location, loads)
-        nationals = valid_profiles(delivery.rows).select("load_id", "player_id", "nationality")
-        return save_table(nationals, "nationals", folder), _successful(loads, delivery.failures)
+        profiles = valid_profiles(delivery.rows)
+        self._store(self.nationals, profiles, _successful(loads, delivery.failures, first_batch))
+
+    def _store(self, table: BatchTable, rows: DataFrame, loads: list[tuple[int, Load]]) -> None:
+        with WorkFolder(self.spark, "staging") as staging:
+            staged = save_table(rows.select("load_id", *table.columns), "rows", staging)
+            concurrently(partial(table.write, n, of_loads(staged, [load])) for n, load in loads)
+
+    def _report(self, batch: int, runs: Mapping[int, Load]) -> None:
+        def in_force(table: BatchTable) -> DataFrame:
+            loaded = {runs[number]: number for number in table.batches(before=batch + 1)}
+            return table.read_batches([loaded[load] for load in still_in_force(list(loaded))])
+
+        inputs = {"seats": in_force(self.seats), "player_details": in_force(self.nationals)}
+        report = self.spark.sql(NATIONALITY_PARTICIPATION, **inputs)
+        self.reports.write(batch, with_load_id(report, runs[batch].load_id))
 
 
 def _successful(
-    loads: Sequence[Load], failures: Mapping[int, str], first_batch: int = 1
+    loads: Sequence[Load], failures: Mapping[int, str], first_batch: int
 ) -> list[tuple[int, Load]]:
     """Report the failed loads and return the others with their batch numbers."""
     for load_id, reason in failures.items():

@@ -15,7 +15,8 @@ START = datetime(2024, 3, 31, 1, 30)
 _DAMAGE = {
     "game_id": [None, "", "007", "7"],
     "player_id": [None, None, "", "intruder"],
-    "move_number": [None, "0", "1", "01", "2", "17", "2147483647", "2147483648", "+3", "3\n", "", "٣"],
+    "move_number": [None, "0", "1", "01", "2", "17", "2147483647", "2147483648"]
+    + ["+3", "3\n", "", "٣"],
     "grid_column": [None, "0", "1", "4", "0004", "5", " 2", "-1", ""],
     "result": [None, None, "", "win", "win", "draw", "Win", "win "],
 }
@@ -91,12 +92,13 @@ def _game_moves(random: Random) -> list[tuple]:
 def _odd_record(random: Random) -> object:
     choices = {
         "nat": ["NO", "NO", "BR", "br", "", None, 7, "～", "\U0001f600"],
-        "email": [None, "", " ", 5, " A@x.example ", "a@X.example", "É@x.example", '"q",\n@x.example']
-        + [f"{random.randrange(500)}@x.example"] * 12,
+        "email": [None, "", " ", 5, " A@x.example ", "a@X.example", "É@x.example"]
+        + ['"q",\n@x.example', *[f"{random.randrange(500)}@x.example"] * 12],
         "cell": [None, 5, "a@x.example", *[f"000-{random.randrange(200)}"] * 6],
         "gender": ["f", "m", None],
         "dob": ["1999-12-31 23:59:59", "2024-03-31 02:30:00", "1500-02-28 00:00:00", 612345678],
-        "registered": ["2023-02-29 00:00:00", "2020-1-1 00:00:00", "2020-01-01 24:00:00", "2020-01-01"],
+        "registered": ["2023-02-29 00:00:00", "2020-1-1 00:00:00"]
+        + ["2020-01-01 24:00:00", "2020-01-01"],
         "name": [{"first": "Ö", "last": None}, "plain", [1]],
         "location": [{"postcode": 1234}, {"postcode": "A 1", "city": ""}, None],
         "a.b": [1, True],
@@ -119,7 +121,8 @@ def _odd_page(random: Random, size: int) -> str:
 def _player_blobs(random: Random) -> list[tuple]:
     pages = [_odd_page(random, 12) for _ in range(25)]
     pages += [pages[0], "[]", "null", '{"id": 1, "data": {}}', pages[1][:-5], pages[2] + "]"]
-    pages.append('[{"id": "same", "data": {"x": "é", "y": 1}}, {"data": {"y":1,"x":"\\u00e9"}, "id": "same"}]')
+    pages.append('[{"id": "same", "data": {"x": "é", "y": 1}}]')
+    pages.append('[{"data":{"y":1,"x":"\\u00e9"},"id":"same"}]')
     return [(body, START + timedelta(hours=random.randrange(3))) for body in pages]
 
 
@@ -153,13 +156,16 @@ def _player_pages(random: Random) -> list[tuple]:
 
 def _live_moves(random: Random) -> list[tuple]:
     hour, tick = timedelta(hours=1), timedelta(microseconds=1)
-    delays = [timedelta(0)] * 6 + [hour, -hour, hour + tick, -hour - tick, hour / 60, hour * 24, hour * 30]
-    pauses = [timedelta(0), *[timedelta(minutes=1)] * 8, hour / 2, hour / 2 + tick, hour / 4, -hour / 4]
+    delays = [timedelta(0)] * 6 + [hour, -hour, hour + tick, -hour - tick]
+    delays += [hour / 60, hour * 24, hour * 30]
+    pauses = [timedelta(0), *[timedelta(minutes=1)] * 8]
+    pauses += [hour / 2, hour / 2 + tick, hour / 4, -hour / 4]
     messages = []
     for number in range(90):
         played = START + random.randrange(-200, 600) * hour / 4
         for row in _odd_game(random, str(number % 80)):
             played += random.choice(pauses)
             for delay in random.sample(delays, random.choice([1, 1, 2])):
-                messages.append((*row[:5], None if random.random() < 0.03 else played, played + delay))
+                stamp = None if random.random() < 0.03 else played
+                messages.append((*row[:5], stamp, played + delay))
     return [(number, *message) for number, message in enumerate(messages)]

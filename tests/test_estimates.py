@@ -71,7 +71,8 @@ def test_think_time_quantiles(spark, data_dir):
 def test_frequent_games(spark, data_dir):
     statement = "SELECT moves, count(*) FROM replay_boards WHERE verdict = 'legal' GROUP BY 1"
     exact = dict(query(data_dir, statement))
-    found, total = dict(rows_of(estimates.approx_frequent_games(spark, data_dir))), sum(exact.values())
+    found = dict(rows_of(estimates.approx_frequent_games(spark, data_dir)))
+    total = sum(exact.values())
     assert {moves for moves, count in exact.items() if count >= 0.002 * total} <= set(found)
     for moves, estimate in found.items():
         assert abs(estimate - exact[moves]) <= 0.001 * total <= exact[moves]
@@ -89,7 +90,8 @@ def test_prestige_solves_its_equations(spark, data_dir):
     players = [p for (p,) in query(data_dir, "SELECT DISTINCT player_id FROM appearances")]
     place = {player: number for number, player in enumerate(players)}
     beat = np.zeros((len(players), len(players)))
-    for winner, loser in query(data_dir, "SELECT winner, loser FROM finished_games WHERE result = 'win'"):
+    wins = query(data_dir, "SELECT winner, loser FROM finished_games WHERE result = 'win'")
+    for winner, loser in wins:
         beat[place[winner], place[loser]] += 1
     beat[:, beat.sum(axis=0) == 0] = 1
     system = np.eye(len(players)) - 0.85 * beat / beat.sum(axis=0)

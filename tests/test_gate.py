@@ -35,7 +35,8 @@ def test_each_value_decides_its_whole_game(spark):
 
 def test_rows_without_a_game_id_fail_alone(spark):
     rows = game(None, "a", "b") + game("", "a", "b")
-    assert set(rows_of(mark_games(staged(spark, rows)), "game_id", PASSED)) == {(None, False), ("", True)}
+    verdicts = rows_of(mark_games(staged(spark, rows)), "game_id", PASSED)
+    assert set(verdicts) == {(None, False), ("", True)}
 
 
 def _fits(text: str | None, limit: int) -> bool:

@@ -96,7 +96,7 @@ def test_streaks_continue_across_chunks(spark):
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     counted = frame(spark, [("none", 0), ("one", 1), ("many", 95)], "name string, copies bigint")
     with session_settings(spark, MANY_PARTITIONS):
-        copies = rows_of(repeat_rows(counted, 10).withColumn("task", F.spark_partition_id()))
+        copies = rows_of(repeat_rows(counted, "name", 10).withColumn("task", F.spark_partition_id()))
     assert [copy[:2] for copy in copies] == [*(("many", n) for n in range(95)), ("one", 0)]
     assert len({task for *_, task in copies}) > 5
 
@@ -137,7 +137,8 @@ def test_a_sharded_hub_sends_and_hears_everything_once(spark):
 
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     random, schema, expected = Random(2), "key string, value int", {}
-    table, keys = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2), [None, *"abcd"]
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    keys = [None, *"abcd"]
     for batch in range(6):
         merged, deleted = random.sample(keys, 2), random.choice(keys)
         expected.pop(deleted, None)
@@ -152,8 +153,10 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     for batch in (0, 1):
         table.write(batch, spark.range(batch, batch + 1))
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    (tmp_path / "batch=1" / "attempt=1" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == rows_of(table.read_latest()) == [(0,)]
+    table.write(1, spark.range(5, 6))
+    assert rows_of(table.read()) == [(0,), (5,)]
 
 
 def test_work_folders_lie_in_the_shared_folder_and_can_be_discarded(spark):

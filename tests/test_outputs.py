@@ -3,6 +3,8 @@
 import csv
 import json
 
+import pytest
+
 from gridfall.cli import main
 from gridfall.plans.players import campaign_export
 from gridfall.plans.repairs import repair_games, repair_players
@@ -56,6 +58,10 @@ def test_an_export_holds_the_recipients_and_replaces_the_last_one(spark, tmp_pat
             ("pb@mail.example", " NO", outcomes[1]),
         ]
 
+    (tmp_path / "out" / "mailing_lists" / "notes.txt").write_text("not ours")
+    with pytest.raises(ValueError, match="other than an export"):
+        campaign_export(spark, feeds, f"{tmp_path}/out")
+
 
 def test_command_line(spark, tmp_path, capsys):
     (tmp_path / "moves.csv").write_text(csv_text(game("1", "a", "b")))

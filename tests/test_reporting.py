@@ -47,7 +47,8 @@ def test_games_are_rejected_whole(ask):
 
 
 def test_records_without_a_profile_are_rejected_with_their_envelope(ask):
-    assert ask("SELECT player_id, details:profile.nat::string FROM error.player_info") == [("10", "NO")]
+    rejects = ask("SELECT player_id, details:profile.nat::string FROM error.player_info")
+    assert rejects == [("10", "NO")]
     profiles = ask("SELECT player_id::int, details:nat::string FROM prepared.player_info")
     assert dict(profiles) == NATIONS
 

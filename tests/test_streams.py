@@ -125,7 +125,8 @@ def test_players_leave_and_rejoin_the_audience(spark, tmp_path_factory, tmp_path
 def test_what_a_stream_leaves_out_is_kept_aside(spark, tmp_path):
     messages = Arrivals(spark, tmp_path, "live_moves")
     stream = messages.add([message("timely", 0), message("late", 1, timedelta(hours=2))])
-    assert rows_of(live.MoveDeduplication(spark).catch_up(stream).untimely(), "game_id") == [("late",)]
+    untimely = live.MoveDeduplication(spark).catch_up(stream).untimely()
+    assert rows_of(untimely, "game_id") == [("late",)]
 
     stream = Arrivals(spark, tmp_path, "player_blobs").add([(page(record(1), {"id": 2}), NOON)])
     assert rows_of(ingest.PlayerUpserts(spark).catch_up(stream).errors(), "player_id") == [("2",)]
