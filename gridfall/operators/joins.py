@@ -25,7 +25,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An 'inner' or 'left' `lookup` in a table with one row per key and that key's `row_count`.
 
     Adaptive execution goes by bytes, so it underrates a row that is repeated endlessly and thus

@@ -128,7 +128,9 @@ def streaks(games: DataFrame) -> DataFrame:
 
 def one_per_address(audience: DataFrame) -> DataFrame:
     """The first row of the audience for each normalized, non-empty email address."""
-    first = F.struct("player_id", "player_outcome", F.isnull("nationality"), "nationality", "game_id")
+    first = F.struct(
+        "player_id", "player_outcome", F.isnull("nationality"), "nationality", "game_id"
+    )
     return (
         audience.withColumn("email_address", normalized_contact(F.col("email_address")))
         .where(F.isnotnull("email_address"))

@@ -95,7 +95,9 @@ def prestige(games: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     the exact solution for the bases that they imply, one per player. Scores grow with the bases,
     so once these agree within the tolerance, so do the normalized scores and the true ones.
     """
-    results = _by_opponent(games).agg(F.count_if("won").alias("wins"), F.count_if("lost").alias("defeats"))
+    results = _by_opponent(games).agg(
+        F.count_if("won").alias("wins"), F.count_if("lost").alias("defeats")
+    )
     received = F.sum(F.try_divide(F.col("score") * F.col("wins"), "losses"))
     update = (
         F.max("base").alias("base"),

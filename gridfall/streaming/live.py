@@ -305,7 +305,9 @@ def stream_game_summary(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 @job
-def stream_bad_move_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_bad_move_rate(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Watch the live feed's quality in hours that begin every quarter of an hour."""
     return BadMoveRate(spark, folder).catch_up(_messages(spark, data_dir)).result()
 

@@ -145,7 +145,9 @@ def _for_load(location: str, load: Load) -> str:
     return location.replace("{load_id}", str(load.load_id))
 
 
-def _read_archive(spark: SparkSession, location: str, table: str, loads: Sequence[Load]) -> DataFrame:
+def _read_archive(
+    spark: SparkSession, location: str, table: str, loads: Sequence[Load]
+) -> DataFrame:
     return of_loads(spark.read.schema(FEED_TABLES[table]).parquet(location), loads)
 
 

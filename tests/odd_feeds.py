@@ -58,7 +58,9 @@ def write_odd_feeds(folder: Path, seed: int = 0) -> str:
 
 
 def _odd_game(random: Random, game_id: str, at: datetime = START) -> list[tuple]:
-    first, second = random.sample([*PLAYERS, *(str(random.randrange(100, 220)) for _ in range(5))], 2)
+    first, second = random.sample(
+        [*PLAYERS, *(str(random.randrange(100, 220)) for _ in range(5))], 2
+    )
     columns, result = play(random)
     columns, result = random.choice(
         [(columns, result)] * 8
@@ -70,14 +72,18 @@ def _odd_game(random: Random, game_id: str, at: datetime = START) -> list[tuple]
         field = random.choice(list(_DAMAGE))
         other = changed(rows, index, **{field: random.choice(_DAMAGE[field])})
         late = changed(rows, index, create_timestamp=at + timedelta(days=3))[index]
-        rows = random.choice([other, [*rows, other[index]], [*rows, late], rows[1:] or rows, rows * 2])
+        rows = random.choice(
+            [other, [*rows, other[index]], [*rows, late], rows[1:] or rows, rows * 2]
+        )
     return rows
 
 
 def _game_moves(random: Random) -> list[tuple]:
     ids = [*map(str, range(400)), "007", "cup-1", "9" * 18, "1" * 19, "～", "\U0001f600"]
     days = [-70, -69, -62, -41, -40, -34, -27, -1, 0, 1]
-    games = [_odd_game(random, n, START + timedelta(days=random.choice(days), hours=1)) for n in ids]
+    games = [
+        _odd_game(random, n, START + timedelta(days=random.choice(days), hours=1)) for n in ids
+    ]
     games += [game(f"trade-{n}", "island-a", "island-b", FIRST_WINS) for n in range(3)]
     games += [game(f"chain-{n}", f"link-{n}", f"link-{n + 1}", DRAWN, "draw") for n in range(12)]
     games += [
@@ -104,8 +110,12 @@ def _odd_record(random: Random) -> object:
         "a.b": [1, True],
         "a": [{"b": 2.5}, {"b": {"c": {"d": {"e": {"": {"g": [{}], "h": None}}}}}}],
     }
-    profile = {key: random.choice(values) for key, values in choices.items() if random.random() < 0.9}
-    player = random.choice([*PLAYERS, 7, None, 2**40, *(random.randrange(100, 220) for _ in range(30))])
+    profile = {
+        key: random.choice(values) for key, values in choices.items() if random.random() < 0.9
+    }
+    player = random.choice(
+        [*PLAYERS, 7, None, 2**40, *(random.randrange(100, 220) for _ in range(30))]
+    )
     return random.choice(
         [{"id": player, "data": profile}] * 24
         + [{"id": player, "data": value} for value in (None, {}, [], "text")]

@@ -27,14 +27,18 @@ def checks(request, spark, odd_dir, sample_dir, tmp_path_factory):
 
     def check(feeds: str, name: str) -> None:
         result = JOBS[name](spark.newSession(), folders[feeds])
-        assert not [operator for operator in UNWANTED_OPERATORS if operator in physical_plan(result)]
+        assert not [
+            operator for operator in UNWANTED_OPERATORS if operator in physical_plan(result)
+        ]
         if name in definitions():
             row_count = assert_matches_sql(result, definition(name), folders[feeds])
         else:
             row_count = len(result.collect())
         assert row_count or feeds == "empty"
 
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "checks" in item.fixturenames
+    ]
     with ThreadPoolExecutor(5) as pool:
         yield {(case["feeds"], case["name"]): pool.submit(check, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

@@ -30,11 +30,15 @@ def test_participation(spark, data_dir):
         " FROM route_games JOIN player_details USING (player_id) GROUP BY 1 ORDER BY 1 NULLS FIRST",
     )
     found = rows_of(estimates.approx_nationality_participation(spark, data_dir))
-    assert found == [(nation, close_to(games), close_to(players)) for nation, games, players in exact]
+    assert found == [
+        (nation, close_to(games), close_to(players)) for nation, games, players in exact
+    ]
 
 
 def test_large_estimates_are_close_and_ignore_repeats(spark):
-    seats = spark.range(300_000).selectExpr("string(id) AS game_id", "string(id % 90000) AS player_id")
+    seats = spark.range(300_000).selectExpr(
+        "string(id) AS game_id", "string(id % 90000) AS player_id"
+    )
     profiles = spark.range(90_000).selectExpr("string(id) AS player_id", "'NO' AS nationality")
     once = rows_of(estimates.estimate_participation(seats.coalesce(1), profiles))
     assert once == [("NO", close_to(300_000), close_to(90_000))]
@@ -107,7 +111,9 @@ def modularity(edges: list[tuple], group: dict) -> float:
 
 
 def test_communities_of_the_sample(spark, sample_dir):
-    edges = query(sample_dir, "SELECT min(player_id), max(player_id) FROM player_game GROUP BY game_id")
+    edges = query(
+        sample_dir, "SELECT min(player_id), max(player_id) FROM player_game GROUP BY game_id"
+    )
     found = rows_of(networks.player_communities(spark, sample_dir))
     assert [player for player, *_ in found] == sorted({player for edge in edges for player in edge})
     assert modularity(edges, {player: name for player, name, _ in found}) > 0.38

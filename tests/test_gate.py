@@ -59,7 +59,9 @@ _ROWS = st.tuples(
 def test_routing_splits_the_staged_rows_by_game(spark, rows):
     def passes(game_id: str | None) -> bool:
         own = [row for row in rows if row[0] == game_id]
-        sound = all(_fits(row[2], 2**31 - 1) and _fits(row[3], 4) and row[4] != "WIN" for row in own)
+        sound = all(
+            _fits(row[2], 2**31 - 1) and _fits(row[3], 4) and row[4] != "WIN" for row in own
+        )
         return game_id is not None and sound and len({row[1] for row in own} - {None}) == 2
 
     def typed(row: tuple) -> tuple:

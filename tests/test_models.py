@@ -23,9 +23,11 @@ PAST = f"finished_at < '{DEFAULT_CUTOFF}'"
 
 
 def test_outcomes_beat_the_usual_share(spark, sample_dir):
-    statement = f"SELECT avg((winner IS NOT DISTINCT FROM first_player)::INT) FROM finished_games WHERE {PAST}"
-    ((usual,),) = query(sample_dir, statement)
-    game_ids, won, predicted = map(np.array, zip(*rows_of(outcomes.predict_game_outcome(spark, sample_dir))))
+    first_won = "(winner IS NOT DISTINCT FROM first_player)::INT"
+    ((usual,),) = query(sample_dir, f"SELECT avg({first_won}) FROM finished_games WHERE {PAST}")
+    game_ids, won, predicted = map(
+        np.array, zip(*rows_of(outcomes.predict_game_outcome(spark, sample_dir)))
+    )
     held_out = query(sample_dir, f"SELECT game_id FROM finished_games WHERE NOT {PAST} ORDER BY 1")
 
     def log_loss(chance) -> float:
@@ -38,7 +40,9 @@ def test_outcomes_beat_the_usual_share(spark, sample_dir):
 def test_outcome_forecasts_ignore_later_results(spark, odd_dir):
     games = read_game_facts(spark, odd_dir)
     is_past = F.col("finished_at") < moment(DEFAULT_CUTOFF)
-    reversed_later = games.withColumn("winner", F.when(is_past, F.col("winner")).otherwise(F.col("loser")))
+    reversed_later = games.withColumn(
+        "winner", F.when(is_past, F.col("winner")).otherwise(F.col("loser"))
+    )
     real, other = (
         dict(rows_of(outcomes.forecast_games(facts, DEFAULT_CUTOFF), "game_id", "win_probability"))
         for facts in (games, reversed_later)
@@ -86,7 +90,9 @@ def test_next_columns_are_open_and_beat_the_most_played(spark, sample_dir):
 
 def test_styles_explain_most_of_the_variance(spark, sample_dir):
     found = rows_of(styles.player_style_clusters(spark, sample_dir))
-    shares = ", ".join(f"avg((grid_column IS NOT DISTINCT FROM {c})::INT)" for c in (1, 2, 3, 4, "own", "last"))
+    shares = ", ".join(
+        f"avg((grid_column IS NOT DISTINCT FROM {c})::INT)" for c in (1, 2, 3, 4, "own", "last")
+    )
     exact = query(
         sample_dir,
         f"""
@@ -112,7 +118,9 @@ def test_planted_machines_are_the_suspects(spark, tmp_path):
     for number in range(250):
         played = NOON
         for row in game(str(number), *random.sample(players, 2), *play(random)):
-            thought = random.uniform(0.8, 1) if row[1] in machines else random.lognormvariate(2, 0.9)
+            thought = random.uniform(0.8, 1) if row[1] in machines else random.lognormvariate(
+                2, 0.9
+            )
             played += timedelta(seconds=thought)
             messages.append((len(messages), *row[:5], played, played))
     scores = automation.detect_automated_players(spark, write_feeds(tmp_path, live_moves=messages))
@@ -121,7 +129,10 @@ def test_planted_machines_are_the_suspects(spark, tmp_path):
 
 def test_suggestions_are_the_closest_strangers(spark):
     random = Random(5)
-    players = {f"p{n}": (random.choice(["night", "evening"]), random.lognormvariate(0, 1)) for n in range(80)}
+    players = {
+        f"p{n}": (random.choice(["night", "evening"]), random.lognormvariate(0, 1))
+        for n in range(80)
+    }
     players["loner"] = ("morning", 1.0)
     pairs = {tuple(random.sample(sorted(players), 2)) for _ in range(400)}
     pairs |= {("p0", f"p{n}") for n in range(8, 80)}
@@ -129,17 +140,25 @@ def test_suggestions_are_the_closest_strangers(spark):
 
     expected = []
     for player, (part, own) in sorted(players.items()):
-        strangers = [p for p in players if p != player and players[p][0] == part and (player, p) not in met]
+        strangers = [
+            p for p in players if p != player and players[p][0] == part and (player, p) not in met
+        ]
         strangers.sort(key=lambda other: abs(np.log(players[other][1] / own)))
         expected += [(player, rank, other) for rank, other in enumerate(strangers[:3], start=1)]
     found = matchmaking.nearest_strangers(
-        frame(spark, [(p, *rest) for p, rest in players.items()], "player_id string, day_part string, strength double"),
+        frame(
+            spark,
+            [(p, *rest) for p, rest in players.items()],
+            "player_id string, day_part string, strength double",
+        ),
         frame(spark, met, "player_id string, opponent_id string"),
     )
     assert rows_of(found, "player_id", "suggestion_rank", "opponent_id") == expected
 
 
-@pytest.mark.parametrize("labels", [[], [True, True], [False, True]], ids=["none", "alike", "separable"])
+@pytest.mark.parametrize(
+    "labels", [[], [True, True], [False, True]], ids=["none", "alike", "separable"]
+)
 def test_degenerate_examples_still_give_proper_chances(spark, labels):
     schema = "x double, constant double, label boolean"
     examples = frame(spark, [(float(n), 1.0, label) for n, label in enumerate(labels)], schema)

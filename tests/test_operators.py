@@ -66,7 +66,9 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark, skewed_moves
     }
     joined = lookup(skewed_moves, skewed_moves.groupBy("game_id").count(), ["game_id"])
     with session_settings(spark, MANY_PARTITIONS | tiny_limits):
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count"), F.max("move_number"))
+        per_task = joined.groupBy(F.spark_partition_id()).agg(
+            F.count("count"), F.max("move_number")
+        )
         assert max(rows for _, rows, _ in per_task.collect()) < 10_000
     assert "skew=true" in physical_plan(per_task)
 
@@ -84,7 +86,9 @@ def test_streaks_continue_across_chunks(spark):
     moves = [
         row
         for n, won in enumerate(wins)
-        for row in game(f"{n:03}", "house", f"p{n % 7}", "121" if won else "12", at=NOON + timedelta(n // 3))
+        for row in game(
+            f"{n:03}", "house", f"p{n % 7}", "121" if won else "12", at=NOON + timedelta(n // 3)
+        )
     ]
     runs = [list(run) for won, run in groupby(range(400), wins.__getitem__) if won]
     longest = max(runs, key=len)
@@ -96,7 +100,9 @@ def test_streaks_continue_across_chunks(spark):
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     counted = frame(spark, [("none", 0), ("one", 1), ("many", 95)], "name string, copies bigint")
     with session_settings(spark, MANY_PARTITIONS):
-        copies = rows_of(repeat_rows(counted, "name", 10).withColumn("task", F.spark_partition_id()))
+        copies = rows_of(
+            repeat_rows(counted, "name", 10).withColumn("task", F.spark_partition_id())
+        )
     assert [copy[:2] for copy in copies] == [*(("many", n) for n in range(95)), ("one", 0)]
     assert len({task for *_, task in copies}) > 5
 
@@ -122,11 +128,15 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*((n, n + 1) for n in range(299)), *((n, 600) for n in range(400, 600)), (701, 700)]
     found = name_groups(connected_components(frame(spark, edges, "source int, target int")))
     components = (range(300), range(400, 601), range(700, 702))
-    assert rows_of(found) == [(node, nodes[0], len(nodes)) for nodes in components for node in nodes]
+    assert rows_of(found) == [
+        (node, nodes[0], len(nodes)) for nodes in components for node in nodes
+    ]
 
 
 def test_a_sharded_hub_sends_and_hears_everything_once(spark):
-    edges = both_ways(frame(spark, [(100, n, 1) for n in range(40)], "source int, target int, weight int"))
+    edges = both_ways(
+        frame(spark, [(100, n, 1) for n in range(40)], "source int, target int, weight int")
+    )
     with cached_links(edges, min_shard_size=1) as links:
         sent = links.send(links.nodes().withColumn("value", F.col("node")))
         assert sent.where("source = 100").select("source_shard").distinct().count() > 1

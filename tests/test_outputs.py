@@ -15,7 +15,12 @@ from tests.feeds import NOON, changed, csv_text, game, page, record, rows_of, wr
 def test_only_unambiguous_misspellings_are_repaired(spark, tmp_path):
     mendable = [("move_number", text) for text in ("+7", " 7", "7.00", "７", "٧")]
     mendable += [("grid_column", '"1"'), ("result", "WIN ")]
-    hopeless = [("move_number", "7th"), ("move_number", "7.5"), ("grid_column", "５"), ("result", "tie")]
+    hopeless = [
+        ("move_number", "7th"),
+        ("move_number", "7.5"),
+        ("grid_column", "５"),
+        ("result", "tie"),
+    ]
     moves = game("sound", "a", "b") + [
         row
         for field, value in mendable + hopeless
@@ -46,13 +51,17 @@ def test_a_misplaced_profile_is_repaired_if_it_is_the_only_one(spark, tmp_path):
 def test_an_export_holds_the_recipients_and_replaces_the_last_one(spark, tmp_path):
     profiles = [(page(record("a", None, email=' "A",\n@x.example '), record("b", " NO")), NOON)]
     for result, outcomes in (("draw", ("drew", "drew")), ("win", ("won", "lost"))):
-        feeds = write_feeds(tmp_path, game_moves=game("1", "a", "b", result=result), player_blobs=profiles)
+        feeds = write_feeds(
+            tmp_path, game_moves=game("1", "a", "b", result=result), player_blobs=profiles
+        )
         assert campaign_export(spark, feeds, f"{tmp_path}/out").count() == 2
         exported = []
         for file in tmp_path.glob("out/mailing_lists/*/*.csv"):
             with file.open(newline="") as lines:
                 outcome = file.parent.name.removeprefix("player_outcome=")
-                exported += [(r["email_address"], r["nationality"], outcome) for r in csv.DictReader(lines)]
+                exported += [
+                    (r["email_address"], r["nationality"], outcome) for r in csv.DictReader(lines)
+                ]
         assert sorted(exported) == [
             ('"a",\n@x.example', "", outcomes[0]),
             ("pb@mail.example", " NO", outcomes[1]),

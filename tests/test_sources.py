@@ -40,7 +40,14 @@ def test_a_split_file_loses_only_its_header(spark, tmp_path):
 
 
 def test_page_files_must_be_one_whole_array(spark, tmp_path):
-    counts = {"[\n1,\n null\n]\n": 2, "[]": 0, "[1] x": None, "[1],[2]": None, "[1]]": None, "{}": None}
+    counts = {
+        "[\n1,\n null\n]\n": 2,
+        "[]": 0,
+        "[1] x": None,
+        "[1],[2]": None,
+        "[1]]": None,
+        "{}": None,
+    }
     for number, body in enumerate(counts):
         (tmp_path / f"{number}.json").write_text(body)
     assert dict(rows_of(read_page_files(spark, str(tmp_path)), "body", "record_count")) == counts
@@ -48,7 +55,11 @@ def test_page_files_must_be_one_whole_array(spark, tmp_path):
 
 def test_each_realm_is_downloaded_to_its_own_end(spark):
     long = [(200, page(record(n))) for n in range(9)] + [(200, "[]"), (200, page(record("stale")))]
-    realms = {"long?key=1": long, "empty": [(200, "[]")], "broken": [long[0], (503, "busy"), long[9]]}
+    realms = {
+        "long?key=1": long,
+        "empty": [(200, "[]")],
+        "broken": [long[0], (503, "busy"), long[9]],
+    }
     answers = service.download_answers(spark, list(realms), fake_service(realms), first_wave=4)
     assert rows_of(follow_pages(answers), "realm_id", "page_number", "state") == [
         *((0, number, "data") for number in range(9)),

@@ -43,7 +43,9 @@ class Arrivals:
     def add(self, rows):
         number = len(list(self.files.iterdir()))
         file = self.files / f"{number}.parquet"
-        pq.write_table(arrow_table(rows, FEED_TABLES[self.table]) if isinstance(rows, list) else rows, file)
+        pq.write_table(
+            arrow_table(rows, FEED_TABLES[self.table]) if isinstance(rows, list) else rows, file
+        )
         os.utime(file, (NOON.timestamp() + number,) * 2)
         return self.stream
 
@@ -76,10 +78,16 @@ def replay_in_pieces(spark, name: str, data_dir: str, folder: Path) -> None:
 
 @pytest.fixture(scope="module")
 def replays(request, spark, odd_dir, tmp_path_factory):
-    names = [item.callspec.params["name"] for item in request.session.items if "replays" in item.fixturenames]
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "replays" in item.fixturenames
+    ]
     with ThreadPoolExecutor(5) as pool:
         return {
-            name: pool.submit(replay_in_pieces, spark.newSession(), name, odd_dir, tmp_path_factory.mktemp(name))
+            name: pool.submit(
+                replay_in_pieces, spark.newSession(), name, odd_dir, tmp_path_factory.mktemp(name)
+            )
             for name in names
         }
 

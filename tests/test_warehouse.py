@@ -92,7 +92,9 @@ class Stop(Exception):
     ],
     ids=["staged", "half an append", "snapshot unrecorded", "old snapshot not retired"],
 )
-def test_a_stop_anywhere_loses_and_doubles_nothing(warehouse, deliver, monkeypatch, owner, step, calls):
+def test_a_stop_anywhere_loses_and_doubles_nothing(
+    warehouse, deliver, monkeypatch, owner, step, calls
+):
     feed = deliver(*(game(f"good {n}", "a", "b") + game(f"bad {n}", "a", "a") for n in "1234"))
     schedule = [load(1, True), load(2, False), load(3, True), load(4, False)]
     original, made = getattr(owner, step), []
