@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     delivering.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
     load = commands.add_parser("load", parents=[located], help="load games, players or both")
-    load.add_argument("--moves", help="move CSV files: a file, a folder or a pattern")
+    load.add_argument("--moves", help="move CSV files: a file, a folder, a pattern or a URL")
     load.add_argument("--players", nargs="+", help="JSON page files, or one URL per realm")
     load.add_argument("--append", action="store_true", help="add to the tables, don't replace them")
     load.add_argument("--load-id", type=int, help="makes the command safe to repeat")

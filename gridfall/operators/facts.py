@@ -109,5 +109,6 @@ def pairings(staged: DataFrame) -> DataFrame:
 
 def daily_seats(staged: DataFrame) -> DataFrame:
     """The `move_count` of each player in each valid game on each `day`."""
+    staged = staged.where(F.isnotnull("game_id"))
     seats = staged.groupBy("game_id", "player_id", F.col(STAMP).cast("date").alias("day"))
     return lookup(seats.agg(F.count("*").alias("move_count")), rejected_games(staged), GAME, "anti")

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +30,8 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_locks: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,26 +53,31 @@ def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
     actions = list(actions)
     if len(actions) < 2:
         return [action() for action in actions]
-    in_same_job_group = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(in_same_job_group(action)) for action in actions]
+        # Each decorator holds one copy of the job's local properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, then put the earlier ones back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply runtime settings for the length of a block, then put the earlier ones back.
+
+    Settings belong to the whole session, so such blocks in several threads take turns.
+    """
+    with _settings_locks.setdefault(spark, RLock()):
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:

@@ -66,6 +66,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute path with its file system's scheme."""
     file_system, path = _resolve(spark, location)

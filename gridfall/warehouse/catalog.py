@@ -12,7 +12,7 @@ from gridfall.operators.stored import no_rows, no_rows_sql
 from gridfall.plans.reporting import SEATS, VIEWS
 from gridfall.schemas import WAREHOUSE_TABLES
 from gridfall.session import concurrently
-from gridfall.storage import WorkFolder, exists, qualified
+from gridfall.storage import WorkFolder, exists, make_folder, qualified
 from gridfall.warehouse.journal import Journal, with_load_id
 
 LAYERS = ("stage", "prepared", "error", "reporting")
@@ -74,22 +74,21 @@ class Warehouse:
         """Replace the rows that one load has in a prepared or error table."""
         self._overwrite(table, with_load_id(rows, load_id))
 
-    def keep_loads(self, table: str, load_ids: Collection[int]) -> None:
-        """Take the rows of all other loads out of a prepared or error table."""
-        name = self.sql_name(table)
+    def load_ids(self, table: str) -> set[int]:
+        """The loads that have rows in a prepared or error table."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
+        return {int(partition.removeprefix("load_id=")) for (partition,) in partitions}
 
-        def retire(partition: str) -> None:
-            nothing = no_rows_sql(WAREHOUSE_TABLES[table])
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) {nothing}")
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")
-
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
-            if int(partition.removeprefix("load_id=")) not in load_ids:
-                retire(partition)
+    def retire(self, table: str, load_ids: Collection[int]) -> None:
+        """Take the rows of these loads out of a prepared or error table."""
+        name, nothing = self.sql_name(table), no_rows_sql(WAREHOUSE_TABLES[table])
+        for partition in (f"PARTITION (load_id = {load_id:d})" for load_id in load_ids):
+            self.spark.sql(f"INSERT OVERWRITE {name} {partition} {nothing}")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
     def empty(self, table: str) -> None:
         if is_published(table):
-            self.keep_loads(table, ())
+            self.retire(table, self.load_ids(table))
         else:
             self.stage(table, no_rows(self.spark, _schema(table)))
 
@@ -121,13 +120,14 @@ class Warehouse:
                 f"COMMENT {_quoted(self.root)} LOCATION {_quoted(f'{self.root}/{layer}')}"
             )
         for table in TABLES:
-            name, folder = self.sql_name(table), table.partition(".")[2]
-            partitioning = _BY_LOAD if is_published(table) else ""
+            name, folder = self.sql_name(table), f"{self.root}/{table.replace('.', '/')}"
+            is_new = not exists(self.spark, folder)
+            make_folder(self.spark, folder)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({_schema(table)}) USING parquet "
-                f"{partitioning} LOCATION '{folder}'"
+                f"{_BY_LOAD if is_published(table) else ''} LOCATION {_quoted(folder)}"
             )
-            if is_published(table) and exists(self.spark, f"{self.root}/{table.replace('.', '/')}"):
+            if is_published(table) and not is_new:
                 self.spark.catalog.recoverPartitions(name)
 
     def _create_views(self) -> None:

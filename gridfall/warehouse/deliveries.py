@@ -6,7 +6,8 @@ an archive of all loads' downloads, laid out like the tables move_lines and play
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from urllib.error import HTTPError
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from gridfall.functions.values import named, translate
 from gridfall.operators.lineage import save_table
 from gridfall.operators.stored import no_rows
 from gridfall.schemas import FEED_TABLES, MOVE_FIELDS, RAW_MOVE, STAMP
+from gridfall.sources.download import download_move_file
 from gridfall.sources.move_files import line_fault, parse_archived_lines, read_move_files
 from gridfall.sources.pages import pages_before, read_page_files, stopping_pages
 from gridfall.sources.service import Fetch, download_answers, http_get
@@ -26,6 +28,8 @@ GAME_IN_LOAD = ("load_id", "game_id")
 REALM_IN_LOAD = ("load_id", "realm_id")
 NOTHING_DELIVERED = "nothing was delivered"
 
+_WEB = ("http://", "https://")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -71,19 +75,20 @@ def stamp_loads(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
 
 
 def open_moves(spark: SparkSession, location: str, loads: Sequence[Load]) -> Delivery:
-    """The five move fields and `malformed_line`, from CSV files or an archive.
+    """The five move fields and `malformed_line`, from CSV files, a CSV file's URL or an archive.
 
     Malformed lines are not yet among the failures, since a `LoadMeter` can find them in passing.
     """
     if location.endswith(".parquet"):
         archived = _read_archive(spark, location, "move_lines", loads)
         lines = parse_archived_lines(archived)
-        present = [row.load_id for row in archived.select("load_id").distinct().collect()]
+        faults = {row.load_id: None for row in archived.select("load_id").distinct().collect()}
     else:
-        by_load = _read_files(lambda path: read_move_files(spark, path), location, loads)
-        lines, present = _union(spark, by_load, f"{RAW_MOVE}, malformed_line string"), by_load
+        read = download_move_file if location.startswith(_WEB) else read_move_files
+        by_load, faults = _read_files(partial(read, spark), location, loads)
+        lines = _union(spark, by_load, f"{RAW_MOVE}, malformed_line string")
     rows = lines.select("load_id", *MOVE_FIELDS, "malformed_line")
-    return Delivery(rows, _failures(loads, dict.fromkeys(present)))
+    return Delivery(rows, _failures(loads, faults))
 
 
 def malformed_loads(lines: DataFrame) -> dict[int, str]:
@@ -109,12 +114,12 @@ def open_pages(
             for load in loads
         }
         pages, faults = _follow(_union(spark, by_load, FEED_TABLES["player_pages"]))
-    elif location.startswith(("http://", "https://")):
+    elif location.startswith(_WEB):
         return open_pages(spark, [location], loads, fetch)
     elif location.endswith(".parquet"):
         pages, faults = _follow(_read_archive(spark, location, "player_pages", loads))
     else:
-        by_load = _read_files(lambda path: read_page_files(spark, path), location, loads)
+        by_load, _ = _read_files(partial(read_page_files, spark), location, loads)
         files = _union(spark, by_load, "source_file string, record_count int, body string")
         fault = F.when(F.isnull("record_count"), F.format_string("%s is unreadable", "source_file"))
         pages = files.withColumnRenamed("source_file", "page")
@@ -153,16 +158,21 @@ def _read_archive(
 
 def _read_files(
     read: Callable[[str], DataFrame], location: str, loads: Sequence[Load]
-) -> dict[int, DataFrame]:
-    """The rows of each load that has files."""
-    by_load = {}
+) -> tuple[dict[int, DataFrame], dict[int, str | None]]:
+    """The rows of each load that has files; and no fault for these, or the refusal of a server."""
+    by_load, faults = {}, {}
     for load in loads:
         try:
-            by_load[load.load_id] = read(_for_load(location, load))
+            rows = read(_for_load(location, load))
+        except HTTPError as error:
+            faults[load.load_id] = str(error)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-    return {load_id: rows for load_id, rows in by_load.items() if rows.inputFiles()}
+        else:
+            if rows.inputFiles():
+                by_load[load.load_id], faults[load.load_id] = rows, None
+    return by_load, faults
 
 
 def _union(spark: SparkSession, by_load: dict[int, DataFrame], schema: str) -> DataFrame:

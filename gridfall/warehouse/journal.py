@@ -92,8 +92,12 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, ", ".join(map(" ".join, _COLUMNS.items())))
-        stored = self.read().collect() if self.is_stored() else ()
-        self._records = sorted((LoadRecord(*row) for row in stored), key=lambda r: r.entry)
+        self._records: list[LoadRecord] = []
+
+    def refresh(self) -> None:
+        """Fetch the stored records. A loader does so before it looks any up or adds one."""
+        stored = (LoadRecord(*row) for row in self.read().collect())
+        self._records = sorted(stored, key=lambda record: record.entry)
 
     def is_stored(self) -> bool:
         return exists(self._table.spark, self._table.path)

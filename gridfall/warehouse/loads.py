@@ -151,6 +151,7 @@ def run_loads(
     `retain_staging`, the flagged rows of the last pass stay for inspection.
     """
     journal = warehouse.journal
+    journal.refresh()
     for feed in feeds:
         _settle(warehouse, feed)
     waiting = [load for load in loads if not all(journal.find(feed.name, load) for feed in feeds)]
@@ -209,10 +210,15 @@ def _publish(warehouse: Warehouse, feed: Feed, load: Load, outcome: Outcome) ->
     concurrently(writes)
     warehouse.journal.add(feed.name, load, outcome)
     if load.replace_existing and not outcome.failure:
-        warehouse.keep_loads(feed.prepared, {load.load_id})
+        warehouse.retire(feed.prepared, warehouse.load_ids(feed.prepared) - {load.load_id})
 
 
 def _settle(warehouse: Warehouse, feed: Feed) -> None:
+    """Undo the one load that a stop can have left unrecorded, and finish a replacement."""
     successful = warehouse.journal.successful(feed.name)
-    warehouse.keep_loads(feed.error, {load.load_id for load in successful})
-    warehouse.keep_loads(feed.prepared, {load.load_id for load in still_in_force(successful)})
+    for table, kept in ((feed.error, successful), (feed.prepared, still_in_force(successful))):
+        stored = warehouse.load_ids(table)
+        unknown = stored - {load.load_id for load in successful}
+        if len(unknown) > 1:
+            raise RuntimeError(f"The journal doesn't know the loads {sorted(unknown)} in {table}")
+        warehouse.retire(table, stored - {load.load_id for load in kept})

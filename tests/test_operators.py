@@ -1,8 +1,10 @@
 """The shared operators, with their thresholds lowered so that small data takes the large paths."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import groupby
 from random import Random
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from gridfall.operators.replay import replay_games
 from gridfall.operators.stored import BatchTable, KeyedTable
 from gridfall.plans.players import streaks
 from gridfall.schemas import PASSED
-from gridfall.session import session_settings
+from gridfall.session import concurrently, session_settings
 from gridfall.storage import WorkFolder, discarding_work, exists
 from tests.compare import physical_plan
 from tests.feeds import DRAWN, NOON, frame, game, rows_of, staged
@@ -175,3 +177,14 @@ def test_work_folders_lie_in_the_shared_folder_and_can_be_discarded(spark):
         spark.range(1).write.parquet(path)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert path.startswith(shared) and not exists(spark, path)
+
+
+def test_concurrent_actions_have_local_properties_of_their_own(spark):
+    context, all_set = spark.sparkContext, Barrier(3)
+
+    def action(name: str) -> str:
+        context.setLocalProperty("action", name)
+        all_set.wait(timeout=30)
+        return context.getLocalProperty("action")
+
+    assert concurrently(partial(action, name) for name in "abc") == list("abc")

@@ -4,10 +4,12 @@ import io
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PythonException
 
 from gridfall.schemas import MOVE_FIELDS
 from gridfall.session import session_settings
 from gridfall.sources import service
+from gridfall.sources.download import download_move_file
 from gridfall.sources.move_files import read_move_files
 from gridfall.sources.pages import follow_pages, read_page_files
 from tests.feeds import csv_text, fake_service, game, page, record, rows_of
@@ -39,6 +41,35 @@ def test_a_split_file_loses_only_its_header(spark, tmp_path):
     assert moves == sorted(row[:5] for row in rows * 2)
 
 
+def file_server(content: bytes, ranges: bool = True, lost_bytes: int = 0):
+    """A stand-in for `urlopen` that serves one file."""
+
+    def open_url(request, timeout):
+        first, last = request.get_header("Range").removeprefix("bytes=").split("-")
+        answer = io.BytesIO(content[int(first) if ranges else 0 : len(content) - lost_bytes])
+        answer.status, answer.headers = 200, {"Content-Length": len(content)}
+        if ranges:
+            answer.status = 206
+            answer.headers = {"Content-Range": f"bytes {first}-{last}/{len(content)}"}
+        return answer
+
+    return open_url
+
+
+@pytest.mark.parametrize(("part_bytes", "ranges"), [(7, True), (41, True), (999, True), (7, False)])
+def test_downloaded_parts_hold_each_line_once(spark, part_bytes, ranges):
+    rows = game("é", "a", "bb") + game("22", "a", "b")
+    server = file_server(csv_text(rows).encode(), ranges)
+    moves = download_move_file(spark, "https://files.example/moves.csv", part_bytes, server)
+    assert rows_of(moves, *MOVE_FIELDS) == sorted(row[:5] for row in rows)
+
+
+def test_a_download_that_breaks_off_raises(spark):
+    server = file_server(csv_text(game("1", "a", "b")).encode(), lost_bytes=3)
+    with pytest.raises(PythonException, match="broke off"):
+        download_move_file(spark, "https://files.example/moves.csv", 60, server)
+
+
 def test_page_files_must_be_one_whole_array(spark, tmp_path):
     counts = {
         "[\n1,\n null\n]\n": 2,

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from gridfall.sources.tables import table_path
 from gridfall.warehouse.catalog import TABLES, Warehouse
 from gridfall.warehouse.journal import FAILED, LOADED, Journal, Load, read_schedule
 from gridfall.warehouse.loads import GameFeed, PlayerFeed, run_loads
-from gridfall.warehouse.merges import ContactHistory
+from gridfall.warehouse.merges import ContactHistory, ParticipationHistory
 from tests.compare import assert_matches_sql
 from tests.feeds import NOON, changed, csv_text, fake_service, game, page, record, rows_of
 
@@ -65,6 +66,15 @@ def test_damaged_deliveries_change_nothing(warehouse, deliver, caplog):
     assert "Load 2 of games failed" in caplog.text
 
 
+def test_a_refused_download_fails_its_load(warehouse, monkeypatch):
+    def refuse(spark, url):
+        raise HTTPError(url, 403, "Forbidden", None, None)
+
+    monkeypatch.setattr("gridfall.warehouse.deliveries.download_move_file", refuse)
+    (failed,) = run_loads(warehouse, [GameFeed("https://files.example/moves.csv")], [load(1, True)])
+    assert failed.failure == "HTTP Error 403: Forbidden"
+
+
 def test_a_broken_service_keeps_the_last_profiles_and_lets_the_games_load(warehouse, deliver):
     answers = {
         "https://players.example/1": [(200, page(record("a"), ["data"])), (200, "[]"), (500, "")],
@@ -125,6 +135,17 @@ def test_an_abandoned_attempt_is_undone_by_the_next_load(warehouse, deliver):
     assert games_in(warehouse, feed.prepared) == {"1": 7, "2": 7}
 
 
+def test_loads_of_an_earlier_writer_are_never_taken_for_abandoned(warehouse, deliver):
+    feed = deliver(*(game(n, "a", "b") for n in "123"))
+    other = Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
+    run_loads(other, [feed], [load(1, True)])
+    run_loads(warehouse, [feed], [load(2, False)])
+    warehouse.journal.clear()
+    with pytest.raises(RuntimeError, match="journal doesn't know"):
+        run_loads(warehouse, [feed], [load(3, False)])
+    assert games_in(warehouse, feed.prepared) == {"1": 7, "2": 7}
+
+
 def test_no_loser_is_picked_among_several_opponents(warehouse, deliver):
     feed = deliver(game("1", "a", "b"), game("1", "a", "c", result=""))
     run_loads(warehouse, [feed], [load(1, True), load(2, False)])
@@ -165,3 +186,13 @@ def test_merging_in_several_sittings_and_twice_gives_the_same_history(spark, odd
     history = ContactHistory(spark, str(tmp_path))
     history.merge(archive, schedule[6:], first_batch=7)
     assert_matches_sql(history.versions.read(), definition("player_history"), odd_dir)
+
+
+def test_participation_takes_in_only_the_new_runs(spark, odd_dir, tmp_path):
+    schedule = read_schedule(spark, odd_dir)
+    archives = [table_path(odd_dir, name) for name in ("move_lines", "player_pages")]
+    for known_runs in (schedule[:8], schedule, schedule):
+        history = ParticipationHistory(spark, str(tmp_path))
+        history.update(*archives, known_runs)
+    assert_matches_sql(history.reports.read(), definition("participation_by_load"), odd_dir)
+    assert not list(tmp_path.glob("*/*/attempt=2"))
