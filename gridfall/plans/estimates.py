@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.clock import to_micros, week_of
@@ -22,7 +22,8 @@ from gridfall.sources.tables import read_table
 SKETCH_BITS = 14
 QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
+MERGE_GROUPS = 256
 
 
 def estimate_participation(seats: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -30,14 +31,19 @@ def estimate_participation(seats: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Theta sketches keep the smallest hashes, so their estimates don't depend on order or repeats.
     """
+    kinds = ("game", "player")
+    sketches = (f"theta_sketch_agg(xxhash64({of}_id), {SKETCH_BITS}) AS {of}s" for of in kinds)
     estimates = (
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(f"{of}_id"), SKETCH_BITS)).alias(
-            f"{of}_estimate"
-        )
-        for of in ("game", "player")
+        f"theta_sketch_estimate(theta_union_agg({of}s, {SKETCH_BITS})) AS {of}_estimate"
+        for of in kinds
+    )
+    return (
+        lookup(seats, nationalities(profiles), ["player_id"])
+        .groupBy("nationality", _merge_group())
+        .agg(*map(F.expr, sketches))
+        .groupBy("nationality")
+        .agg(*map(F.expr, estimates))
     )
-    matched = lookup(seats, nationalities(profiles), ["player_id"])
-    return matched.groupBy("nationality").agg(*estimates)
 
 
 def summarize_days(seats: DataFrame) -> DataFrame:
@@ -104,15 +110,23 @@ def frequent_sequences(games: DataFrame, support: float = 0.002) -> DataFrame:
     less than a quarter of `support`, and the cut lies midway between the two bounds.
     """
     tracked = 2 ** math.ceil(math.log2(4 * 3.5 / support))
-    top = F.expr(f"approx_top_k(moves, {math.ceil(2 / support)}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(moves, {tracked}) AS sketch")
     return (
-        games.agg(top.alias("top"), F.count("*").alias("total"))
-        .select("total", F.inline("top"))
+        games.groupBy(_merge_group())
+        .agg(sketch, F.count("*").alias("total"))
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), *sums("total"))
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / support)}))")
         .where(F.col("count") >= 0.75 * support * F.col("total"))
         .select(F.col("item").alias("moves"), F.col("count").alias("game_estimate"))
     )
 
 
+def _merge_group() -> Column:
+    """A key for a first merge of large sketches, so that no task gets one from every other."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 @job
 def approx_nationality_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the valid games and the active players of each nationality."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.clock import week_of
-from gridfall.functions.values import sums
+from gridfall.functions.values import expressions, named, sums
 from gridfall.operators.facts import appearances
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import IterationState, save_measured
@@ -98,30 +98,31 @@ def prestige(games: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     results = _by_opponent(games).agg(
         F.count_if("won").alias("wins"), F.count_if("lost").alias("defeats")
     )
-    received = F.sum(F.try_divide(F.col("score") * F.col("wins"), "losses"))
-    update = (
-        F.max("base").alias("base"),
-        F.sum("defeats").alias("losses"),
-        (F.max("base") + damping * F.coalesce(received, F.lit(0.0))).alias("score"),
-        F.max(F.when(F.col("is_loop"), F.col("score"))).alias("previous"),
+    update = expressions(
+        base="max(base)",
+        losses="max(if(is_loop, losses, NULL))",
+        previous="max(if(is_loop, score, NULL))",
+        score=f"max(base) + {damping}D * sum(if(is_loop, 0, score * wins / losses))",
     )
-    implied_base = F.col("base") + F.col("previous") - F.col("score")
-    measures = {
-        "least": F.min(implied_base),
-        "greatest": F.max(implied_base),
-        "total": F.sum("previous"),
-        "base": F.avg(F.col("score") * F.when(F.col("losses") == 0, 1.0).otherwise(1 - damping)),
-    }
-    state = IterationState("scores")
+    measures = expressions(
+        least_implied="min(base + previous - score)",
+        greatest_implied="max(base + previous - score)",
+        total="sum(previous)",
+        next_base=f"avg(score * if(losses = 0, 1, 1 - {damping}D))",
+    )
+    state, step = IterationState("scores"), named(update)
     with cached_links(results) as links:
-        players = links.nodes().selectExpr("node", "1D AS base", "0L AS losses", "1D AS score")
+        losses = links.send(links.nodes()).groupBy("node").agg(F.sum("defeats").alias("losses"))
+        players = losses.selectExpr("*", "1D AS base", "1D AS score")
         while True:
             for _ in range(STEPS_PER_JOB):
-                players = links.send(players).groupBy("node").agg(*update)
+                shares = links.send(players).where("is_loop OR wins > 0")
+                players = shares.groupBy("node").agg(*step)
             players, found = state.advance(players, **measures)
-            if not found["total"] or found["greatest"] <= found["least"] * (1 + tolerance):
+            least, greatest = found["least_implied"], found["greatest_implied"]
+            if least is None or greatest <= least * (1 + tolerance):
                 break
-            players = players.withColumn("base", F.lit(found["base"]))
+            players = players.withColumn("base", F.lit(found["next_base"]))
     score = F.col("previous") / F.lit(found["total"])
     return players.select(F.col("node").alias("player_id"), score.alias("score"))
 
