@@ -48,7 +48,7 @@ class Links:
 
 
 @contextmanager
-def cached_links(links: DataFrame, min_shard_size: int = MIN_LINKS_PER_TASK) -> Iterator[Links]:
+def cached_links(links: DataFrame) -> Iterator[Links]:
     """Partition the links by source and cache them for the length of a block.
 
     A hub, a node with more links than half a task should hold, is salted into shards at both ends
@@ -60,7 +60,7 @@ def cached_links(links: DataFrame, min_shard_size: int = MIN_LINKS_PER_TASK) ->
     links, size = save_measured(links, "links", count=F.count("*"))
     busy_cores = min(spark.sparkContext.defaultParallelism, size["count"] // MIN_LINKS_PER_TASK)
     partitions = max(2, busy_cores, math.ceil(size["count"] / LINKS_PER_TASK))
-    shard_size = max(min_shard_size, size["count"] / min(2 * partitions, MAX_HUBS))
+    shard_size = max(MIN_LINKS_PER_TASK, size["count"] / min(2 * partitions, MAX_HUBS))
     degrees = links.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     hubs, found = save_measured(degrees.where(F.col("shards") > 1), "hubs", count=F.count("*"))
     hubs = hubs if found["count"] else None

@@ -23,18 +23,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines are skipped. A line with another number of fields is kept in `malformed_line` and
     has null fields. Nothing is trimmed or unquoted, except for one closing carriage return.
     """
-    line = F.col("line")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    whole = F.size("fields") == len(MOVE_FIELDS)
-    fields = {
-        name: F.when(whole, F.nullif(F.get("fields", place), F.lit(NULL_MARKER)))
+    bare = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    whole = f"size(fields) = {len(MOVE_FIELDS)}"
+    fields = (
+        f"if({whole}, nullif(get(fields, {place}), r'{NULL_MARKER}'), NULL) AS {name}"
         for place, name in enumerate(MOVE_FIELDS)
-    }
+    )
+    malformed = f"if({whole}, NULL, {bare}) AS malformed_line"
     return (
-        lines.where(~line.isin("", "\r"))
-        .withColumn("fields", F.split(bare, ",", -1))
-        .withColumns({**fields, "malformed_line": F.when(~whole, bare)})
-        .drop("line", "fields")
+        lines.where(r"line NOT IN ('', '\r')")
+        .selectExpr("*", f"split({bare}, ',', -1) AS fields")
+        .selectExpr("* EXCEPT (line, fields)", *fields, malformed)
     )
 
 
@@ -61,10 +60,13 @@ def read_move_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def file_ids() -> list[Column]:
     """The numbers in the folders `load_id=N/file_id=M` of `source_file`; null without them."""
-    return [
-        F.regexp_extract("source_file", rf"/{name}=(-?\d+)/", 1).try_cast("bigint").alias(name)
-        for name in ("load_id", "file_id")
-    ]
+
+    def number(name: str) -> Column:
+        rest = F.substring_index("source_file", f"/{name}=", -1)
+        found = F.substring_index(rest, "/", 1).try_cast("bigint")
+        return F.when(rest != F.col("source_file"), found).alias(name)
+
+    return [number("load_id"), number("file_id")]
 
 
 def parse_archived_lines(move_lines: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from functools import partial
 from itertools import groupby
 from random import Random
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridfall.definitions import definition
 from gridfall.operators.facts import game_facts
 from gridfall.operators.gate import mark_games
 from gridfall.operators.graph import both_ways, connected_components, name_groups
@@ -19,11 +21,12 @@ from gridfall.operators.repeat import repeat_rows
 from gridfall.operators.replay import replay_games
 from gridfall.operators.stored import BatchTable, KeyedTable
 from gridfall.plans.players import streaks
+from gridfall.plans.ratings import player_strength
 from gridfall.schemas import PASSED
 from gridfall.session import concurrently, session_settings
 from gridfall.storage import WorkFolder, discarding_work, exists
-from tests.compare import physical_plan
-from tests.feeds import DRAWN, NOON, frame, game, rows_of, staged
+from tests.compare import assert_matches_sql, physical_plan
+from tests.feeds import DRAWN, NOON, frame, game, rows_of, staged, write_feeds
 
 MANY_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -135,11 +138,23 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     ]
 
 
-def test_a_sharded_hub_sends_and_hears_everything_once(spark):
+@pytest.fixture
+def tiny_shards(monkeypatch):
+    monkeypatch.setattr("gridfall.operators.links.MIN_LINKS_PER_TASK", 1)
+
+
+def test_strengths_are_exact_with_a_sharded_house_player(spark, tiny_shards, tmp_path):
+    pairs = [("house" if n % 3 else f"p{n % 7}", f"p{7 + n % 40}") for n in range(120)]
+    moves = [row for n, pair in enumerate(pairs) for row in game(str(n), *pair, "121"[: 2 + n % 2])]
+    feeds = write_feeds(tmp_path, game_moves=moves)
+    assert_matches_sql(player_strength(spark, feeds), definition("player_strength"), feeds)
+
+
+def test_a_sharded_hub_sends_and_hears_everything_once(spark, tiny_shards):
     edges = both_ways(
         frame(spark, [(100, n, 1) for n in range(40)], "source int, target int, weight int")
     )
-    with cached_links(edges, min_shard_size=1) as links:
+    with cached_links(edges) as links:
         sent = links.send(links.nodes().withColumn("value", F.col("node")))
         assert sent.where("source = 100").select("source_shard").distinct().count() > 1
         products = sent.withColumn("product", links.own("value") * F.col("value") * F.col("weight"))
@@ -179,6 +194,12 @@ def test_work_folders_lie_in_the_shared_folder_and_can_be_discarded(spark):
     assert path.startswith(shared) and not exists(spark, path)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        WorkFolder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_concurrent_actions_have_local_properties_of_their_own(spark):
     context, all_set = spark.sparkContext, Barrier(3)
 
