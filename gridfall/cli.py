@@ -57,6 +57,11 @@ def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _open(spark, arguments).reset()
 
 
+def _list_retired(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in _open(spark, arguments).retired_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(all_jobs()[arguments.job](spark, arguments.data_dir), arguments)
 
@@ -100,6 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     reset = commands.add_parser("reset", parents=[located], help="empty all tables")
     reset.set_defaults(action=_reset)
 
+    retired = commands.add_parser("retired", parents=[located], help="list folders no longer read")
+    retired.set_defaults(action=_list_retired)
+
     run = commands.add_parser("run", parents=[delivering], help="run a ready-made job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder that holds the feed tables")

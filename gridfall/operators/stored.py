@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfall.operators.joins import lookup
-from gridfall.storage import find
-
-_ATTEMPT = re.compile(r"/batch=(-?\d+)/attempt=(\d+)")
-
-
-def no_rows_sql(schema: str) -> str:
-    """SQL for a result with these columns that the optimizer knows to be empty."""
-    return f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) LIMIT 0"
+from gridfall.storage import MARK_COMPLETION, find
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.sql(no_rows_sql(schema))
+    """A DataFrame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
 class BatchTable:
@@ -39,24 +33,23 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch and return them as stored."""
-        begun = (attempt for _, attempt in self._attempts(f"batch={batch}/attempt=*"))
-        path = self._folder(batch, max(begun, default=0) + 1)
-        writer = rows.selectExpr(*self.columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        begun = (_numbers(folder)[1] for folder in self.attempt_folders(batch))
+        path = f"{self.path}/batch={batch}/attempt={max(begun, default=0) + 1}"
+        rows.selectExpr(*self.columns).write.options(**MARK_COMPLETION).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return [batch for batch in self._complete() if batch < before]
+        return [batch for batch in self.folders() if batch < before]
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of these batches, with their number in `batch`."""
         schema = f"{self.schema}, batch bigint"
         if not batches:
             return no_rows(self.spark, schema)
-        attempts = self._complete()
+        folders = self.folders()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder(n, attempts[n]) for n in batches)).drop("attempt")
+        return reader.parquet(*(folders[batch] for batch in batches)).drop("attempt")
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all batches."""
@@ -66,16 +59,15 @@ class BatchTable:
         """The rows of the last batch; none if there is no batch yet."""
         return self.read_batches(self.batches(before)[-1:]).drop("batch")
 
-    def _folder(self, batch: int, attempt: int) -> str:
-        return f"{self.path}/batch={batch}/attempt={attempt}"
+    def folders(self) -> dict[int, str]:
+        """The folder of each complete batch, in ascending order."""
+        markers = find(self.spark, self.path, "batch=*/attempt=*/_SUCCESS")
+        complete = sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_numbers)
+        return {_numbers(folder)[0]: folder for folder in complete}
 
-    def _complete(self) -> dict[int, int]:
-        """The last complete attempt at each batch."""
-        return dict(self._attempts("batch=*/attempt=*/_SUCCESS"))
-
-    def _attempts(self, pattern: str) -> list[tuple[int, int]]:
-        numbers = (_ATTEMPT.findall(path)[-1] for path in find(self.spark, self.path, pattern))
-        return sorted((int(batch), int(attempt)) for batch, attempt in numbers)
+    def attempt_folders(self, batch: int | str = "*") -> list[str]:
+        """The folders of all attempts, complete or not, at one batch or at any."""
+        return find(self.spark, self.path, f"batch={batch}/attempt=*")
 
 
 class KeyedTable:
@@ -130,3 +122,8 @@ class KeyedTable:
         snapshot = self._snapshots.batches(before)[-1:]
         floor = max(snapshot, default=-math.inf)
         return snapshot, [batch for batch in self._changes.batches(before) if batch > floor]
+
+
+def _numbers(attempt_folder: str) -> tuple[int, int]:
+    batch, attempt = re.search(r"/batch=(-?\d+)/attempt=(\d+)$", attempt_folder).groups()
+    return int(batch), int(attempt)

@@ -13,7 +13,7 @@ from gridfall.operators.records import nationalities
 from gridfall.plans.games import read_game_facts
 from gridfall.plans.reporting import read_profiles, single_game_player
 from gridfall.registry import job
-from gridfall.storage import find, output_folder
+from gridfall.storage import MARK_COMPLETION, find, new_version, output_folder, versions
 
 # RFC 4180 quoting, with white space kept and the empty text written apart from null.
 MAILING_LIST_FORMAT = {
@@ -141,14 +141,17 @@ def one_per_address(audience: DataFrame) -> DataFrame:
     )
 
 
-def export_mailing_lists(recipients: DataFrame, folder: str) -> str:
-    """Write one folder of CSV files per outcome in place of the last export, and return where."""
-    spark, path = recipients.sparkSession, f"{folder}/mailing_lists"
-    if find(spark, path, "[^_.]*") != find(spark, path, "player_outcome=*"):
-        raise ValueError(f"{path} holds something other than an export")
+def export_mailing_lists(recipients: DataFrame, folder: str) -> None:
+    """Write one folder of CSV files per outcome. Once complete, this is the `current_export`."""
+    path = new_version(recipients.sparkSession, f"{folder}/mailing_lists")
     writer = recipients.write.partitionBy("player_outcome").options(**MAILING_LIST_FORMAT)
-    writer.option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
-    return path
+    writer.options(**MARK_COMPLETION).csv(path, mode="append")
+
+
+def current_export(spark: SparkSession, folder: str) -> str | None:
+    """Where the mailing lists to send lie. An export replaces the one before it only as a whole."""
+    latest_first = reversed(versions(spark, f"{folder}/mailing_lists"))
+    return next((export for export in latest_first if find(spark, export, "_SUCCESS")), None)
 
 
 @job

@@ -1,4 +1,4 @@
-"""Work folders on the cluster's shared file system, and listing of files."""
+"""Work folders on the cluster's shared file system, versioned folders and listing of files."""
 
 import re
 import tempfile
@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options for a _SUCCESS file, which some clusters switch off.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _open_scopes: list[list["WorkFolder"]] = []
 
@@ -61,14 +63,23 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return qualified(spark, chosen) if chosen else WorkFolder(spark, label).path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The numbered versions of something that is replaced by starting a new one, oldest first."""
+    return sorted(find(spark, folder, "version-[0-9]*"), key=_version_number)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    file_system, path = _resolve(spark, location)
+def new_version(spark: SparkSession, folder: str) -> str:
+    """Make the next version, an empty folder, and return it."""
+    number = max(map(_version_number, versions(spark, folder)), default=0) + 1
+    file_system, path = _resolve(spark, f"{folder}/version-{number}")
     file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The latest version, which is made if there is none."""
+    known = versions(spark, folder)
+    return known[-1] if known else new_version(spark, folder)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -88,6 +99,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def _version_number(path: str) -> int:
+    return int(path.rpartition("-")[2])
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

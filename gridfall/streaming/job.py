@@ -13,6 +13,8 @@ from gridfall.session import session_settings
 from gridfall.storage import output_folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A query remembers only its last batches, so a long catch-up looks at them this often.
+_CHECK_SECONDS = 5
 
 
 class StreamJob(ABC):
@@ -51,14 +53,14 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop. Raises if rows came too late to count."""
         queries = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            finished = False
+            while not finished:
+                finished = all([query.awaitTermination(_CHECK_SECONDS) for query in queries])
+                if dropped := sum(map(rows_dropped, queries)):
+                    raise RuntimeError(f"{dropped} rows were lost: the feed arrived out of order")
         finally:
             for query in queries:
                 query.stop()
-        dropped = sum(map(rows_dropped, queries))
-        if dropped:
-            raise RuntimeError(f"{dropped} rows were lost because the feed arrived out of order")
         return self
 
     def appending(self, rows: DataFrame, table: str) -> DataStreamWriter:

@@ -2,31 +2,22 @@
 
 import uuid
 from collections.abc import Collection
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gridfall.operators.stored import no_rows, no_rows_sql
+from gridfall.operators.stored import BatchTable, no_rows
 from gridfall.plans.reporting import SEATS, VIEWS
 from gridfall.schemas import WAREHOUSE_TABLES
-from gridfall.session import concurrently
-from gridfall.storage import WorkFolder, exists, make_folder, qualified
-from gridfall.warehouse.journal import Journal, with_load_id
+from gridfall.storage import WorkFolder, current_version, new_version, qualified, versions
+from gridfall.warehouse.journal import Journal, still_in_force
 
 LAYERS = ("stage", "prepared", "error", "reporting")
 TABLES = tuple(WAREHOUSE_TABLES)
+STAGING_TABLES = tuple(table for table in TABLES if table.startswith("stage."))
 RELATIONS = (*TABLES, *(f"reporting.{view}" for view in VIEWS))
-
-# A dynamic overwrite goes through a folder of its own, so a crashed write leaves nothing that a
-# later one could pick up.
-_BY_LOAD = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (load_id)"
-
-
-def is_published(table: str) -> bool:
-    """Whether a table outlives a load. Such tables have one partition per `load_id`."""
-    return not table.startswith("stage.")
+# What each feed's tables are called in the layers prepared and error.
+TABLE_OF_FEED = {"games": "game_data", "players": "player_info"}
 
 
 class Warehouse:
@@ -36,16 +27,27 @@ class Warehouse:
     warehouse in a session without a lasting metastore. Relations are known by their layer and name,
     as in `prepared.game_data`. A `prefix` goes before the layers' database names, so that several
     warehouses can share a catalog.
+
+    The prepared and error tables have one partition per load, and the journal decides which loads
+    they show. Replacing and resetting thus change only the catalog. Files of earlier runs are never
+    removed; `retired_folders` lists those that are no longer needed.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = qualified(spark, root)
         self.prefix = prefix
-        self.journal = Journal(spark, f"{self.root}/journal")
-        self._claim_root()
+        self._own_staging: set[str] = set()
+        self._create_layers()
         self._create_tables()
         self._create_views()
+        self._loads = {
+            table: BatchTable(spark, current_version(spark, self._folder(table)), schema)
+            for table, schema in WAREHOUSE_TABLES.items()
+            if table not in STAGING_TABLES
+        }
+        self.journal = Journal(spark, f"{self.root}/journal")
+        self.reopen()
 
     @classmethod
     def private(cls, spark: SparkSession, root: str | None = None):
@@ -61,74 +63,110 @@ class Warehouse:
     def row_counts(self, relations: Collection[str] = RELATIONS) -> DataFrame:
         """The `row_count` that a query by name gets from each `relation`."""
         counts = (
-            self.table(name).select(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
+            self.table(name).selectExpr(f"'{name}' AS relation", "count(*) AS row_count")
             for name in relations
         )
         return reduce(DataFrame.unionByName, counts)
 
     def stage(self, table: str, rows: DataFrame) -> None:
         """Replace the contents of a staging table with rows that name their `load_id`."""
-        self._overwrite(table, rows)
-
-    def publish(self, table: str, rows: DataFrame, load_id: int) -> None:
-        """Replace the rows that one load has in a prepared or error table."""
-        self._overwrite(table, with_load_id(rows, load_id))
-
-    def load_ids(self, table: str) -> set[int]:
-        """The loads that have rows in a prepared or error table."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
-        return {int(partition.removeprefix("load_id=")) for (partition,) in partitions}
-
-    def retire(self, table: str, load_ids: Collection[int]) -> None:
-        """Take the rows of these loads out of a prepared or error table."""
-        name, nothing = self.sql_name(table), no_rows_sql(WAREHOUSE_TABLES[table])
-        for partition in (f"PARTITION (load_id = {load_id:d})" for load_id in load_ids):
-            self.spark.sql(f"INSERT OVERWRITE {name} {partition} {nothing}")
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
-
-    def empty(self, table: str) -> None:
-        if is_published(table):
-            self.retire(table, self.load_ids(table))
-        else:
+        if table not in self._own_staging:
+            self._restart_staging(table)
+        columns = self.table(table).columns
+        rows.selectExpr(*columns).write.insertInto(self.sql_name(table), overwrite=True)
+
+    def clear_staging(self, table: str) -> None:
+        if table in self._own_staging:
             self.stage(table, no_rows(self.spark, _schema(table)))
+        else:
+            self._restart_staging(table)
+
+    def write_load(self, table: str, rows: DataFrame, load_id: int) -> None:
+        """Store a load's rows for a prepared or error table. They show once it is journaled."""
+        self._loads[table].write(load_id, rows)
+
+    def follow_journal(self, feed: str) -> None:
+        """Give a feed's prepared and error table the partitions that the journal calls for."""
+        for table, wanted in self._partitions(feed).items():
+            name = self.sql_name(table)
+            listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            shown = {int(partition.removeprefix("load_id=")) for (partition,) in listed}
+            for load_id in wanted.keys() - shown:
+                self.spark.sql(
+                    f"ALTER TABLE {name} ADD PARTITION (load_id = {load_id}) "
+                    f"LOCATION {_quoted(wanted[load_id])}"
+                )
+            for load_id in shown - wanted.keys():
+                self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (load_id = {load_id})")
+
+    def reopen(self) -> None:
+        """Begin a run: take in what another writer, or one that then stopped, has journaled."""
+        self._own_staging.clear()
+        self.journal.refresh()
+        for feed in TABLE_OF_FEED:
+            self.follow_journal(feed)
 
     def reset(self) -> None:
         """Empty all seven tables and forget the loads. Schemas and views stay."""
-        self.journal.clear()
-        concurrently(partial(self.empty, table) for table in TABLES)
-
-    def _overwrite(self, table: str, rows: DataFrame) -> None:
-        columns = StructType.fromDDL(_schema(table)).names
-        rows.selectExpr(*columns).write.insertInto(self.sql_name(table), overwrite=True)
-
-    def _claim_root(self) -> None:
-        """Refuse folders and databases that something else made, since loads overwrite tables."""
+        self.journal.start_over()
+        self.reopen()
+        for table in STAGING_TABLES:
+            self.clear_staging(table)
+
+    def retired_folders(self) -> list[str]:
+        """The folders that no table reads any more. They can be deleted while no load runs."""
+        self.journal.refresh()
+        in_use = {
+            folder
+            for feed in TABLE_OF_FEED
+            for partitions in self._partitions(feed).values()
+            for folder in partitions.values()
+        }
+        written = {folder for loads in self._loads.values() for folder in loads.attempt_folders()}
+        versioned = map(self._folder, ("journal", *STAGING_TABLES))
+        earlier = {old for folder in versioned for old in versions(self.spark, folder)[:-1]}
+        return sorted(earlier | (written - in_use))
+
+    def _partitions(self, feed: str) -> dict[str, dict[int, str]]:
+        """For a feed's two published tables, the folder of each load that belongs in them."""
+        successful, name = self.journal.successful(feed), TABLE_OF_FEED[feed]
+        belonging = {
+            f"prepared.{name}": [load for load in still_in_force(successful) if load.passed_rows],
+            f"error.{name}": [load for load in successful if load.rejected_rows],
+        }
+        partitions = {}
+        for table, loads in belonging.items():
+            folders = self._loads[table].folders()
+            partitions[table] = {load.load_id: folders[load.load_id] for load in loads}
+        return partitions
+
+    def _restart_staging(self, table: str) -> None:
+        """Move a staging table to a new, empty folder, which this run may then overwrite."""
+        folder = new_version(self.spark, self._folder(table))
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {_quoted(folder)}")
+        self._own_staging.add(table)
+
+    def _folder(self, relation: str) -> str:
+        return f"{self.root}/{relation.replace('.', '/')}"
+
+    def _create_layers(self) -> None:
         for layer in LAYERS:
             name = self.prefix + layer
-            if self.spark.catalog.databaseExists(name):
-                if self.spark.catalog.getDatabase(name).description != self.root:
-                    raise ValueError(f"The database {name} doesn't belong to {self.root}")
-        if not self.journal.is_stored():
-            if any(exists(self.spark, f"{self.root}/{layer}") for layer in LAYERS):
-                raise ValueError(f"{self.root} has layer folders but is no warehouse")
-            self.journal.clear()
-
-    def _create_tables(self) -> None:
-        for layer in LAYERS:
             self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
-                f"COMMENT {_quoted(self.root)} LOCATION {_quoted(f'{self.root}/{layer}')}"
+                f"CREATE DATABASE IF NOT EXISTS {name} "
+                f"COMMENT {_quoted(self.root)} LOCATION {_quoted(self._folder(layer))}"
             )
+            if self.spark.catalog.getDatabase(name).description != self.root:
+                raise ValueError(f"The database {name} doesn't belong to {self.root}")
+
+    def _create_tables(self) -> None:
         for table in TABLES:
-            name, folder = self.sql_name(table), f"{self.root}/{table.replace('.', '/')}"
-            is_new = not exists(self.spark, folder)
-            make_folder(self.spark, folder)
+            partitioning = "" if table in STAGING_TABLES else "PARTITIONED BY (load_id)"
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_schema(table)}) USING parquet "
-                f"{_BY_LOAD if is_published(table) else ''} LOCATION {_quoted(folder)}"
+                f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({_schema(table)}) "
+                f"USING parquet {partitioning} "
+                f"LOCATION {_quoted(current_version(self.spark, self._folder(table)))}"
             )
-            if is_published(table) and not is_new:
-                self.spark.catalog.recoverPartitions(name)
 
     def _create_views(self) -> None:
         moves = self.sql_name("prepared.game_data")

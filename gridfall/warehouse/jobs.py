@@ -120,8 +120,8 @@ class _DrillStop(Exception):
 class _StoppingWarehouse(Warehouse):
     """Stops the loader at the worst moment: a load's rows are written, but not yet recorded."""
 
-    def publish(self, table: str, rows: DataFrame, load_id: int) -> None:
-        super().publish(table, rows, load_id)
+    def write_load(self, table: str, rows: DataFrame, load_id: int) -> None:
+        super().write_load(table, rows, load_id)
         log.warning("Recovery drill: stopping load %d after its write to %s", load_id, table)
         raise _DrillStop
 

@@ -8,9 +8,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.operators.stored import BatchTable, no_rows
+from gridfall.operators.stored import BatchTable
 from gridfall.sources.tables import read_table
-from gridfall.storage import exists
+from gridfall.storage import current_version, new_version
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -90,17 +90,17 @@ def with_load_id(rows: DataFrame, load_id: int | None) -> DataFrame:
 class Journal:
     """A Parquet table with one row per finished load and feed. A load counts once it is in here."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, ", ".join(map(" ".join, _COLUMNS.items())))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._table = self._current_table()
         self._records: list[LoadRecord] = []
 
     def refresh(self) -> None:
-        """Fetch the stored records. A loader does so before it looks any up or adds one."""
-        stored = (LoadRecord(*row) for row in self.read().collect())
-        self._records = sorted(stored, key=lambda record: record.entry)
-
-    def is_stored(self) -> bool:
-        return exists(self._table.spark, self._table.path)
+        """Fetch the stored records, before any is looked up or added."""
+        self._table = self._current_table()
+        stored = self.read().collect() if self._table.batches() else ()
+        self._records = sorted((LoadRecord(*row) for row in stored), key=lambda r: r.entry)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -125,11 +125,14 @@ class Journal:
         )
         values = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
         arguments = {**asdict(record), "started_at": load.started_at.isoformat()}
-        self._table.write(record.entry, self._table.spark.sql(f"SELECT {values}", arguments))
+        self._table.write(record.entry, self._spark.sql(f"SELECT {values}", arguments))
         self._records.append(record)
 
-    def clear(self) -> None:
-        """Forget all loads, or begin an empty journal."""
-        table = self._table
-        no_rows(table.spark, table.schema).write.parquet(table.path, mode="overwrite")
-        self._records = []
+    def start_over(self) -> None:
+        """Begin an empty journal in place of this one."""
+        new_version(self._spark, self._folder)
+        self.refresh()
+
+    def _current_table(self) -> BatchTable:
+        schema = ", ".join(map(" ".join, _COLUMNS.items()))
+        return BatchTable(self._spark, current_version(self._spark, self._folder), schema)

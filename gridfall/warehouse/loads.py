@@ -1,8 +1,8 @@
 """Loading a feed: stage it, validate it, publish what passes and quarantine the rest.
 
-Every load takes effect exactly once. Its rows go into partitions of their own, and its journal
-entry commits them. The published tables are settled against the journal before loading and after
-each snapshot, which undoes a half-done attempt and retires old rows only when the new are safe.
+Every load takes effect exactly once. Its passing and its rejected rows go into new folders that no
+table shows yet. One journal entry commits both, and the tables then follow the journal. A half-done
+attempt is thus never seen, and a snapshot replaces the old rows only when it is safe.
 
 Loads that are waiting together are staged and validated in one pass, each on its own rows, and are
 then published one by one in their order.
@@ -37,7 +37,7 @@ from gridfall.warehouse.deliveries import (
     open_pages,
     stamp_loads,
 )
-from gridfall.warehouse.journal import Load, LoadRecord, Outcome, still_in_force, with_load_id
+from gridfall.warehouse.journal import Load, LoadRecord, Outcome, with_load_id
 
 log = logging.getLogger(__name__)
 
@@ -150,15 +150,14 @@ def run_loads(
     The feeds succeed or fail independently, and what the journal already has is skipped. With
     `retain_staging`, the flagged rows of the last pass stay for inspection.
     """
+    warehouse.reopen()
     journal = warehouse.journal
-    journal.refresh()
-    for feed in feeds:
-        _settle(warehouse, feed)
     waiting = [load for load in loads if not all(journal.find(feed.name, load) for feed in feeds)]
     for start in range(0, len(waiting), loads_per_pass):
         _run_pass(warehouse, feeds, waiting[start : start + loads_per_pass])
     if not retain_staging:
-        concurrently(partial(warehouse.empty, table) for feed in feeds for table in feed.staging)
+        staging = (table for feed in feeds for table in feed.staging)
+        concurrently(partial(warehouse.clear_staging, table) for table in staging)
     return [journal.find(feed.name, load) for load in loads for feed in feeds]
 
 
@@ -204,21 +203,9 @@ def _publish(warehouse: Warehouse, feed: Feed, load: Load, outcome: Outcome) ->
         log.error("%s failed: %s", name, outcome.failure)
     if outcome.rejected_rows:
         log.warning("%s rejected %d rows", name, outcome.rejected_rows)
-        writes.append(partial(warehouse.publish, feed.error, failing, load.load_id))
+        writes.append(partial(warehouse.write_load, feed.error, failing, load.load_id))
     if outcome.passed_rows:
-        writes.append(partial(warehouse.publish, feed.prepared, passing, load.load_id))
+        writes.append(partial(warehouse.write_load, feed.prepared, passing, load.load_id))
     concurrently(writes)
     warehouse.journal.add(feed.name, load, outcome)
-    if load.replace_existing and not outcome.failure:
-        warehouse.retire(feed.prepared, warehouse.load_ids(feed.prepared) - {load.load_id})
-
-
-def _settle(warehouse: Warehouse, feed: Feed) -> None:
-    """Undo the one load that a stop can have left unrecorded, and finish a replacement."""
-    successful = warehouse.journal.successful(feed.name)
-    for table, kept in ((feed.error, successful), (feed.prepared, still_in_force(successful))):
-        stored = warehouse.load_ids(table)
-        unknown = stored - {load.load_id for load in successful}
-        if len(unknown) > 1:
-            raise RuntimeError(f"The journal doesn't know the loads {sorted(unknown)} in {table}")
-        warehouse.retire(table, stored - {load.load_id for load in kept})
+    warehouse.follow_journal(feed.name)

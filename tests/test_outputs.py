@@ -2,11 +2,10 @@
 
 import csv
 import json
-
-import pytest
+from pathlib import Path
 
 from gridfall.cli import main
-from gridfall.plans.players import campaign_export
+from gridfall.plans.players import campaign_export, current_export
 from gridfall.plans.repairs import repair_games, repair_players
 from gridfall.registry import all_jobs
 from tests.feeds import NOON, changed, csv_text, game, page, record, rows_of, write_feeds
@@ -55,8 +54,8 @@ def test_an_export_holds_the_recipients_and_replaces_the_last_one(spark, tmp_pat
             tmp_path, game_moves=game("1", "a", "b", result=result), player_blobs=profiles
         )
         assert campaign_export(spark, feeds, f"{tmp_path}/out").count() == 2
-        exported = []
-        for file in tmp_path.glob("out/mailing_lists/*/*.csv"):
+        export, exported = current_export(spark, f"{tmp_path}/out"), []
+        for file in Path(export.removeprefix("file:")).glob("*/*.csv"):
             with file.open(newline="") as lines:
                 outcome = file.parent.name.removeprefix("player_outcome=")
                 exported += [
@@ -67,9 +66,8 @@ def test_an_export_holds_the_recipients_and_replaces_the_last_one(spark, tmp_pat
             ("pb@mail.example", " NO", outcomes[1]),
         ]
 
-    (tmp_path / "out" / "mailing_lists" / "notes.txt").write_text("not ours")
-    with pytest.raises(ValueError, match="other than an export"):
-        campaign_export(spark, feeds, f"{tmp_path}/out")
+    (tmp_path / "out" / "mailing_lists" / "version-3").mkdir()
+    assert current_export(spark, f"{tmp_path}/out") == export
 
 
 def test_command_line(spark, tmp_path, capsys):
@@ -88,6 +86,7 @@ def test_command_line(spark, tmp_path, capsys):
     assert "pa@mail.example" in run(*audience)
     run("reset", *located)
     assert "pa@mail.example" not in run(*audience)
+    assert "/prepared/game_data/" in run("retired", *located)
 
     feeds = write_feeds(tmp_path, game_moves=game("1", "a", "b"))
     run("run", "finished_games", feeds, "--output", f"{tmp_path}/facts")

@@ -13,7 +13,7 @@ from gridfall.plans.reporting import read_profiles
 from gridfall.schemas import FEED_TABLES
 from gridfall.sources.tables import stream_table, table_path
 from gridfall.streaming import ingest, live, reports
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tests.feeds import NOON, arrow_table, csv_text, game, page, record, rows_of, write_feeds
 
 STREAMS = {
@@ -154,3 +154,14 @@ def test_a_feed_out_of_order_fails_loudly(spark, tmp_path):
         arrivals.add([message("1", minutes)])
     with pytest.raises(RuntimeError, match="out of order"):
         live.MoveDeduplication(spark).catch_up(arrivals.stream)
+
+
+def test_joins_within_a_batch_can_split_hot_keys(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def absorb(job, seats, batch):
+        plans.append(physical_plan(seats.distinct()))
+
+    monkeypatch.setattr(live.DailyParticipation, "absorb", absorb)
+    live.stream_nationality_participation(spark, odd_dir)
+    assert "AdaptiveSparkPlan" in plans[0]

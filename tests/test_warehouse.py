@@ -96,8 +96,8 @@ class Stop(Exception):
     ("owner", "step", "calls"),
     [
         (Warehouse, "stage", 1),
-        (Warehouse, "publish", 3),
-        (Warehouse, "publish", 6),
+        (Warehouse, "write_load", 3),
+        (Warehouse, "write_load", 6),
         (Journal, "add", 3),
     ],
     ids=["staged", "half an append", "snapshot unrecorded", "old snapshot not retired"],
@@ -126,26 +126,39 @@ def test_a_stop_anywhere_loses_and_doubles_nothing(
         assert (last.entry, last.prepared_rows, last.error_rows) == (3, 14, 28)
 
 
-def test_an_abandoned_attempt_is_undone_by_the_next_load(warehouse, deliver):
+def test_an_unrecorded_attempt_is_never_seen(warehouse, deliver):
     feed = deliver(game("1", "a", "b"), game("2", "a", "b"))
     run_loads(warehouse, [feed], [load(1, True)], retain_staging=True)
     unrecorded, _ = feed.route(warehouse.table("stage.game_data"))
-    warehouse.publish(feed.prepared, unrecorded, 77)
+    warehouse.write_load(feed.prepared, unrecorded, 77)
+    reopened = Warehouse.private(warehouse.spark, warehouse.root)
+    assert games_in(reopened, feed.prepared) == games_in(reopened, "stage.game_data") == {"1": 7}
     run_loads(warehouse, [feed], [load(2, False)])
     assert games_in(warehouse, feed.prepared) == {"1": 7, "2": 7}
 
 
-def test_loads_of_an_earlier_writer_are_never_taken_for_abandoned(warehouse, deliver):
-    feed = deliver(*(game(n, "a", "b") for n in "123"))
-    other = Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
-    run_loads(other, [feed], [load(1, True)])
+def test_a_writer_takes_in_the_loads_of_an_earlier_one(warehouse, deliver):
+    feed = deliver(game("1", "a", "b"), game("2", "a", "b"))
+    run_loads(Warehouse.private(warehouse.spark, warehouse.root), [feed], [load(1, True)])
     run_loads(warehouse, [feed], [load(2, False)])
-    warehouse.journal.clear()
-    with pytest.raises(RuntimeError, match="journal doesn't know"):
-        run_loads(warehouse, [feed], [load(3, False)])
     assert games_in(warehouse, feed.prepared) == {"1": 7, "2": 7}
 
 
+def test_files_of_earlier_runs_are_retired_but_not_removed(warehouse, deliver, tmp_path):
+    feed = deliver(game("1", "a", "b") + game("bad", "a", "a"), game("2", "a", "b"))
+    run_loads(warehouse, [feed], [load(1, True)], retain_staging=True)
+    earlier_files = set(tmp_path.rglob("*"))
+    later = Warehouse.private(warehouse.spark, warehouse.root)
+    run_loads(later, [feed], [load(2, True)])
+    assert [folder.removeprefix(later.root) for folder in later.retired_folders()] == [
+        "/prepared/game_data/version-1/batch=1/attempt=1",
+        "/stage/game_data/version-1",
+        "/stage/game_data/version-2",
+    ]
+    later.reset()
+    assert earlier_files <= set(tmp_path.rglob("*"))
+
+
 def test_no_loser_is_picked_among_several_opponents(warehouse, deliver):
     feed = deliver(game("1", "a", "b"), game("1", "a", "c", result=""))
     run_loads(warehouse, [feed], [load(1, True), load(2, False)])
@@ -172,10 +185,7 @@ def test_a_reset_warehouse_keeps_its_shape_and_loads_again(warehouse, deliver, t
     assert fill() == filled
 
 
-def test_foreign_folders_and_databases_are_refused(spark, warehouse, tmp_path):
-    (tmp_path / "taken" / "stage").mkdir(parents=True)
-    with pytest.raises(ValueError, match="is no warehouse"):
-        Warehouse.private(spark, f"{tmp_path}/taken")
+def test_the_databases_of_another_warehouse_are_refused(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="doesn't belong"):
         Warehouse(spark, f"{tmp_path}/elsewhere", warehouse.prefix)
 
