@@ -24,7 +24,7 @@ from gridfall.plans.players import streaks
 from gridfall.plans.ratings import player_strength
 from gridfall.schemas import PASSED
 from gridfall.session import concurrently, session_settings
-from gridfall.storage import WorkFolder, discarding_work, exists
+from gridfall.storage import WorkFolder, discarding_work, find
 from tests.compare import assert_matches_sql, physical_plan
 from tests.feeds import DRAWN, NOON, frame, game, rows_of, staged, write_feeds
 
@@ -190,8 +190,9 @@ def test_work_folders_lie_in_the_shared_folder_and_can_be_discarded(spark):
     with discarding_work():
         path = WorkFolder(spark, "test").path
         spark.range(1).write.parquet(path)
+        assert find(spark, path, "*")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(shared) and not exists(spark, path)
+    assert path.startswith(shared) and not find(spark, path, "*")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
