@@ -7,7 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import gridfall
+JOB_PACKAGES = ("models", "plans", "sources", "streaming", "warehouse")
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -21,7 +21,8 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    for module in pkgutil.walk_packages(gridfall.__path__, "gridfall."):
-        if not module.name.endswith("__main__"):
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"gridfall.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -1,15 +1,20 @@
 """Building and configuring Spark sessions."""
 
+import io
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from threading import RLock
 from typing import TypeVar
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from gridfall.storage import unique_path, write_new_file
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -33,6 +38,7 @@ LOCAL_SETTINGS = {
 }
 
 _settings_locks: WeakKeyDictionary = WeakKeyDictionary()
+_supplied_contexts: WeakSet = WeakSet()
 
 
 def build_session(
@@ -47,6 +53,21 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package although it is not installed there."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for file in package.rglob("*.py"):
+            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    location = unique_path(spark, package.name) + ".zip"
+    write_new_file(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(location)
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster.
 
@@ -82,6 +103,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that save their results: Spark frees each step's shuffle files when it ends."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {key: "true"})
+
+
 def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Settings for a long chain of like steps whose size is known and whose keys are balanced.
 

@@ -22,9 +22,8 @@ class WorkFolder:
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        application = spark.sparkContext.applicationId
         self._spark = spark
-        self._path = f"{_shared_root(spark)}/gridfall-{application}/{label}-{uuid.uuid4().hex}"
+        self._path = unique_path(spark, label)
         for made in _open_scopes:
             made.append(self)
 
@@ -58,6 +57,22 @@ def discarding_work() -> Iterator[None]:
             folder.discard()
 
 
+def unique_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_root(spark)}/gridfall-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that a job keeps its tables in: the caller's choice, or a new work folder."""
     return qualified(spark, chosen) if chosen else WorkFolder(spark, label).path
