@@ -20,7 +20,9 @@ ANNOUNCEMENTS = {
         *("signed by", "written by", "contact", "patient", "Frau", "Herrn", "ich heiße"),
         *("Monsieur", "Madame", "je m'appelle", "Sr.", "Sra.", "me llamo"),
     ),
-    "phone": ("phone", "phone:", "call", "call me at", "Tel.", "mobile", "fax", "Telefon", "teléfono"),
+    "phone": (
+        "phone", "phone:", "call", "call me at", "Tel.", "mobile", "fax", "Telefon", "teléfono"
+    ),
     "card": ("card", "card number", "Visa", "Karte", "carte", "tarjeta"),
 }
 # Layouts of numbers, with # for a digit. The first ones of a kind need no announcement.
@@ -79,17 +81,19 @@ def _people(chance: random.Random) -> Iterator[Plant]:
 def _echoes(chance: random.Random, words: list[str], kind: str | None) -> Iterator[Plant]:
     for _ in range(chance.randint(0, 3)):
         word = chance.choice(words)
-        yield Plant("", chance.choice((" ".join(words), word, word, f"{word}'s", word.upper())), kind)
+        yield Plant(
+            "", chance.choice((" ".join(words), word, word, f"{word}'s", word.upper())), kind
+        )
 
 
 def _numbers(chance: random.Random) -> Iterator[Plant]:
     phone = _filled(chance, chance.choice(PHONE_LAYOUTS))
     card = _filled(chance, chance.choice(CARD_LAYOUTS))
     yield Plant(chance.choice(ANNOUNCEMENTS["phone"]), phone, "phone")
+    yield from [Plant("", phone, "phone")] * chance.randint(0, 2)
     yield Plant(chance.choice((*ANNOUNCEMENTS["card"], "", "", "")), card, "card")
     yield chance.choice(
         (
-            Plant("", phone, "phone"),
             Plant("", _filled(chance, chance.choice(PHONE_LAYOUTS[:2])), "phone"),
             Plant("", _filled(chance, f"+# {chance.choice(PHONE_LAYOUTS)}"), "phone"),
             Plant("", card[-4:], "card"),
