@@ -1,4 +1,4 @@
-"""A logistic additive model with pairwise interactions, after Lou, Caruana, Gehrke and Hooker (2013).
+"""A logistic additive model with pairwise interactions, after Lou and others (2013).
 
 The log odds are a sum of lookups: one table per feature and one per chosen pair of features. The
 tables are learnt by boosting shallow trees on each of them in turn.

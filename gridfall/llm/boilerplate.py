@@ -16,7 +16,10 @@ def host_of(url: Column | str) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, site: Column | str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: Column | str = "source",
+    ratio: float = RATIO,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Each `site` and `line_hash` whose `pages` are more than `ratio` of the `site_pages`.
 
@@ -36,7 +39,10 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: Column | str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: Column | str = "source",
+    ratio: float = RATIO,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Take the `boilerplate_lines` out of each `text`, and count them in `dropped_lines`.
 
@@ -74,7 +80,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _buckets(hashes: Column) -> Column:
-    """Spark searches arrays from end to end, so the hits of a very long page are dealt into many."""
+    """Spark searches arrays from end to end, so a very long page's hits are dealt into many."""
     count = F.floor(F.sqrt(F.array_size(hashes))) + 1
     return F.transform(
         F.sequence(F.lit(0), count - 1),

@@ -19,7 +19,7 @@ from gridfall.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Work arrays are some thirty times the size of their text, and at this size stay in the CPU's cache.
+# Work arrays are some thirty times the size of their text, so texts are taken a few at a time.
 CHUNK_BYTES = 1 << 19
 # So much text is tallied in Python before its counts go to Spark.
 TALLY_BYTES = 1 << 24
@@ -64,7 +64,9 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(draw <= ample_share).orderBy(draw, *rows.columns).limit(max_rows)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_rows: int
+) -> DataFrame:
     """`doc_id`, `text` and `label` for up to `max_rows` labelled ids, which are broadcast.
 
     Labels other than 0 and 1, or without an id, are ignored. An id with both labels counts as 1.
@@ -101,7 +103,9 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
-def text_column(function: Callable[[pa.Array], pa.Array], result: str, text: Column | str) -> Column:
+def text_column(
+    function: Callable[[pa.Array], pa.Array], result: str, text: Column | str
+) -> Column:
     """An expression of type `result` that `function` computes for a chunk of texts at a time."""
     ship_package(SparkSession.active())
 

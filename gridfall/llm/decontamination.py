@@ -50,7 +50,9 @@ class Contamination:
 
         texts = texts_of(documents).select(row_key().alias("key"), "text")
         block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks))
-        parts = [_search(texts, items.where(block == number), error_rate) for number in range(blocks)]
+        parts = [
+            _search(texts, items.where(block == number), error_rate) for number in range(blocks)
+        ]
         self._documents = documents
         self._matches = reduce(DataFrame.union, parts, _no_matches(texts))
 

@@ -12,7 +12,7 @@ import ahocorasick
 
 
 class Stretch(NamedTuple):
-    """Consecutive pieces of a passage, by their characters. It may have one edit fewer than pieces."""
+    """The characters of some consecutive pieces, which may have one edit fewer than pieces."""
 
     start: int
     end: int
@@ -20,7 +20,7 @@ class Stretch(NamedTuple):
 
 
 class PassageMatcher:
-    """Matches passages that are not empty, each with `error_rate` edits per character, rounded down."""
+    """Matches non-empty passages, each with `error_rate` edits per character, rounded down."""
 
     def __init__(self, passages: Sequence[str], error_rate: float):
         self._passages = passages
@@ -79,7 +79,7 @@ def least_distance(pattern: str, text: str) -> int:
 
 
 def _end_distances(pattern: str, text: str) -> Iterator[int]:
-    """Myers (1999): a column of the edit table is two integers, whose bits mark its rises and falls."""
+    """Myers (1999): the bits of two integers mark where the edit table's column rises and falls."""
     positions = _positions(pattern)
     last_row = 1 << len(pattern) - 1
     all_rows = 2 * last_row - 1

@@ -77,7 +77,9 @@ class LanguageModel:
         ignored, and an empty table gives no rows.
         """
         partial = self._score_frequent_tokens(texts_of(documents))
-        partial = save_table(partial.withColumn("serial", F.monotonically_increasing_id()), "scores")
+        partial = save_table(
+            partial.withColumn("serial", F.monotonically_increasing_id()), "scores"
+        )
         rare = partial.select("serial", F.explode("rare_tokens").alias("key"))
         rare_sums = lookup(rare, self.vocabulary, ["key"]).groupBy("serial")
         rare_sums = rare_sums.agg(

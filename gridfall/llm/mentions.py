@@ -101,7 +101,9 @@ class Mentions:
         ends = np.where(number, self._ends, self._head_ends[self._tokens])
         stems = combine(hash_spans(self._folded, starts, ends), self._rows)
         order = np.argsort(stems, kind="stable")
-        alike = np.flatnonzero((np.diff(stems[order]) == 0) & (np.diff(self._tokens[order]) > _NEAR))
+        alike = np.flatnonzero(
+            (np.diff(stems[order]) == 0) & (np.diff(self._tokens[order]) > _NEAR)
+        )
         return np.array([order[alike], order[alike + 1]])
 
     def _features(self, keys: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Multiple-instance learning: a bag is positive if any of its instances is, and only bags have labels.
+"""Multiple-instance learning: only bags have labels, and one positive instance makes a bag so.
 
 An instance's probability is logistic in the sum of its cues' weights, shifted so that it is exactly
 0 without cues. No number of harmless instances can therefore add up to a positive bag. Working with

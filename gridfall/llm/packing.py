@@ -114,8 +114,8 @@ def pack(
         claims = np.maximum(_peers(rows["source"]) / per_source, _peers(rows["cluster"]))
         rows = rows.take(np.argsort(claims <= max(1, bins_needed / 2), kind="stable"))
         sizes, first_bin = rows["n_tokens"].to_pylist(), rows["shard"][0].as_py()
-        place = BestFit(capacity, per_source).place
-        bins, offsets = zip(*map(place, sizes, _numbered(rows["source"]), _numbered(rows["cluster"])))
+        sources, clusters = _numbered(rows["source"]), _numbered(rows["cluster"])
+        bins, offsets = zip(*map(BestFit(capacity, per_source).place, sizes, sources, clusters))
         ids = pa.array([first_bin + number * shards for number in bins])
         placed = rows.drop_columns("shard").append_column("bin_id", ids)
         return placed.append_column("offset", pa.array(offsets))

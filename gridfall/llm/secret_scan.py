@@ -124,7 +124,9 @@ def find_secrets(
     texts = texts_of(documents)
     if indexed:
         index = build_index(documents, _trigrams_of(indexed)) if index is None else index
-        texts = lookup(texts, save_table(candidates(index, indexed), "suspects"), ["doc_id"], "left")
+        texts = lookup(
+            texts, save_table(candidates(index, indexed), "suspects"), ["doc_id"], "left"
+        )
     else:
         texts = texts.withColumn("rules", F.lit(None).cast("array<int>"))
 
@@ -141,11 +143,12 @@ def find_secrets(
 
 
 def _places_of(trigrams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where the wanted trigrams are. A small table of their first two bytes rules out most places."""
+    """Where the wanted trigrams are. A table of their first two bytes rules out most places."""
     beginnings = np.zeros(1 << 16, bool)
     beginnings[wanted >> 8] = True
     places = np.flatnonzero(beginnings[trigrams >> 8])
-    return places[wanted.take(np.searchsorted(wanted, trigrams[places]), mode="clip") == trigrams[places]]
+    nearest = wanted.take(np.searchsorted(wanted, trigrams[places]), mode="clip")
+    return places[nearest == trigrams[places]]
 
 
 def _trigrams_of(queries: dict[int, Query]) -> set[int]:

@@ -79,7 +79,9 @@ class SignatureTree:
         return first[wanted], second[wanted]
 
 
-def similar_sets(sets: Lists, threshold: Fraction, left: np.ndarray | None = None) -> Iterator[Links]:
+def similar_sets(
+    sets: Lists, threshold: Fraction, left: np.ndarray | None = None
+) -> Iterator[Links]:
     """Every pair of non-empty ascending sets whose Jaccard similarity reaches `threshold`, once.
 
     Given the mask `left`, only pairs of one set within it and one outside it are sought.
@@ -106,7 +108,7 @@ def least_reachable(count: int, links: Iterable[Links]) -> np.ndarray:
 
 
 def _bitmaps(sets: Lists) -> np.ndarray:
-    """One bit for each token that several sets have. No bit is shared, so leaves compare exactly."""
+    """Each token that several sets have gets a bit of its own, so leaves compare exactly."""
     _, tokens, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     shared = holders > 1
     words = shared.sum() // 64 + 1

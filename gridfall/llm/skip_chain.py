@@ -19,7 +19,7 @@ EPOCHS = 50
 _MIN_FEATURE_COUNT = 6
 _RATE = 0.4
 _POTENTIAL_PENALTY = 10.0
-# A nearly absolute penalty on the weights, which keeps words that are merely nearby out of the model.
+# A nearly absolute penalty on the weights keeps words that are merely nearby out of the model.
 _SPARSITY = 2.0
 
 
@@ -41,7 +41,7 @@ class RandomField:
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, label_count: int) -> "RandomField":
-        """Move the weights until the expected counts of features and label pairs are the true ones."""
+        """Move the weights until features and label pairs are expected as often as they occur."""
         features, counts = np.unique(graph.features, return_counts=True)
         features = features[counts >= _MIN_FEATURE_COUNT]
         weights = np.zeros((label_count, len(features) + 1), np.float32)
@@ -50,7 +50,9 @@ class RandomField:
 
         columns = field._columns(graph) % weights.shape[1]
         truth = np.eye(label_count, dtype=np.float32)[:, labels]
-        true_pairs = np.array([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
+        true_pairs = np.array(
+            [truth[:, first] @ truth[:, second].T for first, second in graph.edges]
+        )
         weight_steps, potential_steps = Adam(weights), Adam(potentials)
         for epoch in range(EPOCHS):
             beliefs, messages = field._propagate(columns, graph)

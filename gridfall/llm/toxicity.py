@@ -57,12 +57,14 @@ class Sentences:
         cues = self._cues()
         found = lexicon.get_indexer(cues.ravel())
         places = np.flatnonzero(found >= 0)
-        sentences = np.searchsorted(self._ends, self._words.starts[places // cues.shape[1]], "right")
+        sentences = np.searchsorted(
+            self._ends, self._words.starts[places // cues.shape[1]], "right"
+        )
         owners = np.searchsorted(self._words.bounds, self._ends) - 1
         return Bags(found[places], sentences, owners, len(self._words.bounds) - 1)
 
     def spans(self, sentences: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where sentences that are not blank lie in their texts, in code points, without margins."""
+        """Where non-blank sentences lie in their texts, in code points, without margins."""
         if not len(sentences):
             return sentences, sentences
         visible = np.flatnonzero(self._codes > 32)
@@ -169,13 +171,13 @@ def _leaning_cues(sample: DataFrame, share: float, max_cues: int) -> tuple[np.nd
     tallies = map_chunks(sample, tally, "cue long, texts long, toxic double", TALLY_BYTES // 4)
     texts = F.sum("texts")
     excess = F.try_divide(F.sum("toxic") - share * texts, F.sqrt(share * (1 - share) * (texts + 2)))
-    leaning = tallies.groupBy("cue").agg(excess.alias("excess")).where(F.col("excess") >= _MIN_EXCESS)
+    leaning = tallies.groupBy("cue").agg(excess.alias("excess")).where(f"excess >= {_MIN_EXCESS}")
     table = leaning.orderBy(F.desc("excess"), "cue").limit(max_cues).toArrow()
     return table["cue"].to_numpy(), table["excess"].to_numpy()
 
 
 def _occurrences(sample: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Each text's `label`, a random `draw`, and its `cues` with the numbers of their `sentences`."""
+    """Each text's `label`, a random `draw`, and its `cues` with their `sentences`."""
     lexicon = pd.Index(cues)
 
     def reduce(chunk: pa.RecordBatch) -> dict:
@@ -189,10 +191,14 @@ def _occurrences(sample: DataFrame, cues: np.ndarray) -> DataFrame:
         }
 
     drawn = sample.withColumn("draw", F.xxhash64("text", "label"))
-    return map_chunks(drawn, reduce, "draw long, label int, cues array<long>, sentences array<long>")
+    return map_chunks(
+        drawn, reduce, "draw long, label int, cues array<long>, sentences array<long>"
+    )
 
 
-def _collect_bags(reduced: DataFrame, max_rows: int, max_occurrences: int) -> tuple[Bags, np.ndarray]:
+def _collect_bags(
+    reduced: DataFrame, max_rows: int, max_occurrences: int
+) -> tuple[Bags, np.ndarray]:
     sizes = reduced.select("draw", F.array_size("cues").alias("size"))
     sizes = sizes.orderBy("draw").limit(max_rows).toArrow()
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_occurrences]
