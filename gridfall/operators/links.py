@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfall.operators.lineage import save_measured
-from gridfall.session import fixed_plans
+from gridfall.session import fixed_plans, in_session
 
 LINKS_PER_TASK = 2_000_000
 MIN_LINKS_PER_TASK = 8_000
@@ -53,8 +53,8 @@ def cached_links(links: DataFrame) -> Iterator[Links]:
 
     A hub, a node with more links than half a task should hold, is salted into shards at both ends
     of its links. No shard is smaller than a `MAX_HUBS`-th of the graph, which bounds the list of
-    hubs that is broadcast. As the partitions are thus sized and balanced in advance, the block
-    runs with `fixed_plans`.
+    hubs that is broadcast. As the partitions are thus sized and balanced in advance, the links
+    and all that is derived from them belong to a session with `fixed_plans`.
     """
     spark = links.sparkSession
     links, size = save_measured(links, "links", count=F.count("*"))
@@ -75,13 +75,13 @@ def cached_links(links: DataFrame) -> Iterator[Links]:
             links = links.join(F.broadcast(hubs.toDF(end, "shards")), end, "left")
             links = links.withColumn(f"{end}_shard", shard).drop("shards")
 
-    with fixed_plans(spark, partitions):
-        placed = links.unionByName(loops, allowMissingColumns=True).repartition(*key)
-        placed = placed.sortWithinPartitions(*key).persist()
-        try:
-            yield Links(placed, hubs)
-        finally:
-            placed.unpersist()
+    placed = links.unionByName(loops, allowMissingColumns=True)
+    placed = in_session(fixed_plans(spark, partitions), placed).repartition(*key)
+    placed = placed.sortWithinPartitions(*key).persist()
+    try:
+        yield Links(placed, hubs)
+    finally:
+        placed.unpersist()
 
 
 def _each_shard(rows: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.operators.replay import blunder_counts, legal_games, replay_games, turns
 from gridfall.registry import job
-from gridfall.session import fixed_plans
+from gridfall.session import fixed_plans, in_session
 from gridfall.sources.tables import read_table
 
 # The grid has fewer than 200,000 reachable boards, however many games are played on it.
@@ -95,8 +95,8 @@ def back_up_values(games: DataFrame) -> DataFrame:
         "CAST(1 - choice DIV 10 AS INT) * if(bit_count(board) % 2 = 0, 1, -1) AS board_value",
         "nullif(choice % 10, 0) AS best_column",
     )
-    with fixed_plans(spark, _BOARD_PARTITIONS):
-        return save_table(values, "position_values")
+    values = in_session(fixed_plans(spark, _BOARD_PARTITIONS), values)
+    return in_session(spark, save_table(values, "position_values"))
 
 
 def find_scripts(games: DataFrame, min_games: int = 3) -> DataFrame:

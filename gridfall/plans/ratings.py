@@ -12,6 +12,7 @@ from gridfall.operators.links import cached_links
 from gridfall.operators.stored import BatchTable
 from gridfall.plans.games import read_game_facts
 from gridfall.registry import job
+from gridfall.session import in_session
 from gridfall.storage import WorkFolder
 
 # Elo: the first rating, the lead that makes a win ten times as likely as a loss, and the most that
@@ -84,7 +85,7 @@ def bradley_terry(games: DataFrame, iterations: int = 20) -> DataFrame:
             players = meetings.groupBy("node").agg(*estimates)
             if remaining % STEPS_PER_JOB == 0:
                 players, _ = state.advance(players)
-    return players.withColumnRenamed("node", "player_id")
+    return in_session(games.sparkSession, players).withColumnRenamed("node", "player_id")
 
 
 def prestige(games: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -124,7 +125,7 @@ def prestige(games: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
                 break
             players = players.withColumn("base", F.lit(found["next_base"]))
     score = F.col("previous") / F.lit(found["total"])
-    return players.select(F.col("node").alias("player_id"), score.alias("score"))
+    return in_session(games.sparkSession, players).select("node", score).toDF("player_id", "score")
 
 
 def _by_opponent(games: DataFrame) -> GroupedData:

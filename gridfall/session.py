@@ -11,9 +11,10 @@ from weakref import WeakKeyDictionary, WeakSet
 from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gridfall.storage import unique_path, write_new_file
+from gridfall.operators.stored import no_rows
+from gridfall.storage import unique_path, write_file
 
 T = TypeVar("T")
 
@@ -63,7 +64,7 @@ def ship_package(spark: SparkSession) -> None:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
     location = unique_path(spark, package.name) + ".zip"
-    write_new_file(spark, location, content.getvalue())
+    write_file(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied_contexts.add(spark.sparkContext)
 
@@ -109,8 +110,22 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {key: "true"})
 
 
-def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Settings for a long chain of like steps whose size is known and whose keys are balanced.
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which thus reach no query that runs beside it."""
+    side = spark.newSession()
+    changed = spark.conf.getAll.items() - side.conf.getAll.items()
+    for name, value in {**dict(changed), **settings}.items():
+        side.conf.set(name, value)
+    return side
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of another session as a DataFrame of this one."""
+    return no_rows(spark, rows.schema.toDDL()).union(rows)
+
+
+def fixed_plans(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session for a long chain of like steps whose size is known and whose keys are balanced.
 
     Adaptive execution has nothing to improve there, yet would plan the chain anew after each step.
     """
@@ -120,4 +135,4 @@ def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.shuffle.partitions": str(partitions),
     }
-    return session_settings(spark, settings)
+    return side_session(spark, settings)

@@ -63,10 +63,10 @@ def unique_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/gridfall-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small file that must not exist yet."""
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Give a small file this content."""
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, False)
+    stream = file_system.create(path)
     try:
         stream.write(content)
     finally:
@@ -86,7 +86,12 @@ def versions(spark: SparkSession, folder: str) -> list[str]:
 def new_version(spark: SparkSession, folder: str) -> str:
     """Make the next version, an empty folder, and return it."""
     number = max(map(_version_number, versions(spark, folder)), default=0) + 1
-    file_system, path = _resolve(spark, f"{folder}/version-{number}")
+    return make_folder(spark, f"{folder}/version-{number}")
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder unless it exists, and return it `qualified`."""
+    file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
