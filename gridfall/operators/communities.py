@@ -32,13 +32,14 @@ class _Grouping:
         return lookup(rows, self.volumes.toDF(of, f"{of}_volume"), [of])
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, min_progress: float = 0.02) -> DataFrame:
     """A `group` for each `node` of undirected edges with a `source`, a `target` and a `weight`.
 
     As in the Louvain method, whole groups merge and single nodes move. All take their best step at
     once, which can overshoot, so a step is kept only if modularity rose. Each kind of step is
-    repeated while it gains `min_gain`, and the search ends when no kind does. Groups grow only
-    along edges, and hashes break the ties, so the same graph always gives the same groups.
+    repeated while it adds the share `min_progress` to the modularity, and the search ends when no
+    kind does. A fixed least gain would not do: the denser a graph, the less its first steps gain.
+    Groups grow only along edges and hashes break ties, so a graph always gives the same groups.
     """
     links, size = save_measured(both_ways(edges), "links", volume=F.sum("weight"))
     alone = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -55,7 +56,8 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         gain = round(trial.modularity - best.modularity, 9)
         best, worse = (trial, best) if gain > 0 else (best, trial)
         worse.folder.discard()
-        step, fruitless = (step, 0) if gain >= min_gain else (next(turns), fruitless + 1)
+        progressed = gain > min_progress * abs(best.modularity)
+        step, fruitless = (step, 0) if progressed else (next(turns), fruitless + 1)
     return best.members().drop("degree")
 
 

@@ -134,3 +134,14 @@ def test_planted_communities_are_found_alike_under_any_partitioning(spark):
     assert modularity(edges, groups) > 0.3
     assert {node for node, group in groups.items() if group == groups[1000]} == {1000, 1001}
     assert groups == dict(rows_of(find_communities(table.repartition(5))))
+
+
+def test_the_halves_of_a_dense_graph_are_found(spark):
+    size, within = 3000, "pmod(hash(id, 3), 100) < 86"
+    ends = spark.range(1_000_000).selectExpr(
+        f"pmod(hash(id, 1), {size}) AS source",
+        f"pmod(hash(id, 2), {size // 2}) * 2 + pmod(hash(id, if({within}, 1, 4)), 2) AS target",
+    )
+    edges = ends.where("source != target")
+    groups = dict(rows_of(find_communities(edges.selectExpr("*", "1L AS weight"))))
+    assert modularity(list(zip(*edges.toArrow().to_pydict().values())), groups) > 0.4
