@@ -75,13 +75,13 @@ def passing_seats(seats: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
 def mark_games(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:
     """The staged moves, unchanged, each flagged with its game's verdict.
 
-    Only the verdicts of failing and of very large games are joined; any other game passes.
+    Only the verdicts of failing and of very large games are joined; any other game passes. The
+    moves without an id count as one failing game, so they too are spread out if they are many.
     """
-    identified = F.isnotnull("game_id")
-    verdicts = judge_games(staged.where(identified), key).select(*key, "row_count", PASSED)
+    verdicts = judge_games(staged, key).select(*key, "row_count", PASSED)
     notable = verdicts.where(f"NOT {PASSED} OR row_count > {HOT_KEY_ROWS}")
     marked = salted_lookup(staged, notable, key, "left")
-    return marked.withColumn(PASSED, F.coalesce(PASSED, identified))
+    return marked.withColumn(PASSED, F.coalesce(PASSED, F.lit(True)))
 
 
 def passing_moves(staged: DataFrame, key: Sequence[str] = GAME) -> DataFrame:

@@ -30,24 +30,37 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        # The folders of complete batches, all of which are known below `_known_before`.
+        self._known: dict[int, str] = {}
+        self._known_before = -math.inf
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch and return them as stored."""
         begun = (_numbers(folder)[1] for folder in self.attempt_folders(batch))
         path = f"{self.path}/batch={batch}/attempt={max(begun, default=0) + 1}"
         rows.selectExpr(*self.columns).write.options(**MARK_COMPLETION).parquet(path)
+        self._known[batch] = path
         return self.spark.read.schema(self.schema).parquet(path)
 
     def batches(self, before: float = math.inf) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return [batch for batch in self.folders() if batch < before]
+        """The numbers of the complete batches, ascending.
+
+        A job that moves on batch by batch lists the table once, and then only the batch just done.
+        """
+        if before == self._known_before + 1:
+            self._known |= self._complete(self._known_before)
+        elif before > self._known_before:
+            self.folders()
+        if before < math.inf:
+            self._known_before = before
+        return sorted(batch for batch in self._known if batch < before)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of these batches, with their number in `batch`."""
         schema = f"{self.schema}, batch bigint"
         if not batches:
             return no_rows(self.spark, schema)
-        folders = self.folders()
+        folders = self._known if self._known.keys() >= set(batches) else self.folders()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(folders[batch] for batch in batches)).drop("attempt")
 
@@ -61,7 +74,11 @@ class BatchTable:
 
     def folders(self) -> dict[int, str]:
         """The folder of each complete batch, in ascending order."""
-        markers = find(self.spark, self.path, "batch=*/attempt=*/_SUCCESS")
+        self._known = self._complete("*")
+        return dict(self._known)
+
+    def _complete(self, batch: int | str) -> dict[int, str]:
+        markers = find(self.spark, self.path, f"batch={batch}/attempt=*/_SUCCESS")
         complete = sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_numbers)
         return {_numbers(folder)[0]: folder for folder in complete}
 

@@ -58,6 +58,35 @@ def test_the_gate_spreads_a_hot_game_over_tasks(spark, skewed_moves, monkeypatch
     assert "ReusedExchange" in physical_plan(per_task)
 
 
+def test_the_gate_spreads_moves_without_a_game_id(spark, skewed_moves, monkeypatch):
+    monkeypatch.setattr("gridfall.operators.joins.HOT_KEY_ROWS", 1000)
+    with session_settings(spark, MANY_PARTITIONS):
+        marked = mark_games(skewed_moves.replace("hot", None))
+        per_task = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(PASSED))
+        _, rows, passed = zip(*per_task.collect())
+    assert max(rows) < 10_000
+    assert (sum(rows), sum(passed)) == (60_000, 40_000 - 400 * 8)
+
+
+def test_iterating_leaves_the_callers_settings_alone(spark):
+    links = both_ways(spark.range(9).selectExpr("id AS source", "id + 1 AS target"))
+    with cached_links(links) as cached:
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert "Adaptive" not in physical_plan(cached.nodes())
+
+
+def test_a_table_is_listed_once_by_a_job_that_moves_on_batch_by_batch(spark, tmp_path, monkeypatch):
+    listed = []
+    monkeypatch.setattr(
+        "gridfall.operators.stored.find", lambda *where: listed.append(where[2]) or find(*where)
+    )
+    table, other_writer = (BatchTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    for batch in range(4):
+        assert rows_of(table.read_latest(before=batch)) == [(batch - 1,)][:batch]
+        (other_writer if batch == 2 else table).write(batch, spark.range(batch, batch + 1))
+    assert sum(pattern.startswith("batch=*") for pattern in listed) == 1
+
+
 def test_hot_games_beyond_the_broadcast_keep_their_verdicts(skewed_moves, monkeypatch):
     monkeypatch.setattr("gridfall.operators.joins.MAX_HOT_KEYS", 100)
     monkeypatch.setattr("gridfall.operators.joins.HOT_KEY_ROWS", 1)
