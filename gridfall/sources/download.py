@@ -29,8 +29,8 @@ def download_move_file(
 
     Each part skips its first line, which is the header or belongs to the part before, and reads on
     to the end of the line in which the next part starts. A server without ranges is streamed by a
-    single task. A file that can't be opened raises `OSError`; one that is cut off or changes during
-    the download fails its tasks.
+    single task, but parsed by many. A file that can't be opened raises `OSError`; one that is cut
+    off or changes during the download fails its tasks.
     """
     probe = Request(url, headers={"Range": "bytes=0-0"})
     with open_url(probe, timeout=_TIMEOUT_SECONDS) as answer:
@@ -60,5 +60,7 @@ def download_move_file(
             yield from (pa.record_batch({"lines": [text]}) for text in read_part(part * part_bytes))
 
     chunks = spark.range(parts, numPartitions=parts).mapInArrow(fetch, "lines binary")
+    if parts == 1 and not 0 < size <= part_bytes:
+        chunks = chunks.repartition(spark.sparkContext.defaultParallelism)
     lines = chunks.select(F.explode(F.split(F.col("lines").cast("string"), "\n")).alias("line"))
     return save_table(parse_lines(lines), "downloaded_moves")

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.schemas import MOVE_FIELDS
+from gridfall.session import in_session, side_session
 
 NULL_MARKER = "\\N"
+# A long file may come as a folder of parts, `part=0/*`, `part=1/*` and so on, each with a header.
+PART_SUFFIX = r"/part=([0-9]+)/[^/]+$"
 
-# No line contains a line feed, so with these options no character of a line is special.
-_WHOLE_LINES = {"lineSep": "\n", "sep": "\n\n", "quote": "\n"}
-_ONLY_BLANKS = r"\A[\x00-\x20]+\z"
+_IDS_PER_TASK = 1 << 33
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -38,24 +39,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_fault() -> Column:
-    """A message about a parsed line if it is malformed, else null."""
+    """A short message for the log if a parsed line is malformed, else null."""
     message = F.format_string("malformed line '%.200s'", "malformed_line")
     return F.when(F.isnotnull("malformed_line"), message)
 
 
 def read_move_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Parse move files, large ones in parallel, skipping the header of each.
+    """Parse move files in one scan, large ones in parallel. Rows carry their `source_file`.
 
-    Rows carry their `source_file` and a column for each `name=value` folder below `paths`.
+    Line 1 of each file is its header, even if it is blank. Text has no line numbers, so the scan is
+    set up to give each task one split of one file: a header is then the first row of a task whose
+    split begins at byte 0. A scan keeps the settings of the session that declared it.
     """
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    lines = spark.read.schema("line string").options(header=True, **_WHOLE_LINES).csv(paths)
-    # The CSV source drops lines of white space as if they were empty, but they are malformed.
-    blanks = spark.read.schema("line string").text(paths, lineSep="\n")
-    is_blank = (F.col("line") < "!") & F.col("line").rlike(_ONLY_BLANKS)
-    # Without fields of their own, these rows are not even read by a step that asks for a game id.
-    blanks = parse_lines(blanks.select("*", source_file).where(is_blank)).drop(*MOVE_FIELDS)
-    return parse_lines(lines.select("*", source_file)).unionByName(blanks, allowMissingColumns=True)
+    one_split_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    reader = side_session(spark, one_split_per_task).read.schema("line string")
+    is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    lines = reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        "line",
+        F.col("_metadata.file_path").alias("source_file"),
+        (is_first & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+    )
+    return parse_lines(in_session(spark, lines.where(~F.col("is_header")).drop("is_header")))
+
+
+def whole_file(path: Column | str) -> Column:
+    """The path of a file, or for a part that of the folder which holds all parts."""
+    return F.regexp_replace(path, PART_SUFFIX, "")
 
 
 def file_ids() -> list[Column]:

@@ -12,7 +12,8 @@ from gridfall.sources import service
 from gridfall.sources.download import download_move_file
 from gridfall.sources.move_files import read_move_files
 from gridfall.sources.pages import follow_pages, read_page_files
-from tests.feeds import csv_text, fake_service, game, page, record, rows_of
+from tests.compare import physical_plan
+from tests.feeds import csv_line, csv_text, fake_service, game, page, record, rows_of
 
 
 def test_fields_are_kept_exactly(spark, tmp_path):
@@ -41,6 +42,19 @@ def test_a_split_file_loses_only_its_header(spark, tmp_path):
     assert moves == sorted(row[:5] for row in rows * 2)
 
 
+@pytest.mark.parametrize("split_bytes", ["4096", "128m"])
+def test_line_one_is_the_header_even_if_it_is_blank(spark, tmp_path, split_bytes):
+    rows = [row for n in range(100) for row in game(str(n), "a", "b")]
+    headers = ("", "\r", " ", "1,a,1,1,") * 5
+    for number, header in enumerate(headers):
+        (tmp_path / f"{number}.csv").write_bytes("\n".join([header, *map(csv_line, rows)]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        moves = read_move_files(spark, str(tmp_path))
+    assert rows_of(moves, *MOVE_FIELDS) == sorted(row[:5] for row in rows * len(headers))
+    assert moves.where("game_id = '7'").coalesce(1).count() == 7 * len(headers)
+    assert physical_plan(moves).count("FileScan") == 1
+
+
 def file_server(content: bytes, ranges: bool = True, lost_bytes: int = 0):
     """A stand-in for `urlopen` that serves one file."""
 
