@@ -1,13 +1,14 @@
 """Who plays when: daily and weekly activity, demographics and the timing of the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfall.functions.clock import week_of
 from gridfall.functions.messages import LIVE_MOVE, delay_band, is_timely
-from gridfall.functions.values import percent
+from gridfall.functions.values import percent, sums
 from gridfall.operators.facts import daily_seats
 from gridfall.operators.joins import lookup
+from gridfall.operators.lineage import save_table
 from gridfall.plans.profiles import flatten
 from gridfall.plans.reporting import player_game, read_profiles
 from gridfall.registry import job
@@ -29,6 +30,7 @@ def count_days(seats: DataFrame) -> DataFrame:
     Each active day of a player covers the days up to their next one, at most a week. These
     stretches never overlap, so counting them counts distinct players.
     """
+    seats = save_table(seats.select("game_id", "player_id", "day"), "daily_seats")
     day, own_days = F.col("day"), Window.partitionBy("player_id").orderBy("day")
     covered_until = F.least(F.lead(day).over(own_days), day + _TRAILING_DAYS) - 1
     on_the_day = F.isnotnull("player_id") & (F.col("activity_day") == day)
@@ -75,16 +77,40 @@ def cube_participation(seats: DataFrame, flat_profiles: DataFrame) -> DataFrame:
     """
     decade = (F.floor(F.year(F.col("born_at").cast("date")) / 10) * 10).cast("int")
     traits = flat_profiles.withColumn("birth_decade", decade).where(F.isnotnull("player_id"))
-    return (
-        lookup(seats, traits.select("player_id", *DIMENSIONS).distinct(), ["player_id"])
-        .cube(*DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("player_id").alias("player_count"),
-            F.count_distinct("game_id").alias("game_count"),
-        )
-        .select("rolled_up", *DIMENSIONS, "player_count", "game_count")
+    seated = lookup(seats, traits.select("player_id", *DIMENSIONS).distinct(), ["player_id"])
+    members = seated.select(
+        F.expr("stack(2, true, player_id, false, game_id) AS (is_player, id)"),
+        F.struct(*DIMENSIONS).alias("traits"),
+    )
+    member = ["is_player", "id"]
+    members = save_table(members.distinct(), "members")
+    kinds = members.groupBy(*member).agg(
+        F.count("*").alias("kinds"), F.array(F.min("traits"), F.max("traits")).alias("pair")
+    )
+
+    # Nearly all players and games have one or two sets of traits, and are counted before expanding.
+    cells_of_pair = F.array_union(_cells(F.col("pair")[0]), _cells(F.col("pair")[1]))
+    usual = kinds.where("kinds <= 2").groupBy("is_player", "pair").count()
+    usual = usual.select("is_player", F.explode(cells_of_pair).alias("cell"), "count")
+    manifold = lookup(members, kinds.where("kinds > 2"), member, "semi")
+    manifold = manifold.select(*member, F.explode(_cells(F.col("traits"))).alias("cell")).distinct()
+    counts = usual.union(manifold.select("is_player", "cell", F.lit(1))).selectExpr(
+        "cell.*", "if(is_player, count, 0) AS player_count", "if(is_player, 0, count) AS game_count"
     )
+    return counts.groupBy("rolled_up", *DIMENSIONS).agg(*sums("player_count", "game_count"))
+
+
+def _cells(traits: Column) -> Column:
+    """The cells of the cube that a set of traits counts towards."""
+
+    def cell(rolled_up: int) -> Column:
+        kept = (not rolled_up >> bit & 1 for bit in reversed(range(len(DIMENSIONS))))
+        values = (
+            F.when(F.lit(keep), traits[name]).alias(name) for name, keep in zip(DIMENSIONS, kept)
+        )
+        return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
+
+    return F.array(*map(cell, range(2 ** len(DIMENSIONS))))
 
 
 def band_delays(messages: DataFrame) -> DataFrame:
