@@ -3,8 +3,12 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from gridfall.functions.exact_json import MAX_DEPTH, MAX_KEY
 from gridfall.functions.values import translate
 
+# A variant keeps a number with an exponent, or with more than 38 digits, as a double.
+_ROUNDED_NUMBER = r"[0-9](?<![^-:,\[\s].)(?:[0-9.]{38}|[0-9.]*+[eE][-+]?[0-9]++\s*+[,\]}])"
+
 
 def keep_last_repeated_key(spark: SparkSession) -> None:
     """Let the last of repeated JSON keys count. By default Spark refuses such documents.
@@ -14,8 +18,8 @@ def keep_last_repeated_key(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array as `array<variant>`; null if the text is anything else.
+def whole_value(text: Column) -> Column:
+    """A text that is exactly one JSON value as a variant; null if it isn't or is too large.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text inside an
     outer array that ends with the text's own hash proves that all of it was consumed.
@@ -25,11 +29,22 @@ def array_elements(text: Column) -> Column:
 
     def unseal(parsed: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "array<variant>"))
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
 
     return F.transform(F.array(sealed), unseal)[0]
 
 
+def exceeds_variant(text: Column) -> Column:
+    """Whether a variant might round a number of a text, or Spark refuses it for its size alone.
+
+    It is never null. Only a text that is long or has many brackets is parsed to find out.
+    """
+    bare = F.replace(F.replace(text, F.lit("[")), F.lit("{"))
+    size = F.octet_length(text)
+    is_large = (size > MAX_KEY) | (size - F.octet_length(bare) > MAX_DEPTH)
+    return (text.rlike(_ROUNDED_NUMBER) | (is_large & F.isnull(whole_value(text)))).eqNullSafe(True)
+
+
 def subtree(document: Column | str, path: str) -> Column:
     """The value at a dotted path. JSON null stays a value; only a missing key gives null."""
     return F.try_variant_get(document, f"$.{path}", "variant")

@@ -1,16 +1,34 @@
-"""The quality gate for player records: from pages to profiles, without a shuffle."""
+"""The quality gate for player records: from pages to profiles, without a shuffle.
 
-from pyspark.sql import Column, DataFrame
+A record's `details` is a variant. A variant rounds very long numbers and has limits of size and
+depth, so the records of a page that goes beyond these also have `verbatim`, with their exact `json`
+and their top-level `keys`. It is null for all other records.
+"""
+
+import logging
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from gridfall.functions import exact_json
 from gridfall.functions.documents import (
-    array_elements,
+    exceeds_variant,
     has_key,
     keep_last_repeated_key,
+    key_list,
     subtree,
     text_at,
+    whole_value,
 )
-from gridfall.schemas import PASSED
+from gridfall.operators.lineage import with_columns_once
+from gridfall.schemas import PASSED, VERBATIM
+from gridfall.session import ship_package
+
+log = logging.getLogger(__name__)
 
 # A record is an envelope with the player's id and the profile under these two keys.
 ID_KEY = "id"
@@ -18,16 +36,74 @@ PROFILE_KEY = "data"
 # The profile keys that reports show as columns.
 CONTACT_KEYS = {"nationality": "nat", "email_address": "email"}
 
+_EXACT_PAGE = (
+    "struct<is_json: boolean, stand_ins: array<string>,"
+    f" records: array<struct<id: string, envelope: {VERBATIM}, profile: {VERBATIM}>>>"
+)
 
-def split_pages(pages: DataFrame, body: str = "player_blob") -> DataFrame:
-    """One row per element of each page's JSON array; other pages give none.
 
-    The page's other columns are kept beside `place` in the array, `player_id` and `details`.
+class BadPageCounter:
+    """Counts the pages that are no JSON array while `split_pages` runs."""
+
+    def __init__(self):
+        self._observation = Observation()
+
+    def attach(self, parsed: DataFrame) -> DataFrame:
+        return parsed.observe(self._observation, F.count_if(F.isnull("elements")).alias("pages"))
+
+    def warn(self) -> None:
+        """Log the count, if any, once the records have been written."""
+        if pages := self._observation.get["pages"]:
+            log.warning("%d player pages are no JSON arrays and give no records", pages)
+
+
+def parse_pages(pages: DataFrame, body: str) -> DataFrame:
+    """Add `is_json`, and for an array its `elements` as variants and perhaps their `exact` texts.
+
+    Only the pages that a variant cannot hold leave the JVM, to be cut apart in Python.
     """
     keep_last_repeated_key(pages.sparkSession)
-    elements = F.posexplode(array_elements(F.col(body))).alias("place", "details")
-    records = pages.select("*", elements).drop(body)
-    return records.withColumn("player_id", text_at("details", ID_KEY))
+    is_extreme = exceeds_variant(F.col(body))
+    parsed = with_columns_once(pages.where(~is_extreme), _page=whole_value(F.col(body)))
+    ordinary = parsed.selectExpr(
+        "* EXCEPT (_page)",
+        "_page IS NOT NULL AS is_json",
+        "try_variant_get(_page, '$', 'array<variant>') AS elements",
+    )
+    extreme = _with_exact_page(pages.where(is_extreme), body).selectExpr(
+        "* EXCEPT (_page)",
+        "_page.is_json",
+        "transform(_page.stand_ins, text -> parse_json(text)) AS elements",
+        "_page.records AS exact",
+    )
+    return ordinary.unionByName(extreme, allowMissingColumns=True)
+
+
+def count_records(pages: DataFrame, body: str) -> DataFrame:
+    """Add `is_json` and `record_count`, which is null for a page that is no JSON array."""
+    counted = parse_pages(pages, body).withColumn("record_count", F.array_size("elements"))
+    return counted.drop("elements", "exact")
+
+
+def split_pages(
+    pages: DataFrame, body: str = "player_blob", counter: BadPageCounter | None = None
+) -> DataFrame:
+    """One row per element of each page's JSON array; other pages give none.
+
+    The page's other columns are kept beside `place` in the array, `player_id`, `details`,
+    `verbatim` and, for `route_records`, `verbatim_profile`.
+    """
+    parsed = parse_pages(pages, body).drop(body)
+    parsed = counter.attach(parsed) if counter else parsed
+    # An inner explode would make Spark copy the parsing into a filter for empty arrays.
+    records = parsed.select("*", F.posexplode_outer("elements").alias("place", "details"))
+    exact = F.get("exact", "place")
+    described = {
+        "player_id": F.coalesce(exact["id"], text_at("details", ID_KEY)),
+        "verbatim": exact["envelope"],
+        "verbatim_profile": exact["profile"],
+    }
+    return records.where(F.isnotnull("place")).withColumns(described).drop("elements", "exact")
 
 
 def mark_records(records: DataFrame) -> DataFrame:
@@ -37,8 +113,20 @@ def mark_records(records: DataFrame) -> DataFrame:
 
 def route_records(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split flagged records into the passing ones, unwrapped, and the failing ones, whole."""
-    passing = marked.where(PASSED).withColumn("details", subtree("details", PROFILE_KEY))
-    return passing.drop(PASSED), marked.where(~F.col(PASSED)).drop(PASSED)
+    unwrapped = {"details": subtree("details", PROFILE_KEY), "verbatim": F.col("verbatim_profile")}
+    passing, failing = marked.where(PASSED).withColumns(unwrapped), marked.where(~F.col(PASSED))
+    return passing.drop(PASSED, "verbatim_profile"), failing.drop(PASSED, "verbatim_profile")
+
+
+def details_text() -> Column:
+    """A record's `details` as JSON text from which nothing is lost."""
+    return F.coalesce("verbatim.json", F.to_json("details")).alias("details")
+
+
+def detail_keys() -> Column:
+    """The `key_list` of a record's `details`."""
+    exact = F.array_join("verbatim.keys", ",")
+    return F.coalesce(exact, key_list(F.col("details"))).alias("detail_keys")
 
 
 def contact_columns() -> dict[str, Column]:
@@ -55,3 +143,41 @@ def valid_profiles(pages: DataFrame, body: str = "player_blob") -> DataFrame:
 def nationalities(profiles: DataFrame) -> DataFrame:
     """The distinct (player_id, nationality) of identified profiles. Null is a nationality."""
     return profiles.where(F.isnotnull("player_id")).select("player_id", "nationality").distinct()
+
+
+def _with_exact_page(pages: DataFrame, body: str) -> DataFrame:
+    ship_package(pages.sparkSession)
+    page_type = DataType.fromDDL(_EXACT_PAGE)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = batch[body].cast(pa.large_binary()).to_pylist()
+            found = [_exact_page(text.decode(errors="replace")) for text in bodies]
+            yield batch.append_column("_page", pa.array(found, to_arrow_type(page_type)))
+
+    return pages.mapInArrow(cut, pages.schema.toNullable().add("_page", page_type))
+
+
+def _exact_page(text: str) -> dict:
+    try:
+        elements = exact_json.elements(text)
+    except ValueError:
+        return {"is_json": False}
+    return {
+        "is_json": True,
+        "stand_ins": elements and list(map(exact_json.stand_in, elements)),
+        "records": elements and list(map(_exact_record, elements)),
+    }
+
+
+def _exact_record(element: str) -> dict:
+    def verbatim(value: str) -> dict:
+        keys = exact_json.members(value)
+        return {"json": value, "keys": None if keys is None else sorted(keys)}
+
+    envelope = exact_json.members(element) or {}
+    return {
+        "id": exact_json.as_text(envelope.get(ID_KEY, "null")),
+        "envelope": verbatim(element),
+        "profile": verbatim(envelope[PROFILE_KEY]) if PROFILE_KEY in envelope else None,
+    }

@@ -11,7 +11,7 @@ from gridfall.operators.gate import GAME, judge_games, judge_seats, mark_games,
 from gridfall.operators.joins import salted_lookup
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.ranking import number_rows
-from gridfall.operators.records import mark_records, split_pages
+from gridfall.operators.records import BadPageCounter, details_text, mark_records, split_pages
 from gridfall.operators.replay import fold_games
 from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
@@ -22,7 +22,9 @@ log = logging.getLogger(__name__)
 _MAX_ID_DIGITS = 18
 
 
-def count_rejects(staged: DataFrame, pages: DataFrame) -> DataFrame:
+def count_rejects(
+    staged: DataFrame, pages: DataFrame, counter: BadPageCounter | None = None
+) -> DataFrame:
     """One row per feed with the numbers of its staged, passed and rejected rows."""
 
     def reconcile(feed: str, verdicts: DataFrame, rows: Column) -> DataFrame:
@@ -37,7 +39,8 @@ def count_rejects(staged: DataFrame, pages: DataFrame) -> DataFrame:
         )
 
     games = reconcile("games", judge_games(staged), F.col("row_count"))
-    return games.unionByName(reconcile("players", mark_records(split_pages(pages)), F.lit(1)))
+    records = mark_records(split_pages(pages, counter=counter))
+    return games.unionByName(reconcile("players", records, F.lit(1)))
 
 
 def explain_rejects(staged: DataFrame) -> DataFrame:
@@ -118,17 +121,22 @@ def mark_game_quality(spark: SparkSession, data_dir: str, folder: str | None = N
 @job
 def debatch_players(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the staged pages into one flagged record each and keep these as a staging table."""
-    records = mark_records(split_pages(read_table(spark, data_dir, "player_blobs")))
-    as_text = records.select("player_id", F.to_json("details").alias("details"), STAMP, PASSED)
-    return save_table(as_text, "staged_players", folder)
+    pages, bad_pages = read_table(spark, data_dir, "player_blobs"), BadPageCounter()
+    records = mark_records(split_pages(pages, counter=bad_pages))
+    as_text = records.select("player_id", details_text(), STAMP, PASSED)
+    staged = save_table(as_text, "staged_players", folder)
+    bad_pages.warn()
+    return staged
 
 
 @job
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile both staged feeds, and log a warning for each that has rejects."""
+    """Reconcile both staged feeds, and log warnings about rejects and unreadable pages."""
     feeds = (read_table(spark, data_dir, name) for name in ("game_moves", "player_blobs"))
     rejects = F.collect_list(F.when(F.col("warning"), F.struct("rejected_rows", "feed")))
-    counts, found = save_measured(count_rejects(*feeds), "reject_counts", rejects=rejects)
+    bad_pages = BadPageCounter()
+    counts, found = save_measured(count_rejects(*feeds, bad_pages), "counts", rejects=rejects)
+    bad_pages.warn()
     for rejected_rows, feed in found["rejects"]:
         log.warning("Rejected %d rows of the %s feed", rejected_rows, feed)
     return counts

@@ -71,7 +71,8 @@ def mend_envelopes(rejected: DataFrame) -> DataFrame:
     """The rejected records that hold exactly one profile under another key, unwrapped.
 
     A profile is an object with a nationality or email key, directly under a top-level key or in an
-    envelope there. `found_under` names that key.
+    envelope there. `found_under` names that key. A record that its variant may not hold exactly is
+    left in the error table.
     """
 
     def candidate(member: Column) -> Column:
@@ -84,7 +85,7 @@ def mend_envelopes(rejected: DataFrame) -> DataFrame:
     candidates = F.transform(F.map_entries(members(F.col("details"))), candidate)
     return (
         with_columns_once(rejected, profiles=F.filter(candidates, is_profile))
-        .where(F.size("profiles") == 1)
+        .where((F.size("profiles") == 1) & F.isnull("verbatim"))
         .select("player_id", F.inline("profiles"), STAMP)
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridfall.functions.moves import GRID_WIDTH, typed_numbers
 from gridfall.functions.values import percent_sql
 from gridfall.operators.gate import passing_seats, tally_seats
-from gridfall.operators.records import CONTACT_KEYS, valid_profiles
+from gridfall.operators.records import CONTACT_KEYS, details_text, valid_profiles
 from gridfall.operators.repeat import repeat_sql
 from gridfall.registry import job
 from gridfall.sources.tables import read_table
@@ -23,14 +23,12 @@ _EACH_OPENING = "stack({}, {}) AS (initial_column, openings)".format(
     len(_OPENINGS), ", ".join(f"{column}, {name}" for name, column in _OPENINGS.items())
 )
 
-SEAT_TALLIES = {
-    "wins": "count_if(result = 'win')",
-    "draws": "count_if(result = 'draw')",
-    **{
-        name: f"count_if(move_number = 1 AND grid_column <=> {column})"
-        for name, column in _OPENINGS.items()
-    },
+SEAT_EVENTS = {
+    "wins": "result = 'win'",
+    "draws": "result = 'draw'",
+    **{name: f"move_number = 1 AND grid_column <=> {column}" for name, column in _OPENINGS.items()},
 }
+SEAT_TALLIES = {name: f"count_if({condition})" for name, condition in SEAT_EVENTS.items()}
 
 SEATS = f"""
     SELECT game_id, player_id, {", ".join(f"{sql} AS {name}" for name, sql in SEAT_TALLIES.items())}
@@ -87,7 +85,7 @@ GAME_SUMMARY = f"""
     FROM ({repeat_sql("pairings", "game_id, total_moves")})
 """
 
-PLAYER_DETAILS = "SELECT player_id, {}, details FROM {{players}}".format(
+PLAYER_DETAILS = "SELECT player_id, {}, details, verbatim FROM {{players}}".format(
     ", ".join(
         f"try_variant_get(details, '$.{key}', 'string') AS {name}"
         for name, key in CONTACT_KEYS.items()
@@ -220,7 +218,7 @@ def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid profile's nationality and email address beside its document as JSON text."""
     details = spark.sql(PLAYER_DETAILS, players=read_profiles(spark, data_dir))
-    return details.withColumn("details", F.to_json("details"))
+    return details.withColumn("details", details_text()).drop("verbatim")
 
 
 @job

@@ -6,7 +6,8 @@ PASSED = "passed_data_quality_check"
 
 RAW_MOVE = "game_id string, player_id string, move_number string, grid_column string, result string"
 TYPED_MOVE = "game_id string, player_id string, move_number int, grid_column int, result string"
-PLAYER_RECORD = "player_id string, details variant"
+VERBATIM = "struct<json: string, keys: array<string>>"
+PLAYER_RECORD = f"player_id string, details variant, verbatim {VERBATIM}"
 SERVICE_ANSWER = "realm_id bigint, page_number bigint, http_status int, body string"
 
 FEED_TABLES = {
@@ -23,7 +24,9 @@ FEED_TABLES = {
 WAREHOUSE_TABLES = {
     "stage.game_data": f"{RAW_MOVE}, {STAMP} timestamp_ntz, {PASSED} boolean",
     "stage.player_blobs": f"player_blob string, {STAMP} timestamp_ntz",
-    "stage.player_info": f"{PLAYER_RECORD}, {STAMP} timestamp_ntz, {PASSED} boolean",
+    "stage.player_info": (
+        f"{PLAYER_RECORD}, verbatim_profile {VERBATIM}, {STAMP} timestamp_ntz, {PASSED} boolean"
+    ),
     "prepared.game_data": f"{TYPED_MOVE}, {STAMP} timestamp_ntz",
     "prepared.player_info": f"{PLAYER_RECORD}, {STAMP} timestamp_ntz",
     "error.game_data": f"{RAW_MOVE}, {STAMP} timestamp_ntz",

@@ -4,32 +4,37 @@ The service gives no page count. Each realm is followed from page 0 up to the fi
 no data; whatever lies beyond that page is stale and ignored.
 """
 
+import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.functions.documents import array_elements, keep_last_repeated_key
+from gridfall.functions.values import sums
 from gridfall.operators.joins import lookup
+from gridfall.operators.lineage import save_measured, save_table
+from gridfall.operators.records import count_records
 from gridfall.registry import job
 from gridfall.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 END_OF_PAGES = "[]"
 FIRST_ERROR_STATUS = 400
 REALM = ("realm_id",)
+BAD_STATES = ("invalid_json", "not_array")
 
 
 def with_page_state(answers: DataFrame) -> DataFrame:
     """Add each answer's `state` ('http_error', 'end', 'unreadable', 'data') and `record_count`."""
-    keep_last_repeated_key(answers.sparkSession)
     state = (
         F.when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
         .when(F.col("body") == END_OF_PAGES, "end")
         .when(F.isnull("record_count"), "unreadable")
         .otherwise("data")
     )
-    record_count = F.array_size(array_elements(F.col("body")))
-    return answers.withColumn("record_count", record_count).withColumn("state", state)
+    return count_records(answers, "body").drop("is_json").withColumn("state", state)
 
 
 def stopping_pages(answers: DataFrame, realm: Sequence[str] = REALM) -> DataFrame:
@@ -74,15 +79,54 @@ def read_page_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     `record_count` is null for a file that is no JSON array.
     """
-    keep_last_repeated_key(spark)
-    return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.array_size(array_elements(F.col("value"))).alias("record_count"),
-        F.col("value").alias("body"),
+    files = spark.read.text(paths, wholetext=True)
+    pages = files.selectExpr("_metadata.file_path AS source_file", "value AS body")
+    return count_records(pages, "body").select("source_file", "record_count", "body")
+
+
+def judge_stored_pages(staged: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each staged page and each answer without an error status, with its `source` and `state`.
+
+    The state is one of `BAD_STATES`, 'empty' or 'data'. Only a bad page keeps its `body`.
+    """
+    answered = answers.where(F.col("http_status") < FIRST_ERROR_STATUS)
+    pages = staged.selectExpr("'staged' AS source", "* EXCEPT (player_blob)", "player_blob AS body")
+    pages = pages.unionByName(answered.withColumn("source", F.lit("service")), True)
+    state = (
+        F.when(~F.col("is_json"), "invalid_json")
+        .when(F.isnull("record_count"), "not_array")
+        .when(F.col("record_count") == 0, "empty")
+        .otherwise("data")
     )
+    bad_body = F.when(F.isnull("record_count"), F.col("body"))
+    judged = count_records(pages, "body").withColumns({"state": state, "body": bad_body})
+    return judged.drop("is_json")
 
 
 @job
 def read_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each realm's recorded pages, in every run, up to the first empty or broken one."""
     return follow_pages(read_table(spark, data_dir, "player_pages"), ("load_id", "realm_id"))
+
+
+@job
+def quarantine_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Account for every stored player page, and keep those that give no records for repair.
+
+    Every source and state has a row, if only of zeros. The bad pages are written whole, with their
+    origin, to the table `quarantined_pages`.
+    """
+    feeds = (read_table(spark, data_dir, name) for name in ("player_blobs", "player_pages"))
+    is_bad = F.col("state").isin(*BAD_STATES)
+    pages, found = save_measured(judge_stored_pages(*feeds), "pages", bad=F.count_if(is_bad))
+    save_table(pages.where(is_bad).drop("record_count"), "quarantined_pages", folder)
+    if found["bad"]:
+        log.warning("Quarantined %d player pages", found["bad"])
+
+    cells = product(("staged", "service"), (*BAD_STATES, "empty", "data"))
+    zeros = spark.sql(
+        "VALUES " + ", ".join(f"('{source}', '{state}', 0, 0)" for source, state in cells)
+    )
+    counts = pages.selectExpr("source", "state", "1 AS page_count", "record_count").union(zeros)
+    totals = counts.groupBy("source", "state").agg(*sums("page_count", "record_count"))
+    return totals.withColumn("warning", is_bad & (F.col("page_count") > 0))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridfall.operators.stored import BatchTable, no_rows
 from gridfall.plans.reporting import SEATS, VIEWS
-from gridfall.schemas import WAREHOUSE_TABLES
-from gridfall.storage import WorkFolder, current_version, new_version, qualified, versions
+from gridfall.schemas import PASSED, WAREHOUSE_TABLES
+from gridfall.storage import WorkFolder, current_version, find, new_version, qualified, versions
 from gridfall.warehouse.journal import Journal, still_in_force
 
 LAYERS = ("stage", "prepared", "error", "reporting")
@@ -19,6 +19,9 @@ RELATIONS = (*TABLES, *(f"reporting.{view}" for view in VIEWS))
 # What each feed's tables are called in the layers prepared and error.
 TABLE_OF_FEED = {"games": "game_data", "players": "player_info"}
 
+_SNAPSHOT = "snapshot"
+_MALFORMED_LINES = "error.malformed_lines"
+
 
 class Warehouse:
     """A warehouse whose files lie under `root`. It takes one writer at a time.
@@ -30,7 +33,8 @@ class Warehouse:
 
     The prepared and error tables have one partition per load, and the journal decides which loads
     they show. Replacing and resetting thus change only the catalog. Files of earlier runs are never
-    removed; `retired_folders` lists those that are no longer needed.
+    removed; `retired_folders` lists those that are no longer needed. Staging is partitioned by load
+    and verdict, so publishing reads each staged row once.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -39,11 +43,12 @@ class Warehouse:
         self.prefix = prefix
         self._own_staging: set[str] = set()
         self._create_layers()
-        self._create_tables()
+        for table in TABLES:
+            self._create_table(table, current_version(spark, self._folder(table)))
         self._create_views()
         self._loads = {
-            table: BatchTable(spark, current_version(spark, self._folder(table)), schema)
-            for table, schema in WAREHOUSE_TABLES.items()
+            table: BatchTable(spark, current_version(spark, self._folder(table)), _schema(table))
+            for table in TABLES
             if table not in STAGING_TABLES
         }
         self.journal = Journal(spark, f"{self.root}/journal")
@@ -58,7 +63,7 @@ class Warehouse:
         return self.prefix + relation
 
     def table(self, relation: str) -> DataFrame:
-        return self.spark.table(self.sql_name(relation))
+        return self.spark.table(self.sql_name(relation)).drop("part")
 
     def row_counts(self, relations: Collection[str] = RELATIONS) -> DataFrame:
         """The `row_count` that a query by name gets from each `relation`."""
@@ -69,15 +74,15 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
     def stage(self, table: str, rows: DataFrame) -> None:
-        """Replace the contents of a staging table with rows that name their `load_id`."""
+        """Add rows that name their `load_id` to a staging table, which each run begins empty."""
         if table not in self._own_staging:
             self._restart_staging(table)
-        columns = self.table(table).columns
-        rows.selectExpr(*columns).write.insertInto(self.sql_name(table), overwrite=True)
+        rows.selectExpr(*self.table(table).columns).write.insertInto(self.sql_name(table))
 
     def clear_staging(self, table: str) -> None:
         if table in self._own_staging:
-            self.stage(table, no_rows(self.spark, _schema(table)))
+            nothing = no_rows(self.spark, _schema(table)).selectExpr(*self.table(table).columns)
+            nothing.write.insertInto(self.sql_name(table), overwrite=True)
         else:
             self._restart_staging(table)
 
@@ -85,19 +90,31 @@ class Warehouse:
         """Store a load's rows for a prepared or error table. They show once it is journaled."""
         self._loads[table].write(load_id, rows)
 
+    def malformed_lines(self) -> BatchTable:
+        """The whole lines at which loads of games failed, in one batch per load."""
+        folder = current_version(self.spark, self._folder(_MALFORMED_LINES))
+        return BatchTable(self.spark, folder, "load_id bigint, malformed_line string")
+
     def follow_journal(self, feed: str) -> None:
-        """Give a feed's prepared and error table the partitions that the journal calls for."""
+        """Give a feed's prepared and error table the partitions that the journal calls for.
+
+        All snapshots use one partition, which a single statement turns from the old to the new.
+        What was appended to the old one goes first, so no reader ever sees rows of both.
+        """
         for table, wanted in self._partitions(feed).items():
             name = self.sql_name(table)
             listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-            shown = {int(partition.removeprefix("load_id=")) for (partition,) in listed}
-            for load_id in wanted.keys() - shown:
+            shown = {partition.removeprefix("part=") for (partition,) in listed}
+            if stale := shown - wanted.keys():
+                self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, stale))}")
+            if _SNAPSHOT in shown and _SNAPSHOT in wanted:
+                location = _quoted(wanted[_SNAPSHOT])
                 self.spark.sql(
-                    f"ALTER TABLE {name} ADD PARTITION (load_id = {load_id}) "
-                    f"LOCATION {_quoted(wanted[load_id])}"
+                    f"ALTER TABLE {name} {_partition(_SNAPSHOT)} SET LOCATION {location}"
                 )
-            for load_id in shown - wanted.keys():
-                self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (load_id = {load_id})")
+            if new := wanted.keys() - shown:
+                added = (f"{_partition(part)} LOCATION {_quoted(wanted[part])}" for part in new)
+                self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
     def reopen(self) -> None:
         """Begin a run: take in what another writer, or one that then stopped, has journaled."""
@@ -109,6 +126,7 @@ class Warehouse:
     def reset(self) -> None:
         """Empty all seven tables and forget the loads. Schemas and views stay."""
         self.journal.start_over()
+        new_version(self.spark, self._folder(_MALFORMED_LINES))
         self.reopen()
         for table in STAGING_TABLES:
             self.clear_staging(table)
@@ -123,27 +141,32 @@ class Warehouse:
             for folder in partitions.values()
         }
         written = {folder for loads in self._loads.values() for folder in loads.attempt_folders()}
-        versioned = map(self._folder, ("journal", *STAGING_TABLES))
+        versioned = map(self._folder, ("journal", _MALFORMED_LINES, *STAGING_TABLES))
         earlier = {old for folder in versioned for old in versions(self.spark, folder)[:-1]}
         return sorted(earlier | (written - in_use))
 
-    def _partitions(self, feed: str) -> dict[str, dict[int, str]]:
-        """For a feed's two published tables, the folder of each load that belongs in them."""
+    def _partitions(self, feed: str) -> dict[str, dict[str, str]]:
+        """For a feed's two published tables, the folder of each partition that belongs in them."""
         successful, name = self.journal.successful(feed), TABLE_OF_FEED[feed]
         belonging = {
-            f"prepared.{name}": [load for load in still_in_force(successful) if load.passed_rows],
-            f"error.{name}": [load for load in successful if load.rejected_rows],
+            f"prepared.{name}": {
+                _SNAPSHOT if load.replace_existing else str(load.load_id): load
+                for load in still_in_force(successful)
+                if load.passed_rows
+            },
+            f"error.{name}": {str(load.load_id): load for load in successful if load.rejected_rows},
         }
         partitions = {}
         for table, loads in belonging.items():
             folders = self._loads[table].folders()
-            partitions[table] = {load.load_id: folders[load.load_id] for load in loads}
+            partitions[table] = {part: folders[load.load_id] for part, load in loads.items()}
         return partitions
 
     def _restart_staging(self, table: str) -> None:
         """Move a staging table to a new, empty folder, which this run may then overwrite."""
-        folder = new_version(self.spark, self._folder(table))
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {_quoted(folder)}")
+        # The table is external, so dropping it forgets its partitions and leaves their files.
+        self.spark.sql(f"DROP TABLE {self.sql_name(table)}")
+        self._create_table(table, new_version(self.spark, self._folder(table)))
         self._own_staging.add(table)
 
     def _folder(self, relation: str) -> str:
@@ -159,14 +182,17 @@ class Warehouse:
             if self.spark.catalog.getDatabase(name).description != self.root:
                 raise ValueError(f"The database {name} doesn't belong to {self.root}")
 
-    def _create_tables(self) -> None:
-        for table in TABLES:
-            partitioning = "" if table in STAGING_TABLES else "PARTITIONED BY (load_id)"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({_schema(table)}) "
-                f"USING parquet {partitioning} "
-                f"LOCATION {_quoted(current_version(self.spark, self._folder(table)))}"
-            )
+    def _create_table(self, table: str, folder: str) -> None:
+        partitioning = "part string"
+        if table in STAGING_TABLES:
+            partitioning = f"load_id, {PASSED}" if PASSED in _schema(table) else "load_id"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({_schema(table)}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({partitioning}) "
+            f"LOCATION {_quoted(folder)}"
+        )
+        if table in STAGING_TABLES and find(self.spark, folder, "load_id=*"):
+            self.spark.catalog.recoverPartitions(self.sql_name(table))
 
     def _create_views(self) -> None:
         moves = self.sql_name("prepared.game_data")
@@ -185,5 +211,9 @@ def _schema(table: str) -> str:
     return f"{WAREHOUSE_TABLES[table]}, load_id bigint"
 
 
+def _partition(part: str) -> str:
+    return f"PARTITION (part = {_quoted(part)})"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,9 +7,10 @@ an archive of all loads' downloads, laid out like the tables move_lines and play
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from http.client import HTTPException
 from urllib.error import HTTPError
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from gridfall.schemas import FEED_TABLES, MOVE_FIELDS, RAW_MOVE, STAMP
 from gridfall.sources.download import download_move_file
 from gridfall.sources.move_files import line_fault, parse_archived_lines, read_move_files
 from gridfall.sources.pages import pages_before, read_page_files, stopping_pages
-from gridfall.sources.service import Fetch, download_answers, http_get
-from gridfall.warehouse.journal import Load, with_load_id
+from gridfall.sources.service import NO_ANSWER, Fetch, download_answers, http_get
+from gridfall.warehouse.journal import Load, Outage, with_load_id
 
 GAME_IN_LOAD = ("load_id", "game_id")
 REALM_IN_LOAD = ("load_id", "realm_id")
@@ -80,9 +81,9 @@ def open_moves(spark: SparkSession, location: str, loads: Sequence[Load]) -> Del
     Malformed lines are not yet among the failures, since a `LoadMeter` can find them in passing.
     """
     if location.endswith(".parquet"):
-        archived = _read_archive(spark, location, "move_lines", loads)
+        archived, faults = _read_archive(spark, location, "move_lines", loads)
         lines = parse_archived_lines(archived)
-        faults = {row.load_id: None for row in archived.select("load_id").distinct().collect()}
+        faults |= {row.load_id: None for row in archived.select("load_id").distinct().collect()}
     else:
         read = download_move_file if location.startswith(_WEB) else read_move_files
         by_load, faults = _read_files(partial(read, spark), location, loads)
@@ -113,19 +114,23 @@ def open_pages(
             load.load_id: download_answers(spark, [_for_load(url, load) for url in location], fetch)
             for load in loads
         }
-        pages, faults = _follow(_union(spark, by_load, FEED_TABLES["player_pages"]))
+        answers = _union(spark, by_load, FEED_TABLES["player_pages"])
+        pages, faults = _follow(answers)
+        outages = _silent_realms(answers, faults)
     elif location.startswith(_WEB):
         return open_pages(spark, [location], loads, fetch)
     elif location.endswith(".parquet"):
-        pages, faults = _follow(_read_archive(spark, location, "player_pages", loads))
+        answers, outages = _read_archive(spark, location, "player_pages", loads)
+        pages, faults = _follow(answers)
     else:
-        by_load, _ = _read_files(partial(read_page_files, spark), location, loads)
+        by_load, outages = _read_files(partial(read_page_files, spark), location, loads)
         files = _union(spark, by_load, "source_file string, record_count int, body string")
         fault = F.when(F.isnull("record_count"), F.format_string("%s is unreadable", "source_file"))
         pages = files.withColumnRenamed("source_file", "page")
         faults = files.withColumn("fault", fault)
 
-    failures = _failures(loads, dict(faults.groupBy("load_id").agg(F.min("fault")).collect()))
+    reasons = dict(faults.groupBy("load_id").agg(F.min("fault")).collect())
+    failures = _failures(loads, reasons | {key: why for key, why in outages.items() if why})
     complete = of_loads(pages, [load for load in loads if load.load_id not in failures])
     return Delivery(complete.selectExpr("load_id", "page", "body AS player_blob"), failures)
 
@@ -141,6 +146,14 @@ def _follow(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _silent_realms(answers: DataFrame, stops: DataFrame) -> dict[int, str]:
+    """By load id, why a realm stopped at a request that got no answer at all."""
+    unanswered = answers.where(F.col("http_status") == NO_ANSWER)
+    stopping = unanswered.withColumnRenamed("page_number", "stop_page")
+    reasons = stopping.join(stops, [*REALM_IN_LOAD, "stop_page"]).groupBy("load_id")
+    return {load_id: Outage(reason) for load_id, reason in reasons.agg(F.min("body")).collect()}
+
+
 def _failures(loads: Sequence[Load], faults: dict[int, str | None]) -> dict[int, str]:
     reasons = {load.load_id: faults.get(load.load_id, NOTHING_DELIVERED) for load in loads}
     return {load_id: reason for load_id, reason in reasons.items() if reason}
@@ -152,20 +165,32 @@ def _for_load(location: str, load: Load) -> str:
 
 def _read_archive(
     spark: SparkSession, location: str, table: str, loads: Sequence[Load]
-) -> DataFrame:
-    return of_loads(spark.read.schema(FEED_TABLES[table]).parquet(location), loads)
+) -> tuple[DataFrame, dict[int, str | None]]:
+    """The archived rows of the loads; or none, and an outage for each, if the archive is absent."""
+    try:
+        return of_loads(spark.read.schema(FEED_TABLES[table]).parquet(location), loads), {}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    outages = {load.load_id: Outage(f"{location} is absent") for load in loads}
+    return no_rows(spark, FEED_TABLES[table]), outages
 
 
 def _read_files(
     read: Callable[[str], DataFrame], location: str, loads: Sequence[Load]
 ) -> tuple[dict[int, DataFrame], dict[int, str | None]]:
-    """The rows of each load that has files; and no fault for these, or the refusal of a server."""
+    """The rows of each load that has files; and no fault for these, or why a download failed."""
     by_load, faults = {}, {}
     for load in loads:
         try:
             rows = read(_for_load(location, load))
         except HTTPError as error:
             faults[load.load_id] = str(error)
+        except (OSError, HTTPException) as error:
+            faults[load.load_id] = Outage(str(error) or repr(error))
+        except PythonException as error:
+            # The only Python that runs in a reader's tasks is the download itself.
+            faults[load.load_id] = Outage(str(error).strip().splitlines()[-1])
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

@@ -3,16 +3,12 @@
 `root` is where the warehouse lies; without it each job builds its own in a work folder.
 """
 
-import logging
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.functions.documents import key_list
 from gridfall.functions.values import named
 from gridfall.operators.lineage import save_table
-from gridfall.operators.records import contact_columns
+from gridfall.operators.records import contact_columns, detail_keys, details_text
 from gridfall.registry import job
 from gridfall.schemas import STAMP
 from gridfall.sources.tables import read_table, table_path
@@ -20,8 +16,6 @@ from gridfall.warehouse.catalog import TABLES, Warehouse
 from gridfall.warehouse.journal import Load, read_schedule
 from gridfall.warehouse.loads import Feed, GameFeed, PlayerFeed, run_loads
 
-log = logging.getLogger(__name__)
-
 _STAGED_TABLES = {GameFeed: "game_moves", PlayerFeed: "player_blobs"}
 _ARCHIVES = {GameFeed: "move_lines", PlayerFeed: "player_pages"}
 
@@ -33,7 +27,7 @@ def _filled(warehouse: Warehouse, data_dir: str, *kinds: type[Feed]) -> Warehous
     return warehouse
 
 
-def _after_schedule(warehouse: Warehouse, data_dir: str, *kinds: type[Feed]) -> Warehouse:
+def run_schedule(warehouse: Warehouse, data_dir: str, *kinds: type[Feed]) -> Warehouse:
     """Run the scheduled loads from the archived downloads."""
     feeds = [kind(table_path(data_dir, _ARCHIVES[kind])) for kind in kinds]
     run_loads(warehouse, feeds, read_schedule(warehouse.spark, data_dir))
@@ -41,12 +35,7 @@ def _after_schedule(warehouse: Warehouse, data_dir: str, *kinds: type[Feed]) ->
 
 
 def _as_documents(records: DataFrame) -> DataFrame:
-    return records.select(
-        "player_id",
-        key_list(F.col("details")).alias("detail_keys"),
-        F.to_json("details").alias("details"),
-        STAMP,
-    )
+    return records.select("player_id", detail_keys(), details_text(), STAMP)
 
 
 @job
@@ -93,48 +82,21 @@ def route_players(spark: SparkSession, data_dir: str, root: str | None = None) -
 @job
 def load_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled player loads and return the prepared profiles that they leave."""
-    warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
+    warehouse = run_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
     return warehouse.table(PlayerFeed.prepared).select(
-        "player_id", *named(contact_columns()), F.to_json("details").alias("details"), STAMP
+        "player_id", *named(contact_columns()), details_text(), STAMP
     )
 
 
 @job
 def quarantined_moves(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled game loads and return the rejects, which survive every replacement."""
-    warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, GameFeed)
+    warehouse = run_schedule(Warehouse.private(spark, root), data_dir, GameFeed)
     return warehouse.table(GameFeed.error).drop("load_id")
 
 
 @job
 def quarantined_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled player loads and return the rejected envelopes, whole, for repair."""
-    warehouse = _after_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
+    warehouse = run_schedule(Warehouse.private(spark, root), data_dir, PlayerFeed)
     return _as_documents(warehouse.table(PlayerFeed.error))
-
-
-class _DrillStop(Exception):
-    """The deliberate stop of a recovery drill."""
-
-
-class _StoppingWarehouse(Warehouse):
-    """Stops the loader at the worst moment: a load's rows are written, but not yet recorded."""
-
-    def write_load(self, table: str, rows: DataFrame, load_id: int) -> None:
-        super().write_load(table, rows, load_id)
-        log.warning("Recovery drill: stopping load %d after its write to %s", load_id, table)
-        raise _DrillStop
-
-
-@job
-def restart_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the scheduled loads midway, start again and return the journal.
-
-    The second start shares nothing with the first but the files.
-    """
-    stopping = _StoppingWarehouse.private(spark)
-    with suppress(_DrillStop):
-        _after_schedule(stopping, data_dir, GameFeed, PlayerFeed)
-    reopened = Warehouse.private(spark, stopping.root)
-    journal = _after_schedule(reopened, data_dir, GameFeed, PlayerFeed).journal.read()
-    return journal.select("load_id", "feed", "status", "prepared_rows", "error_rows")

@@ -1,7 +1,7 @@
-"""Loads, and the durable record of how each one ended."""
+"""Loads, and the durable record of how each attempt at one ended."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from typing import TypeVar
 
@@ -14,6 +14,11 @@ from gridfall.storage import current_version, new_version
 
 LOADED = "loaded"
 FAILED = "failed"
+UNREACHABLE = "unreachable"
+
+
+class Outage(str):
+    """Why a source could not be reached, as opposed to what is wrong with what it delivered."""
 
 
 @dataclass(frozen=True)
@@ -38,11 +43,18 @@ class Outcome:
     passed_rows: int = 0
     rejected_rows: int = 0
     failure: str | None = None
+    malformed_lines: int = 0
+
+    @property
+    def status(self) -> str:
+        if isinstance(self.failure, Outage):
+            return UNREACHABLE
+        return FAILED if self.failure else LOADED
 
 
 @dataclass(frozen=True)
 class LoadRecord(Load):
-    """How a load of one feed ended. `prepared_rows` and `error_rows` are the tables' new sizes."""
+    """How an attempt at a load of one feed ended, and the sizes of the feed's tables after it."""
 
     entry: int
     feed: str
@@ -52,6 +64,8 @@ class LoadRecord(Load):
     failure: str | None
     prepared_rows: int
     error_rows: int
+    attempt_number: int
+    malformed_lines: int
 
 
 _COLUMNS = {
@@ -66,6 +80,8 @@ _COLUMNS = {
     "failure": "string",
     "prepared_rows": "bigint",
     "error_rows": "bigint",
+    "attempt_number": "int",
+    "malformed_lines": "bigint",
 }
 
 AnyLoad = TypeVar("AnyLoad", bound=Load)
@@ -88,7 +104,7 @@ def with_load_id(rows: DataFrame, load_id: int | None) -> DataFrame:
 
 
 class Journal:
-    """A Parquet table with one row per finished load and feed. A load counts once it is in here."""
+    """A Parquet table with one row per finished attempt. A load counts once it is in here."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -106,22 +122,35 @@ class Journal:
         return self._table.read()
 
     def find(self, feed: str, load: Load) -> LoadRecord | None:
-        return next((r for r in self._records if (r.feed, r.load_id) == (feed, load.load_id)), None)
+        """The last attempt at a load."""
+        return _last_attempts(self._records, feed).get(load.load_id)
 
     def successful(self, feed: str) -> list[LoadRecord]:
-        return [r for r in self._records if (r.feed, r.status) == (feed, LOADED)]
+        """The loads that took effect. A retried one keeps the place of its first attempt."""
+        return _successful(self._records, feed)
+
+    def as_first_attempted(self, load: Load) -> Load:
+        """A load with the stamp and the mode under which its id was first recorded."""
+        first = next((record for record in self._records if record.load_id == load.load_id), load)
+        return Load(first.load_id, first.started_at, first.replace_existing)
 
     def add(self, feed: str, load: Load, outcome: Outcome) -> None:
-        earlier = self.successful(feed)
-        kept = [] if load.replace_existing and not outcome.failure else still_in_force(earlier)
+        previous = self.find(feed, load)
         record = LoadRecord(
             **asdict(load),
             **asdict(outcome),
             entry=len(self._records),
             feed=feed,
-            status=FAILED if outcome.failure else LOADED,
-            prepared_rows=outcome.passed_rows + sum(r.passed_rows for r in kept),
-            error_rows=outcome.rejected_rows + sum(r.rejected_rows for r in earlier),
+            status=outcome.status,
+            attempt_number=previous.attempt_number + 1 if previous else 1,
+            prepared_rows=0,
+            error_rows=0,
+        )
+        successful = _successful([*self._records, record], feed)
+        record = replace(
+            record,
+            prepared_rows=sum(r.passed_rows for r in still_in_force(successful)),
+            error_rows=sum(r.rejected_rows for r in successful),
         )
         values = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
         arguments = {**asdict(record), "started_at": load.started_at.isoformat()}
@@ -136,3 +165,11 @@ class Journal:
     def _current_table(self) -> BatchTable:
         schema = ", ".join(map(" ".join, _COLUMNS.items()))
         return BatchTable(self._spark, current_version(self._spark, self._folder), schema)
+
+
+def _last_attempts(records: Sequence[LoadRecord], feed: str) -> dict[int, LoadRecord]:
+    return {record.load_id: record for record in records if record.feed == feed}
+
+
+def _successful(records: Sequence[LoadRecord], feed: str) -> list[LoadRecord]:
+    return [record for record in _last_attempts(records, feed).values() if record.status == LOADED]

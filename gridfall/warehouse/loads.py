@@ -7,8 +7,9 @@ attempt is thus never seen, and a snapshot replaces the old rows only when it is
 Loads that are waiting together are staged and validated in one pass, each on its own rows, and are
 then published one by one in their order.
 
-A damaged delivery fails its load, which is logged and recorded. Any other error is raised and
-leaves no record, so that the next start tries the load again.
+A damaged delivery or an unreachable source fails its load, which is logged and recorded, and is
+tried again only on request. Any other error leaves no record, so that the next start tries the load
+again; it is raised once the other feeds have been published.
 """
 
 import logging
@@ -17,16 +18,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.moves import has_uncastable_number
 from gridfall.operators.gate import mark_games, route_moves
-from gridfall.operators.records import mark_records, route_records, split_pages
+from gridfall.operators.lineage import save_table
+from gridfall.operators.records import BadPageCounter, mark_records, route_records, split_pages
 from gridfall.schemas import PASSED
 from gridfall.session import concurrently
 from gridfall.sources.move_files import line_fault
 from gridfall.sources.service import Fetch, http_get
+from gridfall.storage import WorkFolder
 from gridfall.warehouse.catalog import Warehouse
 from gridfall.warehouse.deliveries import (
     GAME_IN_LOAD,
@@ -37,7 +40,7 @@ from gridfall.warehouse.deliveries import (
     open_pages,
     stamp_loads,
 )
-from gridfall.warehouse.journal import Load, LoadRecord, Outcome, with_load_id
+from gridfall.warehouse.journal import LOADED, Load, LoadRecord, Outcome, with_load_id
 
 log = logging.getLogger(__name__)
 
@@ -63,23 +66,34 @@ class Feed(ABC):
         """Stage and validate the rows of `loads`, and say by load id what each comes to."""
         if isinstance(self.source, DataFrame):
             (load,) = loads
-            rows, failures, fault = with_load_id(self.source, load.load_id), {}, None
-        else:
-            delivery, fault = self.open(warehouse.spark, loads)
-            rows, failures = stamp_loads(delivery.rows, loads), delivery.failures
-        meter = LoadMeter(loads, fault, passed=F.col(PASSED), rejected=~F.col(PASSED))
-        warehouse.stage(self.staging[-1], meter.attach(self.mark(warehouse, rows)))
-        outcomes = {key: Outcome(row.passed, row.rejected) for key, row in meter.readings().items()}
-        failures = meter.failures() | failures
-        return outcomes | {key: Outcome(failure=reason) for key, reason in failures.items()}
+            return self.validate(warehouse, with_load_id(self.source, load.load_id), loads)
+        delivery = self.open(warehouse.spark, loads)
+        failed = {key: Outcome(failure=reason) for key, reason in delivery.failures.items()}
+        delivered = [load for load in loads if load.load_id not in failed]
+        return failed | (self.receive(warehouse, delivery.rows, delivered) if delivered else {})
+
+    def receive(
+        self, warehouse: Warehouse, rows: DataFrame, loads: Sequence[Load]
+    ) -> dict[int, Outcome]:
+        """Take in the rows of a delivery."""
+        return self.validate(warehouse, stamp_loads(rows, loads), loads)
+
+    def _stage_verdicts(
+        self, warehouse: Warehouse, marked: DataFrame, loads: Sequence[Load]
+    ) -> dict[int, Outcome]:
+        meter = LoadMeter(loads, passed=F.col(PASSED), rejected=~F.col(PASSED))
+        warehouse.stage(self.staging[-1], meter.attach(marked))
+        return {key: Outcome(row.passed, row.rejected) for key, row in meter.readings().items()}
 
     @abstractmethod
-    def open(self, spark: SparkSession, loads: Sequence[Load]) -> tuple[Delivery, Column | None]:
-        """What the location holds, and the expression by which a row fails its load."""
+    def open(self, spark: SparkSession, loads: Sequence[Load]) -> Delivery:
+        """What the location holds."""
 
     @abstractmethod
-    def mark(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Flag stamped rows with their verdicts."""
+    def validate(
+        self, warehouse: Warehouse, rows: DataFrame, loads: Sequence[Load]
+    ) -> dict[int, Outcome]:
+        """Stage stamped rows with their verdicts, and count these."""
 
     @abstractmethod
     def route(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,8 +103,8 @@ class Feed(ABC):
 class GameFeed(Feed):
     """Move files, as `deliveries.open_moves` finds them.
 
-    A malformed line fails its load. With `strict`, so does an empty or oversized number, which
-    otherwise only sends its game to the error table.
+    A malformed line fails its load and is kept in the warehouse's `malformed_lines`. With `strict`,
+    an empty or oversized number fails it too, instead of only sending its game to the error table.
     """
 
     name = "games"
@@ -102,14 +116,35 @@ class GameFeed(Feed):
         super().__init__(source)
         self.strict = strict
 
-    def open(self, spark: SparkSession, loads: Sequence[Load]) -> tuple[Delivery, Column]:
-        fault = line_fault()
+    def open(self, spark: SparkSession, loads: Sequence[Load]) -> Delivery:
+        return open_moves(spark, self.source, loads)
+
+    def receive(
+        self, warehouse: Warehouse, rows: DataFrame, loads: Sequence[Load]
+    ) -> dict[int, Outcome]:
+        """The files are read once, into Parquet, from which the sound loads are then judged."""
+        fault, is_malformed = line_fault(), F.isnotnull("malformed_line")
         if self.strict:
             fault = F.coalesce(fault, F.when(has_uncastable_number(), "uncastable number"))
-        return open_moves(spark, self.source, loads), fault
-
-    def mark(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        return mark_games(rows, GAME_IN_LOAD)
+        meter = LoadMeter(loads, fault, malformed=is_malformed)
+        with WorkFolder(warehouse.spark, "parsed") as folder:
+            parsed = save_table(meter.attach(rows), "lines", folder)
+            failed = {
+                key: Outcome(failure=row.fault, malformed_lines=row.malformed)
+                for key, row in meter.readings().items()
+                if row.fault
+            }
+            for key in (key for key, outcome in failed.items() if outcome.malformed_lines):
+                lines = parsed.where(is_malformed & (F.col("load_id") == key))
+                warehouse.malformed_lines().write(key, lines)
+            sound = [load for load in loads if load.load_id not in failed]
+            judged = super().receive(warehouse, of_loads(parsed, sound), sound) if sound else {}
+        return failed | judged
+
+    def validate(
+        self, warehouse: Warehouse, rows: DataFrame, loads: Sequence[Load]
+    ) -> dict[int, Outcome]:
+        return self._stage_verdicts(warehouse, mark_games(rows, GAME_IN_LOAD), loads)
 
     def route(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         return route_moves(marked)
@@ -127,12 +162,18 @@ class PlayerFeed(Feed):
         super().__init__(source)
         self.fetch = fetch
 
-    def open(self, spark: SparkSession, loads: Sequence[Load]) -> tuple[Delivery, None]:
-        return open_pages(spark, self.source, loads, self.fetch), None
+    def open(self, spark: SparkSession, loads: Sequence[Load]) -> Delivery:
+        return open_pages(spark, self.source, loads, self.fetch)
 
-    def mark(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    def validate(
+        self, warehouse: Warehouse, rows: DataFrame, loads: Sequence[Load]
+    ) -> dict[int, Outcome]:
         warehouse.stage("stage.player_blobs", rows)
-        return mark_records(split_pages(warehouse.table("stage.player_blobs")))
+        pages, bad_pages = of_loads(warehouse.table("stage.player_blobs"), loads), BadPageCounter()
+        marked = mark_records(split_pages(pages, counter=bad_pages))
+        outcomes = self._stage_verdicts(warehouse, marked, loads)
+        bad_pages.warn()
+        return outcomes
 
     def route(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         return route_records(marked)
@@ -144,20 +185,32 @@ def run_loads(
     loads: Sequence[Load],
     retain_staging: bool = False,
     loads_per_pass: int = LOADS_PER_PASS,
+    retry_failed: bool = False,
 ) -> list[LoadRecord]:
-    """Run each load for each feed, in the given orders, and return their journal records.
+    """Run each load for each feed, in the given orders, and return their last journal records.
 
-    The feeds succeed or fail independently, and what the journal already has is skipped. With
-    `retain_staging`, the flagged rows of the last pass stay for inspection.
+    The feeds succeed or fail independently. What the journal already has is skipped, but with
+    `retry_failed` an unsuccessful load is attempted again, under its first stamp. With
+    `retain_staging`, the flagged rows of all loads of this call stay for inspection.
     """
     warehouse.reopen()
     journal = warehouse.journal
-    waiting = [load for load in loads if not all(journal.find(feed.name, load) for feed in feeds)]
-    for start in range(0, len(waiting), loads_per_pass):
-        _run_pass(warehouse, feeds, waiting[start : start + loads_per_pass])
-    if not retain_staging:
-        staging = (table for feed in feeds for table in feed.staging)
-        concurrently(partial(warehouse.clear_staging, table) for table in staging)
+
+    def is_due(feed: Feed, load: Load) -> bool:
+        last = journal.find(feed.name, load)
+        return last is None or (retry_failed and last.status != LOADED)
+
+    loads = [journal.as_first_attempted(load) for load in loads]
+    due = {feed: [load for load in loads if is_due(feed, load)] for feed in feeds}
+    errors: dict[Feed, Exception] = {}
+    for start in range(0, max([1, *map(len, due.values())]), loads_per_pass):
+        share = {feed: due[feed][start:][:loads_per_pass] for feed in feeds if feed not in errors}
+        errors |= _run_pass(warehouse, share, loads)
+        if not retain_staging:
+            staging = (table for feed in share for table in feed.staging)
+            concurrently(partial(warehouse.clear_staging, table) for table in staging)
+    if errors:
+        raise next(iter(errors.values()))
     return [journal.find(feed.name, load) for load in loads for feed in feeds]
 
 
@@ -179,20 +232,30 @@ def refresh(
     return warehouse
 
 
-def _run_pass(warehouse: Warehouse, feeds: Sequence[Feed], loads: Sequence[Load]) -> None:
+def _run_pass(
+    warehouse: Warehouse, due: dict[Feed, list[Load]], order: Sequence[Load]
+) -> dict[Feed, Exception]:
+    """Stage each feed's loads, publish them in `order`, and return what errors stopped feeds."""
+    errors = {}
+
     def stage(feed: Feed) -> dict[int, Outcome]:
         started = time.monotonic()
-        waiting = [load for load in loads if not warehouse.journal.find(feed.name, load)]
-        outcomes = feed.stage(warehouse, waiting) if waiting else {}
+        try:
+            outcomes = feed.stage(warehouse, due[feed]) if due[feed] else {}
+        except Exception as error:
+            log.exception("Staging the %s broke off", feed.name)
+            errors[feed] = error
+            return {}
         seconds = time.monotonic() - started
-        log.info("Fetched and staged %d loads of %s in %.1f s", len(waiting), feed.name, seconds)
+        log.info("Fetched and staged %d loads of %s in %.1f s", len(outcomes), feed.name, seconds)
         return outcomes
 
-    staged = concurrently(partial(stage, feed) for feed in feeds)
-    for load in loads:
-        for feed, outcomes in zip(feeds, staged):
+    staged = concurrently(partial(stage, feed) for feed in due)
+    for load in order:
+        for feed, outcomes in zip(due, staged):
             if load.load_id in outcomes:
                 _publish(warehouse, feed, load, outcomes[load.load_id])
+    return errors
 
 
 def _publish(warehouse: Warehouse, feed: Feed, load: Load, outcome: Outcome) -> None:

@@ -21,7 +21,7 @@ from gridfall.operators.gate import (
     tally_seats,
 )
 from gridfall.operators.lineage import save_table
-from gridfall.operators.records import valid_profiles
+from gridfall.operators.records import details_text, valid_profiles
 from gridfall.operators.stored import BatchTable, KeyedTable
 from gridfall.plans.reporting import NATIONALITY_PARTICIPATION
 from gridfall.registry import job
@@ -51,7 +51,7 @@ def last_profiles(pages: DataFrame, *columns: str) -> DataFrame:
     return (
         valid_profiles(pages)
         .where(F.isnotnull("player_id"))
-        .withColumn("details", F.to_json("details"))
+        .withColumn("details", details_text())
         .groupBy("load_id", "player_id")
         .agg(F.max_by(F.struct(*columns), F.struct("page", "place")).alias("profile"))
         .select("load_id", "player_id", "profile.*")

@@ -2,19 +2,23 @@
 
 from collections import Counter
 from datetime import timedelta
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark.errors import PySparkException
 
 from gridfall.definitions import definition
+from gridfall.sources.download import download_move_file
+from gridfall.sources.service import NO_ANSWER
 from gridfall.sources.tables import table_path
 from gridfall.warehouse.catalog import TABLES, Warehouse
-from gridfall.warehouse.journal import FAILED, LOADED, Journal, Load, read_schedule
+from gridfall.warehouse.jobs import run_schedule
+from gridfall.warehouse.journal import FAILED, LOADED, UNREACHABLE, Journal, Load, read_schedule
 from gridfall.warehouse.loads import GameFeed, PlayerFeed, run_loads
 from gridfall.warehouse.merges import ContactHistory, ParticipationHistory
 from tests.compare import assert_matches_sql
 from tests.feeds import NOON, changed, csv_text, fake_service, game, page, record, rows_of
+from tests.test_sources import file_server
 
 
 def load(number: int, replace: bool) -> Load:
@@ -88,6 +92,111 @@ def test_a_broken_service_keeps_the_last_profiles_and_lets_the_games_load(wareho
     assert rows_of(audience, "player_id", "game_id") == [("a", "2")]
 
 
+@pytest.fixture
+def players(tmp_path) -> PlayerFeed:
+    (tmp_path / "page.json").write_text(page(record("a")))
+    return PlayerFeed(f"{tmp_path}/page.json")
+
+
+def test_unreachable_games_are_recorded_and_let_the_players_load(warehouse, players, monkeypatch):
+    def download(spark, url):
+        if "down" in url:
+            raise URLError("no route")
+        return download_move_file(spark, url, open_url=file_server(b"h\n1,a,1,1,\n", lost_bytes=3))
+
+    monkeypatch.setattr("gridfall.warehouse.deliveries.download_move_file", download)
+    reasons = {
+        "https://down.example/moves.csv": "no route",
+        "https://cut.example/moves.csv": "broke off",
+        f"{warehouse.root}/none.parquet": "is absent",
+    }
+    for number, (source, reason) in enumerate(reasons.items(), start=1):
+        games, _ = run_loads(warehouse, [GameFeed(source), players], [load(number, False)])
+        assert games.status == UNREACHABLE and reason in games.failure
+        assert warehouse.table(players.prepared).count() == number
+
+
+def test_a_service_that_never_answers_is_unreachable(warehouse):
+    silent = PlayerFeed("https://players.example", lambda url: (NO_ANSWER, "timed out"))
+    (attempt,) = run_loads(warehouse, [silent], [load(1, True)])
+    assert (attempt.status, attempt.failure) == (UNREACHABLE, "timed out")
+
+
+def test_another_error_is_raised_after_the_healthy_feed_is_published(warehouse, players):
+    with pytest.raises(Exception, match="nowhere"):
+        run_loads(warehouse, [GameFeed("nowhere://moves"), players], [load(1, True)])
+    assert rows_of(warehouse.journal.read(), "feed", "status") == [("players", LOADED)]
+
+
+def test_retries_leave_the_tables_as_if_nothing_had_failed(warehouse, deliver):
+    schedule = [load(1, False), load(2, True), load(3, False)]
+    feed = deliver([("short",)], [("short",)], game("3", "a", "b"))
+    run_loads(warehouse, [feed], schedule)
+    deliver(game("1", "a", "b") + game("bad", "a", "a"), game("2", "a", "b"))
+    assert [r.attempt_number for r in run_loads(warehouse, [feed], schedule)] == [1, 1, 1]
+
+    restamped = [Load(number, NOON, False) for number in (3, 2, 1)]
+    records = run_loads(warehouse, [feed], restamped, retry_failed=True)
+    assert [(r.attempt_number, r.prepared_rows, r.error_rows) for r in records] == [
+        (1, 7, 0),
+        (2, 14, 0),
+        (2, 14, 7),
+    ]
+    stamps = set(rows_of(warehouse.table(feed.prepared), "game_id", "create_timestamp"))
+    assert stamps == {("2", schedule[1].started_at), ("3", schedule[2].started_at)}
+
+
+def test_malformed_lines_outlast_staging_whole(warehouse, deliver):
+    lines = [("x" * 500,), ("y" * 500,)]
+    (failed,) = run_loads(warehouse, [deliver([*game("1", "a", "b"), *lines])], [load(1, True)])
+    assert failed.malformed_lines == 2
+    assert rows_of(warehouse.malformed_lines().read(), "malformed_line") == lines
+
+
+@pytest.mark.parametrize("loads_per_pass", [2, 3])
+def test_staging_retains_every_load_of_a_run(warehouse, deliver, players, loads_per_pass):
+    feed = deliver(*(game(number, "a", "b") + game("bad", "a", "a") for number in "123"))
+    run_loads(warehouse, [feed, players], [load(n, False) for n in (1, 2, 3)], True, loads_per_pass)
+    assert games_in(warehouse, "stage.game_data") == {"1": 7, "2": 7, "3": 7, "bad": 21}
+    assert rows_of(warehouse.table("stage.player_info"), "load_id") == [(1,), (2,), (3,)]
+    staging = warehouse.sql_name("stage.game_data")
+    assert warehouse.spark.sql(f"SHOW PARTITIONS {staging}").count() == 6
+
+
+def test_no_moment_shows_two_snapshots_or_none(spark, warehouse, deliver, monkeypatch):
+    feed = deliver(*(game(name, "a", "b") for name in ("old", "added", "new")))
+    run_loads(warehouse, [feed], [load(1, True), load(2, False)])
+    seen, run = [], spark.sql
+
+    def watched(statement, *arguments, **options):
+        result = run(statement, *arguments, **options)
+        if statement.startswith("ALTER TABLE"):
+            seen.append(games_in(warehouse, feed.prepared))
+        return result
+
+    monkeypatch.setattr(spark, "sql", watched)
+    run_loads(warehouse, [feed], [load(3, True)])
+    assert seen[-1] == {"new": 7}
+    assert all(state["old"] == 7 and "new" not in state for state in seen[:-1])
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_the_journal_of_a_stopped_and_resumed_schedule(request, warehouse, monkeypatch, folder):
+    data_dir, write_load = request.getfixturevalue(folder), Warehouse.write_load
+
+    def stopping(*arguments):
+        write_load(*arguments)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Warehouse, "write_load", stopping)
+        run_schedule(warehouse, data_dir, GameFeed, PlayerFeed)
+    reopened = Warehouse.private(warehouse.spark, warehouse.root)
+    journal = run_schedule(reopened, data_dir, GameFeed, PlayerFeed).journal.read()
+    sizes = journal.select("load_id", "feed", "status", "prepared_rows", "error_rows")
+    assert_matches_sql(sizes, definition("load_journal"), data_dir)
+
+
 class Stop(Exception):
     pass
 
