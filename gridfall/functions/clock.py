@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1)
+# Spark's first watermark is 1970, and it drops what isn't later. Whole days keep windows aligned.
+_INSTANT_SHIFT = timedelta(days=1_000_000)
 _DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -34,12 +36,12 @@ def from_micros(micros: Column) -> Column:
 
 
 def to_instant(time: Column) -> Column:
-    """A zoneless timestamp read as UTC, since watermarks need a zoned one."""
-    return F.timestamp_micros(to_micros(time))
+    """A stand-in for a zoneless timestamp that watermarks accept; `from_instant` turns it back."""
+    return F.timestamp_micros(to_micros(time) + micros_in(_INSTANT_SHIFT))
 
 
 def from_instant(instant: Column) -> Column:
-    return from_micros(F.unix_micros(instant))
+    return from_micros(F.unix_micros(instant) - micros_in(_INSTANT_SHIFT))
 
 
 def week_of(time: Column) -> Column:

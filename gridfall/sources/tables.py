@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridfall.schemas import FEED_TABLES
 
+# How much a stream that accepts rows in any order reads per batch while it catches up.
+BATCH_BYTES = 16 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -18,7 +21,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: objec
     """Read a feed table as a stream of its files, oldest first.
 
     `options` go to the file source; `maxBytesPerTrigger` or `maxFilesPerTrigger` bound a batch.
+    An option that is None is left out.
     """
     # The file source takes folders and patterns only, and a table may be a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(FEED_TABLES[name]).options(**options).parquet(pattern)
+    given = {option: value for option, value in options.items() if value is not None}
+    return spark.readStream.schema(FEED_TABLES[name]).options(**given).parquet(pattern)

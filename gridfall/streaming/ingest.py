@@ -8,13 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridfall.operators.gate import mark_games, route_moves
 from gridfall.operators.joins import lookup
-from gridfall.operators.lineage import save_measured
+from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.records import contact_columns, mark_records, route_records, split_pages
 from gridfall.operators.stored import BatchTable, KeyedTable
 from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, RAW_MOVE, STAMP, TYPED_MOVE, WAREHOUSE_TABLES
-from gridfall.sources.move_files import file_ids, line_fault, read_move_files
-from gridfall.sources.tables import stream_table
+from gridfall.sources.move_files import (
+    PART_SUFFIX,
+    file_ids,
+    line_fault,
+    read_move_files,
+    whole_file,
+)
+from gridfall.sources.tables import BATCH_BYTES, stream_table
 from gridfall.storage import WorkFolder, literal_path
 from gridfall.streaming.job import StreamJob
 
@@ -24,32 +30,35 @@ log = logging.getLogger(__name__)
 def landing_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the `path` of each file that appears under `folder`. No content is read.
 
-    A file must appear whole, for instance by being renamed into place.
+    A file must appear whole, for instance by being renamed into place. A folder of parts counts as
+    one file.
     """
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFileAge="36500d")
         .load(folder, maxFilesPerTrigger=files_per_batch)
-        .select("path")
+        .where(F.regexp_extract("path", PART_SUFFIX, 1).isin("", "0"))
+        .select(whole_file("path").alias("path"))
     )
 
 
 class MoveFileLoader(StreamJob):
     """Takes `landing_files` and appends each file as a load of its own.
 
-    Games are judged within their file. A file with a malformed line is listed in `set_aside` and
-    adds no row to the other tables.
+    Games are judged within their file. A file with a malformed line is listed in `set_aside`, has
+    such lines kept whole in `malformed`, and adds no row to the other tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.prepared, self.errors, self.set_aside = (
+        self.prepared, self.errors, self.set_aside, self.malformed = (
             BatchTable(spark, f"{self.folder}/{name}", f"source_file string, {schema}")
             for name, schema in (
                 ("prepared", TYPED_MOVE),
                 ("error", RAW_MOVE),
                 ("set_aside", "reason string"),
+                ("malformed", "malformed_line string"),
             )
         )
 
@@ -60,17 +69,20 @@ class MoveFileLoader(StreamJob):
         paths = [literal_path(file.path) for file in files.collect()]
         if not paths:
             return
-        marked = mark_games(read_move_files(self.spark, paths), ("source_file", "game_id"))
+        lines = read_move_files(self.spark, paths).withColumn(
+            "source_file", whole_file("source_file")
+        )
         reason = F.min(line_fault())
         with WorkFolder(self.spark, "staging") as staging:
-            staged, found = save_measured(marked, "moves", staging, fault=reason)
+            staged, found = save_measured(lines, "lines", staging, fault=reason)
             if found["fault"]:
                 log.error("Setting files of batch %d aside: %s", batch, found["fault"])
-                malformed = staged.where(F.isnotnull("malformed_line"))
+                malformed = self.malformed.write(batch, staged.where(F.isnotnull("malformed_line")))
                 damaged = malformed.groupBy("source_file").agg(reason.alias("reason"))
                 set_aside = self.set_aside.write(batch, damaged)
                 staged = lookup(staged, set_aside, ["source_file"], "anti")
-            passing, failing = route_moves(staged)
+            marked = save_table(mark_games(staged, ("source_file", "game_id")), "marked", staging)
+            passing, failing = route_moves(marked)
             self.errors.write(batch, failing)
             self.prepared.write(batch, passing)
 
@@ -113,8 +125,8 @@ class PlayerUpserts(StreamJob):
 
 @job
 def stream_upsert_players(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a current player table from a stream of JSON pages, quarantining bad records."""
-    pages = stream_table(spark, data_dir, "player_blobs")
+    pages = stream_table(spark, data_dir, "player_blobs", maxBytesPerTrigger=batch_bytes)
     return PlayerUpserts(spark, folder).catch_up(pages).result()

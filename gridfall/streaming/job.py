@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridfall.operators.stored import KeyedTable
 from gridfall.session import session_settings
-from gridfall.storage import output_folder
+from gridfall.storage import make_folder, output_folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A query remembers only its last batches, so a long catch-up looks at them this often.
@@ -26,6 +26,8 @@ class StreamJob(ABC):
 
     # Whether the passing of time alone gives output, so that batches without input are needed.
     emits_on_silence = False
+    # Whether each query reads what the one before it appends, so that they must catch up in turn.
+    chained = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -41,17 +43,27 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the queries in the background, for instance with `processingTime="1 minute"`."""
+        return self._start(self.writers(stream), **trigger)
+
+    def catch_up(self, stream: DataFrame) -> Self:
+        """Process everything that has arrived, then stop. Raises if rows came too late to count."""
+        writers = self.writers(stream)
+        for turn in ([dict([item]) for item in writers.items()] if self.chained else [writers]):
+            self._await(self._start(turn, availableNow=True))
+        return self
+
+    def _start(
+        self, writers: dict[str, DataStreamWriter], **trigger: object
+    ) -> list[StreamingQuery]:
         with session_settings(self.spark, self._unset_defaults()):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**trigger or {"processingTime": "0 seconds"})
                 .start()
-                for name, writer in self.writers(stream).items()
+                for name, writer in writers.items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Process everything that has arrived, then stop. Raises if rows came too late to count."""
-        queries = self.start(stream, availableNow=True)
+    def _await(self, queries: list[StreamingQuery]) -> None:
         try:
             finished = False
             while not finished:
@@ -61,12 +73,15 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        return self
 
     def appending(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A writer that appends each row exactly once to a Parquet table in the job's folder."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
 
+    def appended_folder(self, table: str) -> str:
+        """Where `appending` writes a table. The folder is made, so that a stream can wait on it."""
+        return make_folder(self.spark, f"{self.folder}/{table}")
+
     def read_appended(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
 

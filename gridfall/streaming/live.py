@@ -7,7 +7,7 @@ move is ever late.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +29,7 @@ from gridfall.streaming.job import StreamJob, thin_copies
 MAX_DISORDER = 2 * CLOCK_TOLERANCE + timedelta(seconds=1)
 MAX_GAME_TIME = timedelta(hours=1)
 MAX_PAUSE = timedelta(minutes=30)
+OPENING_SALTS = 8
 
 
 def _duration(span: timedelta) -> str:
@@ -70,15 +71,21 @@ class GameAnnouncements(StreamJob):
     """Joins each opening move with the concluding moves that follow within `MAX_GAME_TIME`.
 
     The hour of the opening is part of the join key, so an id that is used all day long doesn't
-    pile up under one key.
+    pile up under one key. Within the hour, openings are dealt over `salts` keys and each ending
+    visits them all. A job must resume with the number of salts that it began with.
     """
 
+    def __init__(self, spark: SparkSession, folder: str | None = None, salts: int = OPENING_SALTS):
+        super().__init__(spark, folder)
+        self.salts = salts
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         moves = _timely(stream).where(F.isnotnull("game_id"))
         period = F.floor(F.unix_micros("event_time") / micros_in(MAX_GAME_TIME))
         openings = _once_each(moves.where(as_number("move_number") == 1)).select(
             "game_id",
             period.alias("period"),
+            F.pmod(F.hash(*LIVE_MOVE), F.lit(self.salts)).alias("salt"),
             F.col("event_time").alias("start"),
             F.col("player_id").alias("initial_player"),
             F.col("grid_column").alias("initial_column"),
@@ -87,6 +94,7 @@ class GameAnnouncements(StreamJob):
         endings = _once_each(moves.where(is_concluding())).select(
             F.col("game_id").alias("ended_game"),
             F.explode(F.array(period - 1, period)).alias("possible_period"),
+            F.explode(F.lit(list(range(self.salts)))).alias("possible_salt"),
             F.col("event_time").alias("end"),
             F.col("player_id").alias("concluding_player"),
             "result",
@@ -96,10 +104,12 @@ class GameAnnouncements(StreamJob):
             endings,
             (F.col("game_id") == F.col("ended_game"))
             & (F.col("period") == F.col("possible_period"))
+            & (F.col("salt") == F.col("possible_salt"))
             & (F.col("end") >= F.col("start"))
             & (F.col("end") <= F.col("start") + MAX_GAME_TIME),
         )
-        finished = matches.drop("period", "start", "ended_game", "possible_period", "end")
+        keys = ("period", "salt", "ended_game", "possible_period", "possible_salt")
+        finished = matches.drop(*keys, "start", "end")
         return {"finished": self.appending(finished, "finished")}
 
     def result(self) -> DataFrame:
@@ -183,26 +193,25 @@ class PlayerSessions(StreamJob):
     """Groups each player's moves into sessions without a pause of more than `MAX_PAUSE`.
 
     A session window would have to hold the set of its games in one state row, and the house
-    player's session never ends. So moves are summed into `pieces` per player, game and slot. A slot
-    is as long as the longest pause and thus never spans two sessions. The pieces of sessions that
-    can still grow are carried into the next batch as ordinary rows.
+    player's session never ends. So each batch appends its moves as `pieces` per player, game and
+    slot, and carries on only the `spans` of the open sessions. A slot is as long as the longest
+    pause and thus never touches two sessions. Games are counted from the pieces once, when a
+    session closes and is appended to `sessions`; for open sessions, when the result is read.
     """
 
-    _SLOT = ("player_id", "slot")
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        span = "player_id string, session_start timestamp_ntz, session_end timestamp_ntz"
-        self.pieces = BatchTable(
-            spark,
-            f"{self.folder}/pieces",
-            f"{span}, move_count bigint, game_id string, slot bigint, session bigint, "
-            "is_open boolean",
+        span = (
+            "player_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+            "move_count bigint"
         )
-        self.sessions = BatchTable(
-            spark,
-            f"{self.folder}/sessions",
-            f"{span}, move_count bigint, game_count bigint, is_open boolean",
+        self.pieces, self.spans, self.sessions = (
+            BatchTable(spark, f"{self.folder}/{name}", f"{span}, {more}")
+            for name, more in (
+                ("pieces", "game_id string, slot bigint"),
+                ("spans", "first_batch bigint, is_open boolean"),
+                ("sessions", "game_count bigint"),
+            )
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -212,38 +221,53 @@ class PlayerSessions(StreamJob):
     def absorb(self, moves: DataFrame, batch: int) -> None:
         played, start, end = F.col("played_at"), F.col("session_start"), F.col("session_end")
         span = (F.min(start).alias("session_start"), F.max(end).alias("session_end"))
-        arrived = (
-            moves.withColumns({"session_start": played, "session_end": played})
-            .withColumn("slot", F.floor(to_micros(played) / micros_in(MAX_PAUSE)))
-            .groupBy(*self._SLOT, "game_id")
-            .agg(*span, F.count("*").alias("move_count"))
-        )
-        with WorkFolder(self.spark, "arrived") as scratch:
-            arrived, found = save_measured(arrived, "pieces", scratch, latest=F.max(to_micros(end)))
-            carried = self.pieces.read_latest(before=batch).where("is_open")
-            pieces = carried.drop("session", "is_open").unionByName(arrived)
-
-            in_time = Window.partitionBy("player_id").orderBy("slot")
-            last_move = F.max(end).over(Window.partitionBy("player_id", "session"))
-            silence = F.lit(found["latest"]).cast("bigint") - to_micros(last_move)
-            slots = (
-                pieces.groupBy(*self._SLOT)
-                .agg(*span)
-                .withColumn("after_pause", start - F.lag(end).over(in_time) > MAX_PAUSE)
-                .withColumn("session", F.count_if("after_pause").over(in_time))
-                .withColumn("is_open", silence <= micros_in(MAX_PAUSE + MAX_DISORDER))
-                .select(*self._SLOT, "session", "is_open")
-                .fillna({"is_open": True})
+        pieces = self.pieces.write(
+            batch,
+            moves.withColumns(
+                {"session_start": played, "session_end": played, "slot": _slot(played)}
             )
-            pieces = self.pieces.write(batch, lookup(pieces, slots, self._SLOT))
-        sessions = pieces.groupBy("player_id", "session", "is_open").agg(
-            *span, *sums("move_count"), F.count_distinct("game_id").alias("game_count")
+            .groupBy("player_id", "slot", "game_id")
+            .agg(*span, F.count("*").alias("move_count")),
         )
-        self.sessions.write(batch, sessions)
+        (latest,) = pieces.agg(F.max(to_micros(end))).first()
+        slots = pieces.groupBy("player_id", "slot").agg(*span, *sums("move_count"))
+        carried = self.spans.read_latest(before=batch).where("is_open")
+
+        in_time = Window.partitionBy("player_id").orderBy(start)
+        reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        silence = F.lit(latest).cast("bigint") - to_micros(end)
+        spans = (
+            carried.unionByName(slots.withColumn("first_batch", F.lit(batch)), True)
+            .withColumn("after_pause", start - reached > MAX_PAUSE)
+            .withColumn("session", F.count_if("after_pause").over(in_time))
+            .groupBy("player_id", "session")
+            .agg(*span, *sums("move_count"), F.min("first_batch").alias("first_batch"))
+            .withColumn("is_open", silence <= micros_in(MAX_PAUSE + MAX_DISORDER))
+            .fillna({"is_open": True})
+        )
+        closing = self.spans.write(batch, spans).where("NOT is_open")
+        self.sessions.write(batch, self._with_game_counts(closing, before=batch + 1))
 
     def result(self) -> DataFrame:
-        closed = self.sessions.read().where(~F.col("is_open"))
-        return closed.unionByName(self.sessions.read_latest().where("is_open")).drop("is_open")
+        before = max(self.sessions.batches(), default=-1) + 1
+        still_open = self.spans.read_latest(before).where("is_open")
+        return self.sessions.read(before).union(self._with_game_counts(still_open, before))
+
+    def _with_game_counts(self, spans: DataFrame, before: int) -> DataFrame:
+        (first,) = spans.agg(F.coalesce(F.min("first_batch"), F.lit(before))).first()
+        pieces = self.pieces.read_batches(range(first, before)).select(
+            "player_id", "slot", "game_id"
+        )
+        slots = F.sequence(_slot(F.col("session_start")), _slot(F.col("session_end")))
+        return (
+            lookup(pieces, spans.withColumn("slot", F.explode(slots)), ["player_id", "slot"])
+            .groupBy(*self.sessions.columns[:-1])
+            .agg(F.count_distinct("game_id").alias("game_count"))
+        )
+
+
+def _slot(time: Column) -> Column:
+    return F.floor(to_micros(time) / micros_in(MAX_PAUSE))
 
 
 class DailyParticipation(StreamJob):
@@ -273,11 +297,12 @@ class DailyParticipation(StreamJob):
 
     def absorb(self, seats: DataFrame, batch: int) -> None:
         games = lookup(seats.distinct(), self.nationalities, ["player_id"]).drop("player_id")
+        day = F.unix_date("play_day")
         with WorkFolder(self.spark, "arrived") as scratch:
             games, days = save_measured(
-                games.distinct(), "games", scratch, first=F.min("play_day"), last=F.max("play_day")
+                games.distinct(), "games", scratch, first=F.min(day), last=F.max(day)
             )
-            of_these_days = F.col("play_day").between(days["first"], days["last"])
+            of_these_days = day.between(days["first"], days["last"])
             known = self.counted.read(before=batch).where(of_these_days)
             new = self.counted.write(batch, lookup(games, known, games.columns, "anti"))
         gains = new.groupBy(*self._CELL).agg(F.count("*").alias("game_count"))
@@ -288,50 +313,64 @@ class DailyParticipation(StreamJob):
         return self.report.read()
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "live_moves")
+def _messages(spark: SparkSession, data_dir: str, batch_bytes: int | None) -> DataFrame:
+    """With `batch_bytes`, the files must have been written in the order of `received_at`."""
+    return stream_table(spark, data_dir, "live_moves", maxBytesPerTrigger=batch_bytes)
 
 
 @job
-def stream_dedup_moves(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_dedup_moves(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Turn the live feed, which repeats and delays messages, into each timely move exactly once."""
-    return MoveDeduplication(spark, folder).catch_up(_messages(spark, data_dir)).result()
+    job = MoveDeduplication(spark, folder)
+    return job.catch_up(_messages(spark, data_dir, batch_bytes)).result()
 
 
 @job
-def stream_game_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_game_summary(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Announce the games that end within an hour of their opening move."""
-    return GameAnnouncements(spark, folder).catch_up(_messages(spark, data_dir)).result()
+    job = GameAnnouncements(spark, folder)
+    return job.catch_up(_messages(spark, data_dir, batch_bytes)).result()
 
 
 @job
 def stream_bad_move_rate(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Watch the live feed's quality in hours that begin every quarter of an hour."""
-    return BadMoveRate(spark, folder).catch_up(_messages(spark, data_dir)).result()
+    return BadMoveRate(spark, folder).catch_up(_messages(spark, data_dir, batch_bytes)).result()
 
 
 @job
 def stream_player_sessions(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Group each player's live moves into playing sessions, those still open included."""
-    return PlayerSessions(spark, folder).catch_up(_messages(spark, data_dir)).result()
+    return PlayerSessions(spark, folder).catch_up(_messages(spark, data_dir, batch_bytes)).result()
 
 
 @job
-def stream_stalled_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each burst of moves that ends without a result; the feed's end counts as silence."""
-    job = StallAlerts(spark).catch_up(_messages(spark, data_dir))
-    job.end_feed()
-    return job.catch_up(_messages(spark, data_dir)).result()
+def stream_stalled_games(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Alert on each burst of moves that ends without a result.
+
+    Without a folder the feed is complete, and its end counts as silence. With one the job will be
+    resumed, so the games of the last hours stay open until later messages have decided them.
+    """
+    job, messages = StallAlerts(spark, folder), _messages(spark, data_dir, batch_bytes)
+    if folder is None:
+        job.catch_up(messages).end_feed()
+    return job.catch_up(messages).result()
 
 
 @job
 def stream_nationality_participation(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Count games per nationality and day as they are played."""
     job = DailyParticipation(spark, read_profiles(spark, data_dir), folder)
-    return job.catch_up(_messages(spark, data_dir)).result()
+    return job.catch_up(_messages(spark, data_dir, batch_bytes)).result()

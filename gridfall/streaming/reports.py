@@ -4,32 +4,23 @@ No move is too late here: one that arrives after days can still spoil its game,
 withdrawn. So there are no watermarks, and results don't depend on order or batch borders.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridfall.functions.moves import is_bad_move
 from gridfall.functions.values import percent, sums
-from gridfall.operators.gate import GAME, GATE_TALLIES, passes, passing_seats, tally_seats
+from gridfall.operators.gate import GAME, passes
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_table
 from gridfall.operators.stored import BatchTable, KeyedTable
-from gridfall.plans.reporting import (
-    EACH_OUTCOME,
-    FIRST_PLAYER_WINS,
-    SEAT_OUTCOMES,
-    SEAT_TALLIES,
-    read_profiles,
-    seat_tallies,
-)
+from gridfall.plans.reporting import EACH_OUTCOME, FIRST_PLAYER_WINS, read_profiles
 from gridfall.registry import job
 from gridfall.schemas import PASSED
-from gridfall.sources.tables import stream_table
+from gridfall.sources.tables import BATCH_BYTES, stream_table
 from gridfall.storage import WorkFolder
 from gridfall.streaming.job import StreamJob, thin_copies
+from gridfall.streaming.tallies import PLAYER_CHANGE, only_games, player_changes, seat_changes
 
 
 class GameGate(StreamJob):
@@ -63,38 +54,11 @@ class GameGate(StreamJob):
         return self.verdicts.read()
 
 
-class SeatLedger:
-    """The seat tallies of every batch, from which any game can be judged again."""
-
-    _TALLIES = (*GATE_TALLIES, *SEAT_TALLIES)
-
-    def __init__(self, spark: SparkSession, path: str):
-        counters = ", ".join(f"{name} bigint" for name in self._TALLIES)
-        self._table = BatchTable(spark, path, f"game_id string, player_id string, {counters}")
-
-    @contextmanager
-    def posting(self, moves: DataFrame, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Enter a batch; give the valid seats of the games it touches, before and after it."""
-        tallies = tally_seats(moves.where(F.isnotnull("game_id")), **seat_tallies())
-        arrived = self._table.write(batch, tallies)
-        earlier = self._table.read(before=batch)
-        with WorkFolder(self._table.spark, "touched") as scratch:
-            if batch:
-                touched = lookup(earlier, arrived.select(*GAME), GAME, "semi")
-                earlier = save_table(self._add_up(touched), "seats", scratch)
-                arrived = self._add_up(earlier.unionByName(arrived))
-            yield passing_seats(earlier), passing_seats(arrived)
-
-    def _add_up(self, seats: DataFrame) -> DataFrame:
-        return seats.groupBy("game_id", "player_id").agg(*sums(*self._TALLIES))
-
-
 class OpeningReport(StreamJob):
     """Keeps the opening column report current by adding what each batch changes in its games."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.ledger = SeatLedger(spark, f"{self.folder}/seats")
         self.report = BatchTable(
             spark,
             f"{self.folder}/report",
@@ -103,12 +67,14 @@ class OpeningReport(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"report": stream.writeStream.foreachBatch(self.absorb)}
+        return {"report": seat_changes(stream).writeStream.foreachBatch(self.absorb)}
 
-    def absorb(self, moves: DataFrame, batch: int) -> None:
+    def absorb(self, changes: DataFrame, batch: int) -> None:
         count = "initial_column_game_count"
-        with self.ledger.posting(moves, batch) as versions:
-            withdrawn, added = (self.spark.sql(FIRST_PLAYER_WINS, seats=s) for s in versions)
+        with WorkFolder(self.spark, "changes") as scratch:
+            winners = save_table(changes.where("wins > 0"), "seats", scratch)
+            versions = (winners.where("sign < 0"), winners.where("sign > 0"))
+            withdrawn, added = (s.sparkSession.sql(FIRST_PLAYER_WINS, seats=s) for s in versions)
             report = (
                 self.report.read_latest(before=batch)
                 .select("initial_column", count)
@@ -129,11 +95,11 @@ class OpeningReport(StreamJob):
 class MailingAudience(StreamJob):
     """Keeps the players with exactly one valid game current, for a fixed table of `profiles`.
 
-    `entries` records with +1 and -1 each time a player's part in a valid game begins, changes or is
-    withdrawn. Only the players with a new entry are looked at again.
+    One query keeps the games' state and appends to `entries`, with a sign, each time a player's
+    part in a valid game begins, changes or is withdrawn. A second adds these up per player.
     """
 
-    _PART = ("player_id", "game_id", "won", "lost", "drew")
+    chained = True
 
     def __init__(self, spark: SparkSession, profiles: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
@@ -141,12 +107,6 @@ class MailingAudience(StreamJob):
         self.contacts = save_table(
             reachable.select("player_id", "email_address", "nationality").distinct(), "contacts"
         )
-        self.ledger = SeatLedger(spark, f"{self.folder}/seats")
-        self.entries = BatchTable(
-            spark,
-            f"{self.folder}/entries",
-            "player_id string, game_id string, won bigint, lost bigint, drew bigint, sign bigint",
-        )
         self.audience = KeyedTable(
             spark,
             f"{self.folder}/audience",
@@ -156,50 +116,53 @@ class MailingAudience(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"audience": stream.writeStream.foreachBatch(self.absorb)}
-
-    def absorb(self, moves: DataFrame, batch: int) -> None:
-        with self.ledger.posting(moves, batch) as versions:
-            withdrawn, added = (
-                self.spark.sql(SEAT_OUTCOMES, seats=seats).withColumn("sign", F.lit(sign))
-                for seats, sign in zip(versions, (-1, 1))
+        entries = self.spark.readStream.schema(PLAYER_CHANGE).parquet(
+            self.appended_folder("entries")
+        )
+        return {
+            "entries": self.appending(player_changes(stream), "entries"),
+            "audience": only_games(entries).writeStream.foreachBatch(self.absorb),
+        }
+
+    def absorb(self, players: DataFrame, batch: int) -> None:
+        with WorkFolder(self.spark, "changes") as scratch:
+            players = save_table(players, "players", scratch)
+            newcomers = players.where(F.isnotnull("game_id"))
+            outcomes = newcomers.selectExpr("player_id", "game_id", EACH_OUTCOME).where(
+                "summaries > 0"
+            )
+            self.audience.merge(
+                batch, lookup(self.contacts, outcomes, ["player_id"]), delete=players
             )
-            new_entries = self.entries.write(batch, self._net(withdrawn.unionByName(added)))
-
-        player = ["player_id"]
-        touched, entries = new_entries.select(*player).distinct(), self.entries.read()
-        game_counts = entries.groupBy(*player).agg(*sums("sign")).join(touched, player, "semi")
-        only_games = lookup(entries, game_counts.where(F.col("sign") == 1), player, "semi")
-        outcomes = self._net(only_games).select(*player, "game_id", F.expr(EACH_OUTCOME))
-        members = lookup(self.contacts, outcomes.where(F.col("summaries") > 0), player)
-        self.audience.merge(batch, members, delete=touched)
 
     def result(self) -> DataFrame:
         return self.audience.read()
 
-    def _net(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self._PART).agg(*sums("sign")).where(F.col("sign") != 0)
+
+def _moves(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+    return stream_table(spark, data_dir, "game_moves", maxBytesPerTrigger=batch_bytes)
 
 
 @job
-def stream_game_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_game_gate(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each game's quality verdict current; a late bad row or third player revokes it."""
-    return GameGate(spark, folder).catch_up(stream_table(spark, data_dir, "game_moves")).result()
+    return GameGate(spark, folder).catch_up(_moves(spark, data_dir, batch_bytes)).result()
 
 
 @job
 def stream_winning_initial_column(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the opening column report current, withdrawing games that turn out bad."""
-    moves = stream_table(spark, data_dir, "game_moves")
-    return OpeningReport(spark, folder).catch_up(moves).result()
+    return OpeningReport(spark, folder).catch_up(_moves(spark, data_dir, batch_bytes)).result()
 
 
 @job
 def stream_single_game_player(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the mailing audience current: players enter with one game and leave with another."""
     job = MailingAudience(spark, read_profiles(spark, data_dir), folder)
-    return job.catch_up(stream_table(spark, data_dir, "game_moves")).result()
+    return job.catch_up(_moves(spark, data_dir, batch_bytes)).result()

@@ -2,13 +2,14 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from gridfall.definitions import definition
+from gridfall.operators.stored import BatchTable
 from gridfall.plans.reporting import read_profiles
 from gridfall.schemas import FEED_TABLES
 from gridfall.sources.tables import stream_table, table_path
@@ -165,3 +166,39 @@ def test_joins_within_a_batch_can_split_hot_keys(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(live.DailyParticipation, "absorb", absorb)
     live.stream_nationality_participation(spark, odd_dir)
     assert "AdaptiveSparkPlan" in plans[0]
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if STREAMS[name][1] == "live_moves"])
+def test_times_up_to_1970_count(spark, tmp_path, name):
+    times = (datetime(1, 1, 2), datetime(1969, 7, 20, 20, 17), datetime(1970, 1, 1))
+    moves = [row for at in times for row in game(str(at.year), "a", "b", at=at)]
+    messages = [(number, *move, move[-1]) for number, move in enumerate(moves[:-1])]
+    feeds = write_feeds(tmp_path, live_moves=messages, player_blobs=[(page(record("a")), NOON)])
+    assert assert_matches_sql(getattr(live, name)(spark, feeds), definition(name), feeds)
+
+
+@pytest.mark.parametrize(
+    "kind", [reports.OpeningReport, reports.MailingAudience, live.PlayerSessions]
+)
+def test_a_batch_reads_no_more_as_history_grows(spark, odd_dir, tmp_path, monkeypatch, kind):
+    """The house plays all the time, against someone new every half hour."""
+    is_live, read, read_batches = kind is live.PlayerSessions, [], BatchTable.read_batches
+
+    def counting(table, batches):
+        rows = read_batches(table, batches)
+        read[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(BatchTable, "read_batches", counting)
+    job = kind(spark, *[read_profiles(spark, odd_dir)] * (kind in WITH_PROFILES))
+    arrivals = Arrivals(spark, tmp_path, "live_moves" if is_live else "game_moves")
+    for start in range(0, 60, 12):
+        games = (
+            game(f"{n}", "house", f"p{n}", at=NOON + n * live.MAX_PAUSE)
+            for n in range(start, start + 12)
+        )
+        read.append(0)
+        job.catch_up(
+            arrivals.add([(0, *r, r[-1]) if is_live else r for rows in games for r in rows])
+        )
+    assert read[2] == read[3] == read[4]
