@@ -12,9 +12,14 @@ from gridfall.registry import all_jobs
 from gridfall.session import build_session
 from gridfall.storage import discarding_work
 from gridfall.warehouse.catalog import Warehouse
-from gridfall.warehouse.journal import FAILED, Load
+from gridfall.warehouse.journal import LOADED, Load
 from gridfall.warehouse.loads import Feed, GameFeed, PlayerFeed, run_loads
 
+# The job parameters that each option of `run` can fill.
+_JOB_OPTIONS = {"folder": ("folder", "root"), "batch_bytes": ("batch_bytes",)}
+# Jobs whose purpose is the files that they leave behind.
+_DELIVERING_JOBS = ("campaign_export",)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status, which is 1 if a load failed."""
@@ -26,6 +31,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if arguments.command == "load" and not (arguments.moves or arguments.players):
         parser.error("load needs --moves, --players or both")
+    if arguments.command == "run":
+        arguments.options = _job_options(parser, arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=arguments.log_file)
     logging.getLogger("gridfall").setLevel(logging.INFO)
@@ -41,15 +48,21 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     load = Load.now(replace_existing=not arguments.append)
     if arguments.load_id is not None:
         load = replace(load, load_id=arguments.load_id)
-    records = run_loads(_open(spark, arguments), feeds, [load], arguments.retain_staging)
+    records = run_loads(
+        _open(
+            spark, arguments
+        ), feeds, [load], arguments.retain_staging, retry_failed=arguments.retry
+    )
     for record in records:
         outcome = record.failure or f"{record.passed_rows} passed, {record.rejected_rows} rejected"
         print(f"{record.feed} {record.status}: {outcome}")
-    return int(any(record.status == FAILED for record in records))
+    return int(any(record.status != LOADED for record in records))
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _open(spark, arguments)
+    warehouse = _open(spark, arguments)
+    warehouse.journal.read().createOrReplaceTempView("journal")
+    warehouse.malformed_lines().read().createOrReplaceTempView("malformed_lines")
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -63,7 +76,19 @@ def _list_retired(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(all_jobs()[arguments.job](spark, arguments.data_dir), arguments)
+    _deliver(all_jobs()[arguments.job](spark, arguments.data_dir, **arguments.options), arguments)
+
+
+def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict[str, str]:
+    if arguments.job in _DELIVERING_JOBS and not arguments.folder:
+        parser.error(f"{arguments.job} needs a --folder to deliver to")
+    parameters, options = inspect.signature(all_jobs()[arguments.job]).parameters, {}
+    for option, names in _JOB_OPTIONS.items():
+        if value := getattr(arguments, option):
+            if not parameters.keys() & names:
+                parser.error(f"{arguments.job} takes no --{option.replace('_', '-')}")
+            options |= dict.fromkeys(parameters.keys() & names, value)
+    return options
 
 
 def _open(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
@@ -94,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--players", nargs="+", help="JSON page files, or one URL per realm")
     load.add_argument("--append", action="store_true", help="add to the tables, don't replace them")
     load.add_argument("--load-id", type=int, help="makes the command safe to repeat")
+    load.add_argument("--retry", action="store_true", help="try a failed --load-id again")
     load.add_argument("--retain-staging", action="store_true", help="keep the flagged rows")
     load.add_argument("--strict", action="store_true", help="fail on empty or oversized numbers")
     load.set_defaults(action=_load)
@@ -111,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[delivering], help="run a ready-made job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder that holds the feed tables")
+    run.add_argument("--folder", help="where the job keeps its tables, and resumes from them")
+    run.add_argument("--batch-bytes", type=int, help="the most that a stream reads in one batch")
     run.set_defaults(action=_run)
 
     commands.add_parser("jobs", help="list the ready-made jobs")

@@ -1,19 +1,23 @@
-"""Careers, rankings, rivalries and mailing lists."""
+"""Careers, rankings, rivalries, second games and mailing lists."""
+
+import json
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridfall.functions.clock import micros_in, to_micros
 from gridfall.functions.moves import GRID_WIDTH
 from gridfall.functions.values import normalized_contact, sums
 from gridfall.operators.facts import appearances
 from gridfall.operators.joins import lookup
-from gridfall.operators.lineage import save_table
+from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.ranking import with_chunks
 from gridfall.operators.records import nationalities
 from gridfall.plans.games import read_game_facts
 from gridfall.plans.reporting import read_profiles, single_game_player
 from gridfall.registry import job
-from gridfall.storage import MARK_COMPLETION, find, new_version, output_folder, versions
+from gridfall.storage import MARK_COMPLETION, find, new_version, output_folder, versions, write_file
 
 # RFC 4180 quoting, with white space kept and the empty text written apart from null.
 MAILING_LIST_FORMAT = {
@@ -126,6 +130,45 @@ def streaks(games: DataFrame) -> DataFrame:
     )
 
 
+def second_game_waits(games: DataFrame) -> DataFrame:
+    """Kaplan-Meier curves of the whole days from a first to a second game, by the first's outcome.
+
+    A player without a second game is `censored` at the end of the last game of all. Each task
+    passes on only two games per player, so the house player weighs no more than any other.
+    """
+    outcome = F.when(F.col("won"), "won").when(F.col("lost"), "lost").otherwise("drew")
+    time = to_micros(F.col("finished_at")).alias("time")
+    played = appearances(games).select("player_id", "game_id", outcome.alias("outcome"), time)
+    played, found = save_measured(played, "appearances", end=F.max("time"))
+
+    rank = F.row_number().over(Window.partitionBy("player_id").orderBy("time", "game_id"))
+    has_returned = F.count("*") == 2
+    until = F.when(has_returned, F.max("time")).otherwise(F.lit(found["end"]).cast("bigint"))
+    players = (
+        played.withColumn("rank", rank)
+        .where("rank <= 2")
+        .groupBy("player_id")
+        .agg(
+            F.min_by("outcome", "rank").alias("first_outcome"),
+            (until - F.min("time")).alias("wait"),
+            has_returned.alias("has_returned"),
+        )
+    )
+    wait_days = F.expr(f"int(wait DIV {micros_in(timedelta(days=1))}) AS wait_days")
+    curve = Window.partitionBy("first_outcome")
+    at_risk = F.sum(F.col("returned") + F.col("censored")).over(curve.orderBy(F.desc("wait_days")))
+    still_waiting = F.product(1 - F.col("returned") / F.col("at_risk"))
+    return (
+        players.groupBy("first_outcome", wait_days)
+        .agg(
+            F.expr("count_if(has_returned) AS returned"),
+            F.expr("count_if(NOT has_returned) AS censored"),
+        )
+        .select("first_outcome", "wait_days", at_risk.alias("at_risk"), "returned", "censored")
+        .withColumn("waiting_share", still_waiting.over(curve.orderBy("wait_days")))
+    )
+
+
 def one_per_address(audience: DataFrame) -> DataFrame:
     """The first row of the audience for each normalized, non-empty email address."""
     first = F.struct(
@@ -142,10 +185,18 @@ def one_per_address(audience: DataFrame) -> DataFrame:
 
 
 def export_mailing_lists(recipients: DataFrame, folder: str) -> None:
-    """Write one folder of CSV files per outcome. Once complete, this is the `current_export`."""
-    path = new_version(recipients.sparkSession, f"{folder}/mailing_lists")
+    """Write one folder of CSV files per outcome. Once complete, this is the `current_export`.
+
+    Readers find it through `mailing_lists/current.json`, which names its `folder` and its `files`.
+    """
+    spark = recipients.sparkSession
+    path = new_version(spark, f"{folder}/mailing_lists")
     writer = recipients.write.partitionBy("player_outcome").options(**MAILING_LIST_FORMAT)
     writer.options(**MARK_COMPLETION).csv(path, mode="append")
+    manifest = {"folder": path, "files": sorted(find(spark, path, "player_outcome=*/*.csv"))}
+    write_file(
+        spark, f"{folder}/mailing_lists/current.json", json.dumps(manifest, indent=1).encode()
+    )
 
 
 def current_export(spark: SparkSession, folder: str) -> str | None:
@@ -178,6 +229,12 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks(read_game_facts(spark, data_dir))
 
 
+@job
+def time_to_second_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon newcomers finish a second game, and thus when to write to those who haven't."""
+    return second_game_waits(read_game_facts(spark, data_dir))
+
+
 @job
 def campaign_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deliver the mailing lists of single-game players, in which no address occurs twice."""

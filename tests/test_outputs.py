@@ -4,11 +4,14 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
+
 from gridfall.cli import main
 from gridfall.plans.players import campaign_export, current_export
 from gridfall.plans.repairs import repair_games, repair_players
 from gridfall.registry import all_jobs
 from tests.feeds import NOON, changed, csv_text, game, page, record, rows_of, write_feeds
+from tests.test_streams import Arrivals
 
 
 def test_only_unambiguous_misspellings_are_repaired(spark, tmp_path):
@@ -92,3 +95,28 @@ def test_command_line(spark, tmp_path, capsys):
     run("run", "finished_games", feeds, "--output", f"{tmp_path}/facts")
     assert rows_of(spark.read.parquet(f"{tmp_path}/facts"), "winner") == [("a",)]
     assert len(run("jobs").splitlines()) == len(all_jobs())
+
+
+def test_the_manifest_names_only_the_last_export_from_the_command_line(spark, tmp_path):
+    for player in "ab":
+        profiles = [(page(record(player)), NOON)]
+        feeds = write_feeds(tmp_path, game_moves=game("1", "a", "b"), player_blobs=profiles)
+        main(["run", "campaign_export", feeds, "--folder", f"{tmp_path}/out"], spark)
+    manifest = json.loads((tmp_path / "out/mailing_lists/current.json").read_text())
+    texts = (Path(file.removeprefix("file:")).read_text() for file in manifest["files"])
+    exported = [row["player_id"] for text in texts for row in csv.DictReader(text.splitlines())]
+    assert exported == ["b"]
+    with pytest.raises(SystemExit):
+        main(["run", "campaign_export", feeds], spark)
+
+
+def test_a_stream_resumes_from_the_command_line(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, "game_moves")
+    command = ["run", "stream_game_gate", str(tmp_path), "--folder", f"{tmp_path}/job"]
+    for games in ("12", "3"):
+        for game_id in games:
+            arrivals.add(game(game_id, "a", "b"))
+        main([*command, "--batch-bytes", "1", "--output", f"{tmp_path}/after-{games}"], spark)
+    verdicts = spark.read.parquet(f"{tmp_path}/after-3")
+    assert rows_of(verdicts, "game_id", "row_count") == [("1", 7), ("2", 7), ("3", 7)]
+    assert len(list(tmp_path.glob("job/checkpoints/*/commits/[0-9]"))) == 3
