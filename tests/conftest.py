@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Feed tables of some five thousand games."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

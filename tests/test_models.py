@@ -13,6 +13,7 @@ from gridfall.functions.clock import moment
 from gridfall.models import automation, choices, matchmaking, outcomes, returns, styles
 from gridfall.models.logistic import DEFAULT_CUTOFF, LogisticModel
 from gridfall.operators.facts import daily_seats
+from gridfall.plans.boards import read_legal_games
 from gridfall.plans.games import read_game_facts
 from gridfall.sources.tables import read_table
 from tests.compare import query
@@ -74,6 +75,16 @@ def test_return_forecasts_ignore_later_moves(spark, odd_dir):
     assert real == pytest.approx(blind)
 
 
+def test_column_forecasts_ignore_other_later_games(spark, odd_dir):
+    games = read_legal_games(spark, odd_dir)
+    kept = (F.col("finished_at") < moment(DEFAULT_CUTOFF)) | (F.hash("game_id") > 0)
+    among_all, among_some = (
+        set(rows_of(choices.forecast_columns(known, DEFAULT_CUTOFF)))
+        for known in (games, games.where(kept))
+    )
+    assert among_some and among_some < among_all
+
+
 def test_next_columns_are_open_and_beat_the_most_played(spark, sample_dir):
     legal = "FROM replay_boards JOIN finished_games USING (game_id) WHERE verdict = 'legal'"
     ((history,),) = query(sample_dir, f"SELECT string_agg(moves, '') {legal} AND {PAST}")
