@@ -78,6 +78,12 @@ def labelled_sample(
     return texts_of(documents).join(F.broadcast(chosen), "doc_id")
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """So many buckets that each gets the tallies of at most `TALLY_BYTES` of these texts."""
+    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    return (size or 0) // TALLY_BYTES + texts.sparkSession.sparkContext.defaultParallelism
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Stretches of whole texts that hold about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)

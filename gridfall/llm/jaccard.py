@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gridfall.llm.corpus import keyed, map_chunks, row_key, texts_of
+from gridfall.llm.loners import find_loners
 from gridfall.llm.signature_tree import Links, least_reachable, similar_sets
 from gridfall.llm.words import SHINGLE_WORDS, Lists, shingle_sets
 from gridfall.operators.graph import connected_components
@@ -40,7 +41,7 @@ _PIVOTS = 4
 
 
 class JaccardJoin:
-    """Links documents (`doc_id`, `text`) whose shingle sets have a similarity of `threshold` or more.
+    """Links documents (`doc_id`, `text`) whose shingles have a similarity of `threshold` or more.
 
     A similarity exactly at the threshold links. Texts of any length count whole. A null, empty or
     blank text has no shingles and links with nothing. Rows with null or repeated ids are documents
@@ -63,7 +64,7 @@ class JaccardJoin:
         self._slice_weight = slice_weight
         texts = texts_of(documents)
         with releasing_shuffles(documents.sparkSession):
-            self._loners = save_table(_loners(texts, self._threshold, width), "loners")
+            self._loners = save_table(find_loners(texts, self._threshold, width), "loners")
             others = texts.join(self._loners.hint("shuffle_hash"), "doc_id", "anti")
             self._members, self._sets = _distinct_sets(others, width)
             self._seats = save_table(_seats(self._sets, self._threshold), "seats")
@@ -73,8 +74,7 @@ class JaccardJoin:
 
         The work grows only in proportion to a group of copies or near copies.
         """
-        least = self._leaders.select("set_id", F.col("leader.doc_id").alias("component_id"))
-        return self._per_document(least, component_id=F.col("doc_id"))
+        return self._per_document(self._component_ids(), component_id=F.col("doc_id"))
 
     def one_per_component(self) -> DataFrame:
         """The rows, with all columns, of each component's least id. A repeated row stays once."""
@@ -105,12 +105,15 @@ class JaccardJoin:
         """`components` with each document's number of links, `n_links`, at the cost of `pairs`."""
         ends = self._linked_sets.selectExpr("stack(2, first, second, second, first)")
         copies = self._sets.select("set_id", "copies")
-        partners = lookup(ends.toDF("owner", "set_id"), copies, ["set_id"]).select("owner", "copies")
-        links = partners.union(copies.select("set_id", F.col("copies") - 1))
+        partners = lookup(ends.toDF("owner", "set_id"), copies, ["set_id"])
+        links = partners.select("owner", "copies").union(copies.selectExpr("set_id", "copies - 1"))
         totals = links.groupBy("owner").sum("copies").toDF("set_id", "n_links")
-        named = totals.join(self._leaders, "set_id").withColumn("component_id", F.col("leader.doc_id"))
+        named = totals.join(self._component_ids(), "set_id")
         return self._per_document(named, component_id=F.col("doc_id"), n_links=F.lit(0))
 
+    def _component_ids(self) -> DataFrame:
+        return self._leaders.select("set_id", F.col("leader.doc_id").alias("component_id"))
+
     def _per_document(self, per_set: DataFrame, **unlinked: Column) -> DataFrame:
         members = self._members.select("key.doc_id", "n_shingles", "set_id")
         rows = lookup(members, per_set, ["set_id"], "left").unionByName(self._loners, True)
@@ -155,7 +158,7 @@ class JaccardJoin:
 
         votes = roots.groupBy("block", "root").count()
         cores = votes.groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-        settled = lookup(roots, cores, ["block", "root"]).select("block", "set_id", "root").distinct()
+        settled = lookup(roots, cores, ["block", "root"]).distinct()
         judged = split.join(settled, ["block", "set_id"], "left").select(
             "block", "set_id", "n_shingles", F.isnotnull("root").alias("settled")
         )
@@ -163,7 +166,7 @@ class JaccardJoin:
         return roots.union(self._search(tiles, _roots, schema))
 
     def _sliced(self, seats: DataFrame) -> DataFrame:
-        """Deal each block into `slices`. The sets that are not settled get the first `open` ones."""
+        """Deal each block into `slices`. Sets that are not settled get the first `open` ones."""
         settled, draw = F.col("settled"), F.xxhash64("set_id")
 
         def slices(chosen: Column) -> Column:
@@ -196,34 +199,8 @@ class JaccardJoin:
         return filled.groupBy("block", "low", "high").applyInArrow(search, schema)
 
 
-def _loners(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """`doc_id` and `n_shingles` of documents that are proven to have no link.
-
-    The proof is that more than 1 - threshold of their shingles occur nowhere else. Counting the
-    holders of half as many again finds it for most; the others just take the longer way.
-    """
-    ceiling = int(min(1, Fraction(3, 2) * (1 - threshold)) * np.iinfo(np.int64).max)
-
-    def probes(chunk: pa.RecordBatch) -> dict:
-        sets = shingle_sets(chunk["text"], width)
-        probed = sets.where(sets.values <= ceiling)
-        rows = probed.rows
-        ids = chunk["doc_id"].take(rows)
-        return {"shingle": probed.values, "doc_id": ids, "n_shingles": sets.sizes[rows]}
-
-    shingles = map_chunks(texts, probes, "shingle long, doc_id long, n_shingles long")
-    owners = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min("doc_id").alias("doc_id"),
-        F.min("n_shingles").alias("n_shingles"),
-    )
-    own = owners.where("holders = 1").groupBy("doc_id", "n_shingles").count()
-    proven = own.where(~_suffices(F.col("n_shingles") - F.col("count"), threshold)).drop("count")
-    return proven.join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id", "semi")
-
-
 def _distinct_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's `key`, `n_shingles` and `set_id`, and the distinct sets that are not empty."""
+    """Each document's `key`, `n_shingles` and `set_id`, and the distinct non-empty sets."""
 
     def describe(chunk: pa.RecordBatch) -> dict:
         sets = shingle_sets(chunk["text"], width)
@@ -267,7 +244,7 @@ def _seats(sets: DataFrame, threshold: Fraction) -> DataFrame:
     from_last = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("block"))
     return (
         stretches.withColumn("remaining", F.sum("count").over(from_last))
-        .where(_suffices(F.col("remaining"), threshold))
+        .where(f"remaining * {threshold.denominator} >= n_shingles * {threshold.numerator}")
         .select("block", "set_id", "n_shingles")
         .distinct()
         .withColumn("settled", F.lit(False))
@@ -298,10 +275,5 @@ def _all_links(tile: pa.Table, sizes: np.ndarray, links: Iterator[Links]) -> pa.
     )
 
 
-def _suffices(overlap: Column, threshold: Fraction) -> Column:
-    """Whether a set of `n_shingles` could be linked through an overlap of this size."""
-    return overlap * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-
-
 def _least_key(name: str) -> Column:
     return F.min(F.struct(F.isnull(f"{name}.doc_id"), F.col(name).alias("key")))["key"]
