@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfall.llm.corpus import TALLY_BYTES, chunks, map_chunks, texts_of
+from gridfall.llm.corpus import TALLY_BYTES, bucket_count, chunks, map_chunks, texts_of
 from gridfall.llm.suffix_tree import START, FrequentGrams, SuffixTree, token_stream
-from gridfall.operators.joins import lookup
+from gridfall.llm.words import Lists, mix
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.session import releasing_shuffles
 
@@ -51,19 +52,19 @@ class LanguageModel:
         unknown one and has probability 1.
         """
         texts = texts_of(documents).select("text")
-        predicted = F.col("key") != START
+        buckets, predicted = bucket_count(texts), F.col("key") != START
         with releasing_shuffles(documents.sparkSession):
             counts, found = save_measured(
-                _count_candidates(texts, FrequentGrams()),
+                _count_candidates(texts, FrequentGrams(), buckets, least_count=1),
                 "vocabulary",
                 tokens=F.sum(F.when(predicted, F.col("count"))),
                 distinct=F.count_if(predicted),
             )
             tokens, distinct = found["tokens"] or 0, found["distinct"]
             least_count = max(MIN_COUNT, math.ceil(min_probability * tokens))
-            grams = FrequentGrams().extended(*_frequent(counts, least_count))
+            grams = _extended(FrequentGrams(), counts.where(F.col("count") >= least_count))
             while len(grams.keys) <= max_context and len(grams.keys[-1]):
-                grams = grams.extended(*_frequent(_count_candidates(texts, grams), least_count))
+                grams = _extended(grams, _count_candidates(texts, grams, buckets, least_count))
         root = (grams.counts[0] + 1) / (tokens + distinct + 1)
         tree = SuffixTree.grow(grams, root, min_divergence)
         return cls(tree, counts.where(predicted), tokens, distinct)
@@ -81,7 +82,7 @@ class LanguageModel:
             partial.withColumn("serial", F.monotonically_increasing_id()), "scores"
         )
         rare = partial.select("serial", F.explode("rare_tokens").alias("key"))
-        rare_sums = lookup(rare, self.vocabulary, ["key"]).groupBy("serial")
+        rare_sums = rare.join(self.vocabulary, "key").groupBy("serial")
         rare_sums = rare_sums.agg(
             F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum")
         )
@@ -122,20 +123,40 @@ class LanguageModel:
         )
 
 
-def _count_candidates(texts: DataFrame, grams: FrequentGrams) -> DataFrame:
-    """The `count` of each `key` of an n-gram that is one token longer than those of `grams`."""
+def _count_candidates(
+    texts: DataFrame, grams: FrequentGrams, buckets: int, least_count: int
+) -> DataFrame:
+    """`key` and `count` of the n-grams, one token longer than `grams`, that reach `least_count`.
+
+    A chunk's tallies cross the shuffle as one row of arrays per bucket, each key only once.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(grams)
 
     def tally(batch: pa.RecordBatch) -> dict:
         streams = (token_stream(batch["text"][part]) for part in chunks(batch["text"]))
         found = np.concatenate([shared.value.candidates(stream.values) for stream in streams])
         keys, counts = np.unique(found, return_counts=True)
-        return {"key": keys, "count": counts}
-
-    tallies = map_chunks(texts, tally, "key long, count long", TALLY_BYTES)
-    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _frequent(counts: DataFrame, least_count: int) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("count") >= least_count).toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+        homes = (mix(keys) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(homes, kind="stable")
+        firsts = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
+        offsets = np.append(firsts, len(keys))
+        return {
+            "bucket": homes[order[firsts]],
+            "key": Lists(keys[order], offsets).to_arrow(),
+            "count": Lists(counts[order], offsets).to_arrow(),
+        }
+
+    def add_up(tallies: pa.Table) -> pa.Table:
+        flat = pa.table({name: pc.list_flatten(tallies[name]) for name in ("key", "count")})
+        totals = flat.group_by("key", use_threads=False).aggregate([("count", "sum")])
+        frequent = pc.greater_equal(totals["count_sum"], least_count)
+        return totals.filter(frequent).rename_columns(flat.column_names)
+
+    schema = "bucket long, key array<long>, count array<long>"
+    tallies = map_chunks(texts, tally, schema, TALLY_BYTES)
+    return tallies.groupBy("bucket").applyInArrow(add_up, "key long, count long")
+
+
+def _extended(grams: FrequentGrams, frequent: DataFrame) -> FrequentGrams:
+    table = frequent.toArrow().sort_by("key")
+    return grams.extended(table["key"].to_numpy(), table["count"].to_numpy())
