@@ -1,5 +1,6 @@
 """Benchmark decontamination: finding the documents that hold a test item, even an edited one."""
 
+import logging
 import math
 from functools import reduce
 
@@ -11,6 +12,9 @@ from gridfall.llm.corpus import keyed, map_chunks, row_key, text_column, texts_o
 from gridfall.llm.edit_matching import PassageMatcher
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured, save_table
+from gridfall.operators.stored import no_rows
+
+log = logging.getLogger(__name__)
 
 ERROR_RATE = 0.1
 MIN_CHARS = 16
@@ -24,7 +28,7 @@ class Contamination:
 
     Whole texts are compared, with case folded and each run of white space as one space. An item
     occurs if a part of the document is within `error_rate` edits per character of it, rounded down.
-    Null items and those under `min_chars` characters would be found by chance, and match nothing.
+    Null items and those under `min_chars` characters would be found by chance, and are only logged.
     Null and empty documents are clean. Rows with null or repeated ids are judged by their own
     texts, repeated items count once, further columns are ignored, and either table may be empty.
 
@@ -44,8 +48,14 @@ class Contamination:
             raise ValueError("The error rate must be at least 0 and below 1.")
         passage = text_column(_normalised_texts, "string", "text").alias("passage")
         items = benchmark.select(F.col("item_id").cast("long"), passage).distinct()
-        items = items.where(F.length("passage") >= max(min_chars, 1))
-        items, found = save_measured(items, "items", chars=F.sum(F.length("passage")))
+        length = F.length("passage")
+        is_short = length < max(min_chars, 1)
+        items, found = save_measured(
+            items, "items", chars=F.sum(length), short=F.count_if(is_short)
+        )
+        if found["short"]:
+            log.warning("%d benchmark items are too short to be searched for", found["short"])
+        items = items.where(~is_short)
         blocks = math.ceil((found["chars"] or 0) / block_chars)
 
         texts = texts_of(documents).select(row_key().alias("key"), "text")
@@ -54,7 +64,7 @@ class Contamination:
             _search(texts, items.where(block == number), error_rate) for number in range(blocks)
         ]
         self._documents = documents
-        self._matches = reduce(DataFrame.union, parts, _no_matches(texts))
+        self._matches = reduce(DataFrame.union, parts, no_rows(texts.sparkSession, _MATCHES))
 
     def matches(self) -> DataFrame:
         """`doc_id`, `item_id` and the least edit `distance`, for each row and item in it."""
@@ -94,7 +104,7 @@ def _normalised_texts(texts: pa.Array) -> pa.Array:
 def _search(texts: DataFrame, block: DataFrame, error_rate: float) -> DataFrame:
     items = block.collect()
     if not items:
-        return _no_matches(texts)
+        return no_rows(texts.sparkSession, _MATCHES)
     ids, passages = zip(*items)
     shared = texts.sparkSession.sparkContext.broadcast((ids, PassageMatcher(passages, error_rate)))
 
@@ -112,7 +122,3 @@ def _search(texts: DataFrame, block: DataFrame, error_rate: float) -> DataFrame:
     matches = save_table(map_chunks(texts, search, _MATCHES), "matches")
     shared.destroy()
     return matches
-
-
-def _no_matches(texts: DataFrame) -> DataFrame:
-    return texts.sparkSession.createDataFrame([], _MATCHES).limit(0)
