@@ -18,7 +18,7 @@ from gridfall.llm.decontamination import Contamination
 from gridfall.llm.jaccard import JaccardJoin
 from gridfall.llm.jobs import toxicity_model
 from gridfall.llm.packing import pack_documents
-from gridfall.operators.lineage import IterationState
+from gridfall.operators.lineage import save_table
 from gridfall.session import build_session
 from gridfall.storage import discarding_work
 
@@ -80,22 +80,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    The tables are named after their stages and lie in `folder`, or else in work folders.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    latest = IterationState("corpus")
-    for _, stage in STAGES:
-        docs, _ = latest.advance(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = save_table(stage(spark, docs, sf_dir), name, folder)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the table of each stage")
     arguments = parser.parse_args()
     with discarding_work():
-        run(build_session(), arguments.data).write.parquet(arguments.output)
+        run(build_session(), arguments.data, arguments.output)
 
 
 if __name__ == "__main__":
