@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridfall.operators.stored import BatchTable
 from gridfall.schemas import SERVICE_ANSWER
+from gridfall.session import ship_package
 from gridfall.sources.pages import with_page_state
 from gridfall.storage import WorkFolder
 
@@ -62,6 +63,7 @@ def download_answers(
             statuses, bodies = zip(*map(fetch, batch.pop("url")))
             yield batch.assign(http_status=statuses, body=bodies)
 
+    ship_package(spark)
     answers = BatchTable(spark, WorkFolder(spark, "answers").path, SERVICE_ANSWER)
     unfinished = dict(enumerate(urls))
     start = 0
