@@ -275,7 +275,7 @@ class DailyParticipation(StreamJob):
 
     The profiles grow with the players and one player makes many of the moves, so the join runs per
     batch, where Spark can split a hot key. `counted` lists the games that are already in the
-    report; a batch reads only its own days of it.
+    report; a batch reads it only from the `first_batch` in which one of its own days occurred.
     """
 
     _CELL = ("play_day", "nationality")
@@ -285,9 +285,8 @@ class DailyParticipation(StreamJob):
         cell = "play_day date, nationality string"
         self.nationalities = save_table(nationalities(profiles), "nationalities")
         self.counted = BatchTable(spark, f"{self.folder}/counted", f"{cell}, game_id string")
-        self.report = KeyedTable(
-            spark, f"{self.folder}/report", f"{cell}, game_count bigint", self._CELL
-        )
+        schema = f"{cell}, game_count bigint, first_batch bigint"
+        self.report = KeyedTable(spark, f"{self.folder}/report", schema, self._CELL)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         moves = _timely(stream).where(F.isnotnull("game_id"))
@@ -303,14 +302,17 @@ class DailyParticipation(StreamJob):
                 games.distinct(), "games", scratch, first=F.min(day), last=F.max(day)
             )
             of_these_days = day.between(days["first"], days["last"])
-            known = self.counted.read(before=batch).where(of_these_days)
+            cells = self.report.read(before=batch).where(of_these_days)
+            (first,) = cells.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()
+            known = self.counted.read_batches(range(first, batch)).where(of_these_days)
             new = self.counted.write(batch, lookup(games, known, games.columns, "anti"))
-        gains = new.groupBy(*self._CELL).agg(F.count("*").alias("game_count"))
-        counts = self.report.read(before=batch).where(of_these_days).unionByName(gains)
-        self.report.merge(batch, counts.groupBy(*self._CELL).agg(*sums("game_count")))
+        gains = new.select(*self._CELL, F.lit(1), F.lit(batch))
+        counts = cells.union(gains).groupBy(*self._CELL)
+        since = F.min("first_batch").alias("first_batch")
+        self.report.merge(batch, counts.agg(*sums("game_count"), since))
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().drop("first_batch")
 
 
 def _messages(spark: SparkSession, data_dir: str, batch_bytes: int | None) -> DataFrame:
