@@ -24,7 +24,7 @@ _NORMAL_QUARTILE_RANGE = 1.349
 def score_automation(times: DataFrame, moves: DataFrame) -> DataFrame:
     """A `machine_score` for each player in `think_times` or in `turns`, with its evidence.
 
-    There are no labels to learn from, so players are measured against the typical player on three
+    Few accounts are ever reviewed, so players are measured against the typical player on three
     signals: median think time, its spread, and the share of critical moves, those with a win to
     take or a threat to block, that they get wrong. Norms come from quartiles, which machines in a
     minority can't shift. Each signal is weighted by its evidence, and they add up to a score in

@@ -129,15 +129,26 @@ def test_planted_machines_are_the_suspects(spark, tmp_path):
     for number in range(250):
         played = NOON
         for row in game(str(number), *random.sample(players, 2), *play(random)):
-            thought = random.uniform(0.8, 1) if row[1] in machines else random.lognormvariate(
-                2, 0.9
-            )
+            is_machine = row[1] in machines
+            thought = random.uniform(0.8, 1) if is_machine else random.lognormvariate(2, 0.9)
             played += timedelta(seconds=thought)
             messages.append((len(messages), *row[:5], played, played))
     scores = automation.detect_automated_players(spark, write_feeds(tmp_path, live_moves=messages))
     assert dict(rows_of(scores, "player_id", "is_suspect")) == {p: p in machines for p in players}
 
 
+def test_accounts_that_moderators_found_automated_score_higher(spark, sample_dir):
+    reviews = spark.read.parquet(f"{sample_dir}/account_reviews.parquet")
+    decided = reviews.where("verdict IN ('automated', 'human')").groupBy("player_id")
+    verdicts = decided.agg(
+        F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict")
+    )
+    scored = automation.detect_automated_players(spark, sample_dir).join(verdicts, "player_id")
+    found = rows_of(scored, "verdict", "machine_score")
+    machines, people = ([s for v, s in found if v == verdict] for verdict in ("automated", "human"))
+    assert sum(a > b for a in machines for b in people) > 0.7 * len(machines) * len(people)
+
+
 def test_suggestions_are_the_closest_strangers(spark):
     random = Random(5)
     players = {
