@@ -115,7 +115,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     side = spark.newSession()
     changed = spark.conf.getAll.items() - side.conf.getAll.items()
     for name, value in {**dict(changed), **settings}.items():
-        side.conf.set(name, value)
+        if side.conf.isModifiable(name) or not name.startswith("spark."):
+            side.conf.set(name, value)
     return side
 
 
