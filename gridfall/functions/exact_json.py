@@ -38,8 +38,17 @@ def as_text(value: str) -> str | None:
     return None if value == "null" else value
 
 
-def stand_in(value: str, max_depth: int = MAX_DEPTH) -> str:
-    """A value that Spark can parse. Parts too long or too deep give way to their digests."""
+def stand_in(value: str) -> str:
+    """A value that Spark can parse. Parts too long or too deep give way to their digests.
+
+    If the whole is still too large, first the shorter strings go and then the upper levels.
+    """
+    limits = ((MAX_DEPTH, MAX_STRING), *((depth, MAX_NUMBER) for depth in (MAX_DEPTH, 3, 2, 1, 0)))
+    versions = (_abridged(value, *limit) for limit in limits)
+    return next(version for version in versions if len(version) <= MAX_STRING)
+
+
+def _abridged(value: str, max_depth: int, max_string: int) -> str:
     kept, cut_at = [], 0
     for kind, depth, token in _tokens(value):
         if depth > max_depth:
@@ -51,10 +60,8 @@ def stand_in(value: str, max_depth: int = MAX_DEPTH) -> str:
         elif kind == "number" and len(token[0]) > MAX_NUMBER:
             kept.append(repr(float(token[0])).replace("inf", "1e999"))
         else:
-            limit = MAX_KEY if kind == "key" else MAX_STRING
+            limit = MAX_KEY if kind == "key" else max_string
             kept.append(_digest(token[0]) if len(token[0]) > limit else token[0])
-    if sum(map(len, kept)) > MAX_STRING:
-        return stand_in(value, min(max_depth - 1, 3))
     return "".join(kept)
 
 

@@ -108,7 +108,8 @@ def split_pages(
 
 def mark_records(records: DataFrame) -> DataFrame:
     """Flag the records that carry a profile. Nothing else is checked, not even the id."""
-    return records.withColumn(PASSED, has_key("details", PROFILE_KEY))
+    has_profile = has_key("details", PROFILE_KEY) | F.isnotnull("verbatim_profile")
+    return records.withColumn(PASSED, has_profile)
 
 
 def route_records(marked: DataFrame) -> tuple[DataFrame, DataFrame]:

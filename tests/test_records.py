@@ -45,6 +45,11 @@ def test_the_splitter_agrees_with_a_json_parser(inner, frame):
         assert json.loads(exact_json.stand_in(text)) == value
 
 
+def test_a_stand_in_keeps_the_short_fields_of_a_huge_record():
+    record = {"data": {"nat": "NO", "a": "x" * 3_000_000, "b": "y" * 3_000_000}}
+    assert json.loads(exact_json.stand_in(json.dumps(record)))["data"]["nat"] == "NO"
+
+
 def test_extreme_pages_lose_nothing(spark, tmp_path):
     bodies = [
         f'[{ORDINARY}, {{"id": "{name}", "data": {profile}}}]'
