@@ -79,10 +79,13 @@ class JaccardJoin:
     def one_per_component(self) -> DataFrame:
         """The rows, with all columns, of each component's least id. A repeated row stays once."""
         led = lookup(self._members, self._leaders, ["set_id"])
-        losers = save_table(led.where(F.col("key") != F.col("leader")).select("key"), "losers")
-        repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-        numbered = keyed(self._documents).withColumn("repeat", F.row_number().over(repeats))
-        return numbered.where("repeat = 1").join(losers.distinct(), "key", "anti").select("row.*")
+        losers = led.where(F.col("key") != F.col("leader")).select("key")
+        # A loser's key comes first among its rows, with a null row, so one shuffle settles both.
+        order = F.isnotnull("row"), F.xxhash64(F.col("row").cast("string"))
+        place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+        rows = keyed(self._documents).unionByName(losers, allowMissingColumns=True)
+        firsts = rows.withColumn("place", place).where("place = 1")
+        return firsts.where(F.isnotnull("row")).select("row.*")
 
     def membership(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and the least id with the same set, `class_id`."""
