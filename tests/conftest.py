@@ -12,6 +12,7 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
         "spark.driver.memory": "6g",
         # A zone with daylight saving time shows any place where zoneless times depend on it.
         "spark.sql.session.timeZone": "Europe/Berlin",

@@ -20,6 +20,7 @@ from gridfall.operators.ranking import number_rows
 from gridfall.operators.repeat import repeat_rows
 from gridfall.operators.replay import replay_games
 from gridfall.operators.stored import BatchTable, KeyedTable
+from gridfall.plans.activity import daily_activity, participation_cube
 from gridfall.plans.players import streaks
 from gridfall.plans.ratings import player_strength
 from gridfall.schemas import PASSED
@@ -239,3 +240,13 @@ def test_concurrent_actions_have_local_properties_of_their_own(spark):
         return context.getLocalProperty("action")
 
     assert concurrently(partial(action, name) for name in "abc") == list("abc")
+
+
+def test_the_cube_never_expands_the_seats(spark, odd_dir):
+    assert "Expand" not in physical_plan(participation_cube(spark, odd_dir))
+
+
+def test_daily_activity_reads_the_moves_only_for_its_seats(spark, odd_dir):
+    assert not [
+        file for file in daily_activity(spark, odd_dir).inputFiles() if "game_moves" in file
+    ]
