@@ -6,7 +6,6 @@ and their top-level `keys`. It is null for all other records.
 """
 
 import logging
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -60,23 +59,22 @@ class BadPageCounter:
 def parse_pages(pages: DataFrame, body: str) -> DataFrame:
     """Add `is_json`, and for an array its `elements` as variants and perhaps their `exact` texts.
 
-    Only the pages that a variant cannot hold leave the JVM, to be cut apart in Python.
+    The pages are read once. Only those that a variant cannot hold leave the JVM, to be cut apart in
+    Python, which gets a null in place of every other page.
     """
     keep_last_repeated_key(pages.sparkSession)
-    is_extreme = exceeds_variant(F.col(body))
-    parsed = with_columns_once(pages.where(~is_extreme), _page=whole_value(F.col(body)))
-    ordinary = parsed.selectExpr(
-        "* EXCEPT (_page)",
-        "_page IS NOT NULL AS is_json",
-        "try_variant_get(_page, '$', 'array<variant>') AS elements",
-    )
-    extreme = _with_exact_page(pages.where(is_extreme), body).selectExpr(
-        "* EXCEPT (_page)",
-        "_page.is_json",
-        "transform(_page.stand_ins, text -> parse_json(text)) AS elements",
-        "_page.records AS exact",
-    )
-    return ordinary.unionByName(extreme, allowMissingColumns=True)
+    ship_package(pages.sparkSession)
+    text = F.col(body)
+    cut = with_columns_once(pages, _cut=_cut_exactly(F.when(exceeds_variant(text), text)))
+    parsed = with_columns_once(cut, _page=F.when(F.isnull("_cut"), whole_value(text)))
+    ordinary = F.try_variant_get("_page", "$", "array<variant>")
+    stand_ins = F.transform("_cut.stand_ins", F.parse_json)
+    described = {
+        "is_json": F.coalesce("_cut.is_json", F.isnotnull("_page")),
+        "elements": F.coalesce(ordinary, stand_ins),
+        "exact": F.col("_cut.records"),
+    }
+    return parsed.withColumns(described).drop("_cut", "_page")
 
 
 def count_records(pages: DataFrame, body: str) -> DataFrame:
@@ -146,17 +144,18 @@ def nationalities(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.isnotnull("player_id")).select("player_id", "nationality").distinct()
 
 
-def _with_exact_page(pages: DataFrame, body: str) -> DataFrame:
-    ship_package(pages.sparkSession)
+def _cut_exactly(text: Column) -> Column:
     page_type = DataType.fromDDL(_EXACT_PAGE)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies = batch[body].cast(pa.large_binary()).to_pylist()
-            found = [_exact_page(text.decode(errors="replace")) for text in bodies]
-            yield batch.append_column("_page", pa.array(found, to_arrow_type(page_type)))
+    @F.arrow_udf(page_type)
+    def cut(texts: pa.Array) -> pa.Array:
+        found = [
+            None if body is None else _exact_page(body.decode(errors="replace"))
+            for body in texts.cast(pa.large_binary()).to_pylist()
+        ]
+        return pa.array(found, to_arrow_type(page_type))
 
-    return pages.mapInArrow(cut, pages.schema.toNullable().add("_page", page_type))
+    return cut(text)
 
 
 def _exact_page(text: str) -> dict:
