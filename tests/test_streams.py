@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridfall.definitions import definition
+from gridfall.operators import stored
 from gridfall.operators.stored import BatchTable
 from gridfall.plans.reporting import read_profiles
 from gridfall.schemas import FEED_TABLES
@@ -183,6 +184,12 @@ def test_times_up_to_1970_count(spark, tmp_path, name):
 def test_a_batch_reads_no_more_as_history_grows(spark, odd_dir, tmp_path, monkeypatch, kind):
     """The house plays all the time, against someone new every half hour."""
     is_live, read, read_batches = kind is live.PlayerSessions, [], BatchTable.read_batches
+    listed, find = [], stored.find
+
+    def listing(*arguments):
+        paths = find(*arguments)
+        listed[-1] += len(paths)
+        return paths
 
     def counting(table, batches):
         rows = read_batches(table, batches)
@@ -192,13 +199,16 @@ def test_a_batch_reads_no_more_as_history_grows(spark, odd_dir, tmp_path, monkey
     monkeypatch.setattr(BatchTable, "read_batches", counting)
     job = kind(spark, *[read_profiles(spark, odd_dir)] * (kind in WITH_PROFILES))
     arrivals = Arrivals(spark, tmp_path, "live_moves" if is_live else "game_moves")
-    for start in range(0, 60, 12):
+    monkeypatch.setattr(stored, "find", listing)
+    for start in range(0, 20 * 12, 12):
         games = (
             game(f"{n}", "house", f"p{n}", at=NOON + n * live.MAX_PAUSE)
             for n in range(start, start + 12)
         )
         read.append(0)
+        listed.append(0)
         job.catch_up(
             arrivals.add([(0, *r, r[-1]) if is_live else r for rows in games for r in rows])
         )
-    assert read[2] == read[3] == read[4]
+    assert len(set(read[2:])) == 1, read
+    assert max(listed[10:]) <= max(listed[:10]), listed
