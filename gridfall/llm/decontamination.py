@@ -1,7 +1,8 @@
 """Benchmark decontamination: finding the documents that hold a test item, even an edited one."""
 
-import logging
 import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -14,8 +15,6 @@ from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.stored import no_rows
 
-log = logging.getLogger(__name__)
-
 ERROR_RATE = 0.1
 MIN_CHARS = 16
 BLOCK_CHARS = 2_000_000
@@ -28,9 +27,10 @@ class Contamination:
 
     Whole texts are compared, with case folded and each run of white space as one space. An item
     occurs if a part of the document is within `error_rate` edits per character of it, rounded down.
-    Null items and those under `min_chars` characters would be found by chance, and are only logged.
-    Null and empty documents are clean. Rows with null or repeated ids are judged by their own
-    texts, repeated items count once, further columns are ignored, and either table may be empty.
+    An item under `min_chars` characters would be found in parts by chance, so it occurs only in a
+    document that equals it. Null and blank items occur nowhere, and such documents are clean. Rows
+    with null or repeated ids are judged by their own texts, repeated items count once, further
+    columns are ignored, and either table may be empty.
 
     Construction runs the search. The items are broadcast in blocks of about `block_chars`
     characters, and each block reads the documents once.
@@ -48,20 +48,15 @@ class Contamination:
             raise ValueError("The error rate must be at least 0 and below 1.")
         passage = text_column(_normalised_texts, "string", "text").alias("passage")
         items = benchmark.select(F.col("item_id").cast("long"), passage).distinct()
-        length = F.length("passage")
-        is_short = length < max(min_chars, 1)
-        items, found = save_measured(
-            items, "items", chars=F.sum(length), short=F.count_if(is_short)
-        )
-        if found["short"]:
-            log.warning("%d benchmark items are too short to be searched for", found["short"])
-        items = items.where(~is_short)
+        items = items.where(F.col("passage") != "")
+        items, found = save_measured(items, "items", chars=F.sum(F.length("passage")))
         blocks = math.ceil((found["chars"] or 0) / block_chars)
 
         texts = texts_of(documents).select(row_key().alias("key"), "text")
         block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks))
         parts = [
-            _search(texts, items.where(block == number), error_rate) for number in range(blocks)
+            _search(texts, items.where(block == number), error_rate, min_chars)
+            for number in range(blocks)
         ]
         self._documents = documents
         self._matches = reduce(DataFrame.union, parts, no_rows(texts.sparkSession, _MATCHES))
@@ -101,19 +96,40 @@ def _normalised_texts(texts: pa.Array) -> pa.Array:
     return pa.array(map(normalised, texts.to_pylist()), pa.string())
 
 
-def _search(texts: DataFrame, block: DataFrame, error_rate: float) -> DataFrame:
+class _Block:
+    """Some items, as pairs of an id and a normalised passage, ready to be searched for."""
+
+    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_chars: int):
+        self._long_ids, passages = [], []
+        self._short_ids = defaultdict(list)
+        for item_id, passage in items:
+            if len(passage) < min_chars:
+                self._short_ids[passage].append(item_id)
+            else:
+                self._long_ids.append(item_id)
+                passages.append(passage)
+        self._matcher = PassageMatcher(passages, error_rate)
+
+    def occurrences(self, text: str) -> Iterator[tuple[int | None, int]]:
+        """The id and least distance of each item that occurs in a normalised text."""
+        for item_id in self._short_ids.get(text, ()):
+            yield item_id, 0
+        if self._long_ids:
+            for number, distance in self._matcher.search(text).items():
+                yield self._long_ids[number], distance
+
+
+def _search(texts: DataFrame, block: DataFrame, error_rate: float, min_chars: int) -> DataFrame:
     items = block.collect()
     if not items:
         return no_rows(texts.sparkSession, _MATCHES)
-    ids, passages = zip(*items)
-    shared = texts.sparkSession.sparkContext.broadcast((ids, PassageMatcher(passages, error_rate)))
+    shared = texts.sparkSession.sparkContext.broadcast(_Block(items, error_rate, min_chars))
 
     def search(chunk: pa.RecordBatch) -> dict:
-        item_ids, matcher = shared.value
         found = [
-            (row, item_ids[number], distance)
+            (row, item_id, distance)
             for row, text in enumerate(chunk["text"].to_pylist())
-            for number, distance in matcher.search(normalised(text)).items()
+            for item_id, distance in shared.value.occurrences(normalised(text))
         ]
         rows, matched, distances = zip(*found) if found else ((), (), ())
         keys = chunk["key"].take(pa.array(rows, pa.int64()))

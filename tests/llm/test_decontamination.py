@@ -70,6 +70,12 @@ def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark):
     ]
 
 
+def test_a_short_item_occurs_only_as_a_whole_document(spark):
+    table = documents(spark, [(1, " What is\n2+2? "), (2, "So what is 2+2? Four."), (3, "")])
+    benchmark = spark.createDataFrame([(7, "what is 2+2?"), (8, "WHAT IS 2+2?"), (9, "")], ITEMS)
+    assert unordered(Contamination(table, benchmark).matches().collect()) == [(1, 7, 0), (1, 8, 0)]
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     table = documents(spark, rows)
@@ -83,7 +89,7 @@ def test_odd_rows(spark):
     ]
     benchmark = spark.createDataFrame(items, ITEMS)
     found = Contamination(table, benchmark)
-    expected = [(doc_id, int(at in (8, 10, 13))) for at, (doc_id, _) in enumerate(rows)]
+    expected = [(doc_id, int(at in (3, 4, 8, 10, 13))) for at, (doc_id, _) in enumerate(rows)]
     assert unordered(found.report().select("doc_id", "n_items").collect()) == unordered(expected)
     clean = found.clean_documents()
     assert clean.columns == table.columns
