@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.llm.corpus import text_column
@@ -129,19 +129,26 @@ def pack_documents(
 ) -> DataFrame:
     """`pack` for documents (`doc_id`, `text`, `source`) that come without lengths and clusters.
 
-    The tokens are a text's words and one separator, so a null or empty text takes one token. The
-    cluster is the least shingle hash, which copies always share and near copies with a probability
-    equal to their resemblance.
+    The tokens are a text's words and one separator, so a null or empty text takes one token. Its
+    cluster is its `duplicate_cluster`.
     """
     items = documents.select(
         "doc_id",
         "source",
-        F.get(fingerprint("text", size=1), 0).alias("cluster"),
+        duplicate_cluster("text").alias("cluster"),
         text_column(_token_counts, "bigint", "text").alias("n_tokens"),
     )
     return pack(items, capacity, per_source)
 
 
+def duplicate_cluster(text: Column | str) -> Column:
+    """A text's least shingle hash; null if it has no words.
+
+    Copies always share it, and near copies with a probability equal to their resemblance.
+    """
+    return F.get(fingerprint(text, size=1), 0)
+
+
 def _token_counts(texts: pa.Array) -> pa.Array:
     offsets = split_words(texts).offsets
     return pa.array(offsets[1:] - offsets[:-1] + 1)
