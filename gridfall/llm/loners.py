@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gridfall.llm.corpus import TALLY_BYTES, bucket_count, chunks, map_chunks
@@ -27,6 +28,26 @@ def find_loners(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     More than 1 - threshold of their shingles are unique. To find that many, half as many again are
     probed: those with the least hashes, which are the same in every document that has them.
     """
+
+    def prove(replies: pa.Table) -> pa.Table:
+        sizes = Lists.of_arrow(replies["sizes"]).values
+        own = np.bincount(Lists.of_arrow(replies["owners"]).values, minlength=len(sizes))
+        shared = sizes - own[: len(sizes)]
+        roster = pa.table({"doc_id": pc.list_flatten(replies["doc_ids"]), "n_shingles": sizes})
+        return roster.filter(shared * threshold.denominator < sizes * threshold.numerator)
+
+    replies = probes_of(texts, threshold, width).groupBy("bucket").applyInArrow(_confirm, _REPLY)
+    proven = replies.groupBy("chunk").applyInArrow(prove, "doc_id long, n_shingles long")
+    single_ids = texts.groupBy("doc_id").count().where("count = 1")
+    return proven.join(single_ids, "doc_id", "semi").distinct()
+
+
+def probes_of(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """The probed `shingles` of each `chunk` of texts, in one row per `bucket` of hashes.
+
+    A chunk is named after its content, so a repeated task cannot confuse the replies, and after its
+    partition, so the like chunks of a huge group of copies are not gathered in one task.
+    """
     ceiling = int(min(1, Fraction(3, 2) * (1 - threshold)) * (np.iinfo(np.int64).max - 1))
     buckets = bucket_count(texts)
 
@@ -35,7 +56,7 @@ def find_loners(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         ranges = shingles // (ceiling // buckets + 1)
         firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
         offsets = np.append(firsts, len(shingles))
-        name = xxh3_128_digest(shingles.tobytes() + owners.tobytes())
+        name = xxh3_128_digest(shingles.tobytes() + owners.tobytes(), batch["task"][0].as_py())
         carrier = int.from_bytes(name) % max(len(firsts), 1)
         roster = np.where(np.arange(len(offsets)) > carrier, len(sizes), 0).astype(np.int32)
         return {
@@ -47,18 +68,8 @@ def find_loners(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
             "sizes": pa.ListArray.from_arrays(roster, sizes),
         }
 
-    def prove(replies: pa.Table) -> pa.Table:
-        sizes = Lists.of_arrow(replies["sizes"]).values
-        own = np.bincount(Lists.of_arrow(replies["owners"]).values, minlength=len(sizes))
-        shared = sizes - own[: len(sizes)]
-        roster = pa.table({"doc_id": pc.list_flatten(replies["doc_ids"]), "n_shingles": sizes})
-        return roster.filter(shared * threshold.denominator < sizes * threshold.numerator)
-
-    probes = map_chunks(texts, probe, f"bucket long, shingles array<long>, {_REPLY}", TALLY_BYTES)
-    replies = probes.groupBy("bucket").applyInArrow(_confirm, _REPLY)
-    proven = replies.groupBy("chunk").applyInArrow(prove, "doc_id long, n_shingles long")
-    single_ids = texts.groupBy("doc_id").count().where("count = 1")
-    return proven.join(single_ids, "doc_id", "semi").distinct()
+    placed = texts.withColumn("task", F.spark_partition_id())
+    return map_chunks(placed, probe, f"bucket long, shingles array<long>, {_REPLY}", TALLY_BYTES)
 
 
 def _probed_shingles(texts: pa.Array, width: int, ceiling: int) -> tuple[np.ndarray, ...]:
