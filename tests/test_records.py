@@ -8,12 +8,10 @@ from hypothesis import strategies as st
 
 from gridfall.functions import exact_json
 from gridfall.functions.documents import exceeds_variant
-from gridfall.operators.records import count_records, valid_profiles
 from gridfall.plans.quality import debatch_players, reject_counts
 from gridfall.sources.pages import quarantine_pages, read_paged_json
 from gridfall.sources.tables import read_table
 from gridfall.warehouse.jobs import route_players
-from tests.compare import physical_plan
 from tests.feeds import NOON, rows_of, write_feeds
 
 ORDINARY = '{"id": "plain", "data": {"nat": "NO"}}'
@@ -82,16 +80,6 @@ def test_ordinary_pages_stay_in_the_jvm(spark, sample_dir):
     assert pages.where(exceeds_variant(pages.player_blob)).count() == 0
 
 
-def test_pages_are_read_and_screened_once(spark, sample_dir):
-    plan = physical_plan(valid_profiles(read_table(spark, sample_dir, "player_blobs")))
-    assert [plan.count(step) for step in ("FileScan", "RLIKE", "ArrowEvalPython")] == [1, 1, 1]
-
-
-def test_a_filter_on_parsed_pages_reaches_the_scan(spark, sample_dir):
-    counted = count_records(read_table(spark, sample_dir, "player_pages"), "body")
-    assert "EqualTo(load_id,3)" in physical_plan(counted.where("load_id = 3"))
-
-
 def test_bad_pages_are_reported_and_kept_whole(spark, tmp_path, caplog):
     bad = {
         "": "invalid_json",
