@@ -1,37 +1,59 @@
 """Scoring texts with a probabilistic suffix tree that is learnt from a whole corpus.
 
 The tokens of a text are its words, with A to Z in lower case, and one end token. The tree's root
-is the add-one distribution over the whole vocabulary and one unknown token. That vocabulary grows
-with the corpus and stays a table. Only the frequent tokens and the contexts are broadcast, so the
-tokens that are joined with the table are never hot keys.
+is the add-one distribution over the whole vocabulary and one unknown token. The vocabulary and the
+tree grow with the corpus and stay tables. Only their hot n-grams are broadcast, so those that are
+joined with the tables are never hot keys.
+
+The two parts can be scored apart because a text's log probability is a sum over its n-grams: each
+retained context adds its backoff, and each of its listed successors trades that for its own ratio.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfall.llm.corpus import TALLY_BYTES, bucket_count, chunks, map_chunks, texts_of
-from gridfall.llm.suffix_tree import START, FrequentGrams, SuffixTree, token_stream
-from gridfall.llm.words import Lists, mix
+from gridfall.llm.corpus import bucket_count, map_chunks, texts_of
+from gridfall.llm.gram_tables import ROOT, count_grams, gram_keys, grams_of, sum_weights
+from gridfall.llm.suffix_tree import (
+    DISCOUNT,
+    PRIOR,
+    START,
+    Contexts,
+    FrequentGrams,
+    SuffixTree,
+    joint_keys,
+    token_stream,
+)
+from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.session import releasing_shuffles
+from gridfall.storage import WorkFolder
 
 MAX_CONTEXT = 3
-MIN_PROBABILITY = 1e-6
+HOT_SHARE = 1e-6
 MIN_COUNT = 3
 MIN_DIVERGENCE = 1.0
 
+_SUMS = ("known", "base", "lift")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A suffix tree and the `count` of every token's `key` among `tokens` training tokens."""
+    """A suffix tree and the `count` of every token's `key` among `tokens` training tokens.
+
+    `tree` is the hot part. `cold` has the weights of all other n-grams, by their lengths.
+    """
 
     tree: SuffixTree
+    cold: dict[tuple[int, ...], DataFrame]
+    buckets: int
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
@@ -41,33 +63,42 @@ class LanguageModel:
         cls,
         documents: DataFrame,
         max_context: int = MAX_CONTEXT,
-        min_probability: float = MIN_PROBABILITY,
+        hot_share: float = HOT_SHARE,
         min_divergence: float = MIN_DIVERGENCE,
     ) -> "LanguageModel":
         """Learn from every whole `text`, with one pass of exact counting per n-gram length.
 
-        A context, or a context with a successor, is considered if it makes up `min_probability` of
-        all tokens and occurs `MIN_COUNT` times. That bounds the tree at 1 / `min_probability`
-        entries per length. Repeated rows count each time. With no documents, every token is the
-        unknown one and has probability 1.
+        A context, or a context with a successor, is considered if it occurs `MIN_COUNT` times, in
+        a corpus of any size. N-grams that make up `hot_share` of all tokens are broadcast, so at
+        most 1 / `hot_share` per length; that changes no result. Repeated rows count each time.
+        With no documents, every token is the unknown one and has probability 1.
         """
-        texts = texts_of(documents).select("text")
+        spark, texts = documents.sparkSession, texts_of(documents).select("text")
         buckets, predicted = bucket_count(texts), F.col("key") != START
-        with releasing_shuffles(documents.sparkSession):
+        with releasing_shuffles(spark), WorkFolder(spark, "grams") as folder:
             counts, found = save_measured(
-                _count_candidates(texts, FrequentGrams(), buckets, least_count=1),
+                count_grams(texts, 1, buckets, least_count=1).select("key", "count"),
                 "vocabulary",
                 tokens=F.sum(F.when(predicted, F.col("count"))),
                 distinct=F.count_if(predicted),
             )
             tokens, distinct = found["tokens"] or 0, found["distinct"]
-            least_count = max(MIN_COUNT, math.ceil(min_probability * tokens))
-            grams = _extended(FrequentGrams(), counts.where(F.col("count") >= least_count))
-            while len(grams.keys) <= max_context and len(grams.keys[-1]):
-                grams = _extended(grams, _count_candidates(texts, grams, buckets, least_count))
-        root = (grams.counts[0] + 1) / (tokens + distinct + 1)
-        tree = SuffixTree.grow(grams, root, min_divergence)
-        return cls(tree, counts.where(predicted), tokens, distinct)
+            longer = [
+                save_table(count_grams(texts, length, buckets, MIN_COUNT), f"grams{length}", folder)
+                for length in range(2, max_context + 2)
+            ]
+            levels = [_root(counts, tokens + distinct + 1)]
+            for depth, grams in enumerate(longer, 1):
+                levels.append(save_table(_smoothed(grams, levels[-1]), f"level{depth}", folder))
+            branches, contexts = [], None
+            for depth in range(max_context, 0, -1):
+                contexts = _retained(levels[depth], contexts, min_divergence)
+                contexts = save_table(contexts, f"contexts{depth}", folder)
+                branches.insert(0, (contexts, levels[depth]))
+            hot_count = max(MIN_COUNT, math.ceil(hot_share * tokens))
+            tree = _hot_tree(counts, branches, hot_count)
+            cold = _cold_weights(counts, branches, hot_count)
+        return cls(tree, cold, buckets, counts.where(predicted), tokens, distinct)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -77,86 +108,148 @@ class LanguageModel:
         text is just the end token. Null and repeated ids keep their own rows, further columns are
         ignored, and an empty table gives no rows.
         """
-        partial = self._score_frequent_tokens(texts_of(documents))
-        partial = save_table(
-            partial.withColumn("serial", F.monotonically_increasing_id()), "scores"
-        )
-        rare = partial.select("serial", F.explode("rare_tokens").alias("key"))
-        rare_sums = rare.join(self.vocabulary, "key").groupBy("serial")
-        rare_sums = rare_sums.agg(
-            F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum")
-        )
-        whole = partial.drop("rare_tokens").join(rare_sums, "serial", "left")
-        divisor = math.log10(self.tokens + self.distinct_tokens + 1)
-        base = F.col("frequent_sum") + F.zeroifnull("rare_sum") - F.col("n_tokens") * divisor
-        return whole.select(
+        spark = documents.sparkSession
+        texts = texts_of(documents).withColumn("serial", F.xxhash64("doc_id", "text"))
+        shared = spark.sparkContext.broadcast(self.tree)
+        buckets = max(self.buckets, bucket_count(texts))
+        with releasing_shuffles(spark):
+            hot = save_table(_score_hot(texts, shared), "scores")
+            parts = hot.select("serial", F.lit(1).alias("copies"))
+            for lengths, weights in self.cold.items():
+                part = save_table(_score_cold(texts, shared, lengths, weights, buckets), "sums")
+                parts = parts.unionByName(part, allowMissingColumns=True)
+        # Repeated rows share a serial, so each takes its share of the sums.
+        shares = (F.zeroifnull(F.sum(name)) / F.sum("copies") for name in _SUMS)
+        cold = parts.groupBy("serial").agg(*shares).toDF("serial", *(f"cold_{n}" for n in _SUMS))
+        known, base, lift = (F.col(name) + F.col(f"cold_{name}") for name in _SUMS)
+        base -= F.col("n_tokens") * math.log10(self.tokens + self.distinct_tokens + 1)
+        return lookup(hot, cold, ["serial"]).select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
+            known.cast("long").alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
+            (base + lift).alias("score"),
         )
 
-    def _score_frequent_tokens(self, texts: DataFrame) -> DataFrame:
-        shared = texts.sparkSession.sparkContext.broadcast(self.tree)
-
-        def score(chunk: pa.RecordBatch) -> dict:
-            tree, stream = shared.value, token_stream(chunk["text"])
-            ids, rows = tree.grams.ids(stream.values), stream.rows
-            predicted = stream.values != START
-            frequent = predicted & (ids[0] >= 0)
-            weights = np.log10(tree.grams.counts[0][ids[0][frequent]] + 1)
-            return {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": stream.sizes - 1,
-                "n_frequent": np.bincount(rows[frequent], minlength=len(stream)),
-                "frequent_sum": np.bincount(rows[frequent], weights, len(stream)),
-                "lift": np.bincount(rows, tree.lifts(ids), len(stream)),
-                "rare_tokens": stream.where(predicted & ~frequent).to_arrow(),
-            }
-
-        return map_chunks(
-            texts,
-            score,
-            "doc_id long, n_tokens long, n_frequent long, frequent_sum double, lift double,"
-            " rare_tokens array<long>",
-        )
 
+def _root(counts: DataFrame, divisor: int) -> DataFrame:
+    """The tokens as successors of the empty context, in the form that `_smoothed` builds on."""
+    empty, probability = F.lit(ROOT).cast("long"), (F.col("count") + 1) / divisor
+    return counts.withColumns(
+        {"context": empty, "shorter": empty, "token": F.col("key"), "probability": probability}
+    )
 
-def _count_candidates(
-    texts: DataFrame, grams: FrequentGrams, buckets: int, least_count: int
-) -> DataFrame:
-    """`key` and `count` of the n-grams, one token longer than `grams`, that reach `least_count`.
 
-    A chunk's tallies cross the shuffle as one row of arrays per bucket, each key only once.
+def _smoothed(grams: DataFrame, above: DataFrame) -> DataFrame:
+    """Add each successor's `probability`, given the level `above` with its shorter n-grams.
+
+    `total` is the count of the context. `shorter` is the key of the same successor in the context's
+    `parent`, and `inherited` its probability there.
+    """
+    contexts = above.select("key", "count", "shorter").toDF("context", "total", "parent")
+    parents = above.select("context", "token", "key", "probability")
+    parents = parents.toDF("parent", "token", "shorter", "inherited")
+    linked = lookup(lookup(grams, contexts, ["context"]), parents, ["parent", "token"])
+    smoothed = (F.col("count") - DISCOUNT + PRIOR * F.col("inherited")) / (F.col("total") + PRIOR)
+    return linked.withColumn("probability", smoothed)
+
+
+def _retained(successors: DataFrame, longer: DataFrame | None, min_divergence: float) -> DataFrame:
+    """Each retained `context` of a level, with its `parent`, `total` and log10 `backoff`.
+
+    A context is retained if its count times its Kullback-Leibler divergence from its parent
+    exceeds `min_divergence` nats per listed successor, or if a `longer` context needs it.
+    """
+    own, inherited = F.col("probability"), F.col("inherited")
+    backoff = (1 - F.sum(own)) / (1 - F.sum(inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + (1 - F.sum(own)) * F.log(backoff)
+    tested = successors.groupBy("context", "parent", "total").agg(
+        F.log10(backoff).alias("backoff"),
+        (F.col("total") * divergence > min_divergence * F.count("*")).alias("diverges"),
+    )
+    kept = F.col("diverges")
+    if longer is not None:
+        needed = longer.groupBy("parent").count().toDF("context", "children")
+        tested, kept = tested.join(needed, "context", "left"), kept | F.isnotnull("children")
+    return tested.where(kept).select("context", "parent", "total", "backoff")
+
+
+def _hot_tree(
+    counts: DataFrame, branches: list[tuple[DataFrame, DataFrame]], hot_count: int
+) -> SuffixTree:
+    """Collect what occurs `hot_count` times from the contexts and successors of each depth."""
+    is_hot = F.col("count") >= hot_count
+    rows = counts.where(is_hot).toArrow()
+    grams = FrequentGrams().extended(rows["key"].to_numpy(), rows["count"].to_numpy())
+    levels, lift = [], np.zeros(len(rows))
+    for contexts, successors in branches:
+        above = pd.Index(rows["key"].to_numpy())
+        kept = contexts.where(F.col("total") >= hot_count).select("context", "backoff").toArrow()
+        places = above.get_indexer(kept["context"].to_numpy())
+        retained, backoff = np.zeros(len(above), bool), np.zeros(len(above))
+        retained[places], backoff[places] = True, kept["backoff"].to_numpy()
+
+        ratio = F.log10(F.col("probability") / F.col("inherited")).alias("ratio")
+        rows = successors.where(is_hot).select("key", "context", "shorter", "count", ratio)
+        rows = rows.toArrow()
+        context, shorter = (above.get_indexer(rows[n].to_numpy()) for n in ("context", "shorter"))
+        grams = grams.extended(joint_keys(context, shorter), rows["count"].to_numpy())
+        lift = lift[shorter] + rows["ratio"].to_numpy()
+        levels.append(Contexts(retained, backoff, lift))
+    return SuffixTree(grams, tuple(levels))
+
+
+def _cold_weights(
+    counts: DataFrame, branches: list[tuple[DataFrame, DataFrame]], hot_count: int
+) -> dict[tuple[int, ...], DataFrame]:
+    """What an occurrence of each `key` outside the hot tree adds to a text's sums.
+
+    Each table takes one pass over the texts. Single tokens are few and go along with the pairs.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(grams)
-
-    def tally(batch: pa.RecordBatch) -> dict:
-        streams = (token_stream(batch["text"][part]) for part in chunks(batch["text"]))
-        found = np.concatenate([shared.value.candidates(stream.values) for stream in streams])
-        keys, counts = np.unique(found, return_counts=True)
-        homes = (mix(keys) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(homes, kind="stable")
-        firsts = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
-        offsets = np.append(firsts, len(keys))
+    is_cold = F.col("count") < hot_count
+    words = counts.where(is_cold & (F.col("key") != START))
+    tables = [words.selectExpr("key", "1D AS known", "log10(count + 1) AS base", "0D AS lift")]
+    # If the least count is already hot, the whole tree is.
+    for contexts, successors in branches if hot_count > MIN_COUNT else ():
+        backoffs = contexts.where(F.col("total") < hot_count).select("context", "backoff")
+        tables[-1] = tables[-1].unionByName(backoffs.toDF("key", "lift"), True)
+        listed = lookup(successors.where(is_cold), contexts.drop("parent", "total"), ["context"])
+        tables.append(listed.selectExpr("key", "log10(probability / inherited) - backoff AS lift"))
+    passes = {(length,): table for length, table in enumerate(tables, 1)}
+    if len(passes) > 1:
+        passes[1, 2] = passes.pop((1,)).unionByName(passes.pop((2,)), True)
+    return {lengths: save_table(rows.fillna(0), "weights") for lengths, rows in passes.items()}
+
+
+def _score_hot(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    def score(chunk: pa.RecordBatch) -> dict:
+        tree, stream = shared.value, token_stream(chunk["text"])
+        ids, rows = tree.grams.ids(stream.values), stream.rows
+        hot = (stream.values != START) & (ids[0] >= 0)
+        weights = np.log10(tree.grams.counts[0][ids[0][hot]] + 1)
         return {
-            "bucket": homes[order[firsts]],
-            "key": Lists(keys[order], offsets).to_arrow(),
-            "count": Lists(counts[order], offsets).to_arrow(),
+            "doc_id": chunk["doc_id"],
+            "serial": chunk["serial"],
+            "n_tokens": stream.sizes - 1,
+            "known": np.bincount(rows[hot], minlength=len(stream)),
+            "base": np.bincount(rows[hot], weights, len(stream)),
+            "lift": np.bincount(rows, tree.lifts(ids), len(stream)),
         }
 
-    def add_up(tallies: pa.Table) -> pa.Table:
-        flat = pa.table({name: pc.list_flatten(tallies[name]) for name in ("key", "count")})
-        totals = flat.group_by("key", use_threads=False).aggregate([("count", "sum")])
-        frequent = pc.greater_equal(totals["count_sum"], least_count)
-        return totals.filter(frequent).rename_columns(flat.column_names)
+    schema = "doc_id long, serial long, n_tokens long, known long, base double, lift double"
+    return map_chunks(texts, score, schema)
 
-    schema = "bucket long, key array<long>, count array<long>"
-    tallies = map_chunks(texts, tally, schema, TALLY_BYTES)
-    return tallies.groupBy("bucket").applyInArrow(add_up, "key long, count long")
 
-
-def _extended(grams: FrequentGrams, frequent: DataFrame) -> FrequentGrams:
-    table = frequent.toArrow().sort_by("key")
-    return grams.extended(table["key"].to_numpy(), table["count"].to_numpy())
+def _score_cold(
+    texts: DataFrame, shared: Broadcast, lengths: tuple[int, ...], weights: DataFrame, buckets: int
+) -> DataFrame:
+    def outside_tree(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, places, keys = shared.value.grams.ids(tokens), [], []
+        for length in lengths:
+            ends, contexts = grams_of(tokens, length)
+            cold = np.flatnonzero(ids[length - 1][ends] < 0)
+            places.append(ends[cold])
+            keys.append(gram_keys(contexts[cold], tokens[places[-1]], length))
+        return np.concatenate(places), np.concatenate(keys)
+
+    return sum_weights(texts.select("serial", "text"), outside_tree, weights, buckets)

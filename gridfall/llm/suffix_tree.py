@@ -56,10 +56,6 @@ class FrequentGrams:
             found[-1][places] = index.get_indexer(keys)
         return found
 
-    def candidates(self, tokens: np.ndarray) -> np.ndarray:
-        """The key of every occurrence of an n-gram of the next length that could be frequent."""
-        return _longer(self.ids(tokens)[-1], tokens)[1] if self.keys else tokens
-
     @cached_property
     def _indexes(self) -> list[pd.Index]:
         return [pd.Index(keys) for keys in self.keys]
@@ -80,37 +76,11 @@ class Contexts:
 
 @dataclass(frozen=True)
 class SuffixTree:
+    """The part of a tree that its frequent n-grams make up, held in memory."""
+
     grams: FrequentGrams
     levels: tuple[Contexts, ...]
 
-    @classmethod
-    def grow(cls, grams: FrequentGrams, root: np.ndarray, min_divergence: float) -> "SuffixTree":
-        """Smooth and test every context, given the `root` probability of each frequent token.
-
-        A context is retained if its count times its Kullback-Leibler divergence from its parent
-        exceeds `min_divergence` nats per listed successor, or if a longer context needs it.
-        """
-        levels, probability, lift = [], root, np.zeros(len(root))
-        for totals, keys, counts in zip(grams.counts, grams.keys[1:], grams.counts[1:]):
-            context, shorter = np.divmod(keys, 1 << _ID_BITS)
-            inherited = probability[shorter]
-            probability = (counts - DISCOUNT + PRIOR * inherited) / (totals[context] + PRIOR)
-            ratio = probability / inherited
-            listed, listed_in_parent, successors, divergence = (
-                np.bincount(context, values, len(totals))
-                for values in (probability, inherited, None, probability * np.log(ratio))
-            )
-            backoff = (1 - listed) / (1 - listed_in_parent)
-            divergence = divergence + (1 - listed) * np.log(backoff)
-            retained = totals * divergence > min_divergence * successors
-            lift = lift[shorter] + np.log10(ratio)
-            levels.append(Contexts(retained, np.log10(backoff), lift))
-
-        for length in range(len(levels) - 1, 0, -1):
-            parents = grams.keys[length][levels[length].retained] % (1 << _ID_BITS)
-            levels[length - 1].retained[parents] = True
-        return cls(grams, tuple(levels))
-
     def lifts(self, ids: list[np.ndarray]) -> np.ndarray:
         """For each token, the log10 of its probability in its state over that at the root.
 
@@ -128,7 +98,12 @@ class SuffixTree:
         return lifts
 
 
+def joint_keys(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, from their ids without the last and without the first token."""
+    return contexts << _ID_BITS | shorter
+
+
 def _longer(ids: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where two frequent n-grams of one text overlap in all but one token, and their joint keys."""
     places = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0) & (tokens[1:] != START)) + 1
-    return places, ids[places - 1] << _ID_BITS | ids[places]
+    return places, joint_keys(ids[places - 1], ids[places])

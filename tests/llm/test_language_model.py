@@ -109,6 +109,16 @@ def test_long_contexts_are_kept_only_where_they_tell_more(spark):
         assert total / plain.divisor == pytest.approx(1)
 
 
+@pytest.mark.parametrize("hot_share", [0.01, 1.0])
+def test_a_phrase_is_learnt_however_small_its_share_of_the_corpus(spark, hot_share):
+    rows = [*patterned_rows(), *[(None, "once in a blue moon")] * MIN_COUNT, (80, None)]
+    plain = PlainModel([text for _, text in rows])
+    assert hot_share * plain.tokens > MIN_COUNT and ("in", "a") in plain.retained
+    model = LanguageModel.fit(documents(spark, rows), MAX_CONTEXT, hot_share)
+    probes = [*rows, (81, "once in a hill"), (82, "unseen blue moon")]
+    assert_scores(model.score(documents(spark, probes)), probes, plain)
+
+
 def test_odd_rows(spark):
     rows, empty = odd_rows(), documents(spark, [])
     table = documents(spark, rows)
