@@ -76,6 +76,18 @@ class JaccardJoin:
         """
         return self._per_document(self._component_ids(), component_id=F.col("doc_id"))
 
+    def with_components(self, rows: DataFrame) -> DataFrame:
+        """Add `component_id` to rows that have a document's `row_key` as `key`.
+
+        Unlike a join with `components`, this tells null and repeated ids apart. A component that
+        has only null ids is named by the hash of one of its texts.
+        """
+        led = lookup(self._members.select("key", "set_id").distinct(), self._leaders, ["set_id"])
+        leader = F.coalesce("leader", "key")
+        component = F.coalesce(leader["doc_id"], leader["text_hash"])
+        joined = lookup(rows, led.drop("set_id"), ["key"], "left")
+        return joined.withColumn("component_id", component).drop("leader")
+
     def one_per_component(self) -> DataFrame:
         """The rows, with all columns, of each component's least id. A repeated row stays once."""
         led = lookup(self._members, self._leaders, ["set_id"])

@@ -13,7 +13,7 @@ from gridfall.llm.corpus import in_fold, read_corpus_table
 from gridfall.llm.decontamination import Contamination
 from gridfall.llm.jaccard import JaccardJoin
 from gridfall.llm.language_model import LanguageModel
-from gridfall.llm.packing import pack_documents
+from gridfall.llm.packing import pack_near_copies_apart
 from gridfall.llm.personal_data import PersonalDataTagger
 from gridfall.llm.personal_patterns import PATTERN_KINDS
 from gridfall.llm.quality import QualityClassifier
@@ -31,7 +31,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
-    return pack_documents(_documents(spark, data_dir))
+    return pack_near_copies_apart(_documents(spark, data_dir))
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfall.llm.corpus import text_column
+from gridfall.llm.corpus import row_key, text_column
 from gridfall.llm.fingerprints import fingerprint
+from gridfall.llm.jaccard import JaccardJoin
 from gridfall.llm.words import split_words
 from gridfall.operators.lineage import save_measured
 from gridfall.operators.repeat import repeat_rows
@@ -130,7 +131,8 @@ def pack_documents(
     """`pack` for documents (`doc_id`, `text`, `source`) that come without lengths and clusters.
 
     The tokens are a text's words and one separator, so a null or empty text takes one token. Its
-    cluster is its `duplicate_cluster`.
+    cluster is its `duplicate_cluster`, which is enough once near copies have been removed. While
+    they have not, use `pack_near_copies_apart`.
     """
     items = documents.select(
         "doc_id",
@@ -141,6 +143,21 @@ def pack_documents(
     return pack(items, capacity, per_source)
 
 
+def pack_near_copies_apart(
+    documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
+) -> DataFrame:
+    """`pack_documents` with each document's `JaccardJoin` component as its cluster.
+
+    No two documents that a chain of near copies connects share a bin. A text without words has no
+    cluster.
+    """
+    n_tokens = text_column(_token_counts, "bigint", "text").alias("n_tokens")
+    sized = documents.select("doc_id", "source", row_key().alias("key"), n_tokens)
+    items = JaccardJoin(documents).with_components(sized)
+    cluster = F.when(F.col("n_tokens") > 1, F.col("component_id"))
+    return pack(items.withColumn("cluster", cluster), capacity, per_source)
+
+
 def duplicate_cluster(text: Column | str) -> Column:
     """A text's least shingle hash; null if it has no words.
 

@@ -79,6 +79,22 @@ def test_odd_rows(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_near_copies_never_share_a_bin(spark, tmp_path):
+    # Made-up pairs of texts that share six of their eight shingles, some with null or equal ids.
+    rows = [
+        (doc_id, " ".join(f"w{pair}.{at}" for at in range(shift, shift + 11)), f"{pair}/{shift}")
+        for pair in range(40)
+        for shift, doc_id in enumerate([(None, None), (pair, pair), (pair, 100 + pair)][pair % 3])
+    ]
+    rows += [(200, "like no other", "40/0"), (201, None, "41/0")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert unordered((p.doc_id, p.source) for p in pieces) == unordered(row[::2] for row in rows)
+    assert len({(p.source.split("/")[0], p.bin_id) for p in pieces}) == len(rows)
+    assert len(checked_bins(pieces)) == 2
+    assert [p.doc_id for p in pieces if p.cluster is None] == [201]
+
+
 def test_job_on_the_sample_tables(spark, sample_dir):
     pieces = jobs.packed_sequences(spark, sample_dir).collect()
     assert sum(piece.n_tokens for piece in pieces) / CAPACITY / len(checked_bins(pieces)) > 0.95
