@@ -3,6 +3,7 @@
 A token is a word without the punctuation around it. Tokens with no capital, digit or `@` are fixed
 as ordinary text and serve only as context. The others are the nodes. Chain edges join neighbours
 that differ, and skip edges join a node to the next of its document that repeats or resembles it.
+All such nodes also form a group, in which each hears from the anchor however near or far it is.
 """
 
 import sys
@@ -54,11 +55,12 @@ class Mentions:
         keys = hash_spans(self._folded, self._starts, self._ends)
         chain = np.flatnonzero(self._continues() & (keys != np.roll(keys, 1)))
         tight = self._is_tight(chain)
-        skips = self._skip_edges()
+        stems = self._stems()
+        skips = self._skip_edges(stems)
         repeated = keys[skips[0]] == keys[skips[1]]
         neighbours = np.array([chain - 1, chain])
         edges = neighbours[:, tight], neighbours[:, ~tight], skips[:, repeated], skips[:, ~repeated]
-        return Graph(self._features(keys), edges)
+        return Graph(self._features(keys), edges, stems)
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """Each node's label, given the true spans of each text."""
@@ -94,12 +96,14 @@ class Mentions:
         gaps = self._ends[nodes - 1]
         return (self._starts[nodes] == gaps + 1) & (self._shapes[gaps] == _SPACE)
 
-    def _skip_edges(self) -> np.ndarray:
+    def _stems(self) -> np.ndarray:
         """Words resemble each other by their first run of letters, numbers by their last digits."""
         number = self._shapes[self._starts] == _DIGIT
         starts = np.where(number, np.maximum(self._starts, self._ends - _NUMBER_TAIL), self._starts)
         ends = np.where(number, self._ends, self._head_ends[self._tokens])
-        stems = combine(hash_spans(self._folded, starts, ends), self._rows)
+        return combine(hash_spans(self._folded, starts, ends), self._rows)
+
+    def _skip_edges(self, stems: np.ndarray) -> np.ndarray:
         order = np.argsort(stems, kind="stable")
         alike = np.flatnonzero(
             (np.diff(stems[order]) == 0) & (np.diff(self._tokens[order]) > _NEAR)

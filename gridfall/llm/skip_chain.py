@@ -3,8 +3,13 @@
 Nodes have hashed features, and all edges of a kind share one table of potentials between labels.
 Marginals come from loopy belief propagation, both when fitting and when tagging. Arrays hold one
 row per label, so that each step works on long contiguous vectors.
+
+Evidence fades along a long path of edges. So each group of nodes has an anchor, the member whose
+context speaks most against label 0, and all others hear from it directly. That link runs one way,
+so that no number of bare repeats outvotes the anchor through it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +18,7 @@ import pandas as pd
 
 from gridfall.llm.descent import Adam
 
-SWEEPS = 6
+TOLERANCE = 1e-3
 EPOCHS = 50
 
 _MIN_FEATURE_COUNT = 6
@@ -21,23 +26,40 @@ _RATE = 0.4
 _POTENTIAL_PENALTY = 10.0
 # A nearly absolute penalty on the weights keeps words that are merely nearby out of the model.
 _SPARSITY = 2.0
+# Messages can swing around a loop for ever. After so many updates an edge takes ever smaller steps.
+_FULL_STEPS = 20
+_DAMPING = 0.9
 
 
 @dataclass(frozen=True)
 class Graph:
-    """One row of hashes per feature template, and for each kind of edge its two rows of ends."""
+    """One row of hashes per feature template, and for each kind of edge its two rows of ends.
+
+    Nodes with the same value in `groups` share an anchor.
+    """
 
     features: np.ndarray
     edges: tuple[np.ndarray, ...]
+    groups: np.ndarray | None = None
+
+    @cached_property
+    def inner_kinds(self) -> list[int]:
+        """The kinds of edge that never leave a group."""
+        edges = enumerate(self.edges if self.groups is not None else ())
+        return [kind for kind, ends in edges if np.array_equal(*self.groups[ends])]
 
 
 @dataclass(frozen=True)
 class RandomField:
-    """`weights[label, i]` belongs to `features[i]`; a last column of zeros serves unknown ones."""
+    """`weights[label, i]` belongs to `features[i]`; a last column of zeros serves unknown ones.
+
+    `pull[label, other]` is the weight on a node's label of its anchor's belief in the other.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     potentials: np.ndarray
+    pull: np.ndarray | None = None
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, label_count: int) -> "RandomField":
@@ -46,32 +68,40 @@ class RandomField:
         features = features[counts >= _MIN_FEATURE_COUNT]
         weights = np.zeros((label_count, len(features) + 1), np.float32)
         potentials = np.zeros((len(graph.edges), label_count, label_count), np.float32)
-        field = cls(features, weights, potentials)
+        pull = np.zeros((label_count, label_count), np.float32)
+        field = cls(features, weights, potentials, pull)
 
         columns = field._columns(graph) % weights.shape[1]
         truth = np.eye(label_count, dtype=np.float32)[:, labels]
         true_pairs = np.array(
             [truth[:, first] @ truth[:, second].T for first, second in graph.edges]
         )
-        weight_steps, potential_steps = Adam(weights), Adam(potentials)
+        weight_steps, potential_steps, pull_steps = Adam(weights), Adam(potentials), Adam(pull)
         for epoch in range(EPOCHS):
-            beliefs, messages = field._propagate(columns, graph)
+            own, heard = field._evidence(columns, graph)
+            beliefs, messages = field._propagate(own, graph.edges)
+            misses = _normalised(beliefs) - truth
             surplus = np.array(
                 [
                     np.bincount(columns.ravel(), np.tile(errors, len(columns)), weights.shape[1])
-                    for errors in _normalised(beliefs) - truth
+                    for errors in misses
                 ]
             )
             surplus[:, -1] = 0
             pair_surplus = field._expected_pairs(graph, beliefs, messages) - true_pairs
+            # Agreement in a group has one weight for all labels, so repetition alone favours none.
+            for kind in graph.inner_kinds:
+                np.fill_diagonal(pair_surplus[kind], pair_surplus[kind].trace())
             rate = _RATE * (1 - epoch / EPOCHS)
             weight_steps.step(surplus + _SPARSITY * np.tanh(weights / 0.1), rate)
             potential_steps.step(pair_surplus + _POTENTIAL_PENALTY * potentials, rate)
-        return cls(features, weights, potentials)
+            pull_steps.step(misses @ heard.T + pull, rate)
+        return cls(features, weights, potentials, pull)
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label, by row, at each node."""
-        return _normalised(self._propagate(self._columns(graph), graph)[0])
+        own, _ = self._evidence(self._columns(graph), graph)
+        return _normalised(self._propagate(own, graph.edges)[0])
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -80,21 +110,46 @@ class RandomField:
     def _columns(self, graph: Graph) -> np.ndarray:
         return self._index.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
 
-    def _propagate(self, columns: np.ndarray, graph: Graph) -> tuple[np.ndarray, list]:
+    def _evidence(self, columns: np.ndarray, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's log weights from its features and its anchor, and that anchor's beliefs."""
+        own = sum(self.weights.take(row, axis=1) for row in columns)
+        if graph.groups is None or self.pull is None:
+            return own, np.zeros_like(own)
+        groups = pd.factorize(graph.groups)[0]
+        context = [ends[:, groups[ends[0]] != groups[ends[1]]] for ends in graph.edges]
+        local = _normalised(self._propagate(own, context)[0])
+        order = np.lexsort((local[0], groups))
+        anchors = order[np.flatnonzero(np.diff(groups[order], prepend=-1))]
+        heard = local.take(anchors[groups], axis=1)
+        heard[0], heard[:, anchors] = 0, 0
+        return own + self.pull @ heard, heard
+
+    def _propagate(self, own: np.ndarray, edges: Sequence[np.ndarray]) -> tuple[np.ndarray, list]:
         """Log beliefs, and for each kind of edge the log messages to its first and second ends.
 
-        The number of sweeps is fixed, so a document's result does not depend on its chunk.
+        An edge is updated for as long as a message to one of its ends moves by over `TOLERANCE`.
+        Evidence thus travels any distance, and a document's result does not depend on its chunk.
         """
-        own = sum(self.weights.take(row, axis=1) for row in columns)
-        receivers = np.concatenate([ends.ravel() for ends in graph.edges])
-        beliefs, messages = own, [(0, 0)] * len(graph.edges)
-        for _ in range(SWEEPS):
-            for kind, table in enumerate(np.exp(self.potentials)):
-                first, second = _cavities(beliefs, graph.edges[kind], messages[kind])
-                messages[kind] = np.log(table @ second), np.log(table.T @ first)
-            sent = np.hstack([message for pair in messages for message in pair])
-            received = [np.bincount(receivers, row, own.shape[1]) for row in sent]
-            beliefs = own + np.array(received, np.float32)
+        beliefs, tables = own.copy(), np.exp(self.potentials)
+        messages = [np.zeros((2, len(own), ends.shape[1]), own.dtype) for ends in edges]
+        updates = [np.zeros(ends.shape[1], own.dtype) for ends in edges]
+        stirred = np.ones(own.shape[1], bool)
+        while stirred.any():
+            changes = []
+            for table, ends, sent, count in zip(tables, edges, messages, updates):
+                due = np.flatnonzero(stirred[ends[0]] | stirred[ends[1]])
+                receivers, last = ends.take(due, axis=1), sent.take(due, axis=2)
+                first, second = _cavities(beliefs, receivers, last)
+                step = _DAMPING ** np.maximum(count[due] - _FULL_STEPS, 0)
+                change = (np.log([table @ second, table.T @ first]) - last) * step
+                sent[:, :, due] = last + change
+                count[due] += 1
+                changes += zip(receivers, change)
+            stirred[:] = False
+            for receivers, change in changes:
+                for row, values in zip(beliefs, change):
+                    np.add.at(row, receivers, values)
+                stirred[receivers[np.abs(change).max(axis=0) > TOLERANCE]] = True
         return beliefs, messages
 
     def _expected_pairs(self, graph: Graph, beliefs: np.ndarray, messages: list) -> np.ndarray:
@@ -105,7 +160,7 @@ class RandomField:
         return expected
 
 
-def _cavities(beliefs: np.ndarray, ends: np.ndarray, messages: tuple) -> list[np.ndarray]:
+def _cavities(beliefs: np.ndarray, ends: np.ndarray, messages: np.ndarray) -> list[np.ndarray]:
     """What both ends of each edge believe, leaving out what they heard from each other."""
     return [_normalised(beliefs.take(end, axis=1) - heard) for end, heard in zip(ends, messages)]
 

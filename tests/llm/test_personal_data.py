@@ -85,6 +85,20 @@ def test_an_announced_name_is_found_again_far_away_in_its_document_only(tagger):
     assert tagger.tag([announced, bare])[1] == []
 
 
+@pytest.mark.parametrize("gaps", [[FILLER], [FILLER, " and then "]], ids=["far", "near"])
+@pytest.mark.parametrize("before, after", [(0, 20), (10, 10), (0, 500)])
+@pytest.mark.parametrize(
+    "kind, lead, value", [("name", "we met Dr.", "Quanix"), ("phone", "phone", "5550104477")]
+)
+def test_one_announcement_reaches_every_repeat(tagger, kind, lead, value, before, after, gaps):
+    def repeats(count):
+        return "".join(value + gaps[at % len(gaps)] for at in range(count))
+
+    text = f"so {repeats(before)}{FILLER}{lead} {value}{FILLER}{repeats(after)}"
+    assert tagged(tagger, text) == [(kind, value)] * (before + 1 + after)
+    assert tagger.tag([f"so {repeats(after)}", text]) == [[], *tagger.tag([text])]
+
+
 def test_numbers_are_told_by_their_context(tagger):
     text = f"phone 5550104477 now{FILLER}or 5550104477 later{FILLER}for order 8830017265 of 2021"
     assert tagged(tagger, text) == [("phone", "5550104477")] * 2
