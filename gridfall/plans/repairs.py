@@ -1,10 +1,15 @@
 """Working off the quarantine: what the bad values are, and which rejects can be mended safely."""
 
 import unicodedata
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from gridfall.functions import exact_json
 from gridfall.functions.documents import has_key, members, subtree
 from gridfall.functions.moves import NUMERIC_FIELDS, RULES
 from gridfall.operators.gate import mark_games, passing_moves, route_moves
@@ -19,6 +24,7 @@ from gridfall.operators.records import (
 )
 from gridfall.registry import job
 from gridfall.schemas import STAMP
+from gridfall.session import ship_package
 from gridfall.sources.tables import read_table
 
 # The field that each rule is about.
@@ -30,6 +36,7 @@ _RULE_FIELDS = {
 }
 _FOREIGN_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x10000))))
 _THEIR_VALUES = "".join(str(unicodedata.decimal(digit)) for digit in _FOREIGN_DIGITS)
+_MENDED_FIELDS = ("found_under", "details", *CONTACT_KEYS)
 
 
 def list_violations(staged: DataFrame) -> DataFrame:
@@ -71,8 +78,8 @@ def mend_envelopes(rejected: DataFrame) -> DataFrame:
     """The rejected records that hold exactly one profile under another key, unwrapped.
 
     A profile is an object with a nationality or email key, directly under a top-level key or in an
-    envelope there. `found_under` names that key. A record that its variant may not hold exactly is
-    left in the error table.
+    envelope there. `found_under` names that key. `details` is the profile as JSON text, beside its
+    contact columns. A record with a `verbatim` text is unwrapped from that, so nothing is rounded.
     """
 
     def candidate(member: Column) -> Column:
@@ -83,11 +90,38 @@ def mend_envelopes(rejected: DataFrame) -> DataFrame:
         return F.greatest(*(has_key(found["details"], key) for key in CONTACT_KEYS.values()))
 
     candidates = F.transform(F.map_entries(members(F.col("details"))), candidate)
-    return (
+    ordinary = (
         with_columns_once(rejected, profiles=F.filter(candidates, is_profile))
         .where((F.size("profiles") == 1) & F.isnull("verbatim"))
         .select("player_id", F.inline("profiles"), STAMP)
+        .withColumns({**contact_columns(), "details": F.to_json("details")})
     )
+    texts = rejected.where(F.isnotnull("verbatim")).select("player_id", "verbatim.json", STAMP)
+    exact = _with_exact_profiles(texts).where(F.size("profiles") == 1)
+    return ordinary.unionByName(exact.select("player_id", F.inline("profiles"), STAMP))
+
+
+def _with_exact_profiles(records: DataFrame) -> DataFrame:
+    ship_package(records.sparkSession)
+    fields = ", ".join(f"{name}: string" for name in _MENDED_FIELDS)
+    found_type = DataType.fromDDL(f"array<struct<{fields}>>")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(_exact_profiles(text)) for text in batch["json"].to_pylist()]
+            yield batch.append_column("profiles", pa.array(found, to_arrow_type(found_type)))
+
+    return records.mapInArrow(search, records.schema.toNullable().add("profiles", found_type))
+
+
+def _exact_profiles(record: str) -> Iterator[tuple]:
+    """The `_MENDED_FIELDS` of each profile in a record's JSON text."""
+    for found_under, value in (exact_json.members(record) or {}).items():
+        details = (exact_json.members(value) or {}).get(PROFILE_KEY, value)
+        profile = exact_json.members(details) or {}
+        if any(key in profile for key in CONTACT_KEYS.values()):
+            contacts = (profile.get(key, "null") for key in CONTACT_KEYS.values())
+            yield found_under, details, *map(exact_json.as_text, contacts)
 
 
 @job
@@ -109,5 +143,4 @@ def repair_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the rejected records whose only fault is the key that they came under."""
     records = split_pages(read_table(spark, data_dir, "player_blobs"))
     _, rejected = route_records(mark_records(records))
-    mended = mend_envelopes(rejected)
-    return mended.withColumns({**contact_columns(), "details": F.to_json("details")})
+    return mend_envelopes(rejected)

@@ -50,6 +50,27 @@ def test_a_misplaced_profile_is_repaired_if_it_is_the_only_one(spark, tmp_path):
     assert json.loads(found[0][3]) == records[0]["Data"]
 
 
+@pytest.mark.parametrize("value", ["1e5", "[" * 1100 + "]" * 1100], ids=["exponent", "deep"])
+def test_a_value_beyond_a_variant_keeps_no_record_from_repair(spark, tmp_path, value):
+    profile = f'{{"nat": "FI", "odd": {value}}}'
+    neighbours = [
+        record(1, key="Data"),
+        {"id": 2, "user": record(None, "BR")},
+        {**record(3, key="old"), **record(3, key="new")},
+        record(4),
+        ["data"],
+    ]
+    pages = [
+        (f'{page(*neighbours)[:-1]}, {{"id": 5, "info": {profile}}}]', NOON),
+        (page(record(6, key="Data")), NOON),
+    ]
+    repaired = repair_players(spark, write_feeds(tmp_path, player_blobs=pages))
+    found = rows_of(repaired, "player_id", "found_under", "nationality", "details")
+    wanted = [("1", "Data", "NO"), ("2", "user", "BR"), ("5", "info", "FI"), ("6", "Data", "NO")]
+    assert [row[:3] for row in found] == wanted
+    assert json.loads(found[0][3]) == neighbours[0]["Data"] and found[2][3] == profile
+
+
 def test_an_export_holds_the_recipients_and_replaces_the_last_one(spark, tmp_path):
     profiles = [(page(record("a", None, email=' "A",\n@x.example '), record("b", " NO")), NOON)]
     for result, outcomes in (("draw", ("drew", "drew")), ("win", ("won", "lost"))):
