@@ -1,7 +1,8 @@
 """Counting n-grams into tables and looking them up there, however many there are.
 
 A token's key is its hash, and a longer n-gram's key combines that of its `context`, which is all
-but its last `token`, with that token. Keys cross a shuffle as one row of arrays per bucket.
+but its last `token`, with that token. Keys cross a shuffle as one row per bucket, packed into
+bytes, which Spark copies whole where it would convert an array element by element.
 """
 
 from collections.abc import Callable
@@ -9,13 +10,12 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.llm.corpus import TALLY_BYTES, chunks, map_chunks
 from gridfall.llm.suffix_tree import START, token_stream
-from gridfall.llm.words import Lists, combine
+from gridfall.llm.words import combine
 
 # The key of the empty context.
 ROOT = 0
@@ -52,7 +52,8 @@ def count_grams(texts: DataFrame, length: int, buckets: int, least_count: int) -
         )
 
     def add_up(tallies: pa.Table) -> pa.Table:
-        contexts, tokens, counts = (_flat(tallies, name) for name in ("context", "token", "count"))
+        contexts, tokens = _flat(tallies, "context"), _flat(tallies, "token")
+        counts = _flat(tallies, "count", np.int32)
         keys = gram_keys(contexts, tokens, length)
         order, starts = _grouped(keys)
         totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
@@ -61,7 +62,7 @@ def count_grams(texts: DataFrame, length: int, buckets: int, least_count: int) -
         columns = [keys[chosen], contexts[chosen], tokens[chosen], totals[frequent]]
         return pa.table(columns, ["key", "context", "token", "count"])
 
-    schema = "bucket long, context array<long>, token array<long>, count array<int>"
+    schema = "bucket long, context binary, token binary, count binary"
     tallies = map_chunks(texts, tally, schema, TALLY_BYTES).groupBy("bucket")
     return tallies.applyInArrow(add_up, "key long, context long, token long, count long")
 
@@ -97,34 +98,52 @@ def sum_weights(
         return pa.table(_dealt(serials, buckets, serial=serials, **sums))
 
     def add_up(answers: pa.Table) -> pa.Table:
-        serials, sums = _sums(_flat(answers, "serial"), {n: _flat(answers, n) for n in names})
+        parts = {name: _flat(answers, name, np.float64) for name in names}
+        serials, sums = _sums(_flat(answers, "serial"), parts)
         return pa.table({"serial": serials, **sums})
 
     def typed(kind: str) -> str:
         return ", ".join(f"{name} {kind}" for name in names)
 
-    asked = map_chunks(texts, ask, "bucket long, key array<long>, serial array<long>", TALLY_BYTES)
+    asked = map_chunks(texts, ask, "bucket long, key binary, serial binary", TALLY_BYTES)
     home = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32)
     met = asked.groupBy("bucket").cogroup(weights.withColumn("bucket", home).groupBy("bucket"))
-    answers = met.applyInArrow(answer, f"bucket long, serial array<long>, {typed('array<double>')}")
+    answers = met.applyInArrow(answer, f"bucket long, serial binary, {typed('binary')}")
     return answers.groupBy("bucket").applyInArrow(add_up, f"serial long, {typed('double')}")
 
 
 def _dealt(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> dict:
-    """One row of arrays per `bucket`. The buckets divide the range of the hashes evenly."""
+    """One row of packed values per `bucket`. The buckets divide the range of the hashes evenly."""
     homes = ((hashes.view(np.uint64) >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    order, starts = _grouped(homes, "stable")
+    order = np.argsort(homes, kind="stable")
+    starts = _run_starts(homes[order])
     offsets = np.append(starts, len(hashes))
-    lists = {name: Lists(values[order], offsets).to_arrow() for name, values in columns.items()}
-    return {"bucket": homes[order[starts]].astype(np.int64), **lists}
+    packed = {name: _packed(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": homes[order[starts]].astype(np.int64), **packed}
 
 
-def _grouped(keys: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the keys, and where in it each distinct key begins."""
-    order = np.argsort(keys, kind=kind)
-    ordered, first = keys[order], np.ones(len(keys), bool)
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where in it each distinct key begins.
+
+    Sorting values is several times faster than `argsort`, so each key's place rides in its low
+    bits. That leaves only keys with equal high bits out of order, which a merge sort mends cheaply.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low_bits
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, _run_starts(ordered)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    first = np.ones(len(ordered), bool)
     first[1:] = ordered[1:] != ordered[:-1]
-    return order, np.flatnonzero(first)
+    return np.flatnonzero(first)
 
 
 def _sums(keys: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[np.ndarray, dict]:
@@ -133,5 +152,12 @@ def _sums(keys: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[np.ndarray,
     return distinct, sums
 
 
-def _flat(rows: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(rows[name]).to_numpy()
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each stretch of values between two offsets."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _flat(rows: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
+    """All values that are packed into a column."""
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in rows[name]), kind)

@@ -33,7 +33,7 @@ from gridfall.llm.suffix_tree import (
 )
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured, save_table
-from gridfall.session import releasing_shuffles
+from gridfall.session import HASH_JOINS, releasing_shuffles, session_settings
 from gridfall.storage import WorkFolder
 
 MAX_CONTEXT = 3
@@ -75,7 +75,11 @@ class LanguageModel:
         """
         spark, texts = documents.sparkSession, texts_of(documents).select("text")
         buckets, predicted = bucket_count(texts), F.col("key") != START
-        with releasing_shuffles(spark), WorkFolder(spark, "grams") as folder:
+        with (
+            releasing_shuffles(spark),
+            session_settings(spark, HASH_JOINS),
+            WorkFolder(spark, "grams") as folder,
+        ):
             counts, found = save_measured(
                 count_grams(texts, 1, buckets, least_count=1).select("key", "count"),
                 "vocabulary",
@@ -180,10 +184,11 @@ def _hot_tree(
     """Collect what occurs `hot_count` times from the contexts and successors of each depth."""
     is_hot = F.col("count") >= hot_count
     rows = counts.where(is_hot).toArrow()
-    grams = FrequentGrams().extended(rows["key"].to_numpy(), rows["count"].to_numpy())
+    hashes = rows["key"].to_numpy()
+    grams = FrequentGrams().extended(hashes, rows["count"].to_numpy(), hashes)
     levels, lift = [], np.zeros(len(rows))
     for contexts, successors in branches:
-        above = pd.Index(rows["key"].to_numpy())
+        above = pd.Index(hashes)
         kept = contexts.where(F.col("total") >= hot_count).select("context", "backoff").toArrow()
         places = above.get_indexer(kept["context"].to_numpy())
         retained, backoff = np.zeros(len(above), bool), np.zeros(len(above))
@@ -193,7 +198,8 @@ def _hot_tree(
         rows = successors.where(is_hot).select("key", "context", "shorter", "count", ratio)
         rows = rows.toArrow()
         context, shorter = (above.get_indexer(rows[n].to_numpy()) for n in ("context", "shorter"))
-        grams = grams.extended(joint_keys(context, shorter), rows["count"].to_numpy())
+        hashes = rows["key"].to_numpy()
+        grams = grams.extended(joint_keys(context, shorter), rows["count"].to_numpy(), hashes)
         lift = lift[shorter] + rows["ratio"].to_numpy()
         levels.append(Contexts(retained, backoff, lift))
     return SuffixTree(grams, tuple(levels))
@@ -244,12 +250,13 @@ def _score_cold(
     texts: DataFrame, shared: Broadcast, lengths: tuple[int, ...], weights: DataFrame, buckets: int
 ) -> DataFrame:
     def outside_tree(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids, places, keys = shared.value.grams.ids(tokens), [], []
+        places, keys = [], []
         for length in lengths:
             ends, contexts = grams_of(tokens, length)
-            cold = np.flatnonzero(ids[length - 1][ends] < 0)
+            hashes = gram_keys(contexts, tokens[ends], length)
+            cold = np.flatnonzero(shared.value.grams.lacks(length, hashes))
             places.append(ends[cold])
-            keys.append(gram_keys(contexts[cold], tokens[places[-1]], length))
+            keys.append(hashes[cold])
         return np.concatenate(places), np.concatenate(keys)
 
     return sum_weights(texts.select("serial", "text"), outside_tree, weights, buckets)

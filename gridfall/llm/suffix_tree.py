@@ -39,13 +39,19 @@ class FrequentGrams:
 
     An n-gram's id is its position. A token's key is its hash. A longer n-gram can only be frequent
     if it is so without its last and without its first token, and its key joins those two ids.
+    `hashes` are the keys that the same n-grams have in `gram_tables`.
     """
 
     keys: tuple[np.ndarray, ...] = ()
     counts: tuple[np.ndarray, ...] = ()
+    hashes: tuple[np.ndarray, ...] = ()
 
-    def extended(self, keys: np.ndarray, counts: np.ndarray) -> "FrequentGrams":
-        return FrequentGrams((*self.keys, keys), (*self.counts, counts))
+    def extended(self, keys: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> "FrequentGrams":
+        return FrequentGrams((*self.keys, keys), (*self.counts, counts), (*self.hashes, hashes))
+
+    def lacks(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """Which n-grams of a length are not frequent, found without looking up the shorter ones."""
+        return self._hash_indexes[length - 1].get_indexer(hashes) < 0
 
     def ids(self, tokens: np.ndarray) -> list[np.ndarray]:
         """For each length, the id of the n-gram that ends at each token, or -1."""
@@ -60,6 +66,10 @@ class FrequentGrams:
     def _indexes(self) -> list[pd.Index]:
         return [pd.Index(keys) for keys in self.keys]
 
+    @cached_property
+    def _hash_indexes(self) -> list[pd.Index]:
+        return [pd.Index(hashes) for hashes in self.hashes]
+
 
 @dataclass(frozen=True)
 class Contexts:

@@ -19,11 +19,12 @@ from gridfall.storage import unique_path, write_file
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+# Join by hashing, without sorting the rows, when the other side's partitions prove this small.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing, without sorting the moves, when the other side's partitions prove this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **HASH_JOINS,
     # Jobs share most of their stages, so generated code is worth keeping and reusing.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
