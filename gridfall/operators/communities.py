@@ -10,6 +10,7 @@ from gridfall.functions.values import sums
 from gridfall.operators.graph import both_ways
 from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured, save_table
+from gridfall.session import in_session, shuffled_joins
 from gridfall.storage import WorkFolder
 
 
@@ -40,7 +41,13 @@ def find_communities(edges: DataFrame, min_progress: float = 0.02) -> DataFrame:
     repeated while it adds the share `min_progress` to the modularity, and the search ends when no
     kind does. A fixed least gain would not do: the denser a graph, the less its first steps gain.
     Groups grow only along edges and hashes break ties, so a graph always gives the same groups.
+    The tables of nodes and groups grow with the graph, so they stay on the executors.
     """
+    spark = edges.sparkSession
+    return in_session(spark, _search(in_session(shuffled_joins(spark), edges), min_progress))
+
+
+def _search(edges: DataFrame, min_progress: float) -> DataFrame:
     links, size = save_measured(both_ways(edges), "links", volume=F.sum("weight"))
     alone = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     alone = alone.withColumn("group", F.col("node"))

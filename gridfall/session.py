@@ -126,6 +126,19 @@ def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return no_rows(spark, rows.schema.toDDL()).union(rows)
 
 
+def shuffled_joins(spark: SparkSession) -> SparkSession:
+    """A session for a loop that joins new tables in every step, none of which is broadcast.
+
+    A broadcast passes through the calling process. Spark weighs each one alone, and by its
+    compressed size, so over many steps they would add up to far more than its limit suggests.
+    """
+    settings = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    return side_session(spark, settings | HASH_JOINS)
+
+
 def fixed_plans(spark: SparkSession, partitions: int) -> SparkSession:
     """A session for a long chain of like steps whose size is known and whose keys are balanced.
 

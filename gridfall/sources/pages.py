@@ -16,6 +16,7 @@ from gridfall.operators.joins import lookup
 from gridfall.operators.lineage import save_measured, save_table
 from gridfall.operators.records import count_records
 from gridfall.registry import job
+from gridfall.session import in_session, side_session
 from gridfall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,9 @@ FIRST_ERROR_STATUS = 400
 REALM = ("realm_id",)
 BAD_STATES = ("invalid_json", "not_array")
 
+# By default Spark reckons 4 MB for opening a file, which leaves a task only 32 pages.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "32k"}
+
 
 def with_page_state(answers: DataFrame) -> DataFrame:
     """Add each answer's `state` ('http_error', 'end', 'unreadable', 'data') and `record_count`."""
@@ -77,10 +81,12 @@ def follow_pages(answers: DataFrame, realm: Sequence[str] = REALM) -> DataFrame:
 def read_page_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read JSON files of one page each: `source_file`, `record_count` and `body`.
 
-    `record_count` is null for a file that is no JSON array.
+    `record_count` is null for a file that is no JSON array. Pages are small and parsing them takes
+    several scans, so the files are read at once, many to a task, into a Parquet work table.
     """
-    files = spark.read.text(paths, wholetext=True)
-    pages = files.selectExpr("_metadata.file_path AS source_file", "value AS body")
+    files = side_session(spark, _MANY_FILES_PER_TASK).read.text(paths, wholetext=True)
+    texts = files.selectExpr("_metadata.file_path AS source_file", "value AS body")
+    pages = save_table(in_session(spark, texts), "pages")
     return count_records(pages, "body").select("source_file", "record_count", "body")
 
 

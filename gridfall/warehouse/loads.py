@@ -26,7 +26,7 @@ from gridfall.operators.gate import mark_games, route_moves
 from gridfall.operators.lineage import save_table
 from gridfall.operators.records import BadPageCounter, mark_records, route_records, split_pages
 from gridfall.schemas import PASSED
-from gridfall.session import concurrently
+from gridfall.session import HASH_JOINS, concurrently, session_settings
 from gridfall.sources.move_files import line_fault
 from gridfall.sources.service import Fetch, http_get
 from gridfall.storage import WorkFolder
@@ -45,6 +45,13 @@ from gridfall.warehouse.journal import LOADED, Load, LoadRecord, Outcome, with_l
 log = logging.getLogger(__name__)
 
 LOADS_PER_PASS = 16
+# Rows stream through a staging task. It would otherwise hold them all, and twice: sorted for the
+# join with their verdicts, and again by partition. Spark still sorts once all writers are in use,
+# so there is one more than a pass has loads and verdicts.
+_UNSORTED_STAGING = {
+    **HASH_JOINS,
+    "spark.sql.maxConcurrentOutputFileWriters": str(2 * LOADS_PER_PASS + 1),
+}
 
 
 class Feed(ABC):
@@ -250,7 +257,8 @@ def _run_pass(
         log.info("Fetched and staged %d loads of %s in %.1f s", len(outcomes), feed.name, seconds)
         return outcomes
 
-    staged = concurrently(partial(stage, feed) for feed in due)
+    with session_settings(warehouse.spark, _UNSORTED_STAGING):
+        staged = concurrently(partial(stage, feed) for feed in due)
     for load in order:
         for feed, outcomes in zip(due, staged):
             if load.load_id in outcomes:

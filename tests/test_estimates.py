@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from gridfall.operators.communities import find_communities
+from gridfall.operators.lineage import save_table
 from gridfall.plans import estimates, networks, quality, ratings
-from tests.compare import query
+from tests.compare import physical_plan, query
 from tests.feeds import frame, rows_of
 
 
@@ -145,3 +146,21 @@ def test_the_halves_of_a_dense_graph_are_found(spark):
     edges = ends.where("source != target")
     groups = dict(rows_of(find_communities(edges.selectExpr("*", "1L AS weight"))))
     assert modularity(list(zip(*edges.toArrow().to_pydict().values())), groups) > 0.4
+
+
+def test_the_search_for_communities_broadcasts_nothing(spark, monkeypatch):
+    plans = []
+
+    def save_and_note(rows, *where):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return save_table(rows, *where)
+
+    monkeypatch.setattr("gridfall.operators.communities.save_table", save_and_note)
+    triangles = [(*pair, 1) for nodes in ((0, 1, 2), (3, 4, 5)) for pair in combinations(nodes, 2)]
+    found = find_communities(frame(spark, triangles, "source int, target int, weight bigint"))
+    groups = [group for _, group in rows_of(found)]
+    assert groups == [groups[0]] * 3 + [groups[3]] * 3 and groups[0] != groups[3]
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+    assert found.sparkSession is spark

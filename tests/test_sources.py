@@ -98,6 +98,19 @@ def test_page_files_must_be_one_whole_array(spark, tmp_path):
     assert dict(rows_of(read_page_files(spark, str(tmp_path)), "body", "record_count")) == counts
 
 
+def test_page_files_are_read_once_and_many_to_a_task(spark, tmp_path):
+    files = {tmp_path / f"{number}.json": page(record(number)) for number in range(1000)}
+    for file, body in files.items():
+        file.write_text(body)
+    pages = read_page_files(spark, str(tmp_path))
+    # Each task that read page files has written one file of the work table.
+    assert len(pages.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    for file in files:
+        file.write_text("changed since")
+    assert rows_of(pages, "body", "record_count") == sorted((body, 1) for body in files.values())
+    assert pages.select("source_file").distinct().count() == len(files)
+
+
 def test_each_realm_is_downloaded_to_its_own_end(spark):
     long = [(200, page(record(n))) for n in range(9)] + [(200, "[]"), (200, page(record("stale")))]
     realms = {
