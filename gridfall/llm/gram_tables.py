@@ -3,47 +3,82 @@
 A token's key is its hash, and a longer n-gram's key combines that of its `context`, which is all
 but its last `token`, with that token. Keys cross a shuffle as one row per bucket, packed into
 bytes, which Spark copies whole where it would convert an array element by element.
+
+Work arrays are many times the size of their text, so a task takes its texts in pieces and its
+buckets in parts. An n-gram is frequent only if it is so without its first and without its last
+token, so sieves of the frequent shorter ones keep most rare n-grams out of the shuffles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.llm.corpus import TALLY_BYTES, chunks, map_chunks
+from gridfall.llm.sieve import Sieve
 from gridfall.llm.suffix_tree import START, token_stream
 from gridfall.llm.words import combine
 
 # The key of the empty context.
 ROOT = 0
 
+_PARTS = 4
+_PIECE_BYTES = TALLY_BYTES // _PARTS
+_LOOKUP_KEYS = 1 << 18
+
+
+def sifted_grams(
+    tokens: np.ndarray, longest: int, sieves: Mapping[int, Sieve]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Length by length, the ends and keys of the n-grams of which no sieve stops any part."""
+    ends, keys = np.arange(len(tokens)), tokens
+    yield ends, keys
+    for length in range(2, longest + 1):
+        ends, contexts = _longer(tokens, ends, keys)
+        keys = gram_keys(contexts, tokens[ends], length)
+        if length in sieves:
+            passing = np.flatnonzero(sieves[length].passes(keys))
+            ends, keys = ends[passing], keys[passing]
+        yield ends, keys
+
 
-def grams_of(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each n-gram of this length within one text ends, and the key of its context."""
-    count = max(len(tokens) - length + 1, 0)
-    contexts, inside = np.full(count, ROOT), np.ones(count, bool)
-    for step in range(1, length):
-        contexts = gram_keys(contexts, tokens[step - 1 : step - 1 + count], step)
-        inside &= tokens[step : step + count] != START
-    return np.flatnonzero(inside) + (length - 1), contexts[inside]
+def grams_of(
+    tokens: np.ndarray, length: int, sieves: Mapping[int, Sieve] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each n-gram of this length within one text ends, and the key of its context.
+
+    With `sieves` by length, those are left out of which a shorter part does not pass.
+    """
+    if length == 1:
+        return np.arange(len(tokens)), np.full(len(tokens), ROOT)
+    *_, shorter = sifted_grams(tokens, length - 1, sieves or {})
+    return _longer(tokens, *shorter)
 
 
 def gram_keys(contexts: np.ndarray, tokens: np.ndarray, length: int) -> np.ndarray:
     return tokens if length == 1 else combine(contexts, tokens)
 
 
-def count_grams(texts: DataFrame, length: int, buckets: int, least_count: int) -> DataFrame:
-    """`key`, `context`, `token` and `count` of all n-grams of a length that reach `least_count`."""
+def count_grams(
+    texts: DataFrame, length: int, buckets: int, least_count: int, sieves: Broadcast | None = None
+) -> DataFrame:
+    """`key`, `context`, `token` and `count` of all n-grams of a length that reach `least_count`.
+
+    `sieves` saves work. It holds, by length, sieves of shorter n-grams that reach that count.
+    """
+
+    def occurrences(chunk: pa.Array) -> tuple[np.ndarray, ...]:
+        stream = token_stream(chunk).values
+        ends, contexts = grams_of(stream, length, sieves and sieves.value)
+        tokens = stream[ends]
+        return gram_keys(contexts, tokens, length), contexts, tokens
 
     def tally(batch: pa.RecordBatch) -> dict:
-        found = []
-        for part in chunks(batch["text"]):
-            stream = token_stream(batch["text"][part]).values
-            ends, contexts = grams_of(stream, length)
-            found.append((gram_keys(contexts, stream[ends], length), contexts, stream[ends]))
+        found = (occurrences(batch["text"][part]) for part in chunks(batch["text"]))
         keys, contexts, tokens = map(np.concatenate, zip(*found))
         order, starts = _grouped(keys)
         chosen, counts = order[starts], np.diff(starts, append=len(keys)).astype(np.int32)
@@ -54,16 +89,21 @@ def count_grams(texts: DataFrame, length: int, buckets: int, least_count: int) -
     def add_up(tallies: pa.Table) -> pa.Table:
         contexts, tokens = _flat(tallies, "context"), _flat(tallies, "token")
         counts = _flat(tallies, "count", np.int32)
-        keys = gram_keys(contexts, tokens, length)
-        order, starts = _grouped(keys)
-        totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-        frequent = totals >= least_count
-        chosen = order[starts[frequent]]
-        columns = [keys[chosen], contexts[chosen], tokens[chosen], totals[frequent]]
-        return pa.table(columns, ["key", "context", "token", "count"])
+        keys, found = gram_keys(contexts, tokens, length), []
+        parts = keys.astype(np.uint8) % _PARTS
+        for part in range(_PARTS):
+            places = np.flatnonzero(parts == part)
+            order, starts = _grouped(keys[places])
+            order = places[order]
+            totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+            frequent = totals >= least_count
+            chosen = order[starts[frequent]]
+            columns = [keys[chosen], contexts[chosen], tokens[chosen], totals[frequent]]
+            found.append(pa.table(columns, ["key", "context", "token", "count"]))
+        return pa.concat_tables(found)
 
     schema = "bucket long, context binary, token binary, count binary"
-    tallies = map_chunks(texts, tally, schema, TALLY_BYTES).groupBy("bucket")
+    tallies = map_chunks(texts, tally, schema, _PIECE_BYTES).groupBy("bucket")
     return tallies.applyInArrow(add_up, "key long, context long, token long, count long")
 
 
@@ -91,11 +131,15 @@ def sum_weights(
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, values = _sums(known["key"].to_numpy(), {n: known[n].to_numpy() for n in names})
-        matches = pd.Index(keys).get_indexer(_flat(asked, "key"))
-        hits = np.flatnonzero(matches >= 0)
-        matched = {name: column[matches[hits]] for name, column in values.items()}
-        serials, sums = _sums(_flat(asked, "serial")[hits], matched)
-        return pa.table(_dealt(serials, buckets, serial=serials, **sums))
+        index, found = pd.Index(keys), []
+        sought, askers = _flat(asked, "key"), _flat(asked, "serial")
+        for start in range(0, max(len(sought), 1), _LOOKUP_KEYS):
+            matches = index.get_indexer(sought[start : start + _LOOKUP_KEYS])
+            hits = np.flatnonzero(matches >= 0)
+            matched = {name: column[matches[hits]] for name, column in values.items()}
+            serials, sums = _sums(askers[start + hits], matched)
+            found.append(pa.table(_dealt(serials, buckets, serial=serials, **sums)))
+        return pa.concat_tables(found)
 
     def add_up(answers: pa.Table) -> pa.Table:
         parts = {name: _flat(answers, name, np.float64) for name in names}
@@ -105,13 +149,19 @@ def sum_weights(
     def typed(kind: str) -> str:
         return ", ".join(f"{name} {kind}" for name in names)
 
-    asked = map_chunks(texts, ask, "bucket long, key binary, serial binary", TALLY_BYTES)
+    asked = map_chunks(texts, ask, "bucket long, key binary, serial binary", _PIECE_BYTES)
     home = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32)
     met = asked.groupBy("bucket").cogroup(weights.withColumn("bucket", home).groupBy("bucket"))
     answers = met.applyInArrow(answer, f"bucket long, serial binary, {typed('binary')}")
     return answers.groupBy("bucket").applyInArrow(add_up, f"serial long, {typed('double')}")
 
 
+def _longer(tokens: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where two n-grams of one text overlap in all but one token, and the key of the first."""
+    firsts = np.flatnonzero((np.diff(ends) == 1) & (tokens[ends[1:]] != START))
+    return ends[1:][firsts], keys[firsts]
+
+
 def _dealt(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> dict:
     """One row of packed values per `bucket`. The buckets divide the range of the hashes evenly."""
     homes = ((hashes.view(np.uint64) >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
@@ -159,5 +209,10 @@ def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _flat(rows: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
-    """All values that are packed into a column."""
-    return np.frombuffer(b"".join(cell.as_buffer() for cell in rows[name]), kind)
+    """All values that are packed into a column, without a copy if it is in one piece."""
+    parts = []
+    for cells in filter(len, rows[name].cast(pa.large_binary()).chunks):
+        _, offsets, data = cells.buffers()
+        start, end = np.frombuffer(offsets, np.int64)[[cells.offset, cells.offset + len(cells)]]
+        parts.append(np.frombuffer(data[start:end], kind))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, kind), *parts])

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.llm.corpus import bucket_count, map_chunks, texts_of
-from gridfall.llm.gram_tables import ROOT, count_grams, gram_keys, grams_of, sum_weights
+from gridfall.llm.gram_tables import ROOT, count_grams, sifted_grams, sum_weights
+from gridfall.llm.sieve import Sieve
 from gridfall.llm.suffix_tree import (
     DISCOUNT,
     PRIOR,
@@ -42,6 +43,8 @@ MIN_COUNT = 3
 MIN_DIVERGENCE = 1.0
 
 _SUMS = ("known", "base", "lift")
+# Lengths share a pass while it shuffles no more keys than one length would without sieves.
+_KEYS_PER_TOKEN = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,12 @@ class LanguageModel:
     """A suffix tree and the `count` of every token's `key` among `tokens` training tokens.
 
     `tree` is the hot part. `cold` has the weights of all other n-grams, by their lengths.
+    `sieves` pass, by length, every n-gram that occurred `MIN_COUNT` times.
     """
 
     tree: SuffixTree
     cold: dict[tuple[int, ...], DataFrame]
+    sieves: dict[int, Sieve]
     buckets: int
     vocabulary: DataFrame
     tokens: int
@@ -87,10 +92,7 @@ class LanguageModel:
                 distinct=F.count_if(predicted),
             )
             tokens, distinct = found["tokens"] or 0, found["distinct"]
-            longer = [
-                save_table(count_grams(texts, length, buckets, MIN_COUNT), f"grams{length}", folder)
-                for length in range(2, max_context + 2)
-            ]
+            longer, sieves = _frequent_grams(texts, max_context + 1, buckets, folder)
             levels = [_root(counts, tokens + distinct + 1)]
             for depth, grams in enumerate(longer, 1):
                 levels.append(save_table(_smoothed(grams, levels[-1]), f"level{depth}", folder))
@@ -102,7 +104,7 @@ class LanguageModel:
             hot_count = max(MIN_COUNT, math.ceil(hot_share * tokens))
             tree = _hot_tree(counts, branches, hot_count)
             cold = _cold_weights(counts, branches, hot_count)
-        return cls(tree, cold, buckets, counts.where(predicted), tokens, distinct)
+        return cls(tree, cold, sieves, buckets, counts.where(predicted), tokens, distinct)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -114,12 +116,15 @@ class LanguageModel:
         """
         spark = documents.sparkSession
         texts = texts_of(documents).withColumn("serial", F.xxhash64("doc_id", "text"))
-        shared = spark.sparkContext.broadcast(self.tree)
+        shared = spark.sparkContext.broadcast((self.tree, self.sieves))
         buckets = max(self.buckets, bucket_count(texts))
+        longest = max(map(max, self.cold))
+        totals = {name: F.zeroifnull(F.sum(name)) for name in ("n_tokens", *_cold_counts(longest))}
         with releasing_shuffles(spark):
-            hot = save_table(_score_hot(texts, shared), "scores")
+            hot, found = save_measured(_score_hot(texts, shared, longest), "scores", **totals)
             parts = hot.select("serial", F.lit(1).alias("copies"))
-            for lengths, weights in self.cold.items():
+            keys = [found[name] for name in _cold_counts(longest)]
+            for lengths, weights in _passes(self.cold, keys, _KEYS_PER_TOKEN * found["n_tokens"]):
                 part = save_table(_score_cold(texts, shared, lengths, weights, buckets), "sums")
                 parts = parts.unionByName(part, allowMissingColumns=True)
         # Repeated rows share a serial, so each takes its share of the sums.
@@ -136,6 +141,21 @@ class LanguageModel:
         )
 
 
+def _frequent_grams(
+    texts: DataFrame, longest: int, buckets: int, folder: str
+) -> tuple[list[DataFrame], dict[int, Sieve]]:
+    """The n-grams of each length from 2 that reach `MIN_COUNT`, and sieves of all but the last."""
+    tables, sieves = [], {}
+    for length in range(2, longest + 1):
+        shared = texts.sparkSession.sparkContext.broadcast(sieves)
+        grams = count_grams(texts, length, buckets, MIN_COUNT, shared)
+        tables.append(save_table(grams, f"grams{length}", folder))
+        shared.destroy()
+        if length < longest:
+            sieves[length] = Sieve.of(tables[-1])
+    return tables, sieves
+
+
 def _root(counts: DataFrame, divisor: int) -> DataFrame:
     """The tokens as successors of the empty context, in the form that `_smoothed` builds on."""
     empty, probability = F.lit(ROOT).cast("long"), (F.col("count") + 1) / divisor
@@ -210,7 +230,7 @@ def _cold_weights(
 ) -> dict[tuple[int, ...], DataFrame]:
     """What an occurrence of each `key` outside the hot tree adds to a text's sums.
 
-    Each table takes one pass over the texts. Single tokens are few and go along with the pairs.
+    Each table takes a pass over the texts at most. Single tokens are few and go with the pairs.
     """
     is_cold = F.col("count") < hot_count
     words = counts.where(is_cold & (F.col("key") != START))
@@ -227,10 +247,31 @@ def _cold_weights(
     return {lengths: save_table(rows.fillna(0), "weights") for lengths, rows in passes.items()}
 
 
-def _score_hot(texts: DataFrame, shared: Broadcast) -> DataFrame:
+def _passes(
+    cold: dict[tuple[int, ...], DataFrame], keys: list[int], most_keys: float
+) -> list[tuple[tuple[int, ...], DataFrame]]:
+    """Unite tables of weights while the `keys` to look up, by length, stay within `most_keys`."""
+    passes = []
+    for lengths in sorted(cold, reverse=True):
+        weights = cold[lengths]
+        if passes and sum(keys[length - 1] for length in lengths + passes[-1][0]) <= most_keys:
+            longer, others = passes.pop()
+            lengths, weights = lengths + longer, weights.unionByName(others, True).fillna(0)
+        passes.append((lengths, weights))
+    return passes
+
+
+def _cold_counts(longest: int) -> list[str]:
+    """The columns that say how many n-grams of each length a text has to look up."""
+    return [f"n_cold{length}" for length in range(1, longest + 1)]
+
+
+def _score_hot(texts: DataFrame, shared: Broadcast, longest: int) -> DataFrame:
     def score(chunk: pa.RecordBatch) -> dict:
-        tree, stream = shared.value, token_stream(chunk["text"])
+        (tree, sieves), stream = shared.value, token_stream(chunk["text"])
         ids, rows = tree.grams.ids(stream.values), stream.rows
+        sifted = zip(_cold_counts(longest), ids, sifted_grams(stream.values, longest, sieves))
+        cold = {name: ends[found[ends] < 0] for name, found, (ends, _) in sifted}
         hot = (stream.values != START) & (ids[0] >= 0)
         weights = np.log10(tree.grams.counts[0][ids[0][hot]] + 1)
         return {
@@ -240,23 +281,24 @@ def _score_hot(texts: DataFrame, shared: Broadcast) -> DataFrame:
             "known": np.bincount(rows[hot], minlength=len(stream)),
             "base": np.bincount(rows[hot], weights, len(stream)),
             "lift": np.bincount(rows, tree.lifts(ids), len(stream)),
+            **{name: np.diff(np.searchsorted(ends, stream.offsets)) for name, ends in cold.items()},
         }
 
     schema = "doc_id long, serial long, n_tokens long, known long, base double, lift double"
-    return map_chunks(texts, score, schema)
+    counts = (f"{name} long" for name in _cold_counts(longest))
+    return map_chunks(texts, score, ", ".join([schema, *counts]))
 
 
 def _score_cold(
     texts: DataFrame, shared: Broadcast, lengths: tuple[int, ...], weights: DataFrame, buckets: int
 ) -> DataFrame:
     def outside_tree(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places, keys = [], []
-        for length in lengths:
-            ends, contexts = grams_of(tokens, length)
-            hashes = gram_keys(contexts, tokens[ends], length)
-            cold = np.flatnonzero(shared.value.grams.lacks(length, hashes))
-            places.append(ends[cold])
-            keys.append(hashes[cold])
+        (tree, sieves), places, keys = shared.value, [], []
+        for length, (ends, hashes) in enumerate(sifted_grams(tokens, max(lengths), sieves), 1):
+            if length in lengths:
+                cold = np.flatnonzero(tree.grams.lacks(length, hashes))
+                places.append(ends[cold])
+                keys.append(hashes[cold])
         return np.concatenate(places), np.concatenate(keys)
 
     return sum_weights(texts.select("serial", "text"), outside_tree, weights, buckets)

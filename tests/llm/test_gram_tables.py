@@ -1,10 +1,12 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridfall.llm import gram_tables
-from gridfall.llm.corpus import map_chunks
+from gridfall.llm.corpus import TALLY_BYTES, chunks, map_chunks
 
 
 def test_grams_cross_their_shuffles_as_bytes_and_lose_nothing(spark, monkeypatch):
@@ -36,3 +38,32 @@ def test_keys_that_differ_only_in_their_low_bits_are_kept_apart(size):
     order, starts = gram_tables._grouped(keys)
     found = zip(keys[order[starts]], np.diff(starts, append=size))
     assert list(found) == sorted(Counter(keys).items())
+
+
+def test_a_task_counts_a_large_batch_in_little_memory(spark, monkeypatch):
+    numbers = np.random.default_rng(2).integers(10_000, 99_999, (TALLY_BYTES // 6000, 1000))
+    batch = pa.record_batch({"text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+    measured = {}
+
+    def map_and_measure(rows, tally, schema, size):
+        tracemalloc.start()
+        counts = (tally(batch[part])["count"] for part in chunks(batch["text"], size))
+        cells = (np.frombuffer(cell.as_buffer(), np.int32) for column in counts for cell in column)
+        measured["grams"] = sum(int(cell.sum()) for cell in cells)
+        measured["peak"] = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return map_chunks(rows, tally, schema, size)
+
+    monkeypatch.setattr(gram_tables, "map_chunks", map_and_measure)
+    gram_tables.count_grams(spark.createDataFrame([], "text string"), 4, buckets=8, least_count=3)
+    assert measured["grams"] == len(numbers) * 999
+    assert measured["peak"] < 6 * TALLY_BYTES
+
+
+def test_a_bucket_that_is_looked_up_in_parts_loses_no_key(spark):
+    size = gram_tables._LOOKUP_KEYS
+    rows = [(1, "a " * (size + 5)), (2, "b " * size), (3, "a b")]
+    texts = spark.createDataFrame(rows, "serial long, text string")
+    ones = gram_tables.count_grams(texts, 1, buckets=1, least_count=4).selectExpr("key", "1D AS n")
+    sums = gram_tables.sum_weights(texts, lambda keys: (np.arange(len(keys)), keys), ones, 1)
+    assert dict(sums.collect()) == {1: size + 5, 2: size, 3: 2}

@@ -119,6 +119,15 @@ def test_a_phrase_is_learnt_however_small_its_share_of_the_corpus(spark, hot_sha
     assert_scores(model.score(documents(spark, probes)), probes, plain)
 
 
+def test_full_sieves_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("gridfall.llm.sieve.MAX_WORDS", 1)
+    rows = patterned_rows()
+    table = documents(spark, rows)
+    model = LanguageModel.fit(table, hot_share=1.0)
+    assert [len(sieve.words) for sieve in model.sieves.values()] == [1, 1]
+    assert_scores(model.score(table), rows, PlainModel([text for _, text in rows]))
+
+
 def test_odd_rows(spark):
     rows, empty = odd_rows(), documents(spark, [])
     table = documents(spark, rows)
