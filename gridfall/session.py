@@ -10,7 +10,7 @@ from typing import TypeVar
 from weakref import WeakKeyDictionary, WeakSet
 from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gridfall.operators.stored import no_rows
@@ -111,6 +111,24 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {key: "true"})
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` on the executors' disks for the length of a block.
+
+    Spark reads them from there for any query that contains their plan, even inside a view, and
+    computes a part again if its executor is lost.
+    """
+    sized_by_data = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, sized_by_data):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Readers that start side by side would each compute what is not stored yet.
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, which thus reach no query that runs beside it."""
     side = spark.newSession()

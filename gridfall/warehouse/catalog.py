@@ -6,9 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridfall.operators.lineage import save_table
 from gridfall.operators.stored import BatchTable, no_rows
 from gridfall.plans.reporting import SEATS, VIEWS
 from gridfall.schemas import PASSED, WAREHOUSE_TABLES
+from gridfall.session import computed_once
 from gridfall.storage import WorkFolder, current_version, find, new_version, qualified, versions
 from gridfall.warehouse.journal import Journal, still_in_force
 
@@ -66,12 +68,21 @@ class Warehouse:
         return self.spark.table(self.sql_name(relation)).drop("part")
 
     def row_counts(self, relations: Collection[str] = RELATIONS) -> DataFrame:
-        """The `row_count` that a query by name gets from each `relation`."""
+        """The `row_count` that a query by name gets from each `relation`.
+
+        Five views start from the seats. They use different tallies, so Spark would not share that
+        step by itself. Views are therefore counted at once, over seats that are built one time.
+        """
         counts = (
             self.table(name).selectExpr(f"'{name}' AS relation", "count(*) AS row_count")
             for name in relations
         )
-        return reduce(DataFrame.unionByName, counts)
+        listing = reduce(DataFrame.unionByName, counts)
+        if all(name in TABLES for name in relations):
+            return listing
+        seats = self.spark.sql(SEATS.format(moves=self.sql_name("prepared.game_data")))
+        with computed_once(seats):
+            return save_table(listing, "row_counts")
 
     def stage(self, table: str, rows: DataFrame) -> None:
         """Add rows that name their `load_id` to a staging table, which each run begins empty."""

@@ -33,6 +33,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans(result: DataFrame) -> list[str]:
+    """A line of text for each time that the plan reads a table, files or a cache."""
+    leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(place).simpleString(100) for place in range(leaves.size())]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Require the same columns, types and rows, in any order, and return the number of rows."""
     cursor = connect(data_dir).execute(statement)
