@@ -3,12 +3,16 @@
 A game or a player is looked up only when a row of theirs arrives. Ids that differ only in their
 last two digits share a state key, which spares most calls into Python and still bounds a key at
 111 ids. Rows are added up within each Arrow batch first, so a hot id floods no task.
+
+For each state key, every column is converted to pandas on its own, which costs far more than the
+key's rows do. A seat's counters therefore arrive as one array, and output leaves as one block.
 """
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from operator import add
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,7 +69,7 @@ def only_games(changes: DataFrame) -> DataFrame:
 def _with_state(rows: DataFrame, update: Update, schema: str) -> DataFrame:
     """Apply `update` to rows whose first column is the id."""
     ship_package(rows.sparkSession)
-    columns = StructType.fromDDL(schema).names
+    columns = pd.Index(StructType.fromDDL(schema).names)
 
     def apply(
         _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
@@ -75,7 +79,7 @@ def _with_state(rows: DataFrame, update: Update, schema: str) -> DataFrame:
         output = list(update(totals, arrived))
         state.update((pickle.dumps(totals),))
         if output:
-            yield pd.DataFrame(output, columns=columns)
+            yield pd.DataFrame(np.array(output, dtype=object), columns=columns, dtype=object)
 
     keyed = rows.withColumn("key", F.regexp_replace(rows.columns[0], r"[0-9]{1,2}\z", ""))
     groups, never = keyed.groupBy("key"), GroupStateTimeout.NoTimeout
@@ -89,7 +93,7 @@ def _seats(moves: DataFrame) -> DataFrame:
     events = {"bad_rows": "bad", **SEAT_EVENTS}
     counters = (f"if({condition}, 1L, 0L) AS {name}" for name, condition in events.items())
     rows = typed.selectExpr("game_id", "player_id", *counters)
-    return rows.mapInArrow(_add_up_seats, rows.schema.toNullable())
+    return rows.mapInArrow(_add_up_seats, "game_id string, player_id string, counts array<int>")
 
 
 def _add_up_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +101,10 @@ def _add_up_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         names = batch.schema.names
         seats = pa.table(batch).group_by(names[:2], use_threads=False)
         totals = seats.aggregate([(name, "sum") for name in names[2:]])
-        yield from totals.rename_columns(names).to_batches()
+        counts = np.column_stack([column.to_numpy() for column in totals.columns[2:]])
+        per_seat = pa.FixedSizeListArray.from_arrays(counts.ravel(), counts.shape[1])
+        per_seat = per_seat.cast(pa.list_(pa.int32()))
+        yield from totals.select(names[:2]).append_column("counts", per_seat).to_batches()
 
 
 def _changed_games(games: dict, rows: Iterator[tuple]) -> Iterator[tuple[str, dict, int]]:
@@ -106,7 +113,8 @@ def _changed_games(games: dict, rows: Iterator[tuple]) -> Iterator[tuple[str, di
     `games` maps an id to the tallies of each player, or to None once it can never pass again.
     """
     before = {}
-    for game, player, bad_rows, *tallies in rows:
+    for game, player, counts in rows:
+        bad_rows, *tallies = counts.tolist()
         seats = games.get(game, {})
         before.setdefault(game, seats)
         if seats is not None:

@@ -14,9 +14,19 @@ from gridfall.operators.stored import BatchTable
 from gridfall.plans.reporting import read_profiles
 from gridfall.schemas import FEED_TABLES
 from gridfall.sources.tables import stream_table, table_path
-from gridfall.streaming import ingest, live, reports
+from gridfall.streaming import ingest, live, reports, tallies
 from tests.compare import assert_matches_sql, physical_plan
-from tests.feeds import NOON, arrow_table, csv_text, game, page, record, rows_of, write_feeds
+from tests.feeds import (
+    NOON,
+    arrow_table,
+    changed,
+    csv_text,
+    game,
+    page,
+    record,
+    rows_of,
+    write_feeds,
+)
 
 STREAMS = {
     "stream_upsert_players": (ingest.PlayerUpserts, "player_blobs"),
@@ -132,6 +142,36 @@ def test_players_leave_and_rejoin_the_audience(spark, tmp_path_factory, tmp_path
     assert audiences == [[("1",)], [], [("1",)]]
 
 
+def test_a_seat_reaches_the_keyed_state_in_four_columns(spark, odd_dir):
+    changes = tallies.seat_changes(stream_table(spark, odd_dir, "game_moves"))
+    stateful = changes._jdf.queryExecution().analyzed()
+    assert stateful.nodeName() == "FlatMapGroupsInPandasWithState"
+    assert stateful.child().output().size() == 4
+
+
+def test_nulls_repeats_and_empty_texts_add_up_over_batches(spark, tmp_path):
+    job, arrivals = reports.OpeningReport(spark), Arrivals(spark, tmp_path, "game_moves")
+    unknown_column = changed(game("11", "a", "b"), 0, grid_column=None)
+    nameless_move = changed(game("12", "a", "b"), 1, player_id=None, result=None)
+    steps = [
+        (game(None, "a", "b"), []),
+        (unknown_column + nameless_move + game("", "", "b"), [(None, 1), (1, 2)]),
+        (unknown_column + [("", None, None, None, None, NOON)], [(None, 4), (1, 2)]),
+        (game("11", "a", "c", result="") + [("12", None, "", "1", "", NOON)], [(1, 1)]),
+    ]
+    for rows, expected in steps:
+        report = job.catch_up(arrivals.add(rows)).result()
+        assert rows_of(report, "initial_column", "initial_column_game_count") == expected
+
+
+def test_repeats_multiply_beyond_the_range_of_an_int(spark, tmp_path):
+    moves = game("1", "a", "b", "121") * 50_000
+    feeds = write_feeds(tmp_path, game_moves=moves, player_blobs=[(page(record("a")), NOON)])
+    report = reports.stream_winning_initial_column(spark, feeds)
+    assert rows_of(report, "initial_column_game_count") == [(50_000**2,)]
+    assert rows_of(reports.stream_single_game_player(spark, feeds), "player_outcome") == [("won",)]
+
+
 def test_what_a_stream_leaves_out_is_kept_aside(spark, tmp_path):
     messages = Arrivals(spark, tmp_path, "live_moves")
     stream = messages.add([message("timely", 0), message("late", 1, timedelta(hours=2))])
