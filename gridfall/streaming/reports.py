stream_winning_initial_column: filter seats before they leave Python

Symptom: The opening report's stream took 1735 CPU seconds a GB, 1187 of them in Python.
Evidence: The stateful stage took 116 task seconds on 0.04 GB, against 35 for reading the moves. It converted every seat of every changed game to pandas and Arrow, although only a seat that opened and won counts, and Spark cannot push a filter into Python.
Fix: seat_changes takes an optional test on a seat's tallies, and the report uses it to ask only for seats that opened and won. The state still keeps all seats in the same form, so late moves and withdrawals work as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1099 -> 518 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 77 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4656 -> 2614 s, shuffle 1.44 -> 1.44 GB, spill 1.39 -> 0.00 GB, read 1.59 -> 1.54 GB, longest task 315 -> 143 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 838 -> 547 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -67,12 +67,16 @@ class OpeningReport(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"report": seat_changes(stream).writeStream.foreachBatch(self.absorb)}
+        def opened_and_won(wins: int, draws: int, *openings: int) -> bool:
+            return wins > 0 and any(openings)
+
+        changes = seat_changes(stream, opened_and_won)
+        return {"report": changes.writeStream.foreachBatch(self.absorb)}
 
     def absorb(self, changes: DataFrame, batch: int) -> None:
         count = "initial_column_game_count"
         with WorkFolder(self.spark, "changes") as scratch:
-            winners = save_table(changes.where("wins > 0"), "seats", scratch)
+            winners = save_table(changes, "seats", scratch)
             versions = (winners.where("sign < 0"), winners.where("sign > 0"))
             withdrawn, added = (s.sparkSession.sql(FIRST_PLAYER_WINS, seats=s) for s in versions)
             report = (

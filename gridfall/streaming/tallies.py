@@ -30,12 +30,18 @@ PLAYER_CHANGE = "player_id string, game_id string, won bigint, lost bigint, drew
 Update = Callable[[dict, Iterator[tuple]], Iterable[tuple]]
 
 
-def seat_changes(moves: DataFrame) -> DataFrame:
-    """The seats of each valid game that a batch changes, with `sign` -1 before and 1 after it."""
+def seat_changes(moves: DataFrame, wanted: Callable[..., bool] | None = None) -> DataFrame:
+    """The seats of each valid game that a batch changes, with `sign` -1 before and 1 after it.
+
+    `wanted` takes a seat's tallies, in the order of `SEAT_EVENTS`, and selects the seats that
+    leave Python. Spark cannot push a later filter that far. The state keeps all seats.
+    """
 
     def update(games: dict, rows: Iterator[tuple]) -> Iterator[tuple]:
         for game, seats, sign in _changed_games(games, rows):
-            yield from ((game, player, *tallies, sign) for player, tallies in seats.items())
+            for player, tallies in seats.items():
+                if wanted is None or wanted(*tallies):
+                    yield game, player, *tallies, sign
 
     tallies = ", ".join(f"{name} bigint" for name in SEAT_EVENTS)
     schema = f"game_id string, player_id string, {tallies}, sign int"

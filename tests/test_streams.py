@@ -17,7 +17,9 @@ from gridfall.sources.tables import stream_table, table_path
 from gridfall.streaming import ingest, live, reports, tallies
 from tests.compare import assert_matches_sql, physical_plan
 from tests.feeds import (
+    DRAWN,
     NOON,
+    SECOND_WINS,
     arrow_table,
     changed,
     csv_text,
@@ -149,6 +151,22 @@ def test_a_seat_reaches_the_keyed_state_in_four_columns(spark, odd_dir):
     assert stateful.child().output().size() == 4
 
 
+def test_only_seats_that_opened_and_won_leave_python(spark, tmp_path, monkeypatch):
+    batches = []
+
+    def absorb(job, changes, batch):
+        batches.append(rows_of(changes, "game_id", "player_id", "sign"))
+
+    monkeypatch.setattr(reports.OpeningReport, "absorb", absorb)
+    opening, *later_moves = game("4", "d", "a")
+    arrivals = Arrivals(spark, tmp_path, "game_moves")
+    others = game("2", "a", "b", SECOND_WINS) + game("3", "c", "a", DRAWN, "draw")
+    arrivals.add(game("1", "a", "b") + others + later_moves)
+    arrivals.add([opening, *game("1", "x", "y", "1", "")])
+    reports.OpeningReport(spark).catch_up(arrivals.stream)
+    assert batches == [[("1", "a", 1)], [("1", "a", -1), ("4", "d", 1)]]
+
+
 def test_nulls_repeats_and_empty_texts_add_up_over_batches(spark, tmp_path):
     job, arrivals = reports.OpeningReport(spark), Arrivals(spark, tmp_path, "game_moves")
     unknown_column = changed(game("11", "a", "b"), 0, grid_column=None)
