move_sequence_audit: shuffle only the moves of suspect games

Symptom: The audit wrote and read 238 MB of shuffle for 0.04 GB of moves.
Evidence: The lookup uses the suspects twice, so the gate ran twice at 62 MB of shuffle each. All 4,932,172 moves were then shuffled, 88 MB, to keep those of 21,990 games.
Fix: The suspects are saved once, and Spark's runtime Bloom filter of their ids, 8 MB at most, drops the other moves ahead of the shuffle. Repeated rows come from the suspects' own row counts. audit_sequences now runs at once instead of lazily and keeps its result in a work folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 359 s, shuffle 2.43 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 609 -> 302 MB; at 6 GB of input CPU 1857 -> 1099 s, shuffle 14.88 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 550 -> 430 s, shuffle 3.75 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.49 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 1141 -> 403 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.moves import broken_rules, is_all_digits, is_concluding, typed_numbers
-from gridfall.functions.values import expressions, named
+from gridfall.functions.values import expressions, named, sums
 from gridfall.operators.gate import GAME, judge_games, judge_seats, mark_games, tally_seats
 from gridfall.operators.joins import salted_lookup
 from gridfall.operators.lineage import save_measured, save_table
@@ -15,6 +15,7 @@ from gridfall.operators.records import BadPageCounter, details_text, mark_record
 from gridfall.operators.replay import fold_games
 from gridfall.registry import job
 from gridfall.schemas import MOVE_FIELDS, PASSED, STAMP
+from gridfall.session import bloom_filtered_joins
 from gridfall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -69,41 +70,50 @@ def audit_sequences(staged: DataFrame) -> DataFrame:
     The gate's own pass shows most games to be spotless, and only the others are examined. Each of
     their distinct moves is counted under its own number and announces its player to the number
     before it, which compares neighbours without sorting a game.
+
+    The suspects and the findings are saved, so the audit runs at once.
     """
     spotless = "length(moves) = row_count AND length(replace(results, '-')) <= 1"
     suspects = fold_games(staged).where(f"({spotless}) IS NOT TRUE").select("game_id", "row_count")
+    suspects, found = save_measured(suspects, "suspects", games=F.count("*"))
     # A valid game has two players, so the least and the greatest mover are all of them.
     next_movers = "(min(next_mover), max(next_mover))"
     per_number = expressions(
-        copies="sum(copies)",
-        moves="count(copies)",
+        moves="count(concludes)",
         results="count_if(concludes)",
         moves_twice=f"min(mover) IN {next_movers} OR max(mover) IN {next_movers}",
     )
     findings = expressions(
-        repeated_rows="sum(copies) - sum(moves)",
         clashing_numbers="count(if(moves > 1, move_number, NULL))",
         missing_numbers="coalesce(max(move_number), 0) - count_if(move_number > 0)",
         turn_breaks="count(if(moves_twice, move_number, NULL))",
         extra_results="greatest(sum(results) - 1, 0)",
     )
-    return (
+    examined = (
         salted_lookup(staged.withColumns(typed_numbers()), suspects, GAME)
-        .groupBy(*MOVE_FIELDS)
-        .agg(F.count("*").alias("copies"), is_concluding().alias("concludes"))
+        .select(*MOVE_FIELDS)
+        .distinct()
+        .withColumn("concludes", is_concluding())
         .selectExpr(
             "game_id",
-            "stack(2, move_number, player_id, NULL, copies, concludes,"
-            " move_number - 1, NULL, player_id, NULL, NULL)"
-            " AS (move_number, mover, next_mover, copies, concludes)",
+            "stack(2, move_number, player_id, NULL, concludes,"
+            " move_number - 1, NULL, player_id, NULL)"
+            " AS (move_number, mover, next_mover, concludes)",
         )
         .groupBy("game_id", "move_number")
         .agg(*named(per_number))
         .where("moves > 0")
         .groupBy("game_id")
-        .agg(*named(findings))
-        .where(F.greatest(*findings) > 0)
+        .agg(*sums("moves"), *named(findings))
+    )
+    # Every game has rows; the comparison is what `bloom_filtered_joins` asks for.
+    flawed = (
+        examined.join(suspects.where("row_count > 0"), "game_id")
+        .selectExpr("game_id", "row_count - moves AS repeated_rows", *findings)
+        .where(F.greatest("repeated_rows", *findings) > 0)
     )
+    with bloom_filtered_joins(staged.sparkSession, found["games"]):
+        return save_table(flawed, "flawed_games")
 
 
 def sample_whole_games(moves: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -19,6 +19,7 @@ from gridfall.storage import unique_path, write_file
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+BLOOM_BITS_PER_KEY = 16
 # Join by hashing, without sorting the rows, when the other side's partitions prove this small.
 HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 DEFAULT_SETTINGS = {
@@ -111,6 +112,28 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {key: "true"})
 
 
+def bloom_filtered_joins(spark: SparkSession, key_count: int) -> AbstractContextManager[None]:
+    """For an inner join with a saved table of `key_count` keys, which few rows match.
+
+    Spark drops the other rows before any shuffle, by a Bloom filter that it limits to 8 MB. It
+    builds one only from a table that is read with a comparison. Compressed files understate the
+    table, so a broadcast is left to adaptive execution, which sees its true size.
+    """
+    bloom, keys = "spark.sql.optimizer.runtime.bloomFilter", max(key_count, 1)
+    by_files = "spark.sql.autoBroadcastJoinThreshold"
+    by_true_size = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    settings = {
+        by_true_size: spark.conf.get(by_true_size, None) or spark.conf.get(by_files),
+        by_files: "-1",
+        f"{bloom}.applicationSideScanSizeThreshold": "0",
+        # The keys of a larger table would fill the filter, so that it stopped nothing.
+        f"{bloom}.creationSideThreshold": "256m",
+        f"{bloom}.expectedNumItems": str(keys),
+        f"{bloom}.numBits": str(BLOOM_BITS_PER_KEY * keys),
+    }
+    return session_settings(spark, settings)
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[None]:
     """Keep `rows` on the executors' disks for the length of a block.
